@@ -18,13 +18,14 @@ _OFFSET = r"([+-])([01][0-9]|2[0-3]):([0-5][0-9])"
 _ISO_DATE = rf"\A{_DAY}(?:{_CLOCK}(?:Z|{_OFFSET})?)?\z"
 
 
-def parse_service_date(text: Column | str) -> Column:
-    """The UTC time of a text that is exactly ``/Date(ms)/``; null for anything else."""
+def parse_service_date(text: Column | str, zone: str = "UTC") -> Column:
+    """The clock time in ``zone`` of a text that is exactly ``/Date(ms)/``; otherwise null."""
     milliseconds = F.regexp_extract(text, _SERVICE_DATE, 1).try_cast("bigint")
-    return F.when(
+    utc = F.when(
         milliseconds.between(FIRST_MILLISECOND, LAST_MILLISECOND),
         F.timestamp_add("MILLISECOND", milliseconds, instant(EPOCH)),
     )
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def parse_iso_date(text: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.codes import PAID
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.times import day_of, hours
+from tillhouse.operators.checkpoints import progress_of, start_position, stored_position
 from tillhouse.operators.merge import last_per_key
 from tillhouse.sources.envelopes import (
     FETCH_ORDER,
@@ -125,6 +126,30 @@ def changed_orders(envelopes: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def checkpoint_lag(checkpoints: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each restaurant's checkpoint against its newest stored order.
+
+    A checkpoint that is 'behind' or 'missing' causes needless reloads. One that is 'ahead' hides
+    orders that were never stored, and needs a rewind.
+    """
+    stored = progress_of(orders.where("creation_date IS NOT NULL"))
+    newest = F.coalesce("newest", start_position())
+    state = (
+        F.when(F.isnull("last_order_id"), "missing")
+        .when(stored_position() < newest, "behind")
+        .when(stored_position() > newest, "ahead")
+        .otherwise("in_step")
+    )
+    return checkpoints.join(stored, "restaurant_id", "full").select(
+        "restaurant_id",
+        state.alias("state"),
+        "last_order_id",
+        "last_order_date",
+        F.col("newest.order_id").alias("newest_order_id"),
+        F.col("newest.creation_date").alias("newest_order_date"),
+    )
+
+
 def fetch_health(envelopes: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per restaurant and day: requests made, failed and late, and orders that never arrived."""
     delay = F.col("fetched_at") - F.col("creation_date")

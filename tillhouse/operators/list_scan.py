@@ -63,46 +63,28 @@ def scan_lists(
         checks, which also recognise stored orders and those listed further up.
     is_stop: the entry completes the run of known ones.
     """
-    if rules.last_page is not None:
-        pages = pages.where(F.col("page_index") <= rules.last_page)
-    entries = entries_of(parse_pages(pages).distinct()).withColumn(
-        "is_order", F.expr("order_id IS NOT NULL AND creation_date IS NOT NULL")
+    entries = _counted_entries(pages, checkpoints, rules, stored_orders).where("ends_so_far = 0")
+    return (
+        entries.join(_known_runs(entries, rules), "restaurant_id", "left")
+        .where("stop IS NULL OR list_position - int(is_order) < stop")
+        .selectExpr(
+            *_LIST_ORDER.by,
+            *_LIST_ORDER.order,
+            "order_id",
+            "creation_date",
+            "is_order",
+            "list_position",
+            "is_known",
+            "list_position <=> stop AS is_stop",
+        )
     )
-    if stored_orders is None:
-        entries = entries.withColumn("is_duplicate", F.lit(False))
-    else:
-        entries = _flag_duplicates(materialize(entries), stored_orders)
 
-    ends_list = F.col("position").isNull()
-    if rules.horizon is not None:
-        ends_list |= F.col("is_order") & (F.col("creation_date") < instant(rules.horizon))
-    flagged = with_checkpoint(entries, checkpoints).select(
-        *_LIST_ORDER.by,
-        *_LIST_ORDER.order,
-        "order_id",
-        "creation_date",
-        "is_order",
-        F.expr("is_order AND (is_covered OR is_duplicate) AS is_known"),
-        F.expr("is_order AND order_id <=> last_order_id AS is_checkpoint"),
-        ends_list.alias("ends_list"),
-    )
-    counted = _LIST_ORDER.running_sums(
-        _LIST_ORDER.split(flagged),
-        list_position=F.expr("int(is_order)"),
-        fresh_so_far=F.expr("int(is_order AND NOT is_known)"),
-        checkpoints_so_far=F.expr("int(is_checkpoint)"),
-        ends_so_far=F.expr("int(ends_list)"),
-    )
-    return _until_known_run(counted.where("ends_so_far = 0"), rules).selectExpr(
-        *_LIST_ORDER.by,
-        *_LIST_ORDER.order,
-        "order_id",
-        "creation_date",
-        "is_order",
-        "list_position",
-        "is_known",
-        "is_stop",
-    )
+
+def finished_lists(pages: DataFrame, checkpoints: DataFrame, rules: StopRules) -> DataFrame:
+    """The restaurants whose scan comes to a stop, or to the list's end, within these pages."""
+    entries = _counted_entries(pages, checkpoints, rules, stored_orders=None)
+    ended = entries.where("ends_list").select("restaurant_id")
+    return ended.union(_known_runs(entries, rules).select("restaurant_id")).distinct()
 
 
 def orders_to_fetch(
@@ -174,6 +156,42 @@ def _listed_since(pages: DataFrame, checkpoints: DataFrame, horizon: datetime) -
     return with_checkpoint(recent, checkpoints)
 
 
+def _counted_entries(
+    pages: DataFrame, checkpoints: DataFrame, rules: StopRules, stored_orders: DataFrame | None
+) -> DataFrame:
+    """Every entry with its flags, and how often each flag has been raised down to it."""
+    if rules.last_page is not None:
+        pages = pages.where(F.col("page_index") <= rules.last_page)
+    entries = entries_of(parse_pages(pages).distinct()).withColumn(
+        "is_order", F.expr("order_id IS NOT NULL AND creation_date IS NOT NULL")
+    )
+    if stored_orders is None:
+        entries = entries.withColumn("is_duplicate", F.lit(False))
+    else:
+        entries = _flag_duplicates(materialize(entries), stored_orders)
+
+    ends_list = F.col("position").isNull()
+    if rules.horizon is not None:
+        ends_list |= F.col("is_order") & (F.col("creation_date") < instant(rules.horizon))
+    flagged = with_checkpoint(entries, checkpoints).select(
+        *_LIST_ORDER.by,
+        *_LIST_ORDER.order,
+        "order_id",
+        "creation_date",
+        "is_order",
+        F.expr("is_order AND (is_covered OR is_duplicate) AS is_known"),
+        F.expr("is_order AND order_id <=> last_order_id AS is_checkpoint"),
+        ends_list.alias("ends_list"),
+    )
+    return _LIST_ORDER.running_sums(
+        _LIST_ORDER.split(flagged),
+        list_position=F.expr("int(is_order)"),
+        fresh_so_far=F.expr("int(is_order AND NOT is_known)"),
+        checkpoints_so_far=F.expr("int(is_checkpoint)"),
+        ends_so_far=F.expr("int(ends_list)"),
+    )
+
+
 def _flag_duplicates(entries: DataFrame, stored_orders: DataFrame) -> DataFrame:
     listed = entries.where("is_order")
     place = F.struct(*_LIST_ORDER.order)
@@ -189,21 +207,16 @@ def _flag_duplicates(entries: DataFrame, stored_orders: DataFrame) -> DataFrame:
     )
 
 
-def _until_known_run(entries: DataFrame, rules: StopRules) -> DataFrame:
-    if rules.known_in_a_row is None:
-        return entries.withColumn("is_stop", F.lit(False))
-    counting = entries.where("is_known")
+def _known_runs(entries: DataFrame, rules: StopRules) -> DataFrame:
+    """Per restaurant that has one, the ``stop``: where its first long run of known entries fills."""
+    counting = entries.where(F.col("is_known") & F.lit(rules.known_in_a_row is not None))
     if rules.from_checkpoint:
         counting = counting.where("checkpoints_so_far > 0")
-    stops = (
+    needed = F.lit(rules.known_in_a_row)
+    return (
         counting.groupBy("restaurant_id", "fresh_so_far")
         .agg(F.min("list_position").alias("start"), F.count("*").alias("length"))
-        .where(F.col("length") >= rules.known_in_a_row)
+        .where(F.col("length") >= needed)
         .groupBy("restaurant_id")
-        .agg((F.min("start") + (rules.known_in_a_row - 1)).alias("stop"))
-    )
-    return (
-        entries.join(stops, "restaurant_id", "left")
-        .where("stop IS NULL OR list_position - int(is_order) < stop")
-        .withColumn("is_stop", F.expr("list_position <=> stop"))
+        .agg((F.min("start") + needed - 1).alias("stop"))
     )

@@ -1,8 +1,8 @@
 """Ready-made runs of every job and report, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds one ``<table>.parquet`` per input table and is never changed. A job that
-writes does so in a new warehouse below ``spark.checkpoint.dir`` and returns what it stored,
-which makes these functions a way to try a job before it runs on the real warehouse.
+``data_dir`` is a warehouse, or a folder with one ``<table>.parquet`` per input table, and is
+never changed. A job that writes does so in a new warehouse below ``spark.checkpoint.dir`` and
+returns what it stored, which makes these functions a way to try a job before it counts.
 
 The ``sql`` folder states most results a second time, as plain DuckDB SQL.
 """

@@ -11,10 +11,10 @@ from tillhouse.operators.customer_history import version_history, versions_as_of
 from tillhouse.operators.flatten import all_versions, fields_for
 from tillhouse.operators.merge import first_per_key
 from tillhouse.plans import dimensions
-from tillhouse.queries.inputs import LOAD_TIME, as_result, read_envelopes, trial_warehouse
+from tillhouse.queries.inputs import LOAD_TIME, as_result, read_envelopes, read_table, trial_warehouse
 from tillhouse.session import side_by_side
 from tillhouse.sources.envelopes import FETCH_ORDER, usable_envelopes
-from tillhouse.sources.folders import read_table, table_path
+from tillhouse.sources.folders import table_path
 from tillhouse.sources.scratch import materialize
 from tillhouse.tables import (
     CUSTOMER_VERSIONS,
@@ -36,6 +36,11 @@ def dim_datetime_build(spark: SparkSession, data_dir: str, grain_minutes: int =
     return warehouse.read(DIM_DATETIME)
 
 
+def dim_datetime_quarter_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension in 15-minute intervals."""
+    return dim_datetime_build(spark, data_dir, grain_minutes=15)
+
+
 def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new customer dimension with lifetime metrics, age groups, tenure and segments."""
     warehouse = trial_warehouse(spark, data_dir, CUSTOMERS, ORDERS)

@@ -17,6 +17,14 @@ LOAD_TIME = datetime(2025, 7, 1)
 REPORT_TIME = datetime(2025, 5, 1)
 
 
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table of the warehouse at ``data_dir``, or else the file of that name in the folder."""
+    source = Warehouse(spark, data_dir)
+    if source.exists():
+        return source.read(table)
+    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+
+
 def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_responses(spark, table_path(data_dir, ENVELOPES), ENVELOPES)
 
@@ -27,7 +35,10 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse in the shared scratch folder that starts from the given tables."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    source, root = Warehouse(spark, data_dir), scratch_path(spark, "warehouse")
+    if source.exists():
+        return source.branch(root)
+    warehouse = Warehouse(spark, root)
     with warehouse.transaction():
         for table in tables:
             warehouse.adopt(table, table_path(data_dir, table))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import PAYMENT_MIX
-from tillhouse.operators.ledger import RESTAURANT_METRICS, open_work
+from tillhouse.operators.ledger import CUSTOMER_METRICS, RESTAURANT_METRICS, open_work, processed
 from tillhouse.plans.ledger import mark_processed, reset_marks
 from tillhouse.plans.metrics import catch_up_customer_metrics, catch_up_restaurant_metrics
-from tillhouse.queries.inputs import LOAD_TIME, as_result, trial_warehouse
-from tillhouse.sources.folders import read_table
+from tillhouse.queries.inputs import LOAD_TIME, as_result, read_table, trial_warehouse
 from tillhouse.tables import ENVELOPES, LEDGER, ORDERS, PAYMENTS
 
 
@@ -20,6 +19,14 @@ def ledger_unprocessed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.select("order_id", "fact_type", "restaurant_id", "creation_date")
 
 
+def ledger_processed_orders(
+    spark: SparkSession, data_dir: str, fact_type: str = CUSTOMER_METRICS
+) -> DataFrame:
+    """The stored orders that have a mark of one type, and that a catch-up will therefore skip."""
+    orders, ledger = read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, LEDGER)
+    return processed(orders, ledger, fact_type).select("order_id", "restaurant_id", "creation_date")
+
+
 def ledger_mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger by order and fact type, after adding the metric marks that sales lack."""
     warehouse = trial_warehouse(spark, data_dir, ORDERS, LEDGER)

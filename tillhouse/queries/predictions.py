@@ -10,8 +10,7 @@ from tillhouse.models.clusters import behaviour_clusters
 from tillhouse.models.customer_outlook import churn_risk, expected_spend
 from tillhouse.models.demand import daily_forecast
 from tillhouse.models.review_ratings import predicted_ratings
-from tillhouse.queries.inputs import as_result
-from tillhouse.sources.folders import read_table
+from tillhouse.queries.inputs import as_result, read_table
 from tillhouse.tables import ORDERS
 
 

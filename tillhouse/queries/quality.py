@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import audits, envelope_checks
 from tillhouse.operators.facts import screen_orders
 from tillhouse.plans.ingest import quarantine
-from tillhouse.queries.inputs import as_result, read_envelopes, trial_warehouse
+from tillhouse.queries.inputs import as_result, read_envelopes, read_table, trial_warehouse
 from tillhouse.sources.envelopes import parse_envelopes
-from tillhouse.sources.folders import read_table
 from tillhouse.tables import CUSTOMERS, ORDERS, PAYMENTS, REJECTED_ORDERS, RESTAURANTS
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.marts import customers, estimates, payments, promotions, restaurants, sales
 from tillhouse.marts.order_report import order_report
 from tillhouse.plans.extract import publish_months, read_published
-from tillhouse.queries.inputs import LOAD_TIME, REPORT_TIME, as_result, trial_warehouse
-from tillhouse.sources.folders import read_table
+from tillhouse.queries.inputs import LOAD_TIME, REPORT_TIME, as_result, read_table, trial_warehouse
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.tables import ADDRESSES, CUSTOMERS, ORDERS, PAYMENTS, PROMOTIONS, RESTAURANTS
 

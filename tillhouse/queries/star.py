@@ -46,9 +46,12 @@ _MEMBER_NAMES = {
 
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build five dimensions and four facts from the operational tables; report control totals."""
-    warehouse = trial_warehouse(spark, data_dir, RESTAURANTS, CUSTOMERS, PROMOTIONS, ORDERS, PAYMENTS)
-    star.load_star(warehouse, LOAD_TIME)
-    return as_result(star.control_totals(warehouse))
+    return as_result(star.control_totals(_loaded_star(spark, data_dir)))
+
+
+def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, then check that its keys are unique and that each points to a member."""
+    return star.star_integrity(_loaded_star(spark, data_dir))
 
 
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +137,12 @@ def fact_restaurant_metrics_load(spark: SparkSession, data_dir: str) -> DataFram
     return _metric_fact(warehouse, FACT_RESTAURANT_METRICS, metrics.load_restaurant_metrics)
 
 
+def _loaded_star(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = trial_warehouse(spark, data_dir, RESTAURANTS, CUSTOMERS, PROMOTIONS, ORDERS, PAYMENTS)
+    star.load_star(warehouse, LOAD_TIME)
+    return warehouse
+
+
 def _metric_fact(warehouse: Warehouse, table: Table, load: Callable[[Warehouse], None]) -> DataFrame:
     with warehouse.transaction():
         side_by_side(

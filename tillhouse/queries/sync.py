@@ -7,17 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import list_scan
+from tillhouse.operators.audits import checkpoint_lag
 from tillhouse.plans import checkpoints
 from tillhouse.plans.sync import resync, run_sync_cycle
-from tillhouse.queries.inputs import (
-    LOAD_TIME,
-    REPORT_TIME,
-    read_envelopes,
-    read_pages,
-    trial_warehouse,
-)
+from tillhouse.queries.inputs import LOAD_TIME, REPORT_TIME, read_envelopes, read_pages, read_table, trial_warehouse
 from tillhouse.sources.envelopes import envelope_fields, usable_envelopes
-from tillhouse.sources.folders import read_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.tables import CHECKPOINTS, OPERATIONAL, ORDERS, PAGE_TRACKERS
 
@@ -32,6 +26,11 @@ def order_sync_cycle(spark: SparkSession, data_dir: str, duplicate_checks: bool
     return report.select("restaurant_id", "synced", "failed", *_CHECKPOINT)
 
 
+def order_sync_cycle_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sync cycle with duplicate checks on, which loads only orders that were never seen."""
+    return order_sync_cycle(spark, data_dir, duplicate_checks=True)
+
+
 def full_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every listed order again and report each restaurant's counts and new checkpoint."""
     warehouse = trial_warehouse(spark, data_dir, *OPERATIONAL, CHECKPOINTS)
@@ -94,6 +93,17 @@ def checkpoint_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def checkpoint_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set every checkpoint to the start, so that the next cycle reads the whole lists."""
+    warehouse = trial_warehouse(spark, data_dir, CHECKPOINTS)
+    return checkpoints.reset_checkpoints(warehouse, LOAD_TIME).select("restaurant_id", *_CHECKPOINT)
+
+
+def checkpoint_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each restaurant's checkpoint stands to its stored orders; shows which need repair."""
+    return checkpoint_lag(read_table(spark, data_dir, CHECKPOINTS), read_table(spark, data_dir, ORDERS))
+
+
 def checkpoint_rewind(spark: SparkSession, data_dir: str, days_back: int = 30) -> DataFrame:
     """Set every checkpoint back by some days, and count the orders that will be loaded again."""
     warehouse = trial_warehouse(spark, data_dir, CHECKPOINTS, ORDERS)

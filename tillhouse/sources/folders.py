@@ -11,14 +11,10 @@ _FILE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
 def table_path(folder: str, table: Table) -> str:
+    """Where a folder of exported tables keeps this one."""
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read ``<folder>/<table name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
-
-
 def land_responses(responses: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Add responses to a landing folder. Bodies stay text, so a broken one spoils no file."""
     responses.write.format(file_format).options(**_FILE_OPTIONS).mode("append").save(path)

@@ -83,6 +83,10 @@ class Warehouse:
         finally:
             self._in_transaction = False
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self._version > 0
+
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
@@ -123,6 +127,15 @@ class Warehouse:
                 raise ValueError(f"{table.name} already holds data")
             self._tables[table.name] = [_Folder(SharedPath(self.spark, path).absolute(), False)]
 
+    def branch(self, root: str) -> Warehouse:
+        """A new warehouse that starts with these tables, without copying or ever changing them."""
+        branch = Warehouse(self.spark, root)
+        with branch.transaction():
+            if branch.exists():
+                raise ValueError(f"{root} already holds a warehouse")
+            branch._tables = dict(self._tables)
+        return branch
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are unique and not stored. Returns them as written."""
         return self._scan(table, [self._add(table, table.conform(rows), overrides=False)])

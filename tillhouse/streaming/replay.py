@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.folders import stream_responses
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.streaming.runner import run_until
+from tillhouse.streaming.runner import Job, run_until
 from tillhouse.tables import Table
 
 DEFAULT_CYCLES = 3
@@ -45,9 +44,7 @@ class Backlog:
             part.move_to(f"{self._folder}/landed/{cycle}")
 
 
-def replay(
-    start: Callable[..., StreamingQuery | Sequence[StreamingQuery]], *backlogs: Backlog
-) -> None:
+def replay(start: Callable[..., Job], *backlogs: Backlog) -> None:
     """Land each part and let the job catch up with it. ``start`` gets one stream per backlog.
 
     The job ends after every cycle and resumes from its saved progress in the next.
@@ -55,5 +52,4 @@ def replay(
     for cycle in range(max(backlog.cycles for backlog in backlogs)):
         for backlog in backlogs:
             backlog.land(cycle)
-        started = start(*[backlog.stream() for backlog in backlogs])
-        run_until(Event(), *([started] if isinstance(started, StreamingQuery) else started))
+        run_until(Event(), start(*[backlog.stream() for backlog in backlogs]))

@@ -6,7 +6,7 @@ per batch, so a second delivery changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from threading import Event
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
+Job = StreamingQuery | Sequence[StreamingQuery]
+
 
 def start_stream(
     name: str,
@@ -45,11 +47,12 @@ def start_stream(
     )
 
 
-def run_until(stop: Event, *queries: StreamingQuery, check_seconds: float = 0.2) -> None:
-    """Wait until the queries end or ``stop`` is set; a batch in progress is allowed to finish.
+def run_until(stop: Event, job: Job, check_seconds: float = 0.2) -> None:
+    """Wait until the job ends or ``stop`` is set; a batch in progress is allowed to finish.
 
-    If one query fails, the others are stopped and its error is raised.
+    If one of its queries fails, the others are stopped and the error is raised.
     """
+    queries = [job] if isinstance(job, StreamingQuery) else job
     try:
         while not stop.is_set():
             if all([query.awaitTermination(check_seconds) for query in queries]):
