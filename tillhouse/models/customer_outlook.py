@@ -1,7 +1,7 @@
 """What each customer will do in the coming months: stay away, or spend how much.
 
-Both models learn from the same experiment one horizon earlier. They describe customers as they
-were then, and observe what those did up to the cut-off. No later order reaches a prediction.
+Both models learn from the same question asked at a few earlier dates. They describe customers as
+they were then, and observe what those did next. No order from the cut-off on reaches a prediction.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ FEATURES = (
     "log1p(least(recency_days * orders / (days_known - recency_days + 30), 100))",
 )
 RIDGE = 0.001
+TRAINING_DATES = 3
 
 
 def churn_risk(orders: DataFrame, cutoff: date, months: int = 3) -> DataFrame:
@@ -41,7 +42,7 @@ def churn_risk(orders: DataFrame, cutoff: date, months: int = 3) -> DataFrame:
         probability = 1 / (1 + F.exp(-_fitted_predictor(examples, "binomial", offset=F.lit(0.0))))
     else:
         probability = F.lit((lost + 1) / (total + 2))
-    return snapshot(sales_of(orders), F.lit(cutoff), months).select(
+    return _snapshot(sales_of(orders).withColumn("cutoff", F.lit(cutoff)), months).select(
         "customer_id",
         "recency_days",
         F.expr("actual_orders = 0 AS churned"),
@@ -64,7 +65,7 @@ def expected_spend(orders: DataFrame, cutoff: date, months: int = 3) -> DataFram
         predicted = count * ratio(F.col("spend") + typical, F.col("orders") + 1)
     else:
         predicted = F.col("previous_spend").cast("double")
-    return snapshot(sales_of(orders), F.lit(cutoff), months).select(
+    return _snapshot(sales_of(orders).withColumn("cutoff", F.lit(cutoff)), months).select(
         "customer_id",
         "previous_spend",
         "actual_spend",
@@ -72,15 +73,15 @@ def expected_spend(orders: DataFrame, cutoff: date, months: int = 3) -> DataFram
     )
 
 
-def snapshot(sales: DataFrame, cutoff: Column, months: int) -> DataFrame:
-    """Each customer known before the ``cutoff`` date: their history, and what followed it."""
-    day = F.col("day")
+def _snapshot(sales: DataFrame, months: int) -> DataFrame:
+    """Per ``cutoff`` date and customer known by then: their history, and what followed it."""
+    day, cutoff = F.col("day"), F.col("cutoff")
     days_ago = F.date_diff(cutoff, day)
     past = day < cutoff
     previous = past & (day >= F.add_months(cutoff, -months))
     return (
         sales.where(day < F.add_months(cutoff, months))
-        .groupBy("customer_id")
+        .groupBy("customer_id", "cutoff")
         .agg(
             F.min(F.when(past, days_ago)).alias("recency_days"),
             F.max(days_ago).alias("days_known"),
@@ -98,8 +99,10 @@ def snapshot(sales: DataFrame, cutoff: Column, months: int) -> DataFrame:
 
 
 def _examples(orders: DataFrame, cutoff: date, months: int) -> DataFrame:
+    """Snapshots a month apart, the latest of which has its outcome complete at the cut-off."""
+    dates = [F.add_months(F.lit(cutoff), -months - back) for back in range(TRAINING_DATES)]
     known = sales_of(orders).where(F.col("day") < cutoff)
-    return snapshot(known, F.add_months(F.lit(cutoff), -months), months)
+    return _snapshot(known.withColumn("cutoff", F.explode(F.array(dates))), months)
 
 
 def _fitted_predictor(examples: DataFrame, family: str, offset: Column) -> Column:

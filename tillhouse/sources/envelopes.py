@@ -142,7 +142,7 @@ def parse_envelopes(envelopes: DataFrame, fields: Fields = ENVELOPE_FIELDS) -> D
     that the body states.
     """
     wanted = {**HEADER_FIELDS, **fields}
-    decoded = with_document(envelopes, f"struct<ErrorCode: bigint, Data: {schema_of(wanted)}>")
+    decoded = with_document(envelopes, f"ErrorCode bigint, Data struct<{schema_of(wanted)}>")
     reason = F.expr(
         """CASE
             WHEN document IS NULL THEN 'unreadable'

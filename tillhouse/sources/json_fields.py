@@ -71,7 +71,7 @@ def array_of(fields: Fields) -> Kind:
 
 
 def schema_of(fields: Fields) -> str:
-    """The nested Spark type that holds all the fields. A path's last mention sets its type."""
+    """The nested DDL schema that holds all the fields. A path's last mention sets its type."""
     tree: dict = {}
     for field in _leaves(fields):
         *parents, name = field.path.split(".")
@@ -79,7 +79,7 @@ def schema_of(fields: Fields) -> str:
         for parent in parents:
             node = node.setdefault(parent, {})
         node[name] = field.kind.decoded_as
-    return _type_name(tree)
+    return _members(tree)
 
 
 def columns_of(document: Column, fields: Fields) -> list[Column]:
@@ -98,15 +98,17 @@ def columns_of(document: Column, fields: Fields) -> list[Column]:
 
 def with_document(responses: DataFrame, schema: str) -> DataFrame:
     """Add ``document``: the ``body`` decoded as ``schema``, or null if it is no JSON object."""
-    # Spark ignores whatever follows the first JSON value. Inside a wrapper, such a remainder
-    # keeps the parser from reaching the closing marker.
-    wrapped = F.concat(F.lit('{"document":'), "body", F.lit(',"complete":true}'))
-    wrapper = f"document {schema}, complete boolean, flawed string"
+    # Spark ignores whatever follows the first JSON value. So the body is read as the first of two
+    # array elements, where any remainder keeps the marker from being the second.
+    wrapped = F.concat(F.lit('{"parts":['), "body", F.lit(',{"_marker":true}]}'))
+    wrapper = f"parts array<struct<{schema}, _marker boolean>>, flawed string"
 
     def checked(parsed: Column) -> Column:
+        parts = parsed["parts"]
+        complete = (F.array_size(parts) == 2) & F.get(parts, 1)["_marker"]
         # A wrong type and broken syntax raise the same flag; only those few rows are read twice.
         sound = parsed["flawed"].isNull() | F.try_parse_json(wrapped).isNotNull()
-        return F.when(parsed["complete"] & sound, parsed["document"])
+        return F.when(complete & sound, F.get(parts, 0))
 
     # Filters are not pushed through a generator, so they cannot repeat the parse.
     parsed_once = F.array(F.from_json(wrapped, wrapper, _STRICT_JSON))
@@ -121,8 +123,8 @@ def _leaves(fields: Fields) -> list[Field]:
     ]
 
 
-def _type_name(node: dict | str) -> str:
-    if isinstance(node, str):
-        return node
-    members = ", ".join(f"`{name}`: {_type_name(child)}" for name, child in node.items())
-    return f"struct<{members}>"
+def _members(tree: dict) -> str:
+    return ", ".join(
+        f"`{name}` {node}" if isinstance(node, str) else f"`{name}` struct<{_members(node)}>"
+        for name, node in tree.items()
+    )
