@@ -127,9 +127,10 @@ def _damaged_and_repeated(statement: str, key: str) -> str:
         f"WHEN {number} THEN regexp_replace(body, '{pattern}', '{replacement}')"
         for number, (pattern, replacement) in enumerate(BODY_DAMAGE)
     )
+    body = f"CASE hash({key}) % {3 * len(BODY_DAMAGE)} {cases} ELSE body END"
     return f"""
         WITH damaged AS (
-            SELECT * REPLACE (CASE hash({key}) % {3 * len(BODY_DAMAGE)} {cases} ELSE body END AS body)
+            SELECT * REPLACE ({body} AS body)
             FROM ({statement})
         )
         SELECT * FROM (FROM damaged UNION ALL FROM damaged WHERE hash({key}) % 7 = 0)

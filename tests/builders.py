@@ -34,7 +34,10 @@ def store(warehouse: Warehouse, table: Table, rows: Iterable[dict | tuple]) -> N
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by the chosen columns."""
     columns = columns or rows.columns
-    return [tuple(row) for row in rows.select(*columns).coalesce(1).sortWithinPartitions(*columns).collect()]
+    return [
+        tuple(row)
+        for row in rows.select(*columns).coalesce(1).sortWithinPartitions(*columns).collect()
+    ]
 
 
 def order(order_id: int, at: datetime | None = NOON, total: str | None = "10.00", **more) -> dict:
@@ -91,7 +94,9 @@ def body(order_id: int, at: datetime = NOON, restaurant: int = 1, customer: int
     return json.dumps({"Data": data | more, "ErrorCode": 0})
 
 
-def fetch(fetch_id: int, order_id: int, text: str | None, fetched_at: datetime | None = None) -> dict:
+def fetch(
+    fetch_id: int, order_id: int, text: str | None, fetched_at: datetime | None = None
+) -> dict:
     """A landed response. Unless told otherwise, a greater id was fetched later."""
     return {
         "fetch_id": fetch_id,

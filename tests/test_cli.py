@@ -28,7 +28,9 @@ def run(spark, warehouse):
 def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, run, tiny_data, tmp_path, capsys):
     run("adopt", "--tables", tiny_data)
     run("query", "top_customers", "--save", tmp_path / "top")
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "top")), sql_for("top_customers"), tiny_data)
+    assert_matches_sql(
+        spark.read.parquet(str(tmp_path / "top")), sql_for("top_customers"), tiny_data
+    )
 
     run("migrate-checkpoints")
     migrated = values(warehouse.read(CHECKPOINTS))

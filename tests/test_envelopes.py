@@ -29,7 +29,11 @@ def test_each_unusable_body_gets_its_first_reason(spark):
             good.replace('"Total": 10.0', '"Total": NaN'),
         ],
         "api_error": ["{}", '{"ErrorCode": 7}', good.replace('"ErrorCode": 0', '"ErrorCode": "0"')],
-        "no_data": ['{"ErrorCode": 0}', '{"ErrorCode": 0, "Data": []}', good.replace("Data", "data")],
+        "no_data": [
+            '{"ErrorCode": 0}',
+            '{"ErrorCode": 0, "Data": []}',
+            good.replace("Data", "data"),
+        ],
         "missing_id": [body(None), body("1"), body(1.5), body(2**63), body(1, Customer=None)],
         "bad_date": [body(1, CreationDate=each) for each in (None, "2025-01-01", 1700000000000)],
     }
@@ -39,7 +43,9 @@ def test_each_unusable_body_gets_its_first_reason(spark):
 
 
 def test_a_wrongly_typed_field_is_null_and_spares_its_neighbours(spark):
-    wrong = body(1, Status="4", Total="12.50", Phone=4412, Tip=[1], SubTotal=2.675, ReviewMessage="ok")
+    wrong = body(
+        1, Status="4", Total="12.50", Phone=4412, Tip=[1], SubTotal=2.675, ReviewMessage="ok"
+    )
     (row,) = latest_rows(usable_envelopes(landed(spark, wrong)), ORDERS).collect()
     assert (row.status, row.total, row.phone) == (None, None, None)
     assert (row.tip, row.sub_total, row.review_message) == (0, Decimal("2.68"), "ok")
@@ -47,7 +53,9 @@ def test_a_wrongly_typed_field_is_null_and_spares_its_neighbours(spark):
 
 def test_external_ids_are_digits_or_zero(spark):
     sent = ["007", 12, "AB1", "", None, " 5", "-3", -3, "1.5", "９", str(2**63), "5\n"]
-    bodies = [body(1, Promotion={"ID": number, "ExternalID": each}) for number, each in enumerate(sent)]
+    bodies = [
+        body(1, Promotion={"ID": number, "ExternalID": each}) for number, each in enumerate(sent)
+    ]
     rows = latest_rows(usable_envelopes(landed(spark, *bodies)), PROMOTIONS)
     assert [found for _, found in values(rows, "promotion_id", "external_id")] == [7, 12] + [0] * 10
 
@@ -71,12 +79,16 @@ def test_the_latest_fetch_wins_and_within_it_the_last_payment(spark):
 
 
 def test_lengths_count_code_points(spark):
-    found = envelope_checks.overlong_texts(landed(spark, body(1, Phone="😀" * 15), body(2, Phone="😀" * 16)))
+    found = envelope_checks.overlong_texts(
+        landed(spark, body(1, Phone="😀" * 15), body(2, Phone="😀" * 16))
+    )
     assert values(found) == [(1, 2, "Phone", 15, 16)]
 
 
 def test_field_checks_take_their_rules_as_arguments(spark):
-    envelopes = landed(spark, body(1, OrderMethod=2, UsedPoints=501), body(2, UsedPoints="5", Phone=""))
+    envelopes = landed(
+        spark, body(1, OrderMethod=2, UsedPoints=501), body(2, UsedPoints="5", Phone="")
+    )
     found = envelope_checks.field_problems(envelopes, ["Phone"], {"UsedPoints": (None, 500)})
     assert values(found, "order_id", "field", "problem") == [
         (1, "Phone", "missing"),

@@ -75,7 +75,9 @@ def test_hours_are_cut_down_never_rounded_up(spark):
     late = SKIPPED_TIME.replace(minute=59, second=59, microsecond=999999)
     assert_maps(spark, "at timestamp_ntz", times.hour_key("at"), {late: 202503300100})
     assert_maps(spark, "at timestamp_ntz", times.midnight_key("at"), {late: 202503300000})
-    assert_maps(spark, "at timestamp_ntz", times.start_of_hour("at"), {late: datetime(2025, 3, 30, 1)})
+    assert_maps(
+        spark, "at timestamp_ntz", times.start_of_hour("at"), {late: datetime(2025, 3, 30, 1)}
+    )
 
 
 def test_days_are_24_hours_long(spark):
@@ -93,7 +95,9 @@ def test_a_zoned_time_is_refused(spark):
 
 def test_rounded_mean_is_exact_with_halves_away_from_zero(spark):
     chance = random.Random(1)
-    pairs = [(Decimal(chance.randint(-9999, 9999)) / 100, chance.randint(1, 40)) for _ in range(300)]
+    pairs = [
+        (Decimal(chance.randint(-9999, 9999)) / 100, chance.randint(1, 40)) for _ in range(300)
+    ]
     pairs += [(Decimal("-0.25"), 2), (Decimal("5.35"), 2), (Decimal("9999999999999999.99"), 7)]
     cases = {pair: (pair[0] / pair[1]).quantize(Decimal("0.01"), ROUND_HALF_UP) for pair in pairs}
     cases[None, 0] = 0
@@ -150,5 +154,7 @@ def test_contacts_are_compared_in_a_normal_form(spark):
 
 def test_postal_districts(spark):
     cases = {"zz1 1aa": "ZZ1", " Z1 1AA": "Z1", "ZZ1A1AA": "ZZ1A"}
-    cases |= dict.fromkeys([None, "", "Z1AA", "ZZ11A1AA", "ZZ1-1AA", "ßz11aa", "ZZ11AA\n"], "unknown")
+    cases |= dict.fromkeys(
+        [None, "", "Z1AA", "ZZ11A1AA", "ZZ1-1AA", "ßz11aa", "ZZ11AA\n"], "unknown"
+    )
     assert_maps(spark, "code string", customers.postal_district("code"), cases)

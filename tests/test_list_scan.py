@@ -26,10 +26,17 @@ def placed(order_id: int) -> datetime:
 def made_up_list(chance: random.Random, restaurant: int) -> list[list[tuple] | None]:
     """Pages of roughly falling ids, with repeats, strays, unreadable entries and failures."""
     entries = []
-    for order_id in range(restaurant * 1000 + (600 if restaurant == 1 else 60), restaurant * 1000, -1):
+    for order_id in range(
+        restaurant * 1000 + (600 if restaurant == 1 else 60), restaurant * 1000, -1
+    ):
         entries.append((order_id, placed(order_id)))
         oddity = chance.randint(0, 70)
-        odd = [(None, NOON), (order_id, None), chance.choice(entries), (order_id + 300, placed(999))]
+        odd = [
+            (None, NOON),
+            (order_id, None),
+            chance.choice(entries),
+            (order_id + 300, placed(999)),
+        ]
         entries += odd[oddity : oddity + 1]
     if restaurant % 5 == 0:
         entries.insert(chance.randrange(len(entries)), (restaurant, datetime(2019, 12, 31)))
@@ -81,7 +88,11 @@ def test_scan_agrees_with_a_walk(spark, many_partitions, rules, duplicate_checks
     ]
     found = orders_to_fetch(
         frame(spark, PAGES, pages + pages[::3]),
-        frame(spark, CHECKPOINTS, [checkpoint(each, last, placed(last)) for each, last in last_ids.items()]),
+        frame(
+            spark,
+            CHECKPOINTS,
+            [checkpoint(each, last, placed(last)) for each, last in last_ids.items()],
+        ),
         rules,
         stored and frame(spark, ORDERS, map(order, stored)),
     )

@@ -48,7 +48,9 @@ def test_churn_ranks_as_well_as_recency_and_is_calibrated(spark, data_dir):
     found = predictions.customer_churn_model(spark, data_dir).toPandas()
     probability, churned = found.churn_probability, found.churned
     assert probability.between(0, 1).all()
-    assert area_under_roc(probability, churned) >= area_under_roc(found.recency_days, churned) - 0.01
+    assert (
+        area_under_roc(probability, churned) >= area_under_roc(found.recency_days, churned) - 0.01
+    )
     assert root_mean_square(probability - churned) < 0.9 * churned.std(ddof=0)
 
 
@@ -69,9 +71,17 @@ def test_the_demand_forecast_beats_last_week(spark, data_dir):
 
 
 def test_the_forecast_covers_active_restaurants_beside_their_actual_and_naive_orders(spark):
-    times = [datetime(2025, 1, 25), datetime(2025, 1, 25, 23), datetime(2025, 1, 24), datetime(2025, 2, 2)]
+    times = [
+        datetime(2025, 1, 25),
+        datetime(2025, 1, 25, 23),
+        datetime(2025, 1, 24),
+        datetime(2025, 2, 2),
+    ]
     orders = [order(number, at) for number, at in enumerate(times)]
-    orders += [order(8, datetime(2024, 12, 7), restaurant_id=2), order(9, datetime(2024, 12, 6), restaurant_id=3)]
+    orders += [
+        order(8, datetime(2024, 12, 7), restaurant_id=2),
+        order(9, datetime(2024, 12, 6), restaurant_id=3),
+    ]
     found = daily_forecast(frame(spark, ORDERS, orders), CUTOFF, days=2)
     assert values(found, "restaurant_id", "day", "actual_orders", "naive_orders") == [
         (1, date(2025, 2, 1), 0, 2),
@@ -83,7 +93,9 @@ def test_the_forecast_covers_active_restaurants_beside_their_actual_and_naive_or
 
 def test_clusters_are_compact(spark, data_dir):
     found = predictions.customer_behaviour_clusters(spark, data_dir).toPandas()
-    points = np.c_[np.log(found.orders), np.log1p(found.avg_order_value.clip(0)), found.delivery_share]
+    points = (
+        np.c_[np.log(found.orders), np.log1p(found.avg_order_value.clip(0)), found.delivery_share]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(found.cluster_id) == set(range(5))
     means = np.array([points[found.cluster_id == cluster].mean(axis=0) for cluster in range(5)])
@@ -96,7 +108,9 @@ def test_review_ratings_beat_the_mean(spark, small_data):
     found = predictions.review_rating_model(spark, small_data).toPandas()
     assert found.predicted_rating.between(1, 5).all()
     rated = found.dropna()
-    assert root_mean_square(rated.predicted_rating - rated.actual_rating) <= 0.8 * rated.actual_rating.std(ddof=0)
+    assert root_mean_square(
+        rated.predicted_rating - rated.actual_rating
+    ) <= 0.8 * rated.actual_rating.std(ddof=0)
 
 
 def test_a_review_is_read_whole_in_any_script_and_case(spark):
@@ -108,7 +122,11 @@ def test_a_review_is_read_whole_in_any_script_and_case(spark):
         for number, (text, stars) in enumerate(taught)
     ]
     orders += [order(number, None, review_message=text) for number, text in enumerate(asked)]
-    found = dict(values(predicted_ratings(frame(spark, ORDERS, orders), AFTER), "order_id", "predicted_rating"))
+    found = dict(
+        values(
+            predicted_ratings(frame(spark, ORDERS, orders), AFTER), "order_id", "predicted_rating"
+        )
+    )
     assert list(found) == [0, 1, 2, 3, 4, 5]
     assert found[0] == found[1] > 4 and found[2] > 4
     assert found[3] < 2 and found[4] < 2 < found[5] < 4
@@ -127,14 +145,20 @@ def test_later_orders_do_not_change_a_prediction(spark, small_data, model, cutof
 
 @pytest.mark.parametrize("model, cutoff, columns", MODELS)
 def test_a_model_with_nothing_to_learn_from_still_predicts(spark, model, cutoff, columns):
-    orders = [order(1, BEFORE, "-5.00"), order(2, AFTER, review_message="fine"), order(3, None, None)]
+    orders = [
+        order(1, BEFORE, "-5.00"),
+        order(2, AFTER, review_message="fine"),
+        order(3, None, None),
+    ]
     found = values(model(frame(spark, ORDERS, orders), cutoff), columns[-1])
     assert found and all(0 <= prediction <= 5 for (prediction,) in found)
     assert model(frame(spark, ORDERS, []), cutoff).isEmpty()
 
 
 def test_equal_customers_share_a_cluster(spark):
-    orders = [order(number, customer_id=number) for number in range(9)] + [order(9, total="-3.00", customer_id=9)]
+    orders = [order(number, customer_id=number) for number in range(9)] + [
+        order(9, total="-3.00", customer_id=9)
+    ]
     found = values(behaviour_clusters(frame(spark, ORDERS, orders)), "customer_id", "cluster_id")
     assert [cluster for _, cluster in found] == [1] * 9 + [0]
     assert behaviour_clusters(frame(spark, ORDERS, [])).isEmpty()

@@ -21,7 +21,10 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 def test_running_sums_and_neighbours_carry_across_blocks(spark):
     chance = random.Random(2)
-    rows = [(chance.choice([3] * 9 + [1, 2, 4]), step, chance.choice([None, -2, 5])) for step in range(400)]
+    rows = [
+        (chance.choice([3] * 9 + [1, 2, 4]), step, chance.choice([None, -2, 5]))
+        for step in range(400)
+    ]
     ordering = Ordering(by=["team"], order=["step"])
     blocks = ordering.split(frame(spark, "team int, step int, amount int", rows))
     assert blocks.where("team = 3").select(BLOCK).distinct().count() > 4
@@ -59,7 +62,9 @@ def test_customer_metrics_see_only_strictly_earlier_orders(spark):
     orders = [
         order(
             number,
-            NOON + timedelta(hours=chance.choice([0, 1, 12, 24, 24 * 9]), microseconds=chance.randint(0, 3)),
+            NOON + timedelta(
+                hours=chance.choice([0, 1, 12, 24, 24 * 9]), microseconds=chance.randint(0, 3)
+            ),
             total=str(chance.randint(-5, 50)),
             customer_id=chance.choice([1, 1, 1, 2, number]),
         )
@@ -73,7 +78,9 @@ def test_customer_metrics_see_only_strictly_earlier_orders(spark):
         gap = at - max([each["creation_date"] for each in earlier], default=at)
         same_day = sum(each["creation_date"].date() == at.date() for each in own)
         spend = sum(each["total"] for each in [*earlier, this])
-        expected.append((this["order_id"], len(earlier) + 1, spend, math.ceil(gap / timedelta(1)), same_day))
+        expected.append(
+            (this["order_id"], len(earlier) + 1, spend, math.ceil(gap / timedelta(1)), same_day)
+        )
     metrics = customer_order_metrics(sales_of(frame(spark, ORDERS, [*orders, order(999, None)])))
     shown = ["running_order_count", "running_total_spend", "days_since_last_order", "daily_orders"]
     assert values(metrics, "order_id", *shown) == expected
@@ -91,7 +98,12 @@ def test_the_version_as_of_an_order_is_found_among_many_that_overlap(spark):
         end = None if key % 40 == 0 else start + timedelta(days=chance.choice([-1, 0, 1, 2, 3, 60]))
         customer = chance.choice([1] * 8 + [2, 3])
         versions.append(
-            {"customer_key": key, "customer_id": customer, "effective_date": start, "expiration_date": end}
+            {
+                "customer_key": key,
+                "customer_id": customer,
+                "effective_date": start,
+                "expiration_date": end,
+            }
         )
     orders = [order(number, moment(), customer_id=chance.randint(1, 4)) for number in range(600)]
 
@@ -106,7 +118,9 @@ def test_the_version_as_of_an_order_is_found_among_many_that_overlap(spark):
         return max(valid)[1] if valid else None
 
     found = versions_as_of(frame(spark, ORDERS, orders), frame(spark, CUSTOMER_VERSIONS, versions))
-    assert values(found, "order_id", "customer_key") == [(each["order_id"], valid_key(each)) for each in orders]
+    assert values(found, "order_id", "customer_key") == [
+        (each["order_id"], valid_key(each)) for each in orders
+    ]
 
 
 def test_a_return_to_earlier_details_is_a_new_version(spark):
@@ -117,7 +131,9 @@ def test_a_return_to_earlier_details_is_a_new_version(spark):
         for number, name in enumerate(names)
     ]
     history = version_history(frame(spark, CUSTOMERS, sightings * 2))
-    assert values(history, "version", "full_name", "effective_date", "expiration_date", "is_current") == [
+    assert values(
+        history, "version", "full_name", "effective_date", "expiration_date", "is_current"
+    ) == [
         (1, None, at[0], at[40], False),
         (2, "Pat", at[40], at[80], False),
         (3, "pat", at[80], at[80], False),

@@ -80,7 +80,9 @@ def test_a_poll_reads_each_list_to_its_stop_and_survives_failures(run_poll, acco
     summary = values(poll_summary(accounts, responses))
     assert summary == [(1, 27, 0, 95, 1), (2, 3, 0, 14, 0), (3, 3, 3, 0, 0), (4, 3, 3, 0, 0)]
     received = values(usable_envelopes(responses.envelopes, {}), "order_id")
-    assert received == [(each,) for each in [*range(1, 96), *range(487, 501)] if each != ALWAYS_FAILING_ORDER]
+    assert received == [
+        (each,) for each in [*range(1, 96), *range(487, 501)] if each != ALWAYS_FAILING_ORDER
+    ]
 
 
 def test_fetch_ids_go_on_from_poll_to_poll(spark, run_poll, tmp_path):
@@ -97,7 +99,9 @@ def test_nothing_is_requested_outside_running_hours(run_poll, tmp_path):
 
 def test_running_hours_may_span_midnight():
     mondays = RunningHours(time(22), time(2), days=[1])
-    allowed = [hour for hour in range(48) if mondays.include(datetime(2025, 6, 2) + timedelta(hours=hour))]
+    allowed = [
+        hour for hour in range(48) if mondays.include(datetime(2025, 6, 2) + timedelta(hours=hour))
+    ]
     assert allowed == [0, 1, 2, 22, 23]
 
 

@@ -40,7 +40,15 @@ from tillhouse.tables import (
 )
 
 DAY = timedelta(days=1)
-EVERY_TABLE = (*OPERATIONAL, *DIMENSIONS, *FACTS, LEDGER, REJECTED_ORDERS, REJECTED_PAYMENTS, REJECTED_ENVELOPES)
+EVERY_TABLE = (
+    *OPERATIONAL,
+    *DIMENSIONS,
+    *FACTS,
+    LEDGER,
+    REJECTED_ORDERS,
+    REJECTED_PAYMENTS,
+    REJECTED_ENVELOPES,
+)
 
 STORED_ORDERS = [
     order(1, NOON, review_rating=5),
@@ -82,7 +90,11 @@ def loaded(spark, tmp_path_factory) -> Warehouse:
     store(warehouse, RESTAURANTS, [(1, "Old name"), (2, "Restaurant 2")])
     store(warehouse, CUSTOMERS, [(customer, 1, "Old name") for customer in (1, 2, 3)])
     store(warehouse, ORDERS, STORED_ORDERS)
-    store(warehouse, PAYMENTS, [{"payment_id": row["order_id"], **row, **paid} for row in STORED_ORDERS])
+    store(
+        warehouse,
+        PAYMENTS,
+        [{"payment_id": row["order_id"], **row, **paid} for row in STORED_ORDERS],
+    )
     star.load_star(warehouse, NOW)
     return warehouse
 
@@ -109,7 +121,10 @@ def test_rejects_load_once_what_they_lacked_arrives(updated):
     loaded_ids = [(order_id,) for order_id in (1, 2, 3, 4, 5, 6, 7, 10, 11)]
     assert values(updated.read(FACT_ORDERS), "order_id") == loaded_ids
     assert values(updated.read(FACT_PAYMENTS), "payment_id") == loaded_ids
-    assert values(updated.read(REJECTED_ORDERS), "order_id", "reason") == [(8, "no_date"), (12, "review_too_long")]
+    assert values(updated.read(REJECTED_ORDERS), "order_id", "reason") == [
+        (8, "no_date"),
+        (12, "review_too_long"),
+    ]
     assert values(updated.read(REJECTED_PAYMENTS), "payment_id") == [(8,), (12,)]
     assert values(updated.read(REJECTED_ENVELOPES), "body") == [("made-up broken body",)]
 
@@ -123,12 +138,19 @@ def test_facts_and_promotions_keep_their_first_sound_version(updated):
 
 
 def test_members_keep_their_keys(updated):
-    assert values(updated.read(DIM_RESTAURANT), "restaurant_id", "restaurant_key", "restaurant_name") == [
+    assert values(
+        updated.read(DIM_RESTAURANT), "restaurant_id", "restaurant_key", "restaurant_name"
+    ) == [
         (1, 1, "Renamed"),
         (2, 2, "Restaurant 2"),
         (7, 3, "Restaurant 7"),
     ]
-    assert values(updated.read(DIM_CUSTOMER), "customer_id", "customer_key") == [(1, 1), (2, 2), (3, 3), (8, 4)]
+    assert values(updated.read(DIM_CUSTOMER), "customer_id", "customer_key") == [
+        (1, 1),
+        (2, 2),
+        (3, 3),
+        (8, 4),
+    ]
 
 
 def test_a_batch_leaves_nothing_for_a_full_load_or_a_catch_up_to_change(updated, tmp_path):
@@ -180,7 +202,10 @@ def test_history_can_be_kept_in_the_customer_dimension(loaded, tmp_path):
         dimensions.load_customers(warehouse, NOW + DAY, keep_history=True)
     versions = warehouse.read(DIM_CUSTOMER).where("customer_id = 1")
     shown = ["customer_key", "full_name", "expiration_date", "is_current", "lifetime_order_count"]
-    assert values(versions, *shown) == [(1, "Old name", NOW + DAY, False, 3), (4, "New name", None, True, 3)]
+    assert values(versions, *shown) == [
+        (1, "Old name", NOW + DAY, False, 3),
+        (4, "New name", None, True, 3),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -190,6 +215,8 @@ def test_history_can_be_kept_in_the_customer_dimension(loaded, tmp_path):
 def test_the_cumulative_rating_reaches_to_the_days_first_instant(spark, options, ratings):
     midnight = NOON + DAY / 2
     times = {5: NOON, 2: midnight, 1: midnight + timedelta(microseconds=1)}
-    orders = frame(spark, ORDERS, [order(stars, at, review_rating=stars) for stars, at in times.items()])
+    orders = frame(
+        spark, ORDERS, [order(stars, at, review_rating=stars) for stars, at in times.items()]
+    )
     days = with_cumulative_rating(day_metrics(sales_of(orders)), **options)
     assert [rating for _, rating in values(days, "day", "cumulative_avg_rating")] == ratings

@@ -44,7 +44,9 @@ def catch_up(job) -> None:
     run_until(Event(), job)
 
 
-def test_a_batch_that_is_delivered_again_after_its_commit_adds_no_row(warehouse, landing, monkeypatch):
+def test_a_batch_that_is_delivered_again_after_its_commit_adds_no_row(
+    warehouse, landing, monkeypatch
+):
     commit = Warehouse._commit
 
     def commit_then_crash(self) -> None:
@@ -63,11 +65,16 @@ def test_a_batch_that_is_delivered_again_after_its_commit_adds_no_row(warehouse,
     assert values(facts, "payment_id", "fetch_id", "total_amount") == [(1, 1, 10), (2, 2, 10)]
 
 
-def test_an_order_that_moves_leaves_its_former_day_and_only_those_days_are_written(spark, warehouse, landing):
+def test_an_order_that_moves_leaves_its_former_day_and_only_those_days_are_written(
+    spark, warehouse, landing
+):
     table = live_metrics.LIVE_RESTAURANT_DAYS
     batches = [
         [envelope(1, 1, at=NOON), envelope(2, 2, at=NOON + 5 * DAY)],
-        [envelope(3, 1, at=NOON + DAY, Total=25), envelope(4, 1, NOW - DAY, at=NOON + DAY, Total=1)],
+        [
+            envelope(3, 1, at=NOON + DAY, Total=25),
+            envelope(4, 1, NOW - DAY, at=NOON + DAY, Total=1),
+        ],
     ]
     for batch in batches:
         catch_up(live_metrics.start_restaurant_days(warehouse, landing.with_rows(*batch)))
@@ -79,11 +86,17 @@ def test_an_order_that_moves_leaves_its_former_day_and_only_those_days_are_writt
 
 def test_a_customer_whose_only_order_moves_away_has_no_row(warehouse, landing):
     store(warehouse, ORDERS, [order(1, customer_id=1), order(2, None, None, customer_id=2)])
-    catch_up(live_metrics.start_customer_lifetime(warehouse, landing.with_rows(envelope(1, 1, customer=2))))
+    catch_up(
+        live_metrics.start_customer_lifetime(
+            warehouse, landing.with_rows(envelope(1, 1, customer=2))
+        )
+    )
     assert values(warehouse.read(live_metrics.LIVE_CUSTOMERS)) == [(2, 2, 10, NOON, "New")]
 
 
-def test_hourly_counters_take_the_last_timely_envelope_and_forget_closed_hours(spark, warehouse, landing):
+def test_hourly_counters_take_the_last_timely_envelope_and_forget_closed_hours(
+    spark, warehouse, landing
+):
     late = NOON + 59 * MINUTE
     batches = [
         [
@@ -115,12 +128,26 @@ def test_hourly_counters_take_the_last_timely_envelope_and_forget_closed_hours(s
 def test_details_may_arrive_before_or_after_their_list_entry(spark, warehouse, landing, tmp_path):
     pages = Landing(spark, tmp_path / "pages", PAGES)
     cycles = [
-        (page(1, [(1, None), (2, NOON)]), [fetch(1, 1, None), envelope(2, 3)], ["failed", "waiting"]),
-        (page(2, [(3, NOON)]), [envelope(3, 1), fetch(4, 3, "")], ["matched", "waiting", "matched"]),
+        (
+            page(1, [(1, None), (2, NOON)]),
+            [fetch(1, 1, None), envelope(2, 3)],
+            ["failed", "waiting"],
+        ),
+        (
+            page(2, [(3, NOON)]),
+            [envelope(3, 1), fetch(4, 3, "")],
+            ["matched", "waiting", "matched"],
+        ),
     ]
     for listed, fetched, states in cycles:
-        catch_up(detail_match.start_detail_match(warehouse, pages.with_rows(listed), landing.with_rows(*fetched)))
-        assert values(detail_match.match_states(warehouse), "order_id", "state") == list(enumerate(states, 1))
+        catch_up(
+            detail_match.start_detail_match(
+                warehouse, pages.with_rows(listed), landing.with_rows(*fetched)
+            )
+        )
+        assert values(detail_match.match_states(warehouse), "order_id", "state") == list(
+            enumerate(states, 1)
+        )
 
 
 def test_a_stop_request_lets_the_running_batch_finish(warehouse, landing):
@@ -131,7 +158,9 @@ def test_a_stop_request_lets_the_running_batch_finish(warehouse, landing):
         for _ in range(4):
             warehouse.upsert(ENVELOPES, batch)
 
-    query = start_stream("copy", landing.with_rows(envelope(1, 1)), warehouse, apply_batch, "1 hour")
+    query = start_stream(
+        "copy", landing.with_rows(envelope(1, 1)), warehouse, apply_batch, "1 hour"
+    )
     run_until(stop, query, check_seconds=0.01)
     assert not query.isActive
     assert Warehouse(warehouse.spark, warehouse.root).read(ENVELOPES).count() == 1

@@ -26,11 +26,18 @@ HOUR = timedelta(hours=1)
 POSITION = ["restaurant_id", "last_order_id", "last_order_date", "total_orders_synced"]
 
 
-def test_a_stopped_cycle_changes_nothing_and_a_resync_recovers_failed_orders(spark, warehouse, monkeypatch):
+def test_a_stopped_cycle_changes_nothing_and_a_resync_recovers_failed_orders(
+    spark, warehouse, monkeypatch
+):
     store(warehouse, CHECKPOINTS, [checkpoint(2, 9, NOON, 5)])
     times = {order_id: NOON + order_id * HOUR for order_id in (4, 3, 2, 1)}
     pages = frame(spark, PAGES, [page(1, times.items())])
-    landed = [envelope(1, 1, at=times[1]), fetch(2, 2, None), envelope(3, 3, at=times[3]), envelope(4, 99)]
+    landed = [
+        envelope(1, 1, at=times[1]),
+        fetch(2, 2, None),
+        envelope(3, 3, at=times[3]),
+        envelope(4, 99),
+    ]
 
     def stop(*_) -> None:
         raise InterruptedError
@@ -65,7 +72,9 @@ def test_checkpoints_move_forward_once_and_never_back(spark, warehouse):
     store(warehouse, CHECKPOINTS, [checkpoint(1, 5, NOON, None), checkpoint(2, 50, NOON, 3)])
     landed = [envelope(1, 4), envelope(2, 6), envelope(3, 6), envelope(4, 7, restaurant=2)]
     for _ in range(2):
-        checkpoints.advance_checkpoints(warehouse, usable_envelopes(frame(spark, ENVELOPES, landed)), NOW)
+        checkpoints.advance_checkpoints(
+            warehouse, usable_envelopes(frame(spark, ENVELOPES, landed)), NOW
+        )
         assert values(warehouse.read(CHECKPOINTS), *POSITION) == [(1, 6, NOON, 2), (2, 50, NOON, 3)]
 
 
@@ -77,8 +86,14 @@ def test_checkpoints_move_forward_once_and_never_back(spark, warehouse):
         (checkpoints.set_to_first_order, [NOON.date()], (1, 2, NOON, 2)),
     ],
 )
-def test_checkpoint_jobs_can_be_tried_and_limited_to_one_restaurant(warehouse, job, arguments, expected):
-    store(warehouse, ORDERS, [order(1, None), order(2, NOON), order(3, NOON + HOUR), order(4, restaurant_id=2)])
+def test_checkpoint_jobs_can_be_tried_and_limited_to_one_restaurant(
+    warehouse, job, arguments, expected
+):
+    store(
+        warehouse,
+        ORDERS,
+        [order(1, None), order(2, NOON), order(3, NOON + HOUR), order(4, restaurant_id=2)],
+    )
     store(warehouse, CHECKPOINTS, [checkpoint(1, 9, NOW, 7), checkpoint(2, 9, NOW, 7)])
 
     assert values(job(warehouse, *arguments, NOW, [1], dry_run=True), *POSITION) == [expected]
@@ -91,4 +106,7 @@ def test_migration_without_trackers_gives_each_restaurant_a_blank_checkpoint(war
     store(warehouse, RESTAURANTS, [(1, "One"), (2, None)])
     checkpoints.migrate_page_trackers(warehouse, NOW)
     assert checkpoints.migrate_page_trackers(warehouse, NOW).isEmpty()
-    assert values(warehouse.read(CHECKPOINTS), *POSITION) == [(1, 0, START_DATE, 0), (2, 0, START_DATE, 0)]
+    assert values(warehouse.read(CHECKPOINTS), *POSITION) == [
+        (1, 0, START_DATE, 0),
+        (2, 0, START_DATE, 0),
+    ]

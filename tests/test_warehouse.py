@@ -51,7 +51,10 @@ def test_a_lookup_does_not_find_a_row_under_its_former_value(spark, warehouse):
     store(warehouse, STOCK, [(1, 10), (2, 10), (3, 20)])
     store(warehouse, STOCK, [(1, 20), (3, 10)])
     store(warehouse, STOCK, [(3, 30), (4, 10)])
-    assert values(warehouse.read(STOCK, frame(spark, "amount bigint", [(10,)]))) == [(2, 10), (4, 10)]
+    assert values(warehouse.read(STOCK, frame(spark, "amount bigint", [(10,)]))) == [
+        (2, 10),
+        (4, 10),
+    ]
 
 
 def test_others_see_a_transaction_only_when_it_is_complete(warehouse):
@@ -68,7 +71,9 @@ def test_a_failed_step_leaves_every_table_as_it_was(spark, warehouse):
     failing = spark.range(1).selectExpr("id AS item", "raise_error('lost') AS price")
     with pytest.raises(Exception, match="lost"), warehouse.transaction():
         side_by_side(
-            spark, lambda: store(warehouse, STOCK, [(1, 2)]), lambda: warehouse.upsert(PRICES, failing)
+            spark,
+            lambda: store(warehouse, STOCK, [(1, 2)]),
+            lambda: warehouse.upsert(PRICES, failing),
         )
     for view in (warehouse, reopened(warehouse)):
         assert values(view.read(STOCK)) == [(1, 1)]
@@ -91,7 +96,9 @@ def test_a_read_is_a_snapshot(warehouse):
     assert values(snapshot) == [(1, 1)]
 
 
-def test_adopted_files_stay_untouched_and_compaction_gives_plain_parquet(spark, warehouse, tmp_path):
+def test_adopted_files_stay_untouched_and_compaction_gives_plain_parquet(
+    spark, warehouse, tmp_path
+):
     export = str(tmp_path / "export")
     frame(spark, STOCK, [(1, 1), (2, 2)]).write.parquet(export)
     warehouse.adopt(STOCK, export)
@@ -125,7 +132,9 @@ def test_a_scratch_scope_removes_only_what_was_written_inside_it(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    configured = SimpleNamespace(
+        conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context
+    )
     assert scratch_path(configured, "stage").startswith("hdfs:///shared/tillhouse/stage-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "stage")

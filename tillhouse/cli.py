@@ -96,13 +96,17 @@ def poll(warehouse: Warehouse, options: Namespace) -> DataFrame:
     )
     if not options.sync:
         return polling.poll_summary(accounts, responses)
-    return sync.run_sync_cycle(warehouse, *responses, options.now, options.duplicate_checks, options.rules)
+    return sync.run_sync_cycle(
+        warehouse, *responses, options.now, options.duplicate_checks, options.rules
+    )
 
 
 def sync_cycle(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run one sync cycle over landed pages and envelopes."""
     responses = _landed(warehouse, options)
-    return sync.run_sync_cycle(warehouse, *responses, options.now, options.duplicate_checks, options.rules)
+    return sync.run_sync_cycle(
+        warehouse, *responses, options.now, options.duplicate_checks, options.rules
+    )
 
 
 def resync(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -286,7 +290,9 @@ def _poll_options(command: ArgumentParser) -> None:
     add("--landing", required=True, help="folder in which responses land")
     add("--connections", type=int, default=OrderService.connections)
     add("--pause", type=float, default=OrderService.pause_seconds, help="seconds between requests")
-    add("--hours", type=time.fromisoformat, nargs=2, default=[usual.start, usual.end], help="in UTC")
+    add(
+        "--hours", type=time.fromisoformat, nargs=2, default=[usual.start, usual.end], help="in UTC"
+    )
     add("--days", type=int, nargs="+", default=usual.days, help="Monday is 1")
     add("--sync", action="store_true", help="run a sync cycle on the responses")
 

@@ -1,33 +1,57 @@
-"""Sums and quotients of money. Sums stay decimal, so they do not depend on the order of rows."""
+"""Sums and quotients of money.
+
+Amounts are added up as whole pence held in doubles. That is exact up to tens of trillions of
+pounds, so a sum does not depend on the order of its rows. Unlike wide decimals it is cheap to
+shuffle, and unlike integers it cannot overflow.
+"""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import as_column
 
 
-def sum_or_zero(amount: Column | str, where: Column | None = None) -> Column:
+def pence(amount: Column | str) -> Column:
+    return F.rint(as_column(amount).cast("double") * 100)
+
+
+def pounds(whole_pence: Column | str) -> Column:
+    """Pence as pounds; null counts as 0."""
+    return F.coalesce(whole_pence, F.lit(0)) / 100
+
+
+def sum_money(amount: Column | str, where: Column | None = None) -> Column:
     """Sum the amounts, or those for which ``where`` holds; nulls and empty sums give 0."""
-    chosen = amount if where is None else F.when(where, as_column(amount))
+    return sum_or_zero(pence(amount), where) / 100
+
+
+def sum_money_over(amount: Column | str, window: WindowSpec) -> Column:
+    return pounds(F.sum(pence(amount)).over(window))
+
+
+def sum_or_zero(number: Column | str, where: Column | None = None) -> Column:
+    """Sum whole numbers, or those for which ``where`` holds; nulls and empty sums give 0."""
+    chosen = number if where is None else F.when(where, as_column(number))
     return F.coalesce(F.sum(chosen), F.lit(0))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The unrounded quotient; null if the denominator is null or 0."""
-    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
+    return F.try_divide(numerator, denominator)
 
 
 def rounded_mean(total: Column | str, count: Column | str) -> Column:
     """``total / count`` to two decimals with halves away from zero; 0 if ``count`` is 0.
 
-    Decimal division keeps a limited number of digits and would round twice, so this counts
+    Ordinary division keeps a limited number of digits and would round twice, so this counts
     hundredths by whole-number division instead.
     """
     total, count = as_column(total), as_column(count)
-    doubled = total * 200 + F.when(total < 0, -count).otherwise(count)
-    hundredths = F.when(count > 0, F.call_function("div", doubled, count * 2)).otherwise(0)
-    return hundredths * F.lit(Decimal("0.01"))
+    sign = F.when(total < 0, -1).otherwise(1)
+    hundredths = (F.abs(total) * 100 + F.lit(Decimal("0.5"))).cast("bigint")
+    nearest = F.call_function("div", hundredths + F.shiftright(count, 1), count)
+    return F.when(count > 0, sign * nearest).otherwise(0) * F.lit(Decimal("0.01"))

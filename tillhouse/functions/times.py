@@ -64,6 +64,11 @@ def start_of_hour(time: Column | str) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), day_of(time).cast("timestamp_ntz"))
 
 
+def microseconds(time: Column | str) -> Column:
+    """Microseconds since 1970."""
+    return F.call_function("div", as_column(time) - instant(EPOCH), _one_microsecond())
+
+
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Completed 24-hour days from ``start`` to ``end``."""
     return F.extract(F.lit("DAY"), as_column(end) - as_column(start))
@@ -71,7 +76,7 @@ def whole_days(start: Column | str, end: Column | str) -> Column:
 
 def begun_days(start: Column | str, end: Column | str) -> Column:
     """24-hour days from ``start`` to a later ``end``, where a part of a day counts as one."""
-    return whole_days(start, as_column(end) - F.expr("INTERVAL 1 MICROSECOND")) + 1
+    return whole_days(start, as_column(end) - _one_microsecond()) + 1
 
 
 def midnight_key(time: Column | str) -> Column:
@@ -85,3 +90,7 @@ def midnight_key(time: Column | str) -> Column:
 def hour_key(time: Column | str) -> Column:
     """The calendar key of the hour in which the time falls."""
     return midnight_key(time) + F.hour(time) * 100
+
+
+def _one_microsecond() -> Column:
+    return F.expr("INTERVAL 1 MICROSECOND")

@@ -14,11 +14,12 @@ from tillhouse.functions.customers import (
     normal_email,
     normal_mobile,
 )
-from tillhouse.functions.money import ratio, sum_or_zero
+from tillhouse.functions.money import pence, pounds, ratio, sum_money, sum_money_over, sum_or_zero
 from tillhouse.functions.orders import names_promotion, sales_of
 from tillhouse.functions.times import instant, month_number, month_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.customer_dimension import customer_profiles, lifetime_metrics
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import Ordering, rows_below
 from tillhouse.sources.scratch import materialize
 
@@ -32,11 +33,13 @@ def segment_cube(customers: DataFrame, orders: DataFrame, now: datetime) -> Data
         .agg(
             F.count("*").alias("customers"),
             F.sum("lifetime_order_count").alias("orders"),
-            F.sum("lifetime_order_value").alias("lifetime_value"),
+            sum_money("lifetime_order_value").alias("lifetime_value"),
         )
     )
     return cells.cube(axes).agg(
-        *[F.sum(name).alias(name) for name in ("customers", "orders", "lifetime_value")]
+        F.sum("customers").alias("customers"),
+        F.sum("orders").alias("orders"),
+        sum_money("lifetime_value").alias("lifetime_value"),
     )
 
 
@@ -49,8 +52,8 @@ def monthly_activity(orders: DataFrame) -> DataFrame:
             F.count("*").alias("orders"),
             # One bit per day of the month counts distinct days without a second shuffle.
             F.expr("bigint(bit_count(bit_or(shiftleft(1L, dayofmonth(day))))) AS active_days"),
-            F.sum("total").alias("spend"),
-            ratio(F.sum("total"), F.count("*")).alias("avg_order_value"),
+            sum_money("total").alias("spend"),
+            ratio(sum_money("total"), F.count("*")).alias("avg_order_value"),
             sum_or_zero("used_points").alias("points_used"),
             F.count_if(names_promotion()).alias("promotion_orders"),
         )
@@ -59,7 +62,7 @@ def monthly_activity(orders: DataFrame) -> DataFrame:
     month = month_number("month_start")
     return months.withColumns(
         {
-            "cumulative_spend": F.sum("spend").over(in_time),
+            "cumulative_spend": sum_money_over("spend", in_time),
             "months_since_previous": month - F.lag(month).over(in_time),
         }
     )
@@ -73,10 +76,10 @@ def cohorts(orders: DataFrame) -> DataFrame:
     return (
         sales_of(orders)
         .groupBy(*customer, month_of("day").alias("month_start"))
-        .agg(F.sum("total").alias("spend"))
+        .agg(sum_money("total").alias("spend"))
         .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy(customer)))
         .groupBy(*cohort, months_since.alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), F.sum("spend").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), sum_money("spend").alias("revenue"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy(cohort)))
         .select(*cohort, "months_since", "cohort_size", "active_customers", "revenue")
         .withColumn("retention", ratio("active_customers", "cohort_size"))
@@ -87,14 +90,15 @@ def segment_changes(orders: DataFrame) -> DataFrame:
     """Each order with which a customer moved from one segment to another."""
     history = Ordering(by=["customer_id"], order=["creation_date", "order_id"])
     sales = sales_of(orders).select("order_id", "customer_id", "creation_date", "total")
-    so_far = history.running_sums(history.split(sales), order_number=F.lit(1), spend=F.col("total"))
+    so_far = history.running_sums(history.split(sales), order_number=F.lit(1), spent=pence("total"))
+    spent_before = pounds(F.col("spent") - pence("total"))
     return so_far.select(
         "order_id",
         "customer_id",
         "creation_date",
         "order_number",
-        customer_segment(F.expr("order_number - 1"), F.expr("spend - total")).alias("from_segment"),
-        customer_segment("order_number", "spend").alias("to_segment"),
+        customer_segment(F.expr("order_number - 1"), spent_before).alias("from_segment"),
+        customer_segment("order_number", pounds("spent")).alias("to_segment"),
     ).where("from_segment <> to_segment")
 
 
@@ -106,7 +110,7 @@ def rfm_scores(orders: DataFrame, bands: int = 5) -> DataFrame:
         .agg(
             F.unix_date(F.max("day")).alias("last_day"),
             F.count("*").alias("frequency"),
-            F.sum("total").alias("monetary"),
+            sum_money("total").alias("monetary"),
         )
     )
     population, latest_day = customers.agg(F.count("*"), F.max("last_day")).first()
@@ -142,23 +146,32 @@ def most_valuable(orders: DataFrame, customers: DataFrame, places: int = 10) ->
     spending = (
         sales_of(orders)
         .groupBy("restaurant_id", "customer_id")
-        .agg(F.count("*").alias("orders"), F.sum("total").alias("spend"))
+        .agg(F.count("*").alias("orders"), sum_money("total").alias("spend"))
     )
-    revenue = sales_of(orders).groupBy("restaurant_id").agg(F.sum("total").alias("revenue"))
+    revenue = sales_of(orders).groupBy("restaurant_id").agg(sum_money("total").alias("revenue"))
+    names = customers.select("customer_id", "full_name")
     by_spend = Window.partitionBy("restaurant_id").orderBy(F.desc("spend"), "customer_id")
     # Spark applies this limit in every task before the shuffle, so a restaurant's window sees
     # only each task's best few.
-    best = spending.withColumn("place", F.row_number().over(by_spend)).where(F.col("place") <= places)
+    best = spending.withColumn("place", F.row_number().over(by_spend)).where(
+        F.col("place") <= places
+    )
     return (
         best.join(revenue, "restaurant_id")
-        .join(customers.select("customer_id", "full_name"), "customer_id", "left")
+        .transform(lookup, names, "customer_id", "restaurant_id", like=orders)
         .withColumn("revenue_share", ratio("spend", "revenue"))
-        .select("restaurant_id", "place", "customer_id", "full_name", "orders", "spend", "revenue_share")
+        .select(
+            "restaurant_id", "place", "customer_id", "full_name", "orders", "spend", "revenue_share"
+        )
     )
 
 
 def lapsed_audience(
-    customers: DataFrame, orders: DataFrame, now: datetime, idle_days: int = 90, least_orders: int = 3
+    customers: DataFrame,
+    orders: DataFrame,
+    now: datetime,
+    idle_days: int = 90,
+    least_orders: int = 3,
 ) -> DataFrame:
     """Repeat customers who stopped ordering, once for each channel that they agreed to."""
     lapsed = lifetime_metrics(sales_of(orders)).where(
@@ -168,8 +181,12 @@ def lapsed_audience(
     contacts = customers.select(
         "customer_id",
         "restaurant_id",
-        F.when(F.col("is_email_marketing_allowed") & is_email("email"), F.trim("email")).alias("email"),
-        F.when(F.col("is_sms_marketing_allowed") & is_mobile("mobile"), F.trim("mobile")).alias("sms"),
+        F.when(F.col("is_email_marketing_allowed") & is_email("email"), F.trim("email")).alias(
+            "email"
+        ),
+        F.when(F.col("is_sms_marketing_allowed") & is_mobile("mobile"), F.trim("mobile")).alias(
+            "sms"
+        ),
     )
     return (
         contacts.join(lapsed, "customer_id")
@@ -195,10 +212,11 @@ def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_account"), F.count("*").alias("accounts"))
         .where("accounts > 1")
     )
-    links = contacts.join(shared, "contact").select("customer_id", "first_account")
-    members = (
-        customers.join(connected_components(links).toDF("customer_id", "lowest"), "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(lowest, customer_id) AS group_id")
+    links = lookup(contacts, shared, "contact", "customer_id", "inner")
+    linked = connected_components(links.select("customer_id", "first_account"))
+    linked = linked.toDF("customer_id", "group_id")
+    members = customers.join(linked, "customer_id", "left").selectExpr(
+        "customer_id", "coalesce(group_id, customer_id) AS group_id"
     )
     groups = (
         members.join(lifetime_metrics(orders), "customer_id", "left")
@@ -206,7 +224,8 @@ def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("group_size"),
             sum_or_zero("lifetime_order_count").alias("group_orders"),
-            sum_or_zero("lifetime_order_value").alias("group_value"),
+            sum_money("lifetime_order_value").alias("group_value"),
         )
     )
-    return members.join(groups, "group_id").select("customer_id", *groups.columns)
+    described = lookup(members, groups, "group_id", "customer_id", like=linked)
+    return described.select("customer_id", *groups.columns)

@@ -28,7 +28,10 @@ def daily_sketches(orders: DataFrame) -> DataFrame:
     return (
         sales_of(orders)
         .groupBy(CUSTOMER_SKETCHES.key)
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"),
+        )
     )
 
 
@@ -38,11 +41,16 @@ def active_customers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) ->
         F.sum("orders").alias("orders"), F.hll_union_agg("sketch").alias("sketch")
     )
     by_date = Window.partitionBy("restaurant_id").orderBy(F.unix_date("day"))
-    trailing = {days: F.hll_union_agg("sketch").over(by_date.rangeBetween(1 - days, 0)) for days in spans}
+    trailing = {
+        days: F.hll_union_agg("sketch").over(by_date.rangeBetween(1 - days, 0)) for days in spans
+    }
     return sketches.unionByName(overall, allowMissingColumns=True).select(
         *CUSTOMER_SKETCHES.key,
         "orders",
-        *[F.hll_sketch_estimate(union).alias(f"customers_{days}d") for days, union in trailing.items()],
+        *[
+            F.hll_sketch_estimate(union).alias(f"customers_{days}d")
+            for days, union in trailing.items()
+        ],
     )
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import PAID
-from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.money import sum_money
 from tillhouse.functions.orders import names_promotion, sales_of
 from tillhouse.functions.times import year_month
-from tillhouse.operators.lookup import optional_lookup
+from tillhouse.operators.lookup import lookup
 from tillhouse.tables import ADDRESSES, CUSTOMERS, ORDERS, PAYMENTS, PROMOTIONS, RESTAURANTS, Table
 
 
@@ -22,20 +22,24 @@ def order_report(read: Callable[[Table], DataFrame]) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count("*").alias("payments"),
-            sum_or_zero("amount", where=F.col("status") == PAID).alias("paid_amount"),
+            sum_money("amount", where=F.col("status") == PAID).alias("paid_amount"),
         )
     )
     restaurants = read(RESTAURANTS).selectExpr("restaurant_id", "name AS restaurant_name")
     customers = read(CUSTOMERS).selectExpr("customer_id", "full_name AS customer_name")
     towns = read(ADDRESSES).select("address_id", "city_town_name")
-    promotions = read(PROMOTIONS).where(names_promotion()).selectExpr("promotion_id", "name AS promotion_name")
+    promotions = (
+        read(PROMOTIONS)
+        .where(names_promotion())
+        .selectExpr("promotion_id", "name AS promotion_name")
+    )
+    sales = sales_of(read(ORDERS))
     return (
-        sales_of(read(ORDERS))
-        .join(paid, "order_id", "left")
-        .transform(optional_lookup, promotions, "promotion_id", row_id="order_id")
-        .transform(optional_lookup, towns, "address_id", row_id="order_id")
-        .join(customers, "customer_id", "left")
-        .join(restaurants, "restaurant_id", "left")
+        sales.join(paid, "order_id", "left")
+        .transform(lookup, promotions, "promotion_id", "order_id", like=sales)
+        .transform(lookup, towns, "address_id", "order_id", like=sales)
+        .transform(lookup, customers, "customer_id", "order_id", like=sales)
+        .transform(lookup, restaurants, "restaurant_id", "order_id", like=sales)
         .select(
             "order_id",
             "restaurant_id",

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import FAILED, PAID, REFUNDED
-from tillhouse.functions.money import ratio, sum_or_zero
+from tillhouse.functions.money import ratio, sum_money
 from tillhouse.functions.orders import sales_of
 from tillhouse.functions.times import day_of, month_of
+from tillhouse.operators.lookup import lookup
 
 # Each age band of an unpaid balance with the greatest age, in days, that it holds.
 AGE_BANDS = {"0-7": 7, "8-30": 30, "31-90": 90}
@@ -19,21 +20,22 @@ OLDEST_AGE_BAND = "91+"
 
 def monthly_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Each restaurant's payments by month and type, with outcomes, surcharges and tips."""
-    months = sales_of(orders).select("order_id", "restaurant_id", month_of("day").alias("month_start"))
+    months = sales_of(orders).select(
+        "order_id", "restaurant_id", month_of("day").alias("month_start")
+    )
     status = F.col("status")
     all_types = F.sum("payments").over(Window.partitionBy("restaurant_id", "month_start"))
     return (
-        payments.drop("restaurant_id")
-        .join(months, "order_id")
+        lookup(payments.drop("restaurant_id"), months, "order_id", "payment_id", "inner")
         .groupBy("restaurant_id", "month_start", "payment_method_type")
         .agg(
             F.count("*").alias("payments"),
             F.count_if(status == PAID).alias("paid"),
             F.count_if(status == FAILED).alias("failed"),
             F.count_if(status == REFUNDED).alias("refunded"),
-            sum_or_zero("amount", where=status == PAID).alias("paid_amount"),
-            sum_or_zero("extra_charge", where=status == PAID).alias("extra_charges"),
-            sum_or_zero("tip", where=status == PAID).alias("tips"),
+            sum_money("amount", where=status == PAID).alias("paid_amount"),
+            sum_money("extra_charge", where=status == PAID).alias("extra_charges"),
+            sum_money("tip", where=status == PAID).alias("tips"),
         )
         .withColumn("failure_rate", ratio("failed", "payments"))
         .withColumn("payment_share", ratio("payments", all_types))
@@ -48,11 +50,13 @@ def aged_balances(orders: DataFrame, today: date) -> DataFrame:
         band = band.when(age <= oldest, name)
     return (
         orders.where("total_balance > 0")
-        .groupBy("restaurant_id", "payment_status", band.otherwise(OLDEST_AGE_BAND).alias("age_band"))
+        .groupBy(
+            "restaurant_id", "payment_status", band.otherwise(OLDEST_AGE_BAND).alias("age_band")
+        )
         .agg(
             F.count("*").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
-            F.sum("total_balance").alias("balance"),
+            sum_money("total_balance").alias("balance"),
             F.min("creation_date").alias("oldest_order_date"),
         )
     )

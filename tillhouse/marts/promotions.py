@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio, sum_or_zero
+from tillhouse.functions.money import ratio, sum_money, sum_or_zero
 from tillhouse.functions.orders import names_promotion, order_position, sales_of
 from tillhouse.functions.times import hours
-from tillhouse.operators.lookup import optional_lookup
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import first_per_key
+from tillhouse.sources.scratch import materialize
 
 
 def effectiveness(orders: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -17,26 +18,26 @@ def effectiveness(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     names = promotions.where(names_promotion()).selectExpr(
         "promotion_id", "name AS promotion_name", "true AS is_promoted"
     )
-    uses = (
+    totals = materialize(
         sales_of(orders)
         .groupBy("restaurant_id", "promotion_id")
         .agg(
             F.count("*").alias("orders"),
             F.count_distinct(F.when(names_promotion(), F.col("customer_id"))).alias("customers"),
-            F.sum("total").alias("revenue"),
-            sum_or_zero("discount").alias("discount"),
+            sum_money("total").alias("revenue"),
+            sum_money("discount").alias("discount"),
         )
-        .transform(optional_lookup, names, "promotion_id", row_id="restaurant_id")
     )
+    uses = lookup(totals, names, "promotion_id", "restaurant_id")
     baselines = (
         uses.where("is_promoted IS NULL")
         .groupBy("restaurant_id")
-        .agg(ratio(F.sum("revenue"), F.sum("orders")).alias("baseline_avg_value"))
+        .agg(ratio(sum_money("revenue"), F.sum("orders")).alias("baseline_avg_value"))
     )
     average = ratio("revenue", "orders")
     return (
         uses.where("is_promoted")
-        .join(baselines, "restaurant_id", "left")
+        .transform(lookup, baselines, "restaurant_id", "promotion_id", like=totals)
         .select(
             "restaurant_id",
             "promotion_id",
@@ -59,8 +60,8 @@ def by_kind(promotions: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("promotion_id")
         .agg(
             F.count("*").alias("orders"),
-            F.sum("total").alias("revenue"),
-            F.sum("discount").alias("discount"),
+            sum_money("total").alias("revenue"),
+            sum_money("discount").alias("discount"),
         )
     )
     return (
@@ -70,7 +71,9 @@ def by_kind(promotions: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("promotions"),
             F.count("orders").alias("used_promotions"),
-            *[sum_or_zero(name).alias(name) for name in ("orders", "revenue", "discount")],
+            sum_or_zero("orders").alias("orders"),
+            sum_money("revenue").alias("revenue"),
+            sum_money("discount").alias("discount"),
         )
         .withColumn("discount_per_order", ratio("discount", "orders"))
     )
@@ -83,11 +86,13 @@ def rule_breaches(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     visit, use = ["customer_id", "restaurant_id"], ["customer_id", "promotion_id"]
     first_visits = sales.groupBy(visit).agg(F.min(order_position()).alias("first_visit"))
     first_uses = promoted.groupBy(use).agg(F.min(order_position()).alias("first_use"))
-    rules = promotions.select("promotion_id", "min_sub_total", "only_first_order", "once_per_customer")
+    rules = promotions.select(
+        "promotion_id", "min_sub_total", "only_first_order", "once_per_customer"
+    )
     return (
-        promoted.join(rules, "promotion_id")
-        .join(first_visits, visit)
-        .join(first_uses, use)
+        lookup(promoted, rules, "promotion_id", "order_id", "inner")
+        .transform(lookup, first_visits, visit, "order_id", like=promoted)
+        .transform(lookup, first_uses, use, "order_id", like=promoted)
         .selectExpr(
             "order_id",
             """stack(
@@ -125,18 +130,18 @@ def repeat_rate(orders: DataFrame, follow_up_days: int = 60) -> DataFrame:
     since_first = F.col("creation_date") - F.col("first_date")
     is_follow_up = F.col("creation_date") > F.col("first_date")
     return (
-        sales.join(firsts, customer)
+        lookup(sales, firsts, customer, "order_id", "inner")
         .where(since_first <= follow_up)
-        .groupBy("restaurant_id", "with_promotion", "first_id")
+        .groupBy("restaurant_id", "with_promotion", "customer_id")
         .agg(
             F.bool_or(is_follow_up).alias("returned"),
-            sum_or_zero("total", where=is_follow_up).alias("revenue"),
+            sum_money("total", where=is_follow_up).alias("revenue"),
         )
         .groupBy("restaurant_id", "with_promotion")
         .agg(
             F.count("*").alias("new_customers"),
             F.count_if("returned").alias("returned_customers"),
             ratio(F.count_if("returned"), F.count("*")).alias("repeat_rate"),
-            F.sum("revenue").alias("follow_up_revenue"),
+            sum_money("revenue").alias("follow_up_revenue"),
         )
     )

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import DELIVERY, HIGHEST_RATING, LOWEST_RATING, PICKUP
 from tillhouse.functions.customers import UNKNOWN_DISTRICT, postal_district
-from tillhouse.functions.money import ratio, sum_or_zero
+from tillhouse.functions.money import ratio, sum_money, sum_money_over
 from tillhouse.functions.orders import has_written_review, sales_of
 from tillhouse.functions.times import month_of
-from tillhouse.operators.lookup import optional_lookup
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import rows_below
 from tillhouse.operators.restaurant_metrics import RESTAURANT_DAY, day_metrics
 from tillhouse.sources.scratch import materialize
@@ -28,20 +28,22 @@ def performance(restaurants: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("restaurant_id")
         .agg(
             F.sum("total_orders").alias("orders"),
-            F.sum("total_revenue").alias("revenue"),
+            sum_money("total_revenue").alias("revenue"),
             F.count("*").alias("active_days"),
             F.avg("total_orders").alias("avg_daily_orders"),
-            ratio(F.sum("total_revenue"), F.sum("total_orders")).alias("avg_order_value"),
+            ratio(sum_money("total_revenue"), F.sum("total_orders")).alias("avg_order_value"),
             F.max("peak_hour_orders").alias("peak_hour_capacity"),
             ratio(F.sum("rating_sum"), F.sum("daily_reviews_count")).alias("avg_rating"),
         )
     )
     counted = [name for name in totals.columns if name not in ("restaurant_id", "avg_rating")]
     scores = materialize(
-        restaurants.select("restaurant_id", "name").join(totals, "restaurant_id", "left").fillna(0, counted)
-    ).withColumn("descending", -F.col("revenue"))
+        restaurants.select("restaurant_id", "name")
+        .join(totals, "restaurant_id", "left")
+        .fillna(0, counted)
+    ).withColumn("descending", 0 - F.col("revenue"))
     ranks = rows_below(scores, "descending").selectExpr("descending", "below + 1 AS revenue_rank")
-    return scores.join(ranks, "descending").drop("descending")
+    return lookup(scores, ranks, "descending", "restaurant_id").drop("descending")
 
 
 def dense_days(orders: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def dense_days(orders: DataFrame) -> DataFrame:
 
 def rolling_revenue(orders: DataFrame) -> DataFrame:
     """Each restaurant day's revenue with trailing and to-date sums and the year before."""
-    days = sales_of(orders).groupBy(RESTAURANT_DAY).agg(F.sum("total").alias("revenue"))
+    days = sales_of(orders).groupBy(RESTAURANT_DAY).agg(sum_money("total").alias("revenue"))
     by_date = Window.partitionBy("restaurant_id").orderBy(F.unix_date("day"))
     windows = {
         "revenue_7d": by_date.rangeBetween(-6, 0),
@@ -77,7 +79,7 @@ def rolling_revenue(orders: DataFrame) -> DataFrame:
     }
     # One shuffle by restaurant serves all five windows.
     return days.repartition("restaurant_id").withColumns(
-        {name: F.coalesce(F.sum("revenue").over(over), F.lit(0)) for name, over in windows.items()}
+        {name: sum_money_over("revenue", window) for name, window in windows.items()}
     )
 
 
@@ -92,15 +94,17 @@ def delivery_and_pickup(orders: DataFrame) -> DataFrame:
             F.count_if(delivered).alias("delivery_orders"),
             F.count_if(picked_up).alias("pickup_orders"),
             F.count_if(~delivered & ~picked_up).alias("other_orders"),
-            sum_or_zero("total", where=delivered).alias("delivery_revenue"),
-            sum_or_zero("total", where=picked_up).alias("pickup_revenue"),
-            sum_or_zero("delivery_fee", where=delivered).alias("delivery_fees"),
+            sum_money("total", where=delivered).alias("delivery_revenue"),
+            sum_money("total", where=picked_up).alias("pickup_revenue"),
+            sum_money("delivery_fee", where=delivered).alias("delivery_fees"),
         )
         .withColumns(
             {
                 "delivery_avg_value": ratio("delivery_revenue", "delivery_orders"),
                 "pickup_avg_value": ratio("pickup_revenue", "pickup_orders"),
-                "delivery_share": F.expr("delivery_orders / (delivery_orders + pickup_orders + other_orders)"),
+                "delivery_share": F.expr(
+                    "delivery_orders / (delivery_orders + pickup_orders + other_orders)"
+                ),
             }
         )
     )
@@ -111,14 +115,14 @@ def delivery_areas(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     districts = addresses.select("address_id", postal_district("postal_code").alias("district"))
     deliveries = sales_of(orders).where(F.col("delivery_type") == DELIVERY)
     return (
-        optional_lookup(deliveries, districts, "address_id", row_id="order_id")
+        lookup(deliveries, districts, "address_id", "order_id")
         .fillna({"district": UNKNOWN_DISTRICT})
         .groupBy("restaurant_id", "district")
         .agg(
             F.count("*").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
-            F.sum("total").alias("revenue"),
-            ratio(F.sum("delivery_fee"), F.count("delivery_fee")).alias("avg_delivery_fee"),
+            sum_money("total").alias("revenue"),
+            ratio(sum_money("delivery_fee"), F.count("delivery_fee")).alias("avg_delivery_fee"),
         )
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio, sum_or_zero
+from tillhouse.functions.money import ratio, sum_money
 from tillhouse.functions.orders import sales_of
 from tillhouse.functions.times import day_of, day_of_week
 from tillhouse.functions.trading_hours import trading_periods
@@ -27,7 +27,7 @@ def trends(orders: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
-            F.sum("total").alias("revenue"),
+            sum_money("total").alias("revenue"),
         )
     )
     in_time = Window.partitionBy("restaurant_id", "grain").orderBy("period_start")
@@ -35,7 +35,9 @@ def trends(orders: DataFrame) -> DataFrame:
     adjoins = F.lag("period_start").over(in_time) == period_before
     return (
         periods.withColumn("avg_order_value", ratio("revenue", "orders"))
-        .withColumn("previous_revenue", F.when(adjoins, F.lag("revenue").over(in_time)).otherwise(0))
+        .withColumn(
+            "previous_revenue", F.when(adjoins, F.lag("revenue").over(in_time)).otherwise(0)
+        )
         .withColumn("revenue_ratio", ratio("revenue", "previous_revenue"))
     )
 
@@ -54,8 +56,8 @@ def rollup(orders: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("orders"),
-            F.sum("total").alias("revenue"),
-            sum_or_zero("discount").alias("discount"),
+            sum_money("total").alias("revenue"),
+            sum_money("discount").alias("discount"),
         )
     )
     periods = ["year", "quarter", "month"]
@@ -65,8 +67,8 @@ def rollup(orders: DataFrame) -> DataFrame:
         .agg(
             F.sum("orders").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("discount").alias("discount"),
+            sum_money("revenue").alias("revenue"),
+            sum_money("discount").alias("discount"),
         )
         .selectExpr(
             "restaurant_id",
@@ -93,7 +95,7 @@ def by_trading_period(orders: DataFrame) -> DataFrame:
         with_holiday_flag(sales, "day", years_spanned(sales, "day"))
         .withColumns(periods)
         .groupBy("restaurant_id", *periods, "is_holiday")
-        .agg(F.count("*").alias("orders"), F.sum("total").alias("revenue"))
+        .agg(F.count("*").alias("orders"), sum_money("total").alias("revenue"))
         .withColumn("avg_order_value", ratio("revenue", "orders"))
         .withColumn("order_share", ratio("orders", all_periods))
     )
@@ -105,12 +107,12 @@ def weekly_demand(orders: DataFrame, slot_minutes: int = 15) -> DataFrame:
     dated_slots = (
         sales_of(orders)
         .groupBy("restaurant_id", "day", (minute - minute % slot_minutes).alias("start"))
-        .agg(F.count("*").alias("orders"), F.sum("total").alias("revenue"))
+        .agg(F.count("*").alias("orders"), sum_money("total").alias("revenue"))
     )
     slot = F.expr("format_string('%02d:%02d', start DIV 60, start % 60) AS slot")
     return dated_slots.groupBy("restaurant_id", day_of_week("day").alias("day_of_week"), slot).agg(
         F.sum("orders").alias("orders"),
-        F.sum("revenue").alias("revenue"),
+        sum_money("revenue").alias("revenue"),
         F.count("*").alias("active_dates"),
         F.max("orders").alias("max_orders"),
     )
@@ -142,9 +144,9 @@ def holiday_uplift(orders: DataFrame, weeks: int = 4) -> DataFrame:
         .groupBy("restaurant_id", "holiday_date")
         .agg(
             F.count_if(on_holiday).alias("orders"),
-            sum_or_zero("total", where=on_holiday).alias("revenue"),
+            sum_money("total", where=on_holiday).alias("revenue"),
             ratio(F.count_if(~on_holiday), F.lit(weeks)).alias("usual_orders"),
-            ratio(sum_or_zero("total", where=~on_holiday), F.lit(weeks)).alias("usual_revenue"),
+            ratio(sum_money("total", where=~on_holiday), F.lit(weeks)).alias("usual_revenue"),
         )
         .withColumn("order_ratio", ratio("orders", "usual_orders"))
     )

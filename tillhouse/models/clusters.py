@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import DELIVERY
-from tillhouse.functions.money import ratio
+from tillhouse.functions.money import ratio, sum_money
 from tillhouse.functions.orders import sales_of
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
@@ -32,8 +32,10 @@ def behaviour_clusters(orders: DataFrame, clusters: int = 5, starts: int = 4) ->
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("orders"),
-            ratio(F.sum("total"), F.count("*")).alias("avg_order_value"),
-            ratio(F.count_if(F.col("delivery_type") == DELIVERY), F.count("*")).alias("delivery_share"),
+            ratio(sum_money("total"), F.count("*")).alias("avg_order_value"),
+            ratio(F.count_if(F.col("delivery_type") == DELIVERY), F.count("*")).alias(
+                "delivery_share"
+            ),
         )
     )
     point = _standardised(customers)
@@ -48,7 +50,9 @@ def behaviour_clusters(orders: DataFrame, clusters: int = 5, starts: int = 4) ->
     ]
     return (
         customers.withColumn("distances", F.array(distances))
-        .withColumn("cluster_id", F.expr("int(array_position(distances, array_min(distances))) - 1"))
+        .withColumn(
+            "cluster_id", F.expr("int(array_position(distances, array_min(distances))) - 1")
+        )
         .drop("distances")
     )
 
@@ -56,7 +60,10 @@ def behaviour_clusters(orders: DataFrame, clusters: int = 5, starts: int = 4) ->
 def _standardised(customers: DataFrame) -> list[Column]:
     """The coordinates at mean 0 and variance 1; one that never varies is 0."""
     moments = customers.selectExpr(
-        *[f"struct(avg({axis}), stddev_pop({axis}), min({axis}) < max({axis}))" for axis in COORDINATES]
+        *[
+            f"struct(avg({axis}), stddev_pop({axis}), min({axis}) < max({axis}))"
+            for axis in COORDINATES
+        ]
     ).first()
     return [
         (F.expr(axis) - mean) / deviation if varies else F.lit(0.0)

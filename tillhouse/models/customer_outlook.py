@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio, sum_or_zero
+from tillhouse.functions.money import ratio, sum_money
 from tillhouse.functions.orders import sales_of
 from tillhouse.sources.scratch import materialize
 
@@ -59,12 +59,14 @@ def expected_spend(orders: DataFrame, cutoff: date, months: int = 3) -> DataFram
     examples = materialize(_examples(orders, cutoff, months)).withColumn(
         "label", F.expr("double(actual_orders)")
     )
-    returned, typical = examples.agg(F.expr("count_if(label > 0)"), F.avg(ratio("spend", "orders"))).first()
+    returned, typical = (
+        examples.agg(F.expr("count_if(label > 0)"), F.avg(ratio("spend", "orders"))).first()
+    )
     if returned:
         count = F.exp(_fitted_predictor(examples, "poisson", offset=F.log1p("previous_orders")))
         predicted = count * ratio(F.col("spend") + typical, F.col("orders") + 1)
     else:
-        predicted = F.col("previous_spend").cast("double")
+        predicted = F.col("previous_spend")
     return _snapshot(sales_of(orders).withColumn("cutoff", F.lit(cutoff)), months).select(
         "customer_id",
         "previous_spend",
@@ -90,9 +92,9 @@ def _snapshot(sales: DataFrame, months: int) -> DataFrame:
             F.count_if(days_ago.between(1, 183)).alias("orders_last_half_year"),
             F.count_if(previous).alias("previous_orders"),
             F.count_if(~past).alias("actual_orders"),
-            sum_or_zero("total", where=past).alias("spend"),
-            sum_or_zero("total", where=previous).alias("previous_spend"),
-            sum_or_zero("total", where=~past).alias("actual_spend"),
+            sum_money("total", where=past).alias("spend"),
+            sum_money("total", where=previous).alias("previous_spend"),
+            sum_money("total", where=~past).alias("actual_spend"),
         )
         .where("orders > 0")
     )
@@ -115,5 +117,7 @@ def _fitted_predictor(examples: DataFrame, family: str, offset: Column) -> Colum
         family=family, offsetCol="offset", regParam=RIDGE, tol=1e-3
     ).fit(training)
     # The last digits of a weight depend on the order of summation; without them, runs repeat.
-    terms = [feature * round(float(weight), 6) for feature, weight in zip(features, model.coefficients)]
+    terms = [
+        feature * round(float(weight), 6) for feature, weight in zip(features, model.coefficients)
+    ]
     return sum(terms, offset + round(model.intercept, 6))

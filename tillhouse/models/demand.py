@@ -40,7 +40,9 @@ def daily_forecast(orders: DataFrame, cutoff: date, days: int = 28) -> DataFrame
         .agg(F.count("*").alias("orders"))
     )
     history = daily.withColumn("days_ago", F.date_diff(F.lit(cutoff), "day")).where("days_ago > 0")
-    share = f"(by_weekday[weekday] + {WEEKDAY_PRIOR} * overall.shares[weekday]) / (total + {WEEKDAY_PRIOR})"
+    borrowed = f"{WEEKDAY_PRIOR} * overall.shares[weekday]"
+    share = f"(by_weekday[weekday] + {borrowed}) / (total + {WEEKDAY_PRIOR})"
+    factor = "if(is_holiday, overall.holiday_factor, 1)"
     return (
         _restaurant_patterns(history)
         .withColumn("overall", _overall_pattern(history, years).scalar())
@@ -52,7 +54,7 @@ def daily_forecast(orders: DataFrame, cutoff: date, days: int = 28) -> DataFrame
             *RESTAURANT_DAY,
             "zeroifnull(orders) AS actual_orders",
             "last_week[weekday] AS naive_orders",
-            f"round(level * {share} * if(is_holiday, overall.holiday_factor, 1), 6) AS forecast_orders",
+            f"round(level * {share} * {factor}, 6) AS forecast_orders",
         )
     )
 
@@ -72,7 +74,9 @@ def _restaurant_patterns(history: DataFrame) -> DataFrame:
             F.sum("orders").alias("total"),
             F.expr(f"{weighted} / {all_weights} AS level"),
             F.array([sum_or_zero("orders", on) for on in weekdays]).alias("by_weekday"),
-            F.array([sum_or_zero("orders", on & in_last_week) for on in weekdays]).alias("last_week"),
+            F.array([sum_or_zero("orders", on & in_last_week) for on in weekdays]).alias(
+                "last_week"
+            ),
         )
         .where(F.col("idle_days") <= ACTIVE_DAYS)
     )

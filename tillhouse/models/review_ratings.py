@@ -33,9 +33,13 @@ def predicted_ratings(orders: DataFrame, cutoff: datetime) -> DataFrame:
         "order_id",
         F.when(is_rated, rating).alias("actual_rating"),
         F.lower("review_message").alias("text"),
-        F.coalesce(is_rated & (F.col("creation_date") < instant(cutoff)), F.lit(False)).alias("trains"),
+        F.coalesce(is_rated & (F.col("creation_date") < instant(cutoff)), F.lit(False)).alias(
+            "trains"
+        ),
+    )
+    examples = materialize(
+        reviews.where("trains").selectExpr("text", "double(actual_rating) AS label")
     )
-    examples = materialize(reviews.where("trains").selectExpr("text", "double(actual_rating) AS label"))
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     others = reviews.where("NOT trains")
     if lowest == highest:
@@ -50,5 +54,7 @@ def predicted_ratings(orders: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _with_features(reviews: DataFrame) -> DataFrame:
     terms = reviews.withColumn("terms", F.regexp_extract_all("text", F.lit(TERM), 0))
-    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_BUCKETS).transform(terms)
+    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_BUCKETS).transform(
+        terms
+    )
     return Normalizer(inputCol="counts", outputCol="features", p=1.0).transform(counts)

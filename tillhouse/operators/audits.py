@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import PAID
-from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.money import pence, sum_money, sum_or_zero
 from tillhouse.functions.times import day_of, hours
 from tillhouse.operators.checkpoints import progress_of, start_position, stored_position
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import last_per_key
 from tillhouse.sources.envelopes import (
     FETCH_ORDER,
@@ -87,20 +88,20 @@ def unbalanced_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     received = (
         payments.where(F.col("status") == PAID)
         .groupBy("order_id")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"))
+        .agg(F.count("*").alias("payments"), sum_money("amount").alias("paid"))
     )
     return (
         orders.where(F.col("payment_status") == PAID)
-        .select("order_id", "restaurant_id", "total")
+        .selectExpr("order_id", "restaurant_id", "double(total) AS total")
         .join(received, "order_id", "left")
         .withColumns({"payments": F.zeroifnull("payments"), "paid": F.zeroifnull("paid")})
-        .where("paid <> total")
+        .withColumn("difference", (pence("paid") - pence("total")) / 100)
+        .where("difference <> 0")
         .selectExpr(
             "*",
-            "paid - total AS difference",
             """CASE
                 WHEN payments = 0 THEN 'no_payment'
-                WHEN paid < total THEN 'underpaid'
+                WHEN difference < 0 THEN 'underpaid'
                 ELSE 'overpaid'
             END AS finding""",
         )
@@ -111,11 +112,17 @@ def changed_orders(envelopes: DataFrame, orders: DataFrame) -> DataFrame:
     """Stored orders whose status, total or rating differs in their latest usable envelope."""
 
     def compared(side: str) -> list[str]:
-        return [f"status AS {side}_status", f"total AS {side}_total", f"review_rating AS {side}_rating"]
+        return [
+            f"status AS {side}_status",
+            f"total AS {side}_total",
+            f"review_rating AS {side}_rating",
+        ]
 
     fetches = usable_envelopes(envelopes, envelope_fields("status", "total", "review_rating"))
     latest = last_per_key(
-        fetches.selectExpr("order_id", *FETCH_ORDER, *compared("fetched")), ["order_id"], FETCH_ORDER
+        fetches.selectExpr("order_id", *FETCH_ORDER, *compared("fetched")),
+        ["order_id"],
+        FETCH_ORDER,
     )
     pairs = [(f"stored_{name}", f"fetched_{name}") for name in ("status", "total", "rating")]
     return (
@@ -172,7 +179,7 @@ def fetch_health(envelopes: DataFrame, late_after_hours: int = LATE_AFTER_HOURS)
     )
     arrived = requests.where("usable > 0").selectExpr("order_id", "true AS arrived").distinct()
     return (
-        requests.join(arrived, "order_id", "left")
+        lookup(requests, arrived, "order_id", ["restaurant_id", "day"])
         .groupBy("restaurant_id", "day")
         .agg(
             F.sum("fetches").alias("fetches"),

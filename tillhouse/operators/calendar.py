@@ -103,7 +103,9 @@ def calendar_rows(spark: SparkSession, span: Span, grain_minutes: int = HOURLY)
         "day_name": F.dayname(day),
         **trading_periods(start),
     }
-    return DIM_DATETIME.conform(with_holiday_flag(starts, "hour_start", years).withColumns(attributes))
+    return DIM_DATETIME.conform(
+        with_holiday_flag(starts, "hour_start", years).withColumns(attributes)
+    )
 
 
 def _margin_after(moment: datetime) -> date:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import order_position
 from tillhouse.functions.times import day_of, instant
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 # Where the checkpoint of a restaurant stands before anything is loaded.
@@ -34,11 +35,17 @@ def stored_position() -> Column:
     )
 
 
-def with_checkpoint(orders: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Add the restaurant's checkpoint, and ``is_covered``: the order is not newer than it."""
+def with_checkpoint(
+    orders: DataFrame, checkpoints: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """Add the restaurant's checkpoint, and ``is_covered``: the order is not newer than it.
+
+    ``like`` is a cheaper source of the orders' restaurants, as in `lookup`.
+    """
     positions = checkpoints.select("restaurant_id", "last_order_id", "last_order_date")
     is_covered = F.coalesce(order_position() <= stored_position(), F.lit(False))
-    return orders.join(positions, "restaurant_id", "left").withColumn("is_covered", is_covered)
+    joined = lookup(orders, positions, "restaurant_id", "order_id", like=like)
+    return joined.withColumn("is_covered", is_covered)
 
 
 def blank_checkpoints(restaurants: DataFrame, now: datetime) -> DataFrame:
@@ -115,13 +122,11 @@ def to_first_order(
         .groupBy("restaurant_id")
         .agg(F.min(order_position()).alias("first"))
     )
-    # Grouping by the order that was found, not by the join key, gives the count a shuffle of its
-    # own. That leaves Spark free to split a large restaurant's share of the join.
     counted = (
-        orders.join(firsts, "restaurant_id")
+        lookup(orders, firsts, "restaurant_id", "order_id", "inner")
         .where("order_id <= first.order_id")
-        .groupBy("first")
-        .agg(F.min("restaurant_id").alias("restaurant_id"), F.count("*").alias("up_to_first"))
+        .groupBy("restaurant_id", "first")
+        .agg(F.count("*").alias("up_to_first"))
     )
     found = checkpoints.join(counted, "restaurant_id", "left").withColumns(
         {
@@ -129,7 +134,9 @@ def to_first_order(
             "total_orders_synced": F.coalesce("up_to_first", "total_orders_synced"),
         }
     )
-    return _moved_to(found, F.coalesce("first", stored_position()), now).drop("first", "up_to_first")
+    return _moved_to(found, F.coalesce("first", stored_position()), now).drop(
+        "first", "up_to_first"
+    )
 
 
 def from_page_trackers(trackers: DataFrame, orders: DataFrame, now: datetime) -> DataFrame:
@@ -175,7 +182,7 @@ def daily_cycles(envelopes: DataFrame, checkpoints: DataFrame) -> DataFrame:
     )
     is_accepted = order_position() > F.col("at_start")
     return (
-        candidates.join(cycles, cycle)
+        lookup(candidates, cycles, cycle, "order_id", "inner")
         .groupBy(cycle)
         .agg(
             F.count_if(is_accepted).alias("accepted"),

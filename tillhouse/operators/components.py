@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 
@@ -39,12 +40,12 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours over to its lowest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return lookup(links, lowest, "low", "high").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node ties its lesser neighbours, and itself, to the lowest of them."""
-    return links.join(_lowest_neighbours(links), "high").selectExpr(
+    return lookup(links, _lowest_neighbours(links), "high", "low", "inner").selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low"
     )
 

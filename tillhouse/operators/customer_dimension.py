@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.customers import age_group, customer_segment
-from tillhouse.functions.money import rounded_mean, sum_or_zero
+from tillhouse.functions.money import rounded_mean, sum_money
 from tillhouse.functions.times import instant, whole_days
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_new_keys
 from tillhouse.tables import CONTACT_DETAILS, TIME
 
@@ -28,7 +29,7 @@ def lifetime_metrics(orders: DataFrame) -> DataFrame:
     """Per customer with an order: the count, value and dates of all their orders."""
     return orders.groupBy("customer_id").agg(
         F.count("*").alias("lifetime_order_count"),
-        sum_or_zero("total").alias("lifetime_order_value"),
+        sum_money("total").alias("lifetime_order_value"),
         F.min("creation_date").alias("first_order_date"),
         F.max("creation_date").alias("last_order_date"),
     )
@@ -72,8 +73,10 @@ def assign_keys(customers: DataFrame, versions: DataFrame) -> DataFrame:
 
 def opened_versions(customers: DataFrame, versions: DataFrame, now: datetime) -> DataFrame:
     """A version from ``now`` on, under a new key, for each customer who has no current one."""
-    current = versions.join(customers, "customer_id", "semi").transform(current_keys)
-    without = customers.join(current, "customer_id", "anti")
+    theirs = lookup(
+        versions, customers.select("customer_id"), "customer_id", "customer_key", "semi"
+    )
+    without = customers.join(current_keys(theirs), "customer_id", "anti")
     return with_new_keys(without, "customer_key", ["customer_id"], versions).withColumns(
         {
             "effective_date": instant(now),
@@ -90,15 +93,15 @@ def closed_versions(customers: DataFrame, versions: DataFrame, now: datetime) ->
     wanted = customers.select("customer_id", details.alias("wanted")).join(newest, "customer_id")
     stays = (F.col("customer_key") == F.col("newest_key")) & details.eqNullSafe(F.col("wanted"))
     return (
-        versions.where("is_current")
-        .join(wanted, "customer_id")
+        lookup(versions.where("is_current"), wanted, "customer_id", "customer_key", "inner")
         .where(~stays)
         .drop("wanted", "newest_key")
         .withColumns({"expiration_date": instant(now), "is_current": F.lit(False)})
     )
 
 
-def overwritten_versions(versions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The current versions of the profiled customers, carrying the profiles' values."""
-    current = versions.where("is_current").select(VERSION_IDENTITY)
-    return current.join(profiles.drop("restaurant_id"), "customer_id")
+def overwritten_versions(stored: DataFrame, opened: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profiled customers' current versions, stored or just opened, with the new values."""
+    current = stored.where("is_current").select(VERSION_IDENTITY).unionByName(opened)
+    values = profiles.drop("restaurant_id")
+    return lookup(current, values, "customer_id", "customer_key", "inner", like=stored)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import Ordering
 from tillhouse.sources.envelopes import FETCH_ORDER
 from tillhouse.sources.scratch import materialize
@@ -59,7 +60,11 @@ def versions_as_of(orders: DataFrame, versions: DataFrame, *columns: str) -> Dat
         "customer_id", "creation_date AS at", "true AS is_order", "order_id AS id"
     )
     timeline = _TIMELINE.split(borders.union(placed).withColumn("never", F.isnull("at")))
-    order_slots = _TIMELINE.running_sums(timeline, slot=F.expr("int(NOT is_order)"))
+    order_slots = materialize(
+        _TIMELINE.running_sums(timeline, slot=F.expr("int(NOT is_order)"))
+        .where("is_order")
+        .select("id", "customer_id", "at", "slot")
+    )
     version_slots = (
         _TIMELINE.running_sums(timeline.where("NOT is_order"), slot=F.lit(1))
         .groupBy(F.col("id").alias("customer_key"))
@@ -69,8 +74,7 @@ def versions_as_of(orders: DataFrame, versions: DataFrame, *columns: str) -> Dat
         .select("customer_id", "slot", "end_slot", "version")
     )
     return (
-        order_slots.where("is_order")
-        .join(_slot_winners(version_slots), ["customer_id", "slot"], "left")
+        lookup(order_slots, _slot_winners(version_slots), ["customer_id", "slot"], "id")
         .selectExpr("id AS order_id", "customer_id", "at AS creation_date", "version.*")
         .drop("effective_date")
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import rounded_mean, sum_or_zero
-from tillhouse.functions.times import begun_days, midnight_key, whole_days
+from tillhouse.functions.money import pence, pounds, rounded_mean, sum_or_zero
+from tillhouse.functions.times import begun_days, microseconds, midnight_key, whole_days
 
 _HOUR = ["customer_id", "day", "hour"]
 
@@ -22,17 +22,19 @@ def customer_order_metrics(sales: DataFrame, history: DataFrame | None = None) -
     only what came before it within its own hour.
     """
     hours = _customer_hours(sales if history is None else history)
+    tick = microseconds("creation_date")
     earlier = {
         "earlier_orders": F.zeroifnull("orders_before") + _earlier_in_hour("count(*)"),
-        "earlier_spend": F.zeroifnull("spend_before") + F.zeroifnull(_earlier_in_hour("sum(total)")),
+        "pence_in_hour": _earlier_in_hour("sum(pence)"),
         "first_earlier": F.least("first_before", _earlier_in_hour("min(creation_date)")),
         "last_earlier": F.greatest("last_before", _earlier_in_hour("max(creation_date)")),
     }
-    count, spend = F.expr("earlier_orders + 1"), F.expr("earlier_spend + total")
+    count = F.expr("earlier_orders + 1")
+    spend = pounds(F.expr("zeroifnull(pence_before) + zeroifnull(pence_in_hour) + pence"))
     since_last = begun_days("last_earlier", "creation_date")
     since_first = whole_days("first_earlier", "creation_date")
     return (
-        sales.withColumn("hour", F.hour("creation_date"))
+        sales.withColumns({"hour": F.hour("creation_date"), "pence": pence("total"), "tick": tick})
         .join(hours, _HOUR)
         .withColumns(earlier)
         .select(
@@ -57,7 +59,7 @@ def _customer_hours(sales: DataFrame) -> DataFrame:
     """For each hour in which a customer ordered: what came before it, and its day's totals."""
     hours = sales.groupBy("customer_id", "day", F.hour("creation_date").alias("hour")).agg(
         F.count("*").alias("orders"),
-        F.sum("total").alias("spend"),
+        F.sum(pence("total")).alias("pence"),
         sum_or_zero("used_points").alias("points"),
         F.min("creation_date").alias("first"),
         F.max("creation_date").alias("last"),
@@ -68,17 +70,17 @@ def _customer_hours(sales: DataFrame) -> DataFrame:
     return hours.select(
         *_HOUR,
         F.sum("orders").over(before).alias("orders_before"),
-        F.sum("spend").over(before).alias("spend_before"),
+        F.sum("pence").over(before).alias("pence_before"),
         F.min("first").over(before).alias("first_before"),
         F.max("last").over(before).alias("last_before"),
         F.sum("orders").over(same_day).alias("daily_orders"),
-        F.sum("spend").over(same_day).alias("daily_spend"),
+        pounds(F.sum("pence").over(same_day)).alias("daily_spend"),
         F.sum("points").over(same_day).alias("points_used"),
     )
 
 
 def _earlier_in_hour(aggregate: str) -> Column:
     return F.expr(
-        f"{aggregate} OVER (PARTITION BY {', '.join(_HOUR)} ORDER BY creation_date"
-        " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"
+        f"{aggregate} OVER (PARTITION BY {', '.join(_HOUR)} ORDER BY tick"
+        " RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import PAYMENT_METHOD_FLAGS
 from tillhouse.functions.orders import names_promotion
-from tillhouse.operators.lookup import optional_lookup
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import first_per_key
 from tillhouse.tables import DIM_PAYMENT_METHOD
 
@@ -44,12 +44,15 @@ def payment_method_members(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
     order_dates = orders.select("order_id", "creation_date")
     first = first_per_key(
-        optional_lookup(by_method, order_dates, "order_id", row_id="payment_id"),
+        lookup(by_method, order_dates, "order_id", "payment_id", like=payments),
         DIM_PAYMENT_METHOD.key,
         [F.col("creation_date").isNull(), "creation_date", "payment_id"],
     )
     flags = {
-        **{name: F.col("payment_method_type").isin(*types) for name, types in PAYMENT_METHOD_FLAGS.items()},
+        **{
+            name: F.col("payment_method_type").isin(*types)
+            for name, types in PAYMENT_METHOD_FLAGS.items()
+        },
         "requires_extra_charge": F.col("extra_charge") > 0,
     }
     return first.select(

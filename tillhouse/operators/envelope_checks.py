@@ -104,15 +104,19 @@ def date_readings(envelopes: DataFrame, paths: Sequence[str] = DATE_FIELDS) -> D
         _per_field(texts, {path: F.col("values")[path] for path in paths}, "raw")
         .drop("order_id")
         .distinct()
-        .withColumns({"strict_date": parse_service_date("raw"), "lenient_date": parse_any_date("raw")})
+        .withColumns(
+            {"strict_date": parse_service_date("raw"), "lenient_date": parse_any_date("raw")}
+        )
         .withColumn("formatted", format_time("lenient_date"))
     )
 
 
 def field_profile(envelopes: DataFrame) -> DataFrame:
     """How often each field, declared or not, is present, null or absent in each kind of object."""
-    fetches = parse_envelopes(envelopes.distinct(), {}).where("reason IS NULL")
-    nested = ", ".join(f"('{name}', try_cast(data['{name}'] AS {_MEMBERS}))" for name in NESTED_OBJECTS)
+    fetches = parse_envelopes(envelopes.distinct(), {}, keep_bodies=True).where("reason IS NULL")
+    nested = ", ".join(
+        f"('{name}', try_cast(data['{name}'] AS {_MEMBERS}))" for name in NESTED_OBJECTS
+    )
     objects = fetches.selectExpr(
         f"try_variant_get(try_parse_json(body), '$.Data', '{_MEMBERS}') AS data"
     ).selectExpr(
@@ -134,6 +138,7 @@ def field_profile(envelopes: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("objects"))
     )
+    # One row for each of the six kinds of object.
     totals = shapes.groupBy("object_name").agg(F.sum("objects").alias("total"))
     return (
         shapes.withColumn("field", F.explode("fields"))
@@ -142,7 +147,7 @@ def field_profile(envelopes: DataFrame) -> DataFrame:
             F.sum("objects").alias("present"),
             F.expr("sum(if(array_contains(nulls, field), objects, 0)) AS null_values"),
         )
-        .join(totals, "object_name")
+        .join(F.broadcast(totals), "object_name")
         .selectExpr("object_name", "field", "present", "null_values", "total - present AS absent")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import hour_key
-from tillhouse.operators.lookup import optional_lookup
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import first_per_key
 
 # Columns that a fact cannot do without, and the longest review that the order fact holds.
@@ -52,18 +52,20 @@ def screen_orders(orders: DataFrame, restaurants: DataFrame, customers: DataFram
         .when(F.isnull("_customer"), "unknown_customer")
         .otherwise(order_flaw())
     )
+    restaurants = restaurants.withColumn("_restaurant", F.lit(True))
+    customers = customers.withColumn("_customer", F.lit(True))
     return (
-        orders.join(restaurants.withColumn("_restaurant", F.lit(True)), "restaurant_id", "left")
-        .join(customers.withColumn("_customer", F.lit(True)), "customer_id", "left")
+        lookup(orders, restaurants, "restaurant_id", "order_id")
+        .transform(lookup, customers, "customer_id", "order_id", like=orders)
         .withColumn("reason", reason)
         .drop("_restaurant", "_customer")
     )
 
 
-def order_facts(screened: DataFrame, promotion_keys: DataFrame) -> DataFrame:
-    """Fact rows for the screened orders that can load. An unknown promotion counts as none."""
+def order_facts(screened: DataFrame, promotion_keys: DataFrame, orders: DataFrame) -> DataFrame:
+    """Fact rows for the ``orders`` that passed screening. An unknown promotion counts as none."""
     loadable = screened.where("reason IS NULL")
-    return optional_lookup(loadable, promotion_keys, "promotion_id", row_id="order_id").withColumns(
+    return lookup(loadable, promotion_keys, "promotion_id", "order_id", like=orders).withColumns(
         {
             "order_key": F.col("order_id"),
             "datetime_key": hour_key("creation_date"),
@@ -80,16 +82,17 @@ def screen_payments(payments: DataFrame, fact_orders: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("order_key"), "order_not_loaded").when(
         lacks_any(REQUIRED_OF_PAYMENT), "missing_value"
     )
-    joined = optional_lookup(payments, inherited, "order_id", row_id="payment_id")
+    joined = lookup(payments, inherited, "order_id", "payment_id")
     return joined.withColumn("reason", reason)
 
 
-def payment_facts(screened: DataFrame, payment_methods: DataFrame) -> DataFrame:
-    """Fact rows for the screened payments that can load."""
+def payment_facts(screened: DataFrame, methods: DataFrame, payments: DataFrame) -> DataFrame:
+    """Fact rows for the ``payments`` that passed screening."""
     method = ["restaurant_id", "payment_method_id"]
+    method_keys = methods.select(*method, "payment_method_key")
     return (
         screened.where("reason IS NULL")
-        .join(payment_methods.select(*method, "payment_method_key"), method)
+        .transform(lookup, method_keys, method, "payment_id", "inner", like=payments)
         .withColumn("payment_key", F.col("payment_id"))
         .withColumnsRenamed({"amount": "total_amount", "status": "payment_status"})
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.orders import order_position
 from tillhouse.functions.times import instant
 from tillhouse.operators.checkpoints import with_checkpoint
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import Ordering
 from tillhouse.sources.pages import entries_of, listed_orders, parse_pages
 from tillhouse.sources.scratch import materialize
@@ -65,7 +66,7 @@ def scan_lists(
     """
     entries = _counted_entries(pages, checkpoints, rules, stored_orders).where("ends_so_far = 0")
     return (
-        entries.join(_known_runs(entries, rules), "restaurant_id", "left")
+        lookup(entries, _known_runs(entries, rules), "restaurant_id", "page_id", like=pages)
         .where("stop IS NULL OR list_position - int(is_order) < stop")
         .selectExpr(
             *_LIST_ORDER.by,
@@ -153,7 +154,7 @@ def missed_orders(
 
 def _listed_since(pages: DataFrame, checkpoints: DataFrame, horizon: datetime) -> DataFrame:
     recent = listed_orders(pages).where(F.col("creation_date") >= instant(horizon))
-    return with_checkpoint(recent, checkpoints)
+    return with_checkpoint(recent, checkpoints, like=pages)
 
 
 def _counted_entries(
@@ -173,7 +174,7 @@ def _counted_entries(
     ends_list = F.col("position").isNull()
     if rules.horizon is not None:
         ends_list |= F.col("is_order") & (F.col("creation_date") < instant(rules.horizon))
-    flagged = with_checkpoint(entries, checkpoints).select(
+    flagged = with_checkpoint(entries, checkpoints, like=pages).select(
         *_LIST_ORDER.by,
         *_LIST_ORDER.order,
         "order_id",
@@ -195,20 +196,23 @@ def _counted_entries(
 def _flag_duplicates(entries: DataFrame, stored_orders: DataFrame) -> DataFrame:
     listed = entries.where("is_order")
     place = F.struct(*_LIST_ORDER.order)
-    stored = stored_orders.join(listed, "order_id", "semi").selectExpr("order_id", "true AS stored")
+    order_ids = listed.select("order_id").distinct()
+    stored = stored_orders.join(order_ids, "order_id", "semi").selectExpr(
+        "order_id", "true AS stored"
+    )
     firsts = (
         listed.groupBy("restaurant_id", "order_id")
         .agg(F.min(place).alias("first_place"))
         .join(stored, "order_id", "left")
     )
     is_duplicate = F.col("stored").isNotNull() | (place > F.col("first_place"))
-    return entries.join(firsts, ["restaurant_id", "order_id"], "left").withColumn(
+    return lookup(entries, firsts, ["restaurant_id", "order_id"], "page_id").withColumn(
         "is_duplicate", is_duplicate
     )
 
 
 def _known_runs(entries: DataFrame, rules: StopRules) -> DataFrame:
-    """Per restaurant that has one, the ``stop``: where its first long run of known entries fills."""
+    """Each restaurant's ``stop``, if any: where its first run of known entries is long enough."""
     counting = entries.where(F.col("is_known") & F.lit(rules.known_in_a_row is not None))
     if rules.from_checkpoint:
         counting = counting.where("checkpoints_so_far > 0")

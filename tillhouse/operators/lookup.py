@@ -1,16 +1,58 @@
-"""Looking rows up by an id that is often null."""
+"""Joining many rows to the few that describe them, when one key may hold a large share of them.
+
+Adaptive execution splits a skewed join only if both sides come straight out of a shuffle, which
+rules out the common case of joining rows to their own per-key totals. So frequent keys are found
+and salted here. A null key, such as "no promotion", is spread like any other.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import fits_broadcast, shuffle_partitions
+
+SAMPLED_SHARE = 0.01
+HOT_KEY_ROWS = 2_000
+MOST_HOT_KEYS = 500
+
 
-def optional_lookup(rows: DataFrame, known: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left-join ``known`` on ``key``.
+def lookup(
+    rows: DataFrame,
+    known: DataFrame,
+    key: str | Sequence[str],
+    row_id: str | Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """A left, inner, semi or anti join of ``rows`` with ``known`` in which no task is overloaded.
 
-    Most orders have no promotion and many have no address. A plain join would send all those
-    nulls to one task; here such a row travels by its own ``row_id`` and matches nothing.
+    If either side is small enough to broadcast, this is a plain join. Otherwise the rows of each
+    frequent key are dealt out to all tasks by their ``row_id``, and its row of ``known`` is copied
+    to each. Frequent keys are found in a sample of ``rows``, or of ``like``, which has the same
+    keys and is cheaper to read. The sample decides only where rows go, never what the result is.
     """
-    matches = F.col(key).isNotNull() & (F.coalesce(key, row_id) == F.col("_known"))
-    return rows.join(known.withColumnRenamed(key, "_known"), matches, "left").drop("_known")
+    key = _names(key)
+    like = rows if like is None else like
+    hot = [] if fits_broadcast(like) or fits_broadcast(known) else _frequent_keys(like, key)
+    if not hot:
+        return rows.join(known, key, how)
+    parts = F.when(F.xxhash64(*key).isin(hot), 4 * shuffle_partitions(rows.sparkSession)).otherwise(
+        1
+    )
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*_names(row_id)), parts))
+    copied = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def _frequent_keys(rows: DataFrame, key: list[str]) -> list[int]:
+    """Hashes of the most frequent keys."""
+    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key)).count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
+    return [hashed for hashed, _ in frequent.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+
+
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)

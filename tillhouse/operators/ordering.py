@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -74,7 +75,8 @@ class Ordering:
         carries = summaries.select(*self.by, BLOCK, carried.alias("_carry"), is_cut.alias("_cut"))
         # A cut divides at most one group, so fewer rows remain than there are shuffle partitions.
         at_cuts = F.broadcast(carries.where("_cut").drop("_cut"))
-        return blocks.join(at_cuts, [*self.by, BLOCK], "left")
+        one_block_each = blocks.repartitionById(shuffle_partitions(blocks.sparkSession), BLOCK)
+        return one_block_each.join(at_cuts, [*self.by, BLOCK], "left")
 
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.by, BLOCK).orderBy(*self.order)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import DELIVERY, PAYMENT_MIX, PICKUP
-from tillhouse.functions.money import ratio, sum_or_zero
+from tillhouse.functions.money import ratio, sum_money, sum_or_zero
 from tillhouse.functions.times import midnight_key
 from tillhouse.functions.trading_hours import ORDER_BANDS, within
 
@@ -35,13 +35,12 @@ def restaurant_days(sales: DataFrame, payments: DataFrame) -> DataFrame:
 def day_metrics(sales: DataFrame, payments: DataFrame | None = None) -> DataFrame:
     """The metrics that depend on a day's own sales alone; the payment mix needs ``payments``."""
     at_midnight = F.expr("creation_date = CAST(day AS timestamp_ntz)")
-    sums = {
+    amounts = {"total_revenue": sum_money("total"), "total_discount_amount": sum_money("discount")}
+    counts = {
         "total_orders": F.count("*"),
-        "total_revenue": F.sum("total"),
         "delivery_orders": F.count_if(F.col("delivery_type") == DELIVERY),
         "pickup_orders": F.count_if(F.col("delivery_type") == PICKUP),
         "orders_with_promotion": F.count("promotion_id"),
-        "total_discount_amount": sum_or_zero("discount"),
         "daily_reviews_count": F.count("review_rating"),
         "rating_sum": sum_or_zero("review_rating"),
         "midnight_reviews": F.count(F.when(at_midnight, F.col("review_rating"))),
@@ -49,17 +48,20 @@ def day_metrics(sales: DataFrame, payments: DataFrame | None = None) -> DataFram
     }
     if payments is not None:
         sales = sales.join(_payment_mix(payments), "order_id", "left")
-        sums |= {name: sum_or_zero(name) for name in PAYMENT_MIX}
+        counts |= {name: sum_or_zero(name) for name in PAYMENT_MIX}
     hours = sales.groupBy(*RESTAURANT_DAY, F.hour("creation_date").alias("hour")).agg(
-        *[total.alias(name) for name, total in sums.items()]
+        *[total.alias(name) for name, total in (amounts | counts).items()]
     )
     bands = [
         sum_or_zero("total_orders", where=within("hour", band)).alias(name)
         for name, band in ORDER_BANDS.items()
     ]
     busier_then_earlier = F.expr("total_orders * 24 - hour")
-    days = hours.groupBy(RESTAURANT_DAY).agg(
-        *[F.expr(f"sum({name}) AS {name}") for name in sums],
+    # Shuffled by restaurant, the days are in place for whatever runs over them next.
+    by_restaurant = hours.repartition("restaurant_id")
+    days = by_restaurant.groupBy(RESTAURANT_DAY).agg(
+        *[sum_money(name).alias(name) for name in amounts],
+        *[F.expr(f"sum({name}) AS {name}") for name in counts],
         *bands,
         F.max_by("hour", busier_then_earlier).alias("peak_hour"),
         F.max("total_orders").alias("peak_hour_orders"),
@@ -81,11 +83,15 @@ def with_cumulative_rating(
     ``include_day`` counts the rest of the day too, and ``whole_stars`` drops the fraction.
     """
     before = (
-        Window.partitionBy("restaurant_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("restaurant_id")
+        .orderBy("day")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
 
     def so_far(daily: str, at_midnight: str) -> Column:
-        return F.zeroifnull(F.sum(daily).over(before)) + F.col(daily if include_day else at_midnight)
+        return F.zeroifnull(F.sum(daily).over(before)) + F.col(
+            daily if include_day else at_midnight
+        )
 
     stars = so_far("rating_sum", "midnight_rating_sum")
     mean = F.zeroifnull(ratio(stars, so_far("daily_reviews_count", "midnight_reviews")))

@@ -95,7 +95,9 @@ def set_to_first_order(
 ) -> DataFrame:
     """Set checkpoints to the first order on or after ``day``; list them all by restaurant name."""
     with warehouse.transaction():
-        rows = materialize(checkpoints.to_first_order(*_chosen(warehouse, restaurant_ids), day, now))
+        rows = materialize(
+            checkpoints.to_first_order(*_chosen(warehouse, restaurant_ids), day, now)
+        )
         if not dry_run:
             warehouse.upsert(CHECKPOINTS, rows.where("updated"))
     return rows.orderBy("restaurant_name", "restaurant_id")
@@ -117,4 +119,6 @@ def migrate_page_trackers(warehouse: Warehouse, now: datetime) -> DataFrame:
 
 def _chosen(warehouse: Warehouse, restaurant_ids: RestaurantIds) -> list[DataFrame]:
     """The checkpoints and the orders of the chosen restaurants."""
-    return [of_restaurants(warehouse.read(table), restaurant_ids) for table in (CHECKPOINTS, ORDERS)]
+    return [
+        of_restaurants(warehouse.read(table), restaurant_ids) for table in (CHECKPOINTS, ORDERS)
+    ]

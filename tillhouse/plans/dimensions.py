@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import calendar
 from tillhouse.operators.customer_dimension import (
-    VERSION_IDENTITY,
     closed_versions,
     current_keys,
     customer_profiles,
@@ -22,6 +21,7 @@ from tillhouse.operators.dimensions import (
     promotion_members,
     restaurant_members,
 )
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_new_keys
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
@@ -81,7 +81,9 @@ def load_calendar(
             extend_calendar(warehouse, orders, now)
         else:
             span = calendar.initial_span(calendar.bounds_of(orders, "creation_date"), now)
-            warehouse.append(DIM_DATETIME, calendar.calendar_rows(warehouse.spark, span, grain_minutes))
+            warehouse.append(
+                DIM_DATETIME, calendar.calendar_rows(warehouse.spark, span, grain_minutes)
+            )
 
 
 def extend_calendar(warehouse: Warehouse, orders: DataFrame, now: datetime) -> DataFrame:
@@ -95,7 +97,9 @@ def extend_calendar(warehouse: Warehouse, orders: DataFrame, now: datetime) -> D
         spans = calendar.missing_spans(stored, calendar.bounds_of(orders, "creation_date"), now)
         nothing = DIM_DATETIME.empty(warehouse.spark).withColumn("reason", F.lit(""))
         parts = [
-            calendar.calendar_rows(warehouse.spark, span, grain_minutes).withColumn("reason", F.lit(span.reason))
+            calendar.calendar_rows(warehouse.spark, span, grain_minutes).withColumn(
+                "reason", F.lit(span.reason)
+            )
             for span in spans
         ]
         added = reduce(DataFrame.union, parts, nothing)
@@ -108,7 +112,9 @@ def load_restaurants(warehouse: Warehouse, restaurants: DataFrame) -> None:
     """Add the restaurants that are new, and overwrite the names of the others."""
     with warehouse.transaction():
         members, keys = restaurant_members(restaurants), restaurant_keys(warehouse)
-        new = _with_keys(warehouse, DIM_RESTAURANT, members.join(keys, "restaurant_id", "anti"), "restaurant_key")
+        new = _with_keys(
+            warehouse, DIM_RESTAURANT, members.join(keys, "restaurant_id", "anti"), "restaurant_key"
+        )
         warehouse.upsert(DIM_RESTAURANT, members.join(keys, "restaurant_id").unionByName(new))
 
 
@@ -117,14 +123,18 @@ def load_promotions(warehouse: Warehouse, promotions: DataFrame) -> DataFrame:
     with warehouse.transaction():
         members = warehouse.absent(DIM_PROMOTION, promotion_members(promotions))
         new = _with_keys(warehouse, DIM_PROMOTION, members, "promotion_key")
-        return warehouse.append(DIM_PROMOTION, new.join(restaurant_keys(warehouse), "restaurant_id", "left"))
+        keyed = lookup(
+            new, restaurant_keys(warehouse), "restaurant_id", "promotion_id", like=promotions
+        )
+        return warehouse.append(DIM_PROMOTION, keyed)
 
 
 def load_payment_methods(warehouse: Warehouse, payments: DataFrame, orders: DataFrame) -> None:
     """Add the methods that these payments are the first to use. ``orders`` supplies their dates."""
     table = DIM_PAYMENT_METHOD
     with warehouse.transaction():
-        by_new_method = payments.join(warehouse.read(table), table.key, "anti")
+        known = warehouse.read(table).select(table.key)
+        by_new_method = lookup(payments, known, table.key, "payment_id", "anti")
         members = payment_method_members(by_new_method, orders)
         warehouse.append(table, _with_keys(warehouse, table, members, "payment_method_key"))
 
@@ -145,12 +155,15 @@ def load_customers(
         if keep_history:
             outdated = closed_versions(customers, warehouse.read(DIM_CUSTOMER, customer_ids), now)
             warehouse.upsert(DIM_CUSTOMER, outdated)
-        stored = warehouse.read(DIM_CUSTOMER, customer_ids).select(VERSION_IDENTITY)
+        stored = warehouse.read(DIM_CUSTOMER, customer_ids)
         homes = customers.select("customer_id", "restaurant_id")
         opened = opened_versions(homes, warehouse.read(DIM_CUSTOMER), now)
         profiles = customer_profiles(customers, warehouse.read(ORDERS, customer_ids), now)
-        rows = overwritten_versions(stored.unionByName(opened), profiles)
-        warehouse.upsert(DIM_CUSTOMER, rows.join(restaurant_keys(warehouse), "restaurant_id", "left"))
+        rows = overwritten_versions(stored, opened, profiles)
+        keyed = lookup(
+            rows, restaurant_keys(warehouse), "restaurant_id", "customer_key", like=customers
+        )
+        warehouse.upsert(DIM_CUSTOMER, keyed)
 
 
 def record_customer_versions(warehouse: Warehouse, now: datetime) -> None:
@@ -160,7 +173,9 @@ def record_customer_versions(warehouse: Warehouse, now: datetime) -> None:
     """
     table = CUSTOMER_VERSIONS
     with warehouse.transaction():
-        customers = warehouse.read(CUSTOMERS).select("customer_id", "restaurant_id", *CONTACT_DETAILS)
+        customers = warehouse.read(CUSTOMERS).select(
+            "customer_id", "restaurant_id", *CONTACT_DETAILS
+        )
         warehouse.upsert(table, closed_versions(customers, warehouse.read(table), now))
         warehouse.append(table, opened_versions(customers, warehouse.read(table), now))
 

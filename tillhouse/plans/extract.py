@@ -54,7 +54,9 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _latest_index(spark: SparkSession, path: str) -> tuple[int, dict]:
-    names = [name for name in SharedPath(spark, f"{path}/index").children() if name.endswith(".json")]
+    names = [
+        name for name in SharedPath(spark, f"{path}/index").children() if name.endswith(".json")
+    ]
     if not names:
         return 0, {"folders": {}}
     text = SharedPath(spark, f"{path}/index/{names[-1]}").read_text()

@@ -33,7 +33,7 @@ def load_order_facts(
             customer_keys(warehouse, customer_ids),
         )
         promotion_keys = warehouse.read(DIM_PROMOTION).select("promotion_id", "promotion_key")
-        facts = order_facts(screened, promotion_keys)
+        facts = order_facts(screened, promotion_keys, orders)
         return _write(warehouse, FACT_ORDERS, facts, REJECTED_ORDERS, screened)
 
 
@@ -48,7 +48,7 @@ def load_payment_facts(
         screened = screen_payments(
             warehouse.absent(FACT_PAYMENTS, payments), warehouse.read(FACT_ORDERS, order_ids)
         )
-        facts = payment_facts(screened, warehouse.read(DIM_PAYMENT_METHOD))
+        facts = payment_facts(screened, warehouse.read(DIM_PAYMENT_METHOD), payments)
         return _write(warehouse, FACT_PAYMENTS, facts, REJECTED_PAYMENTS, screened)
 
 

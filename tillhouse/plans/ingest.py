@@ -47,7 +47,9 @@ def ingest_parsed(warehouse: Warehouse, parsed: DataFrame) -> dict[Table, Merge]
     return dict(zip(OPERATIONAL, merges))
 
 
-def ingest_envelopes(warehouse: Warehouse, envelopes: DataFrame, compact: bool = False) -> DataFrame:
+def ingest_envelopes(
+    warehouse: Warehouse, envelopes: DataFrame, compact: bool = False
+) -> DataFrame:
     """Load landed envelopes into the operational tables only, and count what happened to each.
 
     ``compact`` rewrites the merged tables, which pays off after a large backlog.
@@ -56,7 +58,9 @@ def ingest_envelopes(warehouse: Warehouse, envelopes: DataFrame, compact: bool =
         before = {table: warehouse.read(table) for table in OPERATIONAL}
         merges = ingest_parsed(warehouse, materialize(parse_envelopes(envelopes)))
         if compact:
-            side_by_side(warehouse.spark, *[partial(warehouse.compact, each) for each in OPERATIONAL])
+            side_by_side(
+                warehouse.spark, *[partial(warehouse.compact, each) for each in OPERATIONAL]
+            )
     counts = [
         _row_counts(table, merge, before[table], warehouse.read(table))
         for table, merge in merges.items()
@@ -66,7 +70,9 @@ def ingest_envelopes(warehouse: Warehouse, envelopes: DataFrame, compact: bool =
 
 def _row_counts(table: Table, merge: Merge, before: DataFrame, after: DataFrame) -> DataFrame:
     sets = {"offered": merge.offered, "found": merge.previous, "before": before, "after": after}
-    tagged = reduce(DataFrame.union, [rows.select(F.lit(tag).alias("tag")) for tag, rows in sets.items()])
+    tagged = reduce(
+        DataFrame.union, [rows.select(F.lit(tag).alias("tag")) for tag, rows in sets.items()]
+    )
     return tagged.selectExpr(*[f"count_if(tag = '{tag}') AS {tag}" for tag in sets]).selectExpr(
         f"'{table.name}' AS table_name",
         "offered - found AS inserted",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.orders import sales_of
 from tillhouse.operators.customer_metrics import customer_order_metrics
 from tillhouse.operators.ledger import CUSTOMER_METRICS, RESTAURANT_METRICS, unprocessed
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.restaurant_metrics import (
     DAY_METRIC_INPUTS,
     RESTAURANT_DAY,
@@ -50,10 +51,14 @@ def refresh_customer_metrics(warehouse: Warehouse, touched: DataFrame) -> None:
     with warehouse.transaction():
         orders = warehouse.read(ORDERS, customer_ids)
         history = sales_of(orders)
-        affected = history.join(since, "customer_id").where("day >= since")
-        rows = _with_customer_keys(warehouse, customer_order_metrics(affected, history), customer_ids)
+        affected = lookup(
+            history, since, "customer_id", "order_id", "inner", warehouse.read(ORDERS)
+        ).where("day >= since")
+        rows = _with_customer_keys(
+            warehouse, customer_order_metrics(affected, history), customer_ids
+        )
         no_sales = orders.where("creation_date IS NULL OR total IS NULL")
-        lapsed = no_sales.join(touched, "order_id", "semi")
+        lapsed = no_sales.join(touched.select("order_id").distinct(), "order_id", "semi")
         warehouse.upsert(FACT_CUSTOMER_METRICS, rows, delete=lapsed)
 
 
@@ -65,7 +70,9 @@ def catch_up_customer_metrics(warehouse: Warehouse, now: datetime) -> DataFrame:
         history = sales_of(warehouse.read(ORDERS, customer_ids))
         days = pending.select("customer_id", "day").distinct()
         metrics = customer_order_metrics(history.join(days, days.columns, "semi"), history)
-        rows = _with_customer_keys(warehouse, metrics.join(pending, "order_id", "semi"), customer_ids)
+        rows = _with_customer_keys(
+            warehouse, metrics.join(pending, "order_id", "semi"), customer_ids
+        )
         written = warehouse.upsert(FACT_CUSTOMER_METRICS, rows)
         add_marks(warehouse, pending, now)
     return written
@@ -121,7 +128,9 @@ def _pending(warehouse: Warehouse, fact_type: str) -> DataFrame:
     sales = sales_of(warehouse.read(ORDERS))
     pending = unprocessed(sales, warehouse.read(LEDGER), fact_type)
     return materialize(
-        pending.select("order_id", "customer_id", *RESTAURANT_DAY, F.lit(fact_type).alias("fact_type"))
+        pending.select(
+            "order_id", "customer_id", *RESTAURANT_DAY, F.lit(fact_type).alias("fact_type")
+        )
     )
 
 
@@ -150,5 +159,8 @@ def _with_restaurant_key(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def _with_customer_keys(
     warehouse: Warehouse, rows: DataFrame, customer_ids: DataFrame | None = None
 ) -> DataFrame:
-    keyed = rows.join(customer_keys(warehouse, customer_ids), "customer_id", "left")
-    return _with_restaurant_key(warehouse, keyed)
+    orders = warehouse.read(ORDERS)
+    keyed = lookup(
+        rows, customer_keys(warehouse, customer_ids), "customer_id", "order_id", like=orders
+    )
+    return lookup(keyed, restaurant_keys(warehouse), "restaurant_id", "order_id", like=orders)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.list_scan import REGULAR_SYNC, StopRules, finished_lists, orders_to_fetch
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_new_keys
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.folders import land_responses, read_responses
@@ -73,7 +74,8 @@ def poll(
     listed = _fetch_lists(service, accounts, checkpoints, rules)
     pages = _land(listed, PAGES, "page_index", landing, folder)
     wanted = orders_to_fetch(pages, checkpoints, rules, stored_orders)
-    requests = wanted.select("restaurant_id", "order_id").distinct().join(accounts, "restaurant_id")
+    orders = materialize(wanted.select("restaurant_id", "order_id").distinct())
+    requests = lookup(orders, accounts, "restaurant_id", "order_id", "inner")
     details = materialize(service.fetch_details(requests))
     return Responses(pages, _land(details, ENVELOPES, "order_id", landing, folder))
 
@@ -96,7 +98,9 @@ def _fetch_lists(
     first, last = 1, FIRST_WAVE_PAGES
     while True:
         last = min(last, rules.last_page or last)
-        requests = unfinished.withColumn("page_index", F.expr(f"explode(sequence({first}, {last}))"))
+        requests = unfinished.withColumn(
+            "page_index", F.expr(f"explode(sequence({first}, {last}))")
+        )
         # Stored at once, so that no later step makes Spark send the requests again.
         wave = materialize(service.fetch_pages(requests)).withColumn("page_id", F.col("page_index"))
         waves.append(wave)
@@ -104,7 +108,8 @@ def _fetch_lists(
         if last == rules.last_page:
             return pages
         answering = wave.where("body IS NOT NULL").select(accounts.columns).distinct()
-        finished = finished_lists(pages.join(answering, "restaurant_id", "semi"), checkpoints, rules)
+        their_pages = lookup(pages, answering, "restaurant_id", "page_index", "semi")
+        finished = finished_lists(their_pages, checkpoints, rules)
         unfinished = materialize(answering.join(finished, "restaurant_id", "anti"))
         if unfinished.isEmpty():
             return pages

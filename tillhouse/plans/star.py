@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import sum_or_zero
+from tillhouse.functions.money import sum_money
 from tillhouse.operators.audits import foreign_key_check, uniqueness_check
 from tillhouse.operators.facts import first_sound_orders, first_sound_payments
 from tillhouse.operators.flatten import all_versions
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import first_per_key
 from tillhouse.plans import dimensions, metrics
 from tillhouse.plans.facts import load_order_facts, load_payment_facts
@@ -101,11 +102,12 @@ def load_envelopes(
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Each star table's row count and, where it holds revenue or payments, their sum."""
+    amounts = {table: sum_money(column) for table, column in CONTROL_AMOUNTS.items()}
     totals = [
         warehouse.read(table).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            (sum_or_zero(CONTROL_AMOUNTS[table]) if table in CONTROL_AMOUNTS else F.lit(None)).alias("amount"),
+            amounts.get(table, F.lit(None)).alias("amount"),
         )
         for table in (*DIMENSIONS, *FACTS)
     ]
@@ -187,8 +189,11 @@ def _unblocked_orders(warehouse: Warehouse, envelopes: DataFrame) -> DataFrame:
     waiting = warehouse.read(REJECTED_ORDERS)
     ready = [
         waiting.where(F.col("reason") == reason)
-        .join(envelopes.select(key).distinct(), key, "semi")
+        .transform(lookup, envelopes.select(key).distinct(), key, "order_id", "semi")
         .select("order_id")
-        for reason, key in (("unknown_restaurant", "restaurant_id"), ("unknown_customer", "customer_id"))
+        for reason, key in (
+            ("unknown_restaurant", "restaurant_id"),
+            ("unknown_customer", "customer_id"),
+        )
     ]
     return warehouse.read(ORDERS, reduce(DataFrame.union, ready))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import order_position
 from tillhouse.operators.list_scan import REGULAR_SYNC, WHOLE_LIST, StopRules, orders_to_fetch
+from tillhouse.operators.lookup import lookup
 from tillhouse.plans.checkpoints import (
     RestaurantIds,
     of_restaurants,
@@ -21,7 +22,7 @@ from tillhouse.plans.checkpoints import (
     with_names,
 )
 from tillhouse.plans.star import load_envelopes
-from tillhouse.session import side_by_side
+from tillhouse.session import fits_broadcast, side_by_side
 from tillhouse.sources.envelopes import parse_envelopes
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -71,7 +72,7 @@ def _load_entries(
 ) -> DataFrame:
     """Load the details of the entries, and return each restaurant's counts and newest order."""
     order_ids = entries.select("order_id").distinct()
-    parsed = materialize(parse_envelopes(envelopes.join(order_ids, "order_id", "semi")))
+    parsed = materialize(_parse_requested(envelopes, order_ids))
     stored = warehouse.read(ORDERS, order_ids)
 
     def record_outcomes() -> DataFrame:
@@ -87,16 +88,26 @@ def _load_entries(
     return with_names(warehouse, progress)
 
 
+def _parse_requested(envelopes: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """Parse the envelopes of some orders, without ever shuffling their raw bodies."""
+    if fits_broadcast(order_ids):
+        return parse_envelopes(envelopes.join(F.broadcast(order_ids), "order_id", "semi"))
+    key = "requested_order_id"
+    requests = envelopes.withColumnRenamed("order_id", key)
+    return lookup(
+        parse_envelopes(envelopes), order_ids.toDF(key), key, "fetch_id", "semi", requests
+    )
+
+
 def _outcomes(entries: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Each entry with whether its order loaded and, if not, the fault of its last fetch."""
     fetched = parsed.groupBy(F.col("requested_order_id").alias("order_id")).agg(
         F.bool_or(F.isnull("reason")).alias("is_synced"),
         F.max_by("reason", "fetch_id").alias("reason"),
     )
-    return (
-        entries.join(fetched, "order_id", "left")
-        .join(stored.selectExpr("order_id", "true AS was_stored"), "order_id", "left")
-        .fillna({"is_synced": False, "was_stored": False, "reason": "no_envelope"})
+    orders = fetched.join(stored.selectExpr("order_id", "true AS was_stored"), "order_id", "left")
+    return lookup(entries, orders, "order_id", ["restaurant_id", "list_position"]).fillna(
+        {"is_synced": False, "was_stored": False, "reason": "no_envelope"}
     )
 
 

@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries import dimensions, ingest, ledger, predictions, quality, reports, star, streams, sync
+from tillhouse.queries import (
+    dimensions,
+    ingest,
+    ledger,
+    predictions,
+    quality,
+    reports,
+    star,
+    streams,
+    sync,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -11,7 +11,13 @@ from tillhouse.operators.customer_history import version_history, versions_as_of
 from tillhouse.operators.flatten import all_versions, fields_for
 from tillhouse.operators.merge import first_per_key
 from tillhouse.plans import dimensions
-from tillhouse.queries.inputs import LOAD_TIME, as_result, read_envelopes, read_table, trial_warehouse
+from tillhouse.queries.inputs import (
+    LOAD_TIME,
+    as_result,
+    read_envelopes,
+    read_table,
+    trial_warehouse,
+)
 from tillhouse.session import side_by_side
 from tillhouse.sources.envelopes import FETCH_ORDER, usable_envelopes
 from tillhouse.sources.folders import table_path
@@ -29,10 +35,14 @@ from tillhouse.tables import (
 )
 
 
-def dim_datetime_build(spark: SparkSession, data_dir: str, grain_minutes: int = HOURLY) -> DataFrame:
+def dim_datetime_build(
+    spark: SparkSession, data_dir: str, grain_minutes: int = HOURLY
+) -> DataFrame:
     """The calendar dimension for the stored orders and the coming year."""
     warehouse = trial_warehouse(spark, data_dir)
-    dimensions.load_calendar(warehouse, read_table(spark, data_dir, ORDERS), LOAD_TIME, grain_minutes)
+    dimensions.load_calendar(
+        warehouse, read_table(spark, data_dir, ORDERS), LOAD_TIME, grain_minutes
+    )
     return warehouse.read(DIM_DATETIME)
 
 
@@ -113,7 +123,9 @@ def dim_promotion_load(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: materialize(first_per_key(versions, PROMOTIONS.key, FETCH_ORDER)),
         )
         added = dimensions.load_promotions(warehouse, landed)
-    flagged = stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
+    flagged = stored.withColumn("is_new", F.lit(False)).union(
+        added.withColumn("is_new", F.lit(True))
+    )
     return as_result(flagged.drop("restaurant_key"))
 
 

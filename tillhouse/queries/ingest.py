@@ -88,7 +88,7 @@ def upsert_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restaurants after merging the envelopes into them and their dimension, with what changed."""
+    """Merge the envelopes into the restaurants and their dimension, and tell what changed."""
     warehouse = trial_warehouse(spark, data_dir, RESTAURANTS)
     stored = warehouse.read(RESTAURANTS)
     with warehouse.transaction():

@@ -44,7 +44,9 @@ def star_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the orders that cannot enter the order fact, with their reasons."""
     read = partial(read_table, spark, data_dir)
     screened = screen_orders(
-        read(ORDERS), read(RESTAURANTS).select("restaurant_id"), read(CUSTOMERS).select("customer_id")
+        read(ORDERS),
+        read(RESTAURANTS).select("restaurant_id"),
+        read(CUSTOMERS).select("customer_id"),
     )
     rejects = screened.where("reason IS NOT NULL")
     return trial_warehouse(spark, data_dir).upsert(REJECTED_ORDERS, rejects).drop("customer_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import sales_of
-from tillhouse.operators.lookup import optional_lookup
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.restaurant_metrics import RESTAURANT_DAY
 from tillhouse.plans import dimensions, metrics, star
 from tillhouse.plans.facts import load_order_facts, load_payment_facts
@@ -66,7 +66,11 @@ def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     new_sales = sales_of(orders.written.join(orders.previous, "order_id", "anti"))
     gains = new_sales.groupBy(RESTAURANT_DAY).agg(F.count("*").alias("new_orders"))
     days = gains.join(warehouse.read(FACT_RESTAURANT_METRICS), RESTAURANT_DAY).select(
-        *gains.columns, "total_orders", "total_revenue", "daily_reviews_count", "cumulative_avg_rating"
+        *gains.columns,
+        "total_orders",
+        "total_revenue",
+        "daily_reviews_count",
+        "cumulative_avg_rating",
     )
     return as_result(days)
 
@@ -77,7 +81,7 @@ def fact_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.transaction():
         dimensions.load_dimensions(warehouse, LOAD_TIME)
         facts = load_order_facts(warehouse, warehouse.read(ORDERS))
-    shown = _with_members(warehouse, facts).select(
+    shown = _with_members(warehouse, facts, "order_id").select(
         "order_id",
         "order_key",
         "hour_start",
@@ -107,7 +111,7 @@ def fact_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
         dimensions.load_dimensions(warehouse, LOAD_TIME)
         load_order_facts(warehouse, warehouse.read(ORDERS))
         facts = load_payment_facts(warehouse, warehouse.read(PAYMENTS))
-    shown = _with_members(warehouse, facts).select(
+    shown = _with_members(warehouse, facts, "payment_id").select(
         "payment_id",
         "payment_key",
         "order_id",
@@ -138,12 +142,16 @@ def fact_restaurant_metrics_load(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _loaded_star(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = trial_warehouse(spark, data_dir, RESTAURANTS, CUSTOMERS, PROMOTIONS, ORDERS, PAYMENTS)
+    warehouse = trial_warehouse(
+        spark, data_dir, RESTAURANTS, CUSTOMERS, PROMOTIONS, ORDERS, PAYMENTS
+    )
     star.load_star(warehouse, LOAD_TIME)
     return warehouse
 
 
-def _metric_fact(warehouse: Warehouse, table: Table, load: Callable[[Warehouse], None]) -> DataFrame:
+def _metric_fact(
+    warehouse: Warehouse, table: Table, load: Callable[[Warehouse], None]
+) -> DataFrame:
     with warehouse.transaction():
         side_by_side(
             warehouse.spark,
@@ -153,10 +161,11 @@ def _metric_fact(warehouse: Warehouse, table: Table, load: Callable[[Warehouse],
     return as_result(warehouse.read(table).drop(*star.SURROGATE_KEYS.values()))
 
 
-def _with_members(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+def _with_members(warehouse: Warehouse, facts: DataFrame, row_id: str) -> DataFrame:
+    shown = facts
     for dimension, name in _MEMBER_NAMES.items():
         key = star.SURROGATE_KEYS[dimension]
         if key in facts.columns:
             members = warehouse.read(dimension).select(key, name)
-            facts = optional_lookup(facts, members, key, row_id="order_id")
-    return facts
+            shown = lookup(shown, members, key, row_id, like=facts)
+    return shown

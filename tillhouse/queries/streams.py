@@ -19,7 +19,9 @@ from tillhouse.streaming.replay import DEFAULT_CYCLES, Backlog, replay
 from tillhouse.tables import ENVELOPES, FACT_ORDERS, ORDERS, PAGES
 
 
-def continuous_order_sync(spark: SparkSession, data_dir: str, cycles: int = DEFAULT_CYCLES) -> DataFrame:
+def continuous_order_sync(
+    spark: SparkSession, data_dir: str, cycles: int = DEFAULT_CYCLES
+) -> DataFrame:
     """Stream the envelopes into an empty warehouse; show each order beside its write-once fact."""
     warehouse = trial_warehouse(spark, data_dir)
     start = partial(start_order_sync, warehouse, clock=lambda: LOAD_TIME)
@@ -33,7 +35,9 @@ def continuous_order_sync(spark: SparkSession, data_dir: str, cycles: int = DEFA
     return as_result(orders.join(facts, "order_id", "left"))
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str, cycles: int = DEFAULT_CYCLES) -> DataFrame:
+def stream_order_dedup(
+    spark: SparkSession, data_dir: str, cycles: int = DEFAULT_CYCLES
+) -> DataFrame:
     """Each order that is not stored yet, passed on once however often it is fetched."""
     warehouse = trial_warehouse(spark, data_dir, ORDERS)
     replay(partial(write_once.start_new_orders, warehouse), _envelopes(spark, data_dir, cycles))
@@ -49,7 +53,9 @@ def stream_payment_facts_restart(
     return as_result(warehouse.read(write_once.LIVE_PAYMENTS))
 
 
-def stream_hourly_counters(spark: SparkSession, data_dir: str, cycles: int = DEFAULT_CYCLES) -> DataFrame:
+def stream_hourly_counters(
+    spark: SparkSession, data_dir: str, cycles: int = DEFAULT_CYCLES
+) -> DataFrame:
     """Orders per restaurant and hour, from the envelopes that arrived within two hours."""
     warehouse = trial_warehouse(spark, data_dir)
     backlog = _envelopes(spark, data_dir, cycles, order="fetched_at")
@@ -57,8 +63,10 @@ def stream_hourly_counters(spark: SparkSession, data_dir: str, cycles: int = DEF
     return warehouse.read(hourly_counters.HOURLY_COUNTERS)
 
 
-def stream_restaurant_days(spark: SparkSession, data_dir: str, cycles: int = DEFAULT_CYCLES) -> DataFrame:
-    """Daily restaurant metrics of the streamed orders, corrected as late and changed ones arrive."""
+def stream_restaurant_days(
+    spark: SparkSession, data_dir: str, cycles: int = DEFAULT_CYCLES
+) -> DataFrame:
+    """Daily restaurant metrics from the stream, corrected as late and changed orders arrive."""
     warehouse = trial_warehouse(spark, data_dir)
     start = partial(live_metrics.start_restaurant_days, warehouse)
     replay(start, _envelopes(spark, data_dir, cycles))

@@ -10,7 +10,14 @@ from tillhouse.operators import list_scan
 from tillhouse.operators.audits import checkpoint_lag
 from tillhouse.plans import checkpoints
 from tillhouse.plans.sync import resync, run_sync_cycle
-from tillhouse.queries.inputs import LOAD_TIME, REPORT_TIME, read_envelopes, read_pages, read_table, trial_warehouse
+from tillhouse.queries.inputs import (
+    LOAD_TIME,
+    REPORT_TIME,
+    read_envelopes,
+    read_pages,
+    read_table,
+    trial_warehouse,
+)
 from tillhouse.sources.envelopes import envelope_fields, usable_envelopes
 from tillhouse.sources.scratch import materialize
 from tillhouse.tables import CHECKPOINTS, OPERATIONAL, ORDERS, PAGE_TRACKERS
@@ -18,7 +25,9 @@ from tillhouse.tables import CHECKPOINTS, OPERATIONAL, ORDERS, PAGE_TRACKERS
 _CHECKPOINT = ["last_order_id", "last_order_date", "total_orders_synced"]
 
 
-def order_sync_cycle(spark: SparkSession, data_dir: str, duplicate_checks: bool = False) -> DataFrame:
+def order_sync_cycle(
+    spark: SparkSession, data_dir: str, duplicate_checks: bool = False
+) -> DataFrame:
     """Run one whole sync cycle and report each restaurant's counts and checkpoint."""
     warehouse = trial_warehouse(spark, data_dir, *OPERATIONAL, CHECKPOINTS)
     pages, envelopes = read_pages(spark, data_dir), read_envelopes(spark, data_dir)
@@ -101,7 +110,9 @@ def checkpoint_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each restaurant's checkpoint stands to its stored orders; shows which need repair."""
-    return checkpoint_lag(read_table(spark, data_dir, CHECKPOINTS), read_table(spark, data_dir, ORDERS))
+    return checkpoint_lag(
+        read_table(spark, data_dir, CHECKPOINTS), read_table(spark, data_dir, ORDERS)
+    )
 
 
 def checkpoint_rewind(spark: SparkSession, data_dir: str, days_back: int = 30) -> DataFrame:

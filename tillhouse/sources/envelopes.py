@@ -134,12 +134,14 @@ def envelope_fields(*names: str) -> Fields:
     return {name: ENVELOPE_FIELDS[name] for name in names}
 
 
-def parse_envelopes(envelopes: DataFrame, fields: Fields = ENVELOPE_FIELDS) -> DataFrame:
+def parse_envelopes(
+    envelopes: DataFrame, fields: Fields = ENVELOPE_FIELDS, keep_bodies: bool = False
+) -> DataFrame:
     """One row per landed envelope, with its header, the ``fields`` and a ``reason``.
 
     ``reason`` is null if the envelope is usable and otherwise names its first fault. The ids of
     the request become ``requested_by`` and ``requested_order_id``; the plain names hold the ids
-    that the body states.
+    that the body states. Only an unusable envelope keeps its ``body``, unless ``keep_bodies``.
     """
     wanted = {**HEADER_FIELDS, **fields}
     decoded = with_document(envelopes, f"ErrorCode bigint, Data struct<{schema_of(wanted)}>")
@@ -163,6 +165,7 @@ def parse_envelopes(envelopes: DataFrame, fields: Fields = ENVELOPE_FIELDS) -> D
             *columns_of(F.col("document.Data"), wanted),
         )
         .withColumn("reason", reason)
+        .withColumn("body", F.expr(f"if({keep_bodies} OR reason IS NOT NULL, body, NULL)"))
         .drop("document")
     )
 

@@ -17,7 +17,9 @@ def table_path(folder: str, table: Table) -> str:
 
 def land_responses(responses: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Add responses to a landing folder. Bodies stay text, so a broken one spoils no file."""
-    responses.write.format(file_format).options(**_FILE_OPTIONS).mode("append").save(path)
+    # Small row groups let several cores parse the bodies of one file.
+    writer = responses.write.option("parquet.block.size", 4 * 2**20).options(**_FILE_OPTIONS)
+    writer.save(path, file_format, "append")
 
 
 def read_responses(

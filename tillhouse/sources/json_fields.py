@@ -64,7 +64,9 @@ def array_of(fields: Fields) -> Kind:
     """An array of objects. An element that is no object keeps its place, with null fields."""
 
     def convert(elements: Column) -> Column:
-        decoded = F.transform(elements, lambda text: F.from_json(text, schema_of(fields), _STRICT_JSON))
+        decoded = F.transform(
+            elements, lambda text: F.from_json(text, schema_of(fields), _STRICT_JSON)
+        )
         return F.transform(decoded, lambda element: F.struct(*columns_of(element, fields)))
 
     return Kind("array<string>", convert)

@@ -36,7 +36,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    # Dictionaries take time to build, and would make the files look smaller than the rows are.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     made = _made_in_scope.get()
     if made is not None:
         made.append(path)

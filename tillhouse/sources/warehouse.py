@@ -20,6 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import last_per_key
 from tillhouse.sources.files import SharedPath
 from tillhouse.tables import Table
@@ -101,8 +102,12 @@ class Warehouse:
         ``matching`` applies first, so a small lookup scans the table but does not shuffle it.
         """
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "semi")
+        def wanted(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+            if matching is None:
+                return rows
+            if set(table.key) <= set(matching.columns):
+                return rows.join(matching, matching.columns, "semi")
+            return lookup(rows, matching, matching.columns, table.key, "semi", like)
 
         folders = self._tables.get(table.name, [])
         settled = list(takewhile(lambda folder: not folder.overrides, folders))
@@ -110,9 +115,10 @@ class Warehouse:
         rows = wanted(self._scan(table, settled))
         if not recent:
             return rows
-        kept = rows.join(self._scan(table, recent).select(table.key), table.key, "anti")
+        overriding = self._scan(table, recent)
+        kept = rows.join(overriding.select(table.key), table.key, "anti")
         changed = self._net_changes(table, recent).where(f"{_DELETED} IS NULL").drop(_DELETED)
-        return kept.unionByName(wanted(changed)).selectExpr(*table.columns)
+        return kept.unionByName(wanted(changed, overriding)).selectExpr(*table.columns)
 
     def create(self, *tables: Table) -> None:
         """Create, without rows, those of the tables that are missing."""
@@ -183,7 +189,7 @@ class Warehouse:
         return {name: [each.path for each in folders] for name, folders in self._tables.items()}
 
     def unused_folders(self) -> list[str]:
-        """Folders that no table needs any more, for a retention job to expire while no load runs."""
+        """Folders that no table needs any more; they may be expired while no load runs."""
         used = {path for paths in self.locations().values() for path in paths}
         stored = [
             f"{self.root}/tables/{table}/{name}"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import EPOCH, hours, instant, start_of_hour
+from tillhouse.functions.times import hours, microseconds, start_of_hour
 from tillhouse.sources.envelopes import usable_envelopes
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
@@ -24,7 +24,13 @@ HOURLY_COUNTERS = Table(
 UNTIMELY_ENVELOPES = Table(
     "untimely_envelopes",
     ["fetch_id"],
-    {"fetch_id": ID, "fetched_at": TIME, "order_id": ID, "restaurant_id": ID, "creation_date": TIME},
+    {
+        "fetch_id": ID,
+        "fetched_at": TIME,
+        "order_id": ID,
+        "restaurant_id": ID,
+        "creation_date": TIME,
+    },
 )
 
 
@@ -65,7 +71,7 @@ def _counters(timely: DataFrame, landing_delay_hours: int) -> DataFrame:
     """
     group = ["restaurant_id", "hour_start", "event_hour"]
     # Watermarks need a zoned timestamp. The extra hour keeps the oldest open hour above the mark.
-    event_hour = F.timestamp_seconds((F.col("hour_start") - instant(EPOCH)).cast("bigint"))
+    event_hour = F.timestamp_micros(microseconds("hour_start"))
     return (
         timely.withColumn("hour_start", start_of_hour("creation_date"))
         .withColumn("event_hour", event_hour)

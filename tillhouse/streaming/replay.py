@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.folders import stream_responses
+from tillhouse.sources.folders import land_responses, stream_responses
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.runner import Job, run_until
 from tillhouse.tables import Table
@@ -20,36 +20,41 @@ DEFAULT_CYCLES = 3
 class Backlog:
     """Responses cut into consecutive parts by one column, ready to land one after the other."""
 
-    def __init__(self, responses: DataFrame, table: Table, order: str, cycles: int = DEFAULT_CYCLES):
+    def __init__(
+        self, responses: DataFrame, table: Table, order: str, cycles: int = DEFAULT_CYCLES
+    ):
         if cycles < 1:
             raise ValueError(f"a backlog needs at least one cycle, got {cycles}")
         self.cycles = cycles
-        self._spark = responses.sparkSession
-        self._table = table
-        self._folder = scratch_path(self._spark, "backlog")
-        shares = [(cycle + 1) / cycles for cycle in range(cycles)]
-        ends = responses.agg(F.percentile_approx(order, shares, 100)).scalar()
-        passed = F.size(F.filter("ends", lambda end: end < F.col(order)))
-        parts = responses.withColumn("ends", ends).withColumn("cycle", F.least(passed, F.lit(cycles - 1)))
-        parts.drop("ends").write.partitionBy("cycle").parquet(f"{self._folder}/waiting")
-        SharedPath(self._spark, f"{self._folder}/landed").make_folder()
+        self._responses, self._table, self._order = responses, table, order
+        self._folder = scratch_path(responses.sparkSession, "backlog")
+        SharedPath(responses.sparkSession, self._folder).make_folder()
+        shares = [cycle / cycles for cycle in range(cycles)]
+        starts = F.percentile_approx(order, shares, 100).cast("array<string>")
+        self._starts = responses.agg(starts).first()[0] or [None] * cycles
 
     def stream(self) -> DataFrame:
         """The parts that have landed, as a stream."""
-        return stream_responses(self._spark, f"{self._folder}/landed", self._table)
+        return stream_responses(self._responses.sparkSession, self._folder, self._table)
 
     def land(self, cycle: int) -> None:
-        part = SharedPath(self._spark, f"{self._folder}/waiting/cycle={cycle}")
-        if part.exists():
-            part.move_to(f"{self._folder}/landed/{cycle}")
+        """Write one part, counted from 0, to the folder that the stream follows."""
+        part, kind = self._responses, self._table.columns[self._order]
+        if cycle > 0:
+            part = part.where(F.col(self._order) >= F.lit(self._starts[cycle]).cast(kind))
+        if cycle < self.cycles - 1:
+            part = part.where(F.col(self._order) < F.lit(self._starts[cycle + 1]).cast(kind))
+        land_responses(part, self._folder)
 
 
 def replay(start: Callable[..., Job], *backlogs: Backlog) -> None:
     """Land each part and let the job catch up with it. ``start`` gets one stream per backlog.
 
-    The job ends after every cycle and resumes from its saved progress in the next.
+    The backlogs must have the same number of cycles. The job ends after each cycle and resumes
+    from its saved progress in the next.
     """
-    for cycle in range(max(backlog.cycles for backlog in backlogs)):
+    (cycles,) = {backlog.cycles for backlog in backlogs}
+    for cycle in range(cycles):
         for backlog in backlogs:
             backlog.land(cycle)
         run_until(Event(), start(*[backlog.stream() for backlog in backlogs]))

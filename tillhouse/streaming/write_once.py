@@ -62,13 +62,17 @@ def start_new_orders(
 def start_payment_facts(
     warehouse: Warehouse, envelopes: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to `LIVE_PAYMENTS` each payment as it first came complete, under its envelope's order."""
+    """Append to `LIVE_PAYMENTS` each payment as it first came complete."""
     header = ["fetch_id", "order_id", "restaurant_id", "hour_start"]
     payments = (
         usable_envelopes(envelopes, envelope_fields("payments"))
         .withColumn("hour_start", start_of_hour("creation_date"))
         .select(*header, F.posexplode_outer("payments").alias("position", "payment"))
-        .select(*header, "position", *[f"payment.{name}" for name in ("payment_id", *REQUIRED_OF_PAYMENT)])
+        .select(
+            *header,
+            "position",
+            *[f"payment.{name}" for name in ("payment_id", *REQUIRED_OF_PAYMENT)],
+        )
         .where(~lacks_any(("payment_id", *REQUIRED_OF_PAYMENT)))
     )
 

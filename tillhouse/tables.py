@@ -12,7 +12,7 @@ COUNT = "bigint"
 INT = "int"
 REAL = "double"
 MONEY = "decimal(18,2)"
-MONEY_SUM = "decimal(28,2)"
+MONEY_SUM = "double"
 TEXT = "string"
 FLAG = "boolean"
 DAY = "date"
