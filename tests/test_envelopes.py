@@ -38,7 +38,8 @@ def test_each_unusable_body_gets_its_first_reason(spark):
         "bad_date": [body(1, CreationDate=each) for each in (None, "2025-01-01", 1700000000000)],
     }
     bodies = [text for texts in cases.values() for text in texts]
-    reasons = dict(values(parse_envelopes(landed(spark, *bodies)), "body", "reason"))
+    parsed = parse_envelopes(landed(spark, *bodies), keep_bodies=True)
+    reasons = dict(values(parsed, "body", "reason"))
     assert reasons == {text: reason for reason, texts in cases.items() for text in texts}
 
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.builders import NOON, NOW, envelope, fetch, frame, order, store, values
+from tests.builders import NOON, NOW, envelope, fetch, frame, order, payment, store, values
 from tests.comparison import assert_same_rows
 from tillhouse.functions.orders import sales_of
 from tillhouse.operators.ledger import METRIC_TYPES, open_work
@@ -61,6 +61,7 @@ STORED_ORDERS = [
     order(8, None, customer_id=3),
 ]
 BATCH = [
+    envelope(0, 1, ReviewRating=5, Payments=[payment(4, 4)]),
     envelope(1, 2, at=NOON + 3 * DAY, Total=99),
     envelope(2, 3, at=NOON + 2 * DAY, Total=None),
     envelope(3, 7, restaurant=2, customer=3),

@@ -49,8 +49,8 @@ def test_a_batch_that_is_delivered_again_after_its_commit_adds_no_row(
 ):
     commit = Warehouse._commit
 
-    def commit_then_crash(self) -> None:
-        commit(self)
+    def commit_then_crash(*arguments) -> None:
+        commit(*arguments)
         raise InterruptedError("made-up crash before Spark saves its progress")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

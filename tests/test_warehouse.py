@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -88,6 +89,26 @@ def test_the_second_of_two_concurrent_writers_fails_and_can_try_again(warehouse)
     assert values(warehouse.read(STOCK)) == [(2, 2), (3, 3)]
 
 
+def test_writers_of_different_tables_conflict_only_if_one_read_the_others(warehouse):
+    with warehouse.transaction():
+        store(warehouse, STOCK, [(1, 1)])
+        store(reopened(warehouse), PRICES, [(1, 5)])
+    assert sorted(reopened(warehouse).locations()) == ["prices", "stock"]
+
+    with pytest.raises(ConcurrentWriteError, match="prices"), warehouse.transaction():
+        warehouse.upsert(STOCK, warehouse.read(PRICES).toDF(*STOCK.columns))
+        store(reopened(warehouse), PRICES, [(1, 6)])
+
+
+def test_an_unrelated_thread_does_not_share_the_fate_of_an_open_transaction(warehouse):
+    with ThreadPoolExecutor() as pool, pytest.raises(InterruptedError), warehouse.transaction():
+        other = pool.submit(store, warehouse, PRICES, [(1, 5)])
+        store(warehouse, STOCK, [(1, 1)])
+        raise InterruptedError
+    other.result()
+    assert list(reopened(warehouse).locations()) == ["prices"]
+
+
 def test_a_read_is_a_snapshot(warehouse):
     store(warehouse, STOCK, [(1, 1)])
     snapshot = warehouse.read(STOCK)

@@ -1,24 +1,31 @@
-"""Forecasts of each restaurant's daily orders."""
+"""Forecasts of each restaurant's daily orders.
+
+A forecast is the restaurant's weekly level, carried forward along its trend, times the weekday's
+share of its week, times a factor for bank holidays. Most restaurants are too small to show a
+trend or a pattern of their own, so both are drawn towards those of all restaurants.
+"""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.orders import sales_of
-from tillhouse.operators.holidays import with_holiday_flag
+from tillhouse.operators.holidays import with_holiday_flag, years_between
 from tillhouse.operators.restaurant_metrics import RESTAURANT_DAY
 from tillhouse.sources.scratch import materialize
 
 ACTIVE_DAYS = 56
 HISTORY_WEEKS = 52
-# The weight that a week keeps in the level with each further week that passes.
-WEEKLY_DECAY = 0.8
-# How many of its own orders it takes until a restaurant's weekday pattern counts as much as the
-# pattern of all restaurants, and until the holiday effect counts as much as no effect.
+# The weight that a week keeps with each further week that passes, in a quick and in a steady
+# mean of weekly orders. The gap between the two means is the trend.
+QUICK_DECAY = 0.5
+STEADY_DECAY = 0.8
+# How many orders of its own it takes until an estimate counts as much as what it is drawn to.
+TREND_PRIOR = 50
 WEEKDAY_PRIOR = 100
 HOLIDAY_PRIOR = 100
 
@@ -26,13 +33,10 @@ HOLIDAY_PRIOR = 100
 def daily_forecast(orders: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """Forecast the ``days`` from ``cutoff`` on for each restaurant with a recent order.
 
-    A forecast is the restaurant's weekly level, times the weekday's share of its week, times a
-    factor for bank holidays. Most restaurants are too small to show a pattern of their own, so
-    shares are drawn towards those of all restaurants. Beside it stand what then happened and the
-    naive forecast, the same weekday of the last week.
+    Beside it stand what then happened, and the naive forecast: the last week over again.
     """
     start, end = cutoff - timedelta(weeks=HISTORY_WEEKS), cutoff + timedelta(days=days - 1)
-    years = orders.sparkSession.range(start.year, end.year + 1, 1, 1).selectExpr("int(id) AS year")
+    years = years_between(orders.sparkSession, start, end)
     daily = materialize(
         sales_of(orders)
         .where(F.col("day").between(start, end))
@@ -40,43 +44,61 @@ def daily_forecast(orders: DataFrame, cutoff: date, days: int = 28) -> DataFrame
         .agg(F.count("*").alias("orders"))
     )
     history = daily.withColumn("days_ago", F.date_diff(F.lit(cutoff), "day")).where("days_ago > 0")
-    borrowed = f"{WEEKDAY_PRIOR} * overall.shares[weekday]"
-    share = f"(by_weekday[weekday] + {borrowed}) / (total + {WEEKDAY_PRIOR})"
-    factor = "if(is_holiday, overall.holiday_factor, 1)"
+    patterns = materialize(_restaurant_patterns(history))
+
+    weekday, steady = F.weekday("day"), F.col("steady")
+    overall_gain = patterns.selectExpr("sum(quick) / sum(steady)").scalar()
+    gain = _drawn_to(overall_gain, F.col("quick"), steady, TREND_PRIOR) - 1
+    weekly_growth = gain / (_mean_age(STEADY_DECAY) - _mean_age(QUICK_DECAY))
+    weeks_ahead = F.date_diff("day", F.lit(cutoff - timedelta(days=4))) / 7
+    level = steady * (1 + weekly_growth * (_mean_age(STEADY_DECAY) + weeks_ahead))
+    overall_share, own_orders = F.col("overall.shares")[weekday], F.col("by_weekday")[weekday]
+    share = _drawn_to(overall_share, own_orders, F.col("total"), WEEKDAY_PRIOR)
+    factor = F.expr("if(is_holiday, overall.holiday_factor, 1)")
     return (
-        _restaurant_patterns(history)
-        .withColumn("overall", _overall_pattern(history, years).scalar())
+        patterns.withColumn("overall", _overall_pattern(history, years).scalar())
         .withColumn("day", F.explode(F.sequence(F.lit(cutoff), F.lit(end))))
-        .withColumn("weekday", F.weekday("day"))
         .transform(with_holiday_flag, "day", years)
         .join(daily.where(F.col("day") >= cutoff), RESTAURANT_DAY, "left")
-        .selectExpr(
+        .select(
             *RESTAURANT_DAY,
-            "zeroifnull(orders) AS actual_orders",
-            "last_week[weekday] AS naive_orders",
-            f"round(level * {share} * {factor}, 6) AS forecast_orders",
+            F.zeroifnull("orders").alias("actual_orders"),
+            F.col("last_week")[weekday].alias("naive_orders"),
+            F.round(F.greatest(level, F.lit(0)) * share * factor, 6).alias("forecast_orders"),
         )
     )
 
 
+def _drawn_to(expected: Column | int, part: Column, whole: Column, prior: int) -> Column:
+    """``part / whole``, as if ``prior`` more orders had shown the ``expected`` ratio."""
+    return (part + prior * expected) / (whole + prior)
+
+
+def _mean_age(decay: float) -> float:
+    """How many weeks a decaying mean lags behind the middle of the last week."""
+    return decay / (1 - decay)
+
+
+def _weekly_mean(decay: float) -> Column:
+    """Weekly orders with decaying weights. Weeks before a restaurant's first order do not count."""
+    weighted = F.expr(f"sum(orders * pow({decay}, (days_ago - 1) DIV 7))")
+    weeks_open = F.expr("(max(days_ago) + 6) DIV 7")
+    return weighted * (1 - decay) / (1 - decay**weeks_open)
+
+
 def _restaurant_patterns(history: DataFrame) -> DataFrame:
-    """Each active restaurant's smoothed weekly ``level`` and its orders on each weekday."""
+    """Each active restaurant's two weekly means, and its orders on each weekday."""
     weekdays = [F.weekday("day") == weekday for weekday in range(7)]
-    in_last_week = F.col("days_ago") <= 7
-    # Weeks before a restaurant's first order are not weeks without demand.
-    weeks_open = "((max(days_ago) + 6) DIV 7)"
-    all_weights = f"((1 - pow({WEEKLY_DECAY}, {weeks_open})) / (1 - {WEEKLY_DECAY}))"
-    weighted = f"sum(orders * CAST(pow({WEEKLY_DECAY}, (days_ago - 1) DIV 7) AS decimal(9, 8)))"
+    recent = F.col("days_ago") <= 7
     return (
         history.groupBy("restaurant_id")
         .agg(
             F.min("days_ago").alias("idle_days"),
             F.sum("orders").alias("total"),
-            F.expr(f"{weighted} / {all_weights} AS level"),
+            _weekly_mean(QUICK_DECAY).alias("quick"),
+            _weekly_mean(STEADY_DECAY).alias("steady"),
             F.array([sum_or_zero("orders", on) for on in weekdays]).alias("by_weekday"),
-            F.array([sum_or_zero("orders", on & in_last_week) for on in weekdays]).alias(
-                "last_week"
-            ),
+            F.array([sum_or_zero("orders", on & recent) for on in weekdays]).alias("last_week"),
         )
         .where(F.col("idle_days") <= ACTIVE_DAYS)
     )
@@ -92,12 +114,10 @@ def _overall_pattern(history: DataFrame, years: DataFrame) -> DataFrame:
         .agg(
             F.sum("orders").alias("orders"),
             F.expr("sum(if(is_holiday, orders, 0)) AS on_holidays"),
-            F.expr("count_if(is_holiday) * avg(if(is_holiday, NULL, orders)) AS expected"),
+            F.expr("count_if(is_holiday) * avg(if(is_holiday, NULL, orders)) AS usual"),
         )
     )
     shares = [F.expr(f"sum(if(weekday = {day}, orders, 0)) / sum(orders)") for day in range(7)]
-    factor = F.expr(
-        f"(sum(if(expected IS NULL, 0, on_holidays)) + {HOLIDAY_PRIOR})"
-        f" / (sum(zeroifnull(expected)) + {HOLIDAY_PRIOR})"
-    )
+    on_holidays = sum_or_zero("on_holidays", where=F.col("usual").isNotNull())
+    factor = _drawn_to(1, on_holidays, F.zeroifnull(F.sum("usual")), HOLIDAY_PRIOR)
     return weekdays.agg(F.struct(F.array(shares).alias("shares"), factor.alias("holiday_factor")))

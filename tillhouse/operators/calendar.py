@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of, day_of_week, hour_key, instant, year_month
 from tillhouse.functions.trading_hours import trading_periods
-from tillhouse.operators.holidays import with_holiday_flag
+from tillhouse.operators.holidays import with_holiday_flag, years_between
 from tillhouse.tables import DIM_DATETIME
 
 # The calendar starts here at the latest, is laid out a year ahead, and is extended again when
@@ -84,7 +84,7 @@ def calendar_rows(spark: SparkSession, span: Span, grain_minutes: int = HOURLY)
     starts = spark.range(0, minutes, grain_minutes, numPartitions=1 + minutes // 10_000_000).select(
         F.timestamp_add("MINUTE", "id", midnight).alias("hour_start")
     )
-    years = spark.range(span.first.year, span.last.year + 1, 1, 1).selectExpr("int(id) AS year")
+    years = years_between(spark, span.first, span.last)
     start, day = F.col("hour_start"), day_of("hour_start")
     attributes = {
         "datetime_key": hour_key(start) + F.minute(start),

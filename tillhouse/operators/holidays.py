@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
@@ -68,6 +68,11 @@ def holidays_in(years: DataFrame) -> DataFrame:
     )
 
 
+def years_between(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """Each ``year`` from one date's to another's."""
+    return spark.range(first.year, last.year + 1, numPartitions=1).selectExpr("int(id) AS year")
+
+
 def years_spanned(rows: DataFrame, time: str) -> DataFrame:
     """Each ``year`` from the earliest to the latest value of a time column."""
     span = rows.agg(F.sequence(F.year(F.min(time)), F.year(F.max(time))).alias("years"))

@@ -19,7 +19,7 @@ from tillhouse.plans.facts import load_order_facts, load_payment_facts
 from tillhouse.plans.ingest import Merge, ingest_parsed
 from tillhouse.plans.ledger import mark_processed
 from tillhouse.session import side_by_side
-from tillhouse.sources.envelopes import FETCH_ORDER, usable
+from tillhouse.sources.envelopes import usable
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
@@ -148,15 +148,12 @@ def _update_star(
     """
     spark = warehouse.spark
     versions = all_versions(envelopes, ORDERS).unionByName(_unblocked_orders(warehouse, envelopes))
-    places = versions.unionByName(merges[ORDERS].previous).selectExpr(
-        "order_id", "restaurant_id", "customer_id", "CAST(creation_date AS date) AS day"
-    )
-    promotions = first_per_key(all_versions(envelopes, PROMOTIONS), PROMOTIONS.key, FETCH_ORDER)
+    promotions = first_per_key(all_versions(envelopes, PROMOTIONS), PROMOTIONS.key, ["fetch_id"])
     orders, payments, touched, _ = side_by_side(
         spark,
         lambda: materialize(first_sound_orders(versions)),
         lambda: materialize(first_sound_payments(all_versions(envelopes, PAYMENTS))),
-        lambda: materialize(places.distinct()),
+        lambda: materialize(_touched(warehouse, versions, merges)),
         lambda: dimensions.load_restaurants(warehouse, merges[RESTAURANTS].written),
     )
     customer_ids = touched.select("customer_id").distinct()
@@ -184,6 +181,22 @@ def _update_star(
     )
 
 
+def _touched(warehouse: Warehouse, versions: DataFrame, merges: dict[Table, Merge]) -> DataFrame:
+    """Each order whose metrics may have changed, under every customer and day that it has had.
+
+    A payment names its own order, which need not be the one whose envelope brought it.
+    """
+    payments = merges[PAYMENTS]
+    paid = payments.written.select("order_id").union(payments.previous.select("order_id"))
+    orders = [
+        versions,
+        merges[ORDERS].previous,
+        warehouse.read(ORDERS, materialize(paid.distinct())),
+    ]
+    places = ["order_id", "restaurant_id", "customer_id", "CAST(creation_date AS date) AS day"]
+    return reduce(DataFrame.union, [rows.selectExpr(*places) for rows in orders]).distinct()
+
+
 def _unblocked_orders(warehouse: Warehouse, envelopes: DataFrame) -> DataFrame:
     """Orders that were set aside for lack of a restaurant or customer that has now arrived."""
     waiting = warehouse.read(REJECTED_ORDERS)

@@ -12,8 +12,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
-from itertools import takewhile
+from contextvars import ContextVar
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import last_per_key
 from tillhouse.sources.files import SharedPath
 from tillhouse.tables import Table
 
@@ -29,11 +28,15 @@ MAX_FOLDERS = 8
 # A table is rewritten as a whole once its later folders reach this share of its first one.
 REWRITE_SHARE = 0.2
 
+# Rows of later folders carry their folder's place in the list, and removals carry a flag.
+_PLACE = "_place"
 _DELETED = "_deleted"
 
+_in_transaction: ContextVar[tuple[Warehouse, ...]] = ContextVar("in_transaction", default=())
+
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job committed first. Nothing of this job is visible, and it can be run again."""
+    """Another job changed a table that this one used. Nothing was published; run it again."""
 
 
 class _Folder(NamedTuple):
@@ -49,7 +52,8 @@ class Warehouse:
         self.root = SharedPath(spark, root).absolute()
         self._version = 0
         self._tables: dict[str, list[_Folder]] = {}
-        self._in_transaction = False
+        self._consulted: set[str] = set()
+        self._turn = Lock()
         self.refresh()
 
     def refresh(self) -> None:
@@ -67,22 +71,27 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all writes of the block at its end. An inner block joins the outer one."""
-        if self._in_transaction:
+        """Publish all writes of the block at its end.
+
+        Inner blocks, and steps run `side_by_side`, join the outer one. Other threads take turns.
+        """
+        if self in _in_transaction.get():
             yield
             return
-        self.refresh()
-        before = dict(self._tables)
-        self._in_transaction = True
-        try:
-            yield
-            if self._tables != before:
-                self._commit()
-        except BaseException:
-            self._tables = before
-            raise
-        finally:
-            self._in_transaction = False
+        with self._turn:
+            self.refresh()
+            version, before = self._version, dict(self._tables)
+            self._consulted.clear()
+            token = _in_transaction.set((*_in_transaction.get(), self))
+            try:
+                yield
+                if self._tables != before:
+                    self._commit(before)
+            except BaseException:
+                self._version, self._tables = version, before
+                raise
+            finally:
+                _in_transaction.reset(token)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -101,24 +110,14 @@ class Warehouse:
         The result is a snapshot that later writes leave alone. A missing table has no rows.
         ``matching`` applies first, so a small lookup scans the table but does not shuffle it.
         """
-
-        def wanted(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-            if matching is None:
-                return rows
-            if set(table.key) <= set(matching.columns):
-                return rows.join(matching, matching.columns, "semi")
-            return lookup(rows, matching, matching.columns, table.key, "semi", like)
-
+        self._consulted.add(table.name)
         folders = self._tables.get(table.name, [])
-        settled = list(takewhile(lambda folder: not folder.overrides, folders))
-        recent = folders[len(settled) :]
-        rows = wanted(self._scan(table, settled))
-        if not recent:
-            return rows
-        overriding = self._scan(table, recent)
-        kept = rows.join(overriding.select(table.key), table.key, "anti")
-        changed = self._net_changes(table, recent).where(f"{_DELETED} IS NULL").drop(_DELETED)
-        return kept.unionByName(wanted(changed, overriding)).selectExpr(*table.columns)
+        rows = self._scan(table, folders)
+        if matching is not None and set(table.key) <= set(matching.columns):
+            rows = rows.join(matching, matching.columns, "semi")
+        elif matching is not None:
+            rows = lookup(rows, matching, matching.columns, table.key, "semi")
+        return _live(table, self._not_overridden(table, rows, folders))
 
     def create(self, *tables: Table) -> None:
         """Create, without rows, those of the tables that are missing."""
@@ -144,7 +143,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are unique and not stored. Returns them as written."""
-        return self._scan(table, [self._add(table, table.conform(rows), overrides=False)])
+        return self._add(table, table.conform(rows), overrides=False)
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table lacks."""
@@ -167,8 +166,7 @@ class Warehouse:
             if delete is not None:
                 gone = delete.select(*table.key, F.lit(True).alias(_DELETED))
                 changes = changes.unionByName(gone, allowMissingColumns=True)
-            written = self._net_changes(table, [self._add(table, changes, overrides=True)])
-            return written.where(f"{_DELETED} IS NULL").drop(_DELETED)
+            return self._add(table, changes, overrides=True)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         self.upsert(table, table.empty(self.spark), delete=keys)
@@ -176,7 +174,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         with self.transaction():
-            self._tables[table.name] = [self._write(table, table.conform(rows), overrides=False)]
+            self._write(table, table.conform(rows), 0, overrides=False)
 
     def compact(self, table: Table) -> None:
         """Write the merged table into one folder, which any Parquet reader can use as it is."""
@@ -201,41 +199,57 @@ class Warehouse:
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/commits/{version:010d}.json")
 
-    def _commit(self) -> None:
-        try:
-            self._manifest(self._version + 1).publish_text(json.dumps(self._tables, indent=1))
-        except FileExistsError as conflict:
-            raise ConcurrentWriteError(f"{self.root} changed during the transaction") from conflict
-        self._version += 1
+    def _commit(self, before: dict[str, list[_Folder]]) -> None:
+        """Publish the next manifest, on top of other jobs' commits if they concern other tables."""
+        written = {name: now for name, now in self._tables.items() if now != before.get(name)}
+        relied_on = self._consulted | written.keys()
+        while True:
+            try:
+                self._manifest(self._version + 1).publish_text(json.dumps(self._tables, indent=1))
+            except FileExistsError as conflict:
+                self.refresh()
+                changed = [name for name in relied_on if self._tables.get(name) != before.get(name)]
+                if changed:
+                    raise ConcurrentWriteError(f"another job changed {changed}") from conflict
+                self._tables |= written
+            else:
+                self._version += 1
+                return
 
     def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
+        """All rows in the folders, with the bookkeeping columns, which plain files read as null."""
+        stored = Table(table.name, table.key, {**table.columns, _PLACE: "int", _DELETED: "boolean"})
         if not folders:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*[each.path for each in folders])
-
-    def _net_changes(self, table: Table, folders: list[_Folder]) -> DataFrame:
-        """The last change to each key in the folders; a removal has ``_deleted`` set."""
-        reader = self.spark.read.schema(f"{table.schema}, {_DELETED} boolean")
-        if len(folders) == 1 or not any(folder.overrides for folder in folders):
-            return reader.parquet(*[folder.path for folder in folders])
-        ranked = [
-            reader.parquet(folder.path).withColumn("_rank", F.lit(rank))
-            for rank, folder in enumerate(folders)
-        ]
-        return last_per_key(reduce(DataFrame.union, ranked), table.key, ["_rank"]).drop("_rank")
+            return stored.empty(self.spark)
+        return self.spark.read.schema(stored.schema).parquet(*[each.path for each in folders])
 
-    def _write(self, table: Table, rows: DataFrame, overrides: bool) -> _Folder:
+    def _not_overridden(self, table: Table, rows: DataFrame, folders: list[_Folder]) -> DataFrame:
+        """The rows whose key does not occur again in a later one of the folders."""
+        overriding = [folder for folder in folders[1:] if folder.overrides]
+        if not overriding:
+            return rows
+        later = self._scan(table, overriding).selectExpr(
+            *[f"{name} AS _later_{name}" for name in (*table.key, _PLACE)]
+        )
+        same_key = " AND ".join(f"{name} = _later_{name}" for name in table.key)
+        is_later = f"zeroifnull({_PLACE}) < _later_{_PLACE}"
+        return rows.join(later, F.expr(f"{same_key} AND {is_later}"), "anti")
+
+    def _write(self, table: Table, rows: DataFrame, place: int, overrides: bool) -> _Folder:
+        """Write a folder that takes over from ``place`` on in the table's list."""
         path = f"{self.root}/tables/{table.name}/{self._version + 1:010d}-{uuid4().hex}"
-        rows.write.parquet(path)
-        return _Folder(path, overrides)
+        (rows.withColumn(_PLACE, F.lit(place)) if place else rows).write.parquet(path)
+        folder = _Folder(path, overrides)
+        self._tables[table.name] = [*self._tables.get(table.name, [])[:place], folder]
+        return folder
 
-    def _add(self, table: Table, rows: DataFrame, overrides: bool) -> _Folder:
+    def _add(self, table: Table, rows: DataFrame, overrides: bool) -> DataFrame:
         with self.transaction():
-            folder = self._write(table, rows, overrides)
-            self._tables[table.name] = [*self._tables.get(table.name, []), folder]
-            if len(self._tables[table.name]) > MAX_FOLDERS:
+            place = len(self._tables.get(table.name, []))
+            folder = self._write(table, rows, place, overrides)
+            if place >= MAX_FOLDERS:
                 self._merge_folders(table)
-            return folder
+        return _live(table, self._scan(table, [folder]))
 
     def _merge_folders(self, table: Table) -> None:
         """Merge the later folders; the first and largest is rewritten only when that pays off."""
@@ -244,6 +258,9 @@ class Warehouse:
         if later_bytes >= REWRITE_SHARE * SharedPath(self.spark, first.path).size():
             self.compact(table)
         else:
-            overrides = any(folder.overrides for folder in later)
-            merged = self._write(table, self._net_changes(table, later), overrides)
-            self._tables[table.name] = [first, merged]
+            merged = self._not_overridden(table, self._scan(table, later), later)
+            self._write(table, merged, 1, overrides=any(folder.overrides for folder in later))
+
+
+def _live(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where(f"{_DELETED} IS NULL").selectExpr(*table.columns)

@@ -34,8 +34,10 @@ def start_stream(
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        with scratch_scope(warehouse.spark), warehouse.transaction():
-            apply_batch(materialize(batch, warehouse.spark))
+        with scratch_scope(warehouse.spark):
+            rows = materialize(batch, warehouse.spark)
+            with warehouse.transaction():
+                apply_batch(rows)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
