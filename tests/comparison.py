@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
@@ -19,7 +18,7 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the statement's columns, types and rows."""
+    """The result has the statement's columns, types and rows; even doubles are exactly equal."""
     actual, expected = result.toArrow(), database(data_dir).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     _assert_same(actual, expected)
@@ -36,19 +35,11 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 def _assert_same(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         differences = {
-            name: (got[name], wanted[name]) for name in got if not _equal(got[name], wanted[name])
+            name: (got[name], wanted[name]) for name in got if got[name] != wanted[name]
         }
         assert not differences, f"{differences} in {got}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
-    """Rows in an order that the last digits of a double cannot change."""
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
-    return table.sort_by([(name, "ascending") for name in exact]).to_pylist()
-
-
-def _equal(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)
-    return got == wanted
+    return table.sort_by([(name, "ascending") for name in table.column_names]).to_pylist()

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "2",
+    "spark.buffer.pageSize": "2m",
     "spark.ui.showConsoleProgress": "false",
     "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
     # A zone with clock changes shows any result that depends on the session's zone.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, frame, order, values
 from tillhouse.functions.orders import sales_of
+from tillhouse.operators import customer_metrics
 from tillhouse.operators.customer_history import version_history, versions_as_of
 from tillhouse.operators.customer_metrics import customer_order_metrics
 from tillhouse.operators.ordering import BLOCK, Ordering, rows_below, with_new_keys
@@ -57,7 +58,9 @@ def test_rows_below_counts_strictly_smaller_values(spark):
     assert dict(values(below)) == {each: sum(other < each for other in numbers) for each in numbers}
 
 
-def test_customer_metrics_see_only_strictly_earlier_orders(spark):
+@pytest.mark.parametrize("crowded_instants", [False, True])
+def test_customer_metrics_see_only_strictly_earlier_orders(spark, monkeypatch, crowded_instants):
+    monkeypatch.setattr(customer_metrics, "has_hot_keys", lambda *_: crowded_instants)
     chance = random.Random(5)
     orders = [
         order(

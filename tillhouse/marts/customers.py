@@ -116,23 +116,28 @@ def rfm_scores(orders: DataFrame, bands: int = 5) -> DataFrame:
     population, latest_day = customers.agg(F.count("*"), F.max("last_day")).first()
     measures = {"r_score": "last_day", "f_score": "frequency", "m_score": "monetary"}
     values = customers.unpivot([], list(measures.values()), "measure", "value")
-    # The value at which each band starts: at most three rows per band, which replace three joins.
-    band_starts = (
-        rows_below(values, "value", by=["measure"])
-        .groupBy("measure", F.expr(f"1 + {bands:d} * below DIV {max(population, 1)} AS score"))
-        .agg(F.min("value").alias("start"))
-        .collect()
+    # A few thresholds per measure stand in for three joins on values that many customers share.
+    thresholds = {
+        f"{measure}_{band}": f"measure = '{measure}' AND {bands} * below >= {band * population}"
+        for measure in measures.values()
+        for band in range(1, bands)
+    }
+    starts = rows_below(values, "value", by=["measure"]).agg(
+        F.struct(
+            [
+                F.expr(f"min(value) FILTER (WHERE {test}) AS {name}")
+                for name, test in thresholds.items()
+            ]
+        )
     )
 
     def score(measure: str) -> Column:
-        reached = [
-            F.when(F.col(measure) >= band.start, band.score)
-            for band in band_starts
-            if band.measure == measure
+        passed = [
+            F.expr(f"if({measure} >= starts.{measure}_{band}, 1, 0)") for band in range(1, bands)
         ]
-        return F.array_max(F.array(F.lit(1), *reached))
+        return sum(passed, F.lit(1))
 
-    return customers.select(
+    return customers.withColumn("starts", starts.scalar()).select(
         "customer_id",
         (F.lit(latest_day) - F.col("last_day")).alias("recency_days"),
         "frequency",
@@ -153,11 +158,10 @@ def most_valuable(orders: DataFrame, customers: DataFrame, places: int = 10) ->
     by_spend = Window.partitionBy("restaurant_id").orderBy(F.desc("spend"), "customer_id")
     # Spark applies this limit in every task before the shuffle, so a restaurant's window sees
     # only each task's best few.
-    best = spending.withColumn("place", F.row_number().over(by_spend)).where(
-        F.col("place") <= places
-    )
     return (
-        best.join(revenue, "restaurant_id")
+        spending.withColumn("place", F.row_number().over(by_spend))
+        .where(F.col("place") <= places)
+        .join(revenue, "restaurant_id")
         .transform(lookup, names, "customer_id", "restaurant_id", like=orders)
         .withColumn("revenue_share", ratio("spend", "revenue"))
         .select(
@@ -178,15 +182,13 @@ def lapsed_audience(
         (F.col("lifetime_order_count") >= least_orders)
         & (F.col("last_order_date") < instant(now - timedelta(days=idle_days)))
     )
+    by_email = F.col("is_email_marketing_allowed") & is_email("email")
+    by_sms = F.col("is_sms_marketing_allowed") & is_mobile("mobile")
     contacts = customers.select(
         "customer_id",
         "restaurant_id",
-        F.when(F.col("is_email_marketing_allowed") & is_email("email"), F.trim("email")).alias(
-            "email"
-        ),
-        F.when(F.col("is_sms_marketing_allowed") & is_mobile("mobile"), F.trim("mobile")).alias(
-            "sms"
-        ),
+        F.when(by_email, F.trim("email")).alias("email"),
+        F.when(by_sms, F.trim("mobile")).alias("sms"),
     )
     return (
         contacts.join(lapsed, "customer_id")
@@ -212,9 +214,8 @@ def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_account"), F.count("*").alias("accounts"))
         .where("accounts > 1")
     )
-    links = lookup(contacts, shared, "contact", "customer_id", "inner")
-    linked = connected_components(links.select("customer_id", "first_account"))
-    linked = linked.toDF("customer_id", "group_id")
+    links = lookup(contacts, shared, "contact", "customer_id", "inner").drop("contact", "accounts")
+    linked = connected_components(links).toDF("customer_id", "group_id")
     members = customers.join(linked, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(group_id, customer_id) AS group_id"
     )

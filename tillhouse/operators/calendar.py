@@ -76,7 +76,7 @@ def missing_spans(stored: Bounds | None, orders: Bounds | None, now: datetime) -
 
 
 def calendar_rows(spark: SparkSession, span: Span, grain_minutes: int = HOURLY) -> DataFrame:
-    """One row with all calendar attributes for each interval of the span's days."""
+    """One row for each interval of the span's days, with all attributes and the ``reason``."""
     if grain_minutes <= 0 or HOURLY % grain_minutes:
         raise ValueError(f"the grain must divide an hour, got {grain_minutes} minutes")
     minutes = ((span.last - span.first).days + 1) * 24 * 60
@@ -103,9 +103,8 @@ def calendar_rows(spark: SparkSession, span: Span, grain_minutes: int = HOURLY)
         "day_name": F.dayname(day),
         **trading_periods(start),
     }
-    return DIM_DATETIME.conform(
-        with_holiday_flag(starts, "hour_start", years).withColumns(attributes)
-    )
+    rows = with_holiday_flag(starts, "hour_start", years).withColumns(attributes)
+    return DIM_DATETIME.conform(rows).withColumn("reason", F.lit(span.reason))
 
 
 def _margin_after(moment: datetime) -> date:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import pence, pounds, rounded_mean, sum_or_zero
 from tillhouse.functions.times import begun_days, microseconds, midnight_key, whole_days
+from tillhouse.operators.lookup import has_hot_keys, lookup
 
 _HOUR = ["customer_id", "day", "hour"]
+_INSTANT = ["customer_id", "day", "creation_date"]
 
 
 def customer_order_metrics(sales: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -21,37 +23,56 @@ def customer_order_metrics(sales: DataFrame, history: DataFrame | None = None) -
     them. History is summed per clock hour, which the calendar bounds, and an order adds to that
     only what came before it within its own hour.
     """
-    hours = _customer_hours(sales if history is None else history)
-    tick = microseconds("creation_date")
-    earlier = {
-        "earlier_orders": F.zeroifnull("orders_before") + _earlier_in_hour("count(*)"),
-        "pence_in_hour": _earlier_in_hour("sum(pence)"),
-        "first_earlier": F.least("first_before", _earlier_in_hour("min(creation_date)")),
-        "last_earlier": F.greatest("last_before", _earlier_in_hour("max(creation_date)")),
-    }
-    count = F.expr("earlier_orders + 1")
-    spend = pounds(F.expr("zeroifnull(pence_before) + zeroifnull(pence_in_hour) + pence"))
+    history = sales if history is None else history
+    hours = _customer_hours(history)
+    if has_hot_keys(history, _INSTANT):
+        # A bulk import can stamp any number of orders alike; they enter the window as one row.
+        instants = sales.groupBy(_INSTANT).agg(
+            F.count("*").alias("orders"), F.sum(pence("total")).alias("pence")
+        )
+        described = lookup(sales, _with_past(instants, hours), _INSTANT, "order_id")
+    else:
+        described = _with_past(
+            sales.withColumns({"orders": F.lit(1), "pence": pence("total")}), hours
+        )
+
+    count, spend = F.expr("earlier_orders + 1"), pounds(F.col("earlier_pence") + pence("total"))
     since_last = begun_days("last_earlier", "creation_date")
     since_first = whole_days("first_earlier", "creation_date")
-    return (
-        sales.withColumns({"hour": F.hour("creation_date"), "pence": pence("total"), "tick": tick})
-        .join(hours, _HOUR)
-        .withColumns(earlier)
-        .select(
-            "order_id",
-            "customer_id",
-            "restaurant_id",
-            "day",
-            midnight_key("day").alias("datetime_key"),
-            "daily_orders",
-            "daily_spend",
-            "points_used",
-            count.alias("running_order_count"),
-            spend.alias("running_total_spend"),
-            rounded_mean(spend, count).alias("running_avg_order_value"),
-            F.zeroifnull(since_last).alias("days_since_last_order"),
-            rounded_mean(since_first, "earlier_orders").alias("order_frequency_days"),
-        )
+    return described.select(
+        "order_id",
+        "customer_id",
+        "restaurant_id",
+        "day",
+        midnight_key("day").alias("datetime_key"),
+        "daily_orders",
+        "daily_spend",
+        "points_used",
+        count.alias("running_order_count"),
+        spend.alias("running_total_spend"),
+        rounded_mean(spend, count).alias("running_avg_order_value"),
+        F.zeroifnull(since_last).alias("days_since_last_order"),
+        rounded_mean(since_first, "earlier_orders").alias("order_frequency_days"),
+    )
+
+
+def _with_past(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add the day's totals, and what the customer ordered strictly before each row's instant."""
+    timed = rows.withColumns(
+        {"hour": F.hour("creation_date"), "tick": microseconds("creation_date")}
+    )
+    in_hour = Window.partitionBy(_HOUR).orderBy("tick").rangeBetween(Window.unboundedPreceding, -1)
+
+    def earlier(amount: str) -> Column:
+        return F.zeroifnull(f"{amount}_before") + F.coalesce(F.sum(amount).over(in_hour), F.lit(0))
+
+    return timed.join(hours, _HOUR).withColumns(
+        {
+            "earlier_orders": earlier("orders"),
+            "earlier_pence": earlier("pence"),
+            "first_earlier": F.least("first_before", F.min("creation_date").over(in_hour)),
+            "last_earlier": F.greatest("last_before", F.max("creation_date").over(in_hour)),
+        }
     )
 
 
@@ -77,10 +98,3 @@ def _customer_hours(sales: DataFrame) -> DataFrame:
         pounds(F.sum("pence").over(same_day)).alias("daily_spend"),
         F.sum("points").over(same_day).alias("points_used"),
     )
-
-
-def _earlier_in_hour(aggregate: str) -> Column:
-    return F.expr(
-        f"{aggregate} OVER (PARTITION BY {', '.join(_HOUR)} ORDER BY tick"
-        " RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )

@@ -197,18 +197,15 @@ def _flag_duplicates(entries: DataFrame, stored_orders: DataFrame) -> DataFrame:
     listed = entries.where("is_order")
     place = F.struct(*_LIST_ORDER.order)
     order_ids = listed.select("order_id").distinct()
-    stored = stored_orders.join(order_ids, "order_id", "semi").selectExpr(
-        "order_id", "true AS stored"
-    )
+    stored = stored_orders.join(order_ids, "order_id", "semi")
     firsts = (
         listed.groupBy("restaurant_id", "order_id")
         .agg(F.min(place).alias("first_place"))
-        .join(stored, "order_id", "left")
+        .join(stored.selectExpr("order_id", "true AS stored"), "order_id", "left")
     )
     is_duplicate = F.col("stored").isNotNull() | (place > F.col("first_place"))
-    return lookup(entries, firsts, ["restaurant_id", "order_id"], "page_id").withColumn(
-        "is_duplicate", is_duplicate
-    )
+    compared = lookup(entries, firsts, ["restaurant_id", "order_id"], "page_id")
+    return compared.withColumn("is_duplicate", is_duplicate)
 
 
 def _known_runs(entries: DataFrame, rules: StopRules) -> DataFrame:

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import fits_broadcast, shuffle_partitions
 
+# A key is hot from about this many rows on. Any key beyond the most frequent ones holds less than
+# one part in MOST_HOT_KEYS of all rows, and is joined as it is.
 SAMPLED_SHARE = 0.01
 HOT_KEY_ROWS = 2_000
 MOST_HOT_KEYS = 500
+# Salts are hashed to partitions; with several for each, the partitions fill evenly.
+SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -39,14 +43,18 @@ def lookup(
     hot = [] if fits_broadcast(like) or fits_broadcast(known) else _frequent_keys(like, key)
     if not hot:
         return rows.join(known, key, how)
-    parts = F.when(F.xxhash64(*key).isin(hot), 4 * shuffle_partitions(rows.sparkSession)).otherwise(
-        1
-    )
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    parts = F.when(F.xxhash64(*key).isin(hot), salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*_names(row_id)), parts))
     copied = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def has_hot_keys(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether some key holds so many of the rows that it should not be left to one task."""
+    return not fits_broadcast(rows) and bool(_frequent_keys(rows, list(key)))
+
+
 def _frequent_keys(rows: DataFrame, key: list[str]) -> list[int]:
     """Hashes of the most frequent keys."""
     counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key)).count()

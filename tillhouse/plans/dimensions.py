@@ -8,7 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import calendar
+from tillhouse.operators.calendar import (
+    HOURLY,
+    bounds_of,
+    calendar_rows,
+    initial_span,
+    missing_spans,
+)
 from tillhouse.operators.customer_dimension import (
     closed_versions,
     current_keys,
@@ -73,17 +79,15 @@ def load_dimensions(warehouse: Warehouse, now: datetime, keep_history: bool = Fa
 
 
 def load_calendar(
-    warehouse: Warehouse, orders: DataFrame, now: datetime, grain_minutes: int = calendar.HOURLY
+    warehouse: Warehouse, orders: DataFrame, now: datetime, grain_minutes: int = HOURLY
 ) -> None:
     """Make the calendar cover ``orders`` and the coming year. The grain applies to a new one."""
     with warehouse.transaction():
         if warehouse.holds_data(DIM_DATETIME):
             extend_calendar(warehouse, orders, now)
         else:
-            span = calendar.initial_span(calendar.bounds_of(orders, "creation_date"), now)
-            warehouse.append(
-                DIM_DATETIME, calendar.calendar_rows(warehouse.spark, span, grain_minutes)
-            )
+            span = initial_span(bounds_of(orders, "creation_date"), now)
+            warehouse.append(DIM_DATETIME, calendar_rows(warehouse.spark, span, grain_minutes))
 
 
 def extend_calendar(warehouse: Warehouse, orders: DataFrame, now: datetime) -> DataFrame:
@@ -92,16 +96,11 @@ def extend_calendar(warehouse: Warehouse, orders: DataFrame, now: datetime) -> D
     Returns the added rows, each with the ``reason`` for adding it.
     """
     with warehouse.transaction():
-        stored = calendar.bounds_of(warehouse.read(DIM_DATETIME), "hour_start")
-        grain_minutes = calendar.HOURLY - (stored.last.minute if stored else 0)
-        spans = calendar.missing_spans(stored, calendar.bounds_of(orders, "creation_date"), now)
+        stored = bounds_of(warehouse.read(DIM_DATETIME), "hour_start")
+        grain_minutes = HOURLY - (stored.last.minute if stored else 0)
+        spans = missing_spans(stored, bounds_of(orders, "creation_date"), now)
         nothing = DIM_DATETIME.empty(warehouse.spark).withColumn("reason", F.lit(""))
-        parts = [
-            calendar.calendar_rows(warehouse.spark, span, grain_minutes).withColumn(
-                "reason", F.lit(span.reason)
-            )
-            for span in spans
-        ]
+        parts = [calendar_rows(warehouse.spark, span, grain_minutes) for span in spans]
         added = reduce(DataFrame.union, parts, nothing)
         if spans:
             warehouse.append(DIM_DATETIME, added)

@@ -51,12 +51,9 @@ def refresh_customer_metrics(warehouse: Warehouse, touched: DataFrame) -> None:
     with warehouse.transaction():
         orders = warehouse.read(ORDERS, customer_ids)
         history = sales_of(orders)
-        affected = lookup(
-            history, since, "customer_id", "order_id", "inner", warehouse.read(ORDERS)
-        ).where("day >= since")
-        rows = _with_customer_keys(
-            warehouse, customer_order_metrics(affected, history), customer_ids
-        )
+        dated = lookup(history, since, "customer_id", "order_id", like=warehouse.read(ORDERS))
+        metrics = customer_order_metrics(dated.where("day >= since"), history)
+        rows = _with_customer_keys(warehouse, metrics, customer_ids)
         no_sales = orders.where("creation_date IS NULL OR total IS NULL")
         lapsed = no_sales.join(touched.select("order_id").distinct(), "order_id", "semi")
         warehouse.upsert(FACT_CUSTOMER_METRICS, rows, delete=lapsed)
@@ -70,9 +67,8 @@ def catch_up_customer_metrics(warehouse: Warehouse, now: datetime) -> DataFrame:
         history = sales_of(warehouse.read(ORDERS, customer_ids))
         days = pending.select("customer_id", "day").distinct()
         metrics = customer_order_metrics(history.join(days, days.columns, "semi"), history)
-        rows = _with_customer_keys(
-            warehouse, metrics.join(pending, "order_id", "semi"), customer_ids
-        )
+        wanted = metrics.join(pending, "order_id", "semi")
+        rows = _with_customer_keys(warehouse, wanted, customer_ids)
         written = warehouse.upsert(FACT_CUSTOMER_METRICS, rows)
         add_marks(warehouse, pending, now)
     return written
@@ -125,13 +121,9 @@ def catch_up_restaurant_metrics(warehouse: Warehouse, now: datetime) -> DataFram
 
 
 def _pending(warehouse: Warehouse, fact_type: str) -> DataFrame:
-    sales = sales_of(warehouse.read(ORDERS))
+    sales = sales_of(warehouse.read(ORDERS)).select("order_id", "customer_id", *RESTAURANT_DAY)
     pending = unprocessed(sales, warehouse.read(LEDGER), fact_type)
-    return materialize(
-        pending.select(
-            "order_id", "customer_id", *RESTAURANT_DAY, F.lit(fact_type).alias("fact_type")
-        )
-    )
+    return materialize(pending).withColumn("fact_type", F.lit(fact_type))
 
 
 def _restaurant_sales(warehouse: Warehouse, days: DataFrame) -> DataFrame:

@@ -93,10 +93,8 @@ def _parse_requested(envelopes: DataFrame, order_ids: DataFrame) -> DataFrame:
     if fits_broadcast(order_ids):
         return parse_envelopes(envelopes.join(F.broadcast(order_ids), "order_id", "semi"))
     key = "requested_order_id"
-    requests = envelopes.withColumnRenamed("order_id", key)
-    return lookup(
-        parse_envelopes(envelopes), order_ids.toDF(key), key, "fetch_id", "semi", requests
-    )
+    parsed, unparsed = parse_envelopes(envelopes), envelopes.withColumnRenamed("order_id", key)
+    return lookup(parsed, order_ids.toDF(key), key, "fetch_id", "semi", like=unparsed)
 
 
 def _outcomes(entries: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:

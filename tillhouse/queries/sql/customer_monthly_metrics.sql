@@ -4,7 +4,7 @@ SELECT
     count(*) AS orders,
     count(DISTINCT day) AS active_days,
     sum(total)::DOUBLE AS spend,
-    avg(total) AS avg_order_value,
+    sum(total)::DOUBLE / count(total) AS avg_order_value,
     coalesce(sum(used_points), 0)::BIGINT AS points_used,
     count(nullif(promotion_id, 0)) AS promotion_orders,
     (sum(sum(total)) OVER history)::DOUBLE AS cumulative_spend,

@@ -4,7 +4,7 @@ SELECT
     count(*) AS orders,
     count(DISTINCT customer_id) AS customers,
     sum(total)::DOUBLE AS revenue,
-    avg(delivery_fee) AS avg_delivery_fee
+    sum(delivery_fee)::DOUBLE / count(delivery_fee) AS avg_delivery_fee
 FROM {{sales}}
 LEFT JOIN (
     SELECT address_id, replace(postal_code, ' ', '') AS code FROM customer_addresses

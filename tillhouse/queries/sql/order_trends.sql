@@ -6,7 +6,7 @@ WITH periods AS (
         count(*) AS orders,
         count(DISTINCT customer_id) AS customers,
         sum(total)::DOUBLE AS revenue,
-        avg(total) AS avg_order_value
+        sum(total)::DOUBLE / count(total) AS avg_order_value
     FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM {{sales}})
     GROUP BY ALL
 )

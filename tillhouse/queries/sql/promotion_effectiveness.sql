@@ -3,8 +3,9 @@ WITH tagged AS (
     FROM {{sales}} s LEFT JOIN promotions p ON p.promotion_id = nullif(s.promotion_id, 0)
 ),
 baselines AS (
-    SELECT restaurant_id, avg(total) FILTER (promotion_id IS NULL) AS baseline_avg_value
+    SELECT restaurant_id, sum(total)::DOUBLE / count(total) AS baseline_avg_value
     FROM tagged
+    WHERE promotion_id IS NULL
     GROUP BY ALL
 )
 SELECT
@@ -15,9 +16,9 @@ SELECT
     count(DISTINCT customer_id) AS customers,
     sum(total)::DOUBLE AS revenue,
     coalesce(sum(discount), 0)::DOUBLE AS discount,
-    avg(total) AS avg_order_value,
+    sum(total)::DOUBLE / count(total) AS avg_order_value,
     baseline_avg_value,
-    avg(total) / nullif(baseline_avg_value, 0) AS value_ratio
+    sum(total)::DOUBLE / count(total) / nullif(baseline_avg_value, 0) AS value_ratio
 FROM tagged JOIN baselines USING (restaurant_id)
 WHERE promotion_id IS NOT NULL
 GROUP BY restaurant_id, promotion_id, name, baseline_avg_value

@@ -5,7 +5,7 @@ SELECT
     coalesce(sum(total), 0)::DOUBLE AS revenue,
     count(DISTINCT day) AS active_days,
     coalesce(orders / nullif(active_days, 0), 0) AS avg_daily_orders,
-    coalesce(avg(total), 0) AS avg_order_value,
+    coalesce(sum(total)::DOUBLE / count(total), 0) AS avg_order_value,
     coalesce(max(in_hour), 0) AS peak_hour_capacity,
     avg(review_rating) AS avg_rating,
     rank() OVER (ORDER BY coalesce(sum(total), 0) DESC) AS revenue_rank

@@ -6,7 +6,7 @@ days AS (
         day,
         count(*) AS total_orders,
         sum(total)::DOUBLE AS total_revenue,
-        avg(total) AS avg_order_value,
+        sum(total)::DOUBLE / count(total) AS avg_order_value,
         count(*) FILTER (hour(creation_date) BETWEEN 6 AND 17) AS before_peak_orders,
         count(*) FILTER (hour(creation_date) BETWEEN 18 AND 20) AS peak_orders,
         count(*) FILTER (hour(creation_date) >= 21) AS after_peak_orders,

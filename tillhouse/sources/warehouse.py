@@ -24,8 +24,10 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.sources.files import SharedPath
 from tillhouse.tables import Table
 
+# Later folders are merged when there are too many, or when they override much. The whole table
+# is rewritten only if they have reached a share of its first folder.
 MAX_FOLDERS = 8
-# A table is rewritten as a whole once its later folders reach this share of its first one.
+LARGE_CHANGE_BYTES = 2**30
 REWRITE_SHARE = 0.2
 
 # Rows of later folders carry their folder's place in the list, and removals carry a flag.
@@ -58,6 +60,7 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Catch up with what other jobs have committed."""
+        # Manifests are numbered without gaps, so a search finds the last without listing them all.
         version, step = self._version, 1
         while step:
             if self._manifest(version + step).exists():
@@ -247,19 +250,22 @@ class Warehouse:
         with self.transaction():
             place = len(self._tables.get(table.name, []))
             folder = self._write(table, rows, place, overrides)
-            if place >= MAX_FOLDERS:
-                self._merge_folders(table)
+            self._merge_if_due(table)
         return _live(table, self._scan(table, [folder]))
 
-    def _merge_folders(self, table: Table) -> None:
-        """Merge the later folders; the first and largest is rewritten only when that pays off."""
+    def _merge_if_due(self, table: Table) -> None:
+        """Keep reads cheap. The first and largest folder is rewritten only when that pays off."""
         first, *later = self._tables[table.name]
+        overrides = any(folder.overrides for folder in later)
+        too_many = len(later) >= MAX_FOLDERS
         later_bytes = sum(SharedPath(self.spark, folder.path).size() for folder in later)
+        if not too_many and not (overrides and later_bytes >= LARGE_CHANGE_BYTES):
+            return
         if later_bytes >= REWRITE_SHARE * SharedPath(self.spark, first.path).size():
             self.compact(table)
-        else:
+        elif too_many:
             merged = self._not_overridden(table, self._scan(table, later), later)
-            self._write(table, merged, 1, overrides=any(folder.overrides for folder in later))
+            self._write(table, merged, 1, overrides)
 
 
 def _live(table: Table, rows: DataFrame) -> DataFrame:
