@@ -10,7 +10,7 @@ from tests.comparison import database
 HOT_RESTAURANT = "(SELECT min(restaurant_id) FROM restaurants)"
 HOT_CUSTOMER = "(SELECT min(customer_id) FROM restaurant_customers)"
 HOT_ORDER = "(SELECT max(order_id) FROM restaurant_orders)"
-# A time that London's clocks skip. It lies before the months on which models are judged, since
+# A time that London's clocks skip. It lies before the months on which models are scored, since
 # orders moved there at random could not be foreseen.
 CROWDED_INSTANT = "TIMESTAMP '2024-03-31 01:30:00'"
 

@@ -88,7 +88,7 @@ def poll(warehouse: Warehouse, options: Namespace) -> DataFrame:
         service,
         accounts,
         warehouse.read(tables.CHECKPOINTS),
-        options.landing,
+        options.landing or warehouse.root,
         options.now,
         polling.RunningHours(*options.hours, options.days),
         options.rules,
@@ -287,7 +287,7 @@ def _poll_options(command: ArgumentParser) -> None:
     add("--url", required=True, help="base address of the order service")
     add("--accounts", required=True, help="Parquet table of restaurant_id and login")
     add("--passwords", required=True, help="folder on each executor with one file per login")
-    add("--landing", required=True, help="folder in which responses land")
+    add("--landing", help="folder in which responses land; default: the warehouse's root")
     add("--connections", type=int, default=OrderService.connections)
     add("--pause", type=float, default=OrderService.pause_seconds, help="seconds between requests")
     add(

@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import MANUAL_DISCOUNT
+from tillhouse.functions.times import day_of
+
+
+def is_sale() -> Column:
+    """Whether metrics count the order: it has a date and a total, whatever its status."""
+    return F.expr("creation_date IS NOT NULL AND total IS NOT NULL")
 
 
 def sales_of(orders: DataFrame) -> DataFrame:
-    """The orders that metrics count, with their ``day``: all that have a date and a total."""
-    return orders.where("creation_date IS NOT NULL AND total IS NOT NULL").withColumn(
-        "day", F.expr("CAST(creation_date AS date)")
-    )
+    """The orders that are sales, each with its ``day``."""
+    return orders.where(is_sale()).withColumn("day", day_of("creation_date"))
 
 
 def order_position() -> Column:

@@ -17,14 +17,16 @@ from tillhouse.tables import LEDGER, ORDERS
 def mark_processed(
     warehouse: Warehouse,
     now: datetime,
-    order_ids: DataFrame | None = None,
+    orders: DataFrame | None = None,
     fact_types: Sequence[str] = METRIC_TYPES,
 ) -> DataFrame:
-    """Add the marks that the given sales, or all sales, still lack. Returns the new marks."""
+    """Add and return the marks that the sales among ``orders``, or all sales, still lack."""
     with warehouse.transaction():
-        sales = sales_of(warehouse.read(ORDERS, order_ids))
-        work = open_work(sales, warehouse.read(LEDGER, order_ids), fact_types)
-        return add_marks(warehouse, work, now)
+        if orders is None:
+            orders, marks = warehouse.read(ORDERS), warehouse.read(LEDGER)
+        else:
+            marks = warehouse.read(LEDGER, orders.select("order_id"))
+        return add_marks(warehouse, open_work(sales_of(orders), marks, fact_types), now)
 
 
 def add_marks(warehouse: Warehouse, work: DataFrame, now: datetime) -> DataFrame:

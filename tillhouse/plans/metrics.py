@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.orders import sales_of
+from tillhouse.functions.orders import is_sale, sales_of
 from tillhouse.operators.customer_metrics import customer_order_metrics
 from tillhouse.operators.ledger import CUSTOMER_METRICS, RESTAURANT_METRICS, unprocessed
 from tillhouse.operators.lookup import lookup
@@ -40,23 +40,20 @@ def load_customer_metrics(warehouse: Warehouse) -> None:
         warehouse.upsert(table, rows, delete=warehouse.read(table).join(sales, table.key, "anti"))
 
 
-def refresh_customer_metrics(warehouse: Warehouse, touched: DataFrame) -> None:
+def refresh_customer_metrics(warehouse: Warehouse, touched: DataFrame, changed: DataFrame) -> None:
     """Recompute each touched customer's rows from their earliest touched day on.
 
-    ``touched`` has the ``order_id``, ``customer_id`` and ``day`` of each changed order, both as
-    it is and as it was.
+    ``touched`` has each ``customer_id`` and ``day`` that gained, lost or changed an order. Those of
+    the ``changed`` orders that are no longer sales lose their rows.
     """
     customer_ids = touched.select("customer_id").distinct()
     since = touched.groupBy("customer_id").agg(F.min("day").alias("since"))
     with warehouse.transaction():
-        orders = warehouse.read(ORDERS, customer_ids)
-        history = sales_of(orders)
+        history = sales_of(warehouse.read(ORDERS, customer_ids))
         dated = lookup(history, since, "customer_id", "order_id", like=warehouse.read(ORDERS))
         metrics = customer_order_metrics(dated.where("day >= since"), history)
         rows = _with_customer_keys(warehouse, metrics, customer_ids)
-        no_sales = orders.where("creation_date IS NULL OR total IS NULL")
-        lapsed = no_sales.join(touched.select("order_id").distinct(), "order_id", "semi")
-        warehouse.upsert(FACT_CUSTOMER_METRICS, rows, delete=lapsed)
+        warehouse.upsert(FACT_CUSTOMER_METRICS, rows, delete=changed.where(~is_sale()))
 
 
 def catch_up_customer_metrics(warehouse: Warehouse, now: datetime) -> DataFrame:

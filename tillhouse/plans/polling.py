@@ -20,7 +20,7 @@ from tillhouse.operators.list_scan import REGULAR_SYNC, StopRules, finished_list
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_new_keys
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.folders import land_responses, read_responses
+from tillhouse.sources.folders import land_responses, landing_path, read_responses
 from tillhouse.sources.order_service import OrderService
 from tillhouse.sources.scratch import materialize
 from tillhouse.tables import ENVELOPES, PAGES, Table
@@ -118,7 +118,7 @@ def _fetch_lists(
 
 def _land(answers: DataFrame, table: Table, subject: str, landing: str, folder: str) -> DataFrame:
     """Number the answers after all earlier ones, in the order of their arrival, and write them."""
-    spark, root = answers.sparkSession, f"{landing}/{table.name}"
+    spark, root = answers.sparkSession, landing_path(landing, table)
     SharedPath(spark, root).make_folder()
     earlier = read_responses(spark, root, table)
     numbered = with_new_keys(answers, *table.key, ["fetched_at", "restaurant_id", subject], earlier)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_money
+from tillhouse.functions.times import day_of
 from tillhouse.operators.audits import foreign_key_check, uniqueness_check
 from tillhouse.operators.facts import first_sound_orders, first_sound_payments
 from tillhouse.operators.flatten import all_versions
@@ -143,8 +144,8 @@ def _update_star(
 ) -> None:
     """Apply usable envelopes that the operational tables have just taken in.
 
-    The write-once tables take the first version of a row and not the latest, so the star does
-    not depend on where one batch ends and the next begins.
+    The write-once tables take the first version of a row to land, not the latest, just as if the
+    envelopes had been loaded one by one.
     """
     spark = warehouse.spark
     versions = all_versions(envelopes, ORDERS).unionByName(_unblocked_orders(warehouse, envelopes))
@@ -157,7 +158,7 @@ def _update_star(
         lambda: dimensions.load_restaurants(warehouse, merges[RESTAURANTS].written),
     )
     customer_ids = touched.select("customer_id").distinct()
-    paid_orders = warehouse.read(ORDERS, payments.select("order_id").distinct())
+    changed = merges[ORDERS].written
 
     def orders_then_payments() -> None:
         loaded = load_order_facts(warehouse, orders, customer_ids).select("order_id")
@@ -169,32 +170,29 @@ def _update_star(
         spark,
         lambda: dimensions.load_customers(warehouse, now, customer_ids, keep_history),
         lambda: dimensions.load_promotions(warehouse, promotions),
-        lambda: dimensions.load_calendar(warehouse, versions, now),
-        lambda: dimensions.load_payment_methods(warehouse, payments, paid_orders),
+        lambda: dimensions.load_calendar(warehouse, orders.unionByName(changed), now),
+        lambda: dimensions.load_payment_methods(warehouse, payments, orders),
     )
     side_by_side(
         spark,
         orders_then_payments,
-        lambda: metrics.refresh_customer_metrics(warehouse, touched),
+        lambda: metrics.refresh_customer_metrics(warehouse, touched, changed),
         lambda: metrics.refresh_restaurant_metrics(warehouse, touched),
-        lambda: mark_processed(warehouse, now, orders.select("order_id")),
+        lambda: mark_processed(warehouse, now, changed),
     )
 
 
 def _touched(warehouse: Warehouse, versions: DataFrame, merges: dict[Table, Merge]) -> DataFrame:
-    """Each order whose metrics may have changed, under every customer and day that it has had.
+    """Every restaurant, customer and day under which a changed order counts or used to count.
 
-    A payment names its own order, which need not be the one whose envelope brought it.
+    A payment names its own order, which need not be one that came with the batch.
     """
-    payments = merges[PAYMENTS]
+    orders, payments = merges[ORDERS], merges[PAYMENTS]
     paid = payments.written.select("order_id").union(payments.previous.select("order_id"))
-    orders = [
-        versions,
-        merges[ORDERS].previous,
-        warehouse.read(ORDERS, materialize(paid.distinct())),
-    ]
-    places = ["order_id", "restaurant_id", "customer_id", "CAST(creation_date AS date) AS day"]
-    return reduce(DataFrame.union, [rows.selectExpr(*places) for rows in orders]).distinct()
+    others = materialize(paid.distinct().join(orders.written, "order_id", "anti"))
+    places = ["restaurant_id", "customer_id", day_of("creation_date").alias("day")]
+    affected = (versions, orders.previous, warehouse.read(ORDERS, others))
+    return reduce(DataFrame.union, [rows.select(places) for rows in affected]).distinct()
 
 
 def _unblocked_orders(warehouse: Warehouse, envelopes: DataFrame) -> DataFrame:

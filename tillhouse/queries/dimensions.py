@@ -75,7 +75,8 @@ def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer dimension after overwriting its current rows and adding new customers."""
     warehouse = trial_warehouse(spark, data_dir, CUSTOMERS, ORDERS)
-    warehouse.adopt(DIM_CUSTOMER, table_path(data_dir, CUSTOMER_VERSIONS))
+    if not warehouse.has(DIM_CUSTOMER):
+        warehouse.adopt(DIM_CUSTOMER, table_path(data_dir, CUSTOMER_VERSIONS))
     before = warehouse.read(DIM_CUSTOMER)
     with warehouse.transaction():
         dimensions.load_customers(warehouse, LOAD_TIME)

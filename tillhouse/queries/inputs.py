@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.folders import read_responses, table_path
+from tillhouse.sources.folders import landed_polls, landing_path, read_responses, table_path
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import ENVELOPES, PAGES, Table
@@ -26,11 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_responses(spark, table_path(data_dir, ENVELOPES), ENVELOPES)
+    """The envelopes of all polls that landed in ``data_dir``, or else its exported table."""
+    polled = landed_polls(spark, data_dir, ENVELOPES)
+    path = landing_path(data_dir, ENVELOPES) if polled else table_path(data_dir, ENVELOPES)
+    return read_responses(spark, path, ENVELOPES)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_responses(spark, table_path(data_dir, PAGES), PAGES)
+    """The pages of the latest poll that landed in ``data_dir``, or else its exported table."""
+    polled = landed_polls(spark, data_dir, PAGES)
+    return read_responses(spark, polled[-1] if polled else table_path(data_dir, PAGES), PAGES)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH compared AS (
     SELECT
         v.*,
         is_current AND c.customer_id IS NOT NULL AND (
@@ -18,7 +18,7 @@ SELECT
     effective_date,
     if(closes, TIMESTAMP '2025-07-01', expiration_date) AS expiration_date,
     is_current AND NOT closes AS is_current
-FROM judged
+FROM compared
 UNION ALL
 SELECT
     customer_id,
@@ -28,4 +28,4 @@ SELECT
     restaurant_id, full_name, email, mobile, birth_date,
     is_email_marketing_allowed, is_sms_marketing_allowed, TIMESTAMP '2025-07-01', NULL, true
 FROM restaurant_customers
-WHERE customer_id NOT IN (SELECT customer_id FROM judged WHERE is_current AND NOT closes)
+WHERE customer_id NOT IN (SELECT customer_id FROM compared WHERE is_current AND NOT closes)

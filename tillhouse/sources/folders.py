@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import SharedPath
 from tillhouse.tables import Table
 
 # Spark's default for JSON files stops at milliseconds.
@@ -15,6 +16,17 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
+def landing_path(landing: str, table: Table) -> str:
+    """Where polls land pages or envelopes, each poll in a subfolder that is named by its time."""
+    return f"{landing.rstrip('/')}/{table.name}"
+
+
+def landed_polls(spark: SparkSession, landing: str, table: Table) -> list[str]:
+    """The subfolders of the polls that have landed completely, oldest first."""
+    root = landing_path(landing, table)
+    return [f"{root}/{name}" for name in SharedPath(spark, root).children() if name[0].isdigit()]
+
+
 def land_responses(responses: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Add responses to a landing folder. Bodies stay text, so a broken one spoils no file."""
     # Small row groups let several cores parse the bodies of one file.
