@@ -33,13 +33,11 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _assert_same(actual: pa.Table, expected: pa.Table) -> None:
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        differences = {
-            name: (got[name], wanted[name]) for name in got if got[name] != wanted[name]
-        }
+    order = [(name, "ascending") for name in actual.column_names]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if actual.columns == expected.columns:
+        return
+    for got, wanted in zip(actual.to_pylist(), expected.to_pylist()):
+        differences = {name: (got[name], wanted[name]) for name in got if got[name] != wanted[name]}
         assert not differences, f"{differences} in {got}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
-
-
-def _sorted_rows(table: pa.Table) -> list[dict]:
-    return table.sort_by([(name, "ascending") for name in table.column_names]).to_pylist()

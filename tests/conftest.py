@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables
-from tillhouse.session import build_session
+from tillhouse.session import build_session, temporary_setting
 from tillhouse.sources.warehouse import Warehouse
 
 SETTINGS = {
@@ -36,10 +36,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep Spark from merging small partitions, so that groups are cut as they are at scale."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        yield
 
 
 @pytest.fixture

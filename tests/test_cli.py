@@ -10,10 +10,11 @@ from tests.builders import envelope, frame, values
 from tests.comparison import assert_matches_sql
 from tillhouse import cli
 from tillhouse.plans.extract import published_folders
+from tillhouse.queries.inputs import read_pages
 from tillhouse.queries.statements import sql_for
 from tillhouse.sources.folders import land_responses
 from tillhouse.streaming.write_once import NEW_ORDERS
-from tillhouse.tables import CHECKPOINTS, ENVELOPES, FACT_ORDERS
+from tillhouse.tables import CHECKPOINTS, ENVELOPES, FACT_ORDERS, LEDGER
 
 
 @pytest.fixture
@@ -51,6 +52,34 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, run, tiny_data, tmp_
     assert all(len(folders) == 1 for folders in warehouse.locations().values())
 
 
+def test_orders_loaded_without_the_star_are_caught_up_and_can_be_reset(
+    spark, warehouse, run, tmp_path
+):
+    landing = tmp_path / "landing"
+    land_responses(frame(spark, ENVELOPES, [envelope(1, 5)]), str(landing))
+    run("load", "--envelopes", landing, "--operational-only")
+    assert not warehouse.has(FACT_ORDERS)
+
+    run("catch-up")
+    run("reset-ledger", "--orders", landing, "--fact-type", "customer_metrics")
+    assert values(warehouse.read(LEDGER), "order_id", "fact_type") == [(5, "restaurant_metrics")]
+
+    run("audit", "--save", tmp_path / "audit")
+    assert spark.read.parquet(str(tmp_path / "audit")).where("violations > 0").isEmpty()
+
+
+def test_a_poll_without_a_password_lands_failed_requests(spark, warehouse, run, tmp_path):
+    accounts = frame(spark, "restaurant_id bigint, login string", [(1, "made-up login")])
+    accounts.write.parquet(str(tmp_path / "accounts"))
+    service = ["--url", "stand-in://orders", "--passwords", tmp_path, "--hours", "00:00", "01:00"]
+    run("poll", *service, "--accounts", tmp_path / "accounts")
+    assert values(read_pages(spark, warehouse.root), "page_index", "body") == [
+        (1, None),
+        (2, None),
+        (3, None),
+    ]
+
+
 def test_a_stream_follows_json_files(spark, warehouse, run, tmp_path, monkeypatch):
     monkeypatch.setattr(signal, "signal", lambda *_: None)
     landed = frame(spark, ENVELOPES, [envelope(1, 5), envelope(2, 5)])

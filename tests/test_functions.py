@@ -57,6 +57,7 @@ def test_lenient_dates_accept_iso_forms(spark):
     impossible = ["2025-02-29", "2025-01-01T24:00:00", "0000-01-01", "2025-01-01T00:00:00+25:00"]
     other_forms = ["2025-1-1", "2025-01-01 10:00:00", "2025-01-01T10:00", "2025-01-01Z", "ASAP"]
     cases |= dict.fromkeys([*impossible, *other_forms, "2025-01-01T00:00:00.1234567"])
+    cases |= dict.fromkeys(["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"])
     assert_maps(spark, "text string", api_dates.parse_any_date("text"), cases)
 
 

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tillhouse.operators.lookup import lookup
+from tillhouse.session import temporary_setting
 
 ROWS = 30_000
 
 
 @pytest.fixture
 def no_broadcasts(spark, many_partitions) -> Iterator[None]:
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
 
 
 @pytest.fixture

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -62,6 +62,27 @@ def test_expected_spend_beats_the_previous_period(spark, data_dir):
     assert 0.75 < predicted.sum() / actual.sum() < 1.25
 
 
+def test_outcomes_are_measured_over_exactly_the_months_around_the_cutoff(spark):
+    tick = timedelta(microseconds=1)
+    start, cutoff, end = datetime(2024, 11, 1), datetime(2025, 2, 1), datetime(2025, 5, 1)
+    times = [start - tick, start, cutoff - tick, cutoff, end - tick, end]
+    rows = [order(place, at, str(2**place)) for place, at in enumerate(times)]
+    rows += [
+        order(7, start, customer_id=2),
+        order(8, end, customer_id=2),
+        order(9, cutoff, customer_id=3),
+    ]
+    orders = frame(spark, ORDERS, rows)
+    assert values(churn_risk(orders, CUTOFF).drop("churn_probability")) == [
+        (1, 1, False),
+        (2, 92, True),
+    ]
+    assert values(expected_spend(orders, CUTOFF).drop("predicted_spend")) == [
+        (1, 6, 24),
+        (2, 10, 0),
+    ]
+
+
 def test_the_demand_forecast_beats_last_week(spark, data_dir):
     found = predictions.restaurant_demand_forecast(spark, data_dir).toPandas()
     assert (found.groupby("restaurant_id").day.nunique() == 28).all()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -14,6 +15,7 @@ from tillhouse.operators.restaurant_metrics import day_metrics, with_cumulative_
 from tillhouse.plans import dimensions, metrics, star
 from tillhouse.plans.ledger import reset_marks
 from tillhouse.queries.star import star_integrity_report
+from tillhouse.session import side_by_side
 from tillhouse.sources.envelopes import parse_envelopes
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -79,9 +81,9 @@ def apply_batch(warehouse: Warehouse) -> None:
     star.load_envelopes(warehouse, materialize(parsed), NOW)
 
 
-def assert_same_tables(actual: Warehouse, expected: Warehouse, tables=EVERY_TABLE) -> None:
-    for table in tables:
-        assert_same_rows(actual.read(table), expected.read(table))
+def assert_same_tables(actual: Warehouse, expected: Warehouse) -> None:
+    pairs = [(actual.read(table), expected.read(table)) for table in EVERY_TABLE]
+    side_by_side(actual.spark, *[partial(assert_same_rows, *pair) for pair in pairs])
 
 
 @pytest.fixture(scope="module")
@@ -200,7 +202,8 @@ def test_history_can_be_kept_in_the_customer_dimension(loaded, tmp_path):
     warehouse = loaded.branch(str(tmp_path))
     store(warehouse, CUSTOMERS, [(1, 1, "New name")])
     for _ in range(2):
-        dimensions.load_customers(warehouse, NOW + DAY, keep_history=True)
+        dimensions.start_customer_history(warehouse, NOW)
+        dimensions.load_customers(warehouse, NOW + DAY)
     versions = warehouse.read(DIM_CUSTOMER).where("customer_id = 1")
     shown = ["customer_key", "full_name", "expiration_date", "is_current", "lifetime_order_count"]
     assert values(versions, *shown) == [

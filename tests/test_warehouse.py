@@ -48,6 +48,14 @@ def test_any_sequence_of_changes_reads_like_a_dictionary(spark, warehouse, initi
     assert (first_folder in warehouse.unused_folders()) == rewritten
 
 
+def test_a_large_change_is_merged_at_once(warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.LARGE_CHANGE_BYTES", 1)
+    store(warehouse, STOCK, [(1, 1), (2, 2)])
+    store(warehouse, STOCK, [(2, 3)])
+    assert len(warehouse.locations()["stock"]) == 1
+    assert values(warehouse.read(STOCK)) == [(1, 1), (2, 3)]
+
+
 def test_a_lookup_does_not_find_a_row_under_its_former_value(spark, warehouse):
     store(warehouse, STOCK, [(1, 10), (2, 10), (3, 20)])
     store(warehouse, STOCK, [(1, 20), (3, 10)])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import signal
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta
 from functools import partial
@@ -17,7 +17,7 @@ from tillhouse.marts.order_report import order_report
 from tillhouse.operators.audits import operational_integrity
 from tillhouse.operators.ledger import FACT_TYPES
 from tillhouse.operators.list_scan import QUICK_SYNC, REGULAR_SYNC
-from tillhouse.plans import checkpoints, extract, ingest, ledger, metrics, polling, star, sync
+from tillhouse.plans import checkpoints, dimensions, extract, ingest, ledger, polling, star, sync
 from tillhouse.queries.catalogue import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources.envelopes import parse_envelopes
@@ -75,8 +75,12 @@ def adopt(warehouse: Warehouse, options: Namespace) -> None:
     print("adopted", ", ".join(warehouse.locations()))
 
 
-def poll(warehouse: Warehouse, options: Namespace) -> DataFrame:
+def poll(warehouse: Warehouse, options: Namespace) -> DataFrame | None:
     """Ask the order service for what is new and land the answers; with --sync, load them too."""
+    hours = polling.RunningHours(*options.hours, options.days)
+    if not hours.include(options.now):
+        print("outside running hours; nothing was requested")
+        return None
     service = OrderService(
         options.url,
         partial(password_from_folder, options.passwords),
@@ -90,7 +94,7 @@ def poll(warehouse: Warehouse, options: Namespace) -> DataFrame:
         warehouse.read(tables.CHECKPOINTS),
         options.landing or warehouse.root,
         options.now,
-        polling.RunningHours(*options.hours, options.days),
+        hours,
         options.rules,
         warehouse.read(tables.ORDERS) if options.duplicate_checks else None,
     )
@@ -120,21 +124,24 @@ def load(warehouse: Warehouse, options: Namespace) -> DataFrame:
     if options.operational_only:
         return ingest.ingest_envelopes(warehouse, envelopes)
     parsed = materialize(parse_envelopes(envelopes))
-    star.load_envelopes(warehouse, parsed, options.now, options.keep_history)
+    star.load_envelopes(warehouse, parsed, options.now)
     return star.control_totals(warehouse)
 
 
 def build_star(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Bring the whole star up to date with the operational tables."""
-    star.load_star(warehouse, options.now, options.keep_history)
+    star.load_star(warehouse, options.now)
     return star.control_totals(warehouse)
 
 
+def keep_history(warehouse: Warehouse, options: Namespace) -> None:
+    """From now on, give a customer whose contact details change a new dimension row."""
+    dimensions.start_customer_history(warehouse, options.now)
+
+
 def catch_up(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Compute the metrics of the orders that the ledger shows as unprocessed."""
-    with warehouse.transaction():
-        metrics.catch_up_customer_metrics(warehouse, options.now)
-        return metrics.catch_up_restaurant_metrics(warehouse, options.now)
+    return star.catch_up(warehouse, options.now)
 
 
 def reset_ledger(warehouse: Warehouse, options: Namespace) -> None:
@@ -230,10 +237,11 @@ def _parser() -> ArgumentParser:
     add(poll, _poll_options, _scan_options)
     add(sync_cycle, _page_options, _envelope_options, _scan_options)
     add(resync, _page_options, _envelope_options, _restaurant_options)
-    add(load, _envelope_options, _history_options).add_argument(
+    add(load, _envelope_options).add_argument(
         "--operational-only", action="store_true", help="leave the star to a later build-star"
     )
-    add(build_star, _history_options)
+    add(build_star)
+    add(keep_history)
     add(catch_up)
     add(reset_ledger, _ledger_options)
     add(move_checkpoints, _target_options, _restaurant_options)
@@ -243,8 +251,7 @@ def _parser() -> ArgumentParser:
     add(audit)
     add(compact)
     add(list_unused)
-    names = sorted(all_queries())
-    add(query).add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    add(query, _query_options)
     return parser
 
 
@@ -276,12 +283,6 @@ def _restaurant_options(command: ArgumentParser) -> None:
     command.add_argument("--restaurant", type=int, nargs="+", metavar="ID", help="default: all")
 
 
-def _history_options(command: ArgumentParser) -> None:
-    command.add_argument(
-        "--keep-history", action="store_true", help="give a changed customer a new dimension row"
-    )
-
-
 def _poll_options(command: ArgumentParser) -> None:
     add, usual = command.add_argument, polling.RunningHours()
     add("--url", required=True, help="base address of the order service")
@@ -322,3 +323,10 @@ def _stream_options(command: ArgumentParser) -> None:
 def _report_options(command: ArgumentParser) -> None:
     command.add_argument("--to", required=True, help="folder of the published report")
     command.add_argument("--month", type=int, nargs="+", metavar="YYYYMM", help="default: all")
+
+
+def _query_options(command: ArgumentParser) -> None:
+    queries = all_queries()
+    command.add_argument("name", choices=queries, metavar="name", help="one of those below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {each.__doc__}" for name, each in queries.items())

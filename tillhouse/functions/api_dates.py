@@ -33,9 +33,8 @@ def parse_iso_date(text: Column | str) -> Column:
     local = F.regexp_extract(text, rf"\A{_DAY}(?:{_CLOCK})?", 0).try_cast("timestamp_ntz")
     sign, hour, minute = (F.regexp_extract(text, _OFFSET + r"\z", part) for part in (1, 2, 3))
     offset = F.concat(sign, hour).try_cast("int") * 60 + F.concat(sign, minute).try_cast("int")
-    return F.when(
-        as_column(text).rlike(_ISO_DATE), F.timestamp_add("MINUTE", -F.zeroifnull(offset), local)
-    )
+    utc = F.timestamp_add("MINUTE", -F.zeroifnull(offset), local)
+    return F.when(as_column(text).rlike(_ISO_DATE) & F.year(utc).between(1, 9999), utc)
 
 
 def parse_any_date(text: Column | str) -> Column:

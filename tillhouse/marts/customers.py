@@ -117,19 +117,15 @@ def rfm_scores(orders: DataFrame, bands: int = 5) -> DataFrame:
     measures = {"r_score": "last_day", "f_score": "frequency", "m_score": "monetary"}
     values = customers.unpivot([], list(measures.values()), "measure", "value")
     # A few thresholds per measure stand in for three joins on values that many customers share.
-    thresholds = {
-        f"{measure}_{band}": f"measure = '{measure}' AND {bands} * below >= {band * population}"
+    thresholds = [
+        F.expr(
+            f"min(value) FILTER (WHERE measure = '{measure}'"
+            f" AND {bands} * below >= {band * population}) AS {measure}_{band}"
+        )
         for measure in measures.values()
         for band in range(1, bands)
-    }
-    starts = rows_below(values, "value", by=["measure"]).agg(
-        F.struct(
-            [
-                F.expr(f"min(value) FILTER (WHERE {test}) AS {name}")
-                for name, test in thresholds.items()
-            ]
-        )
-    )
+    ]
+    starts = rows_below(values, "value", by=["measure"]).agg(F.struct(thresholds))
 
     def score(measure: str) -> Column:
         passed = [

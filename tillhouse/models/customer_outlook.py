@@ -64,7 +64,7 @@ def expected_spend(orders: DataFrame, cutoff: date, months: int = 3) -> DataFram
     )
     if returned:
         count = F.exp(_fitted_predictor(examples, "poisson", offset=F.log1p("previous_orders")))
-        predicted = count * ratio(F.col("spend") + typical, F.col("orders") + 1)
+        predicted = count * ratio(F.col("spend") + round(typical, 2), F.col("orders") + 1)
     else:
         predicted = F.col("previous_spend")
     return _snapshot(sales_of(orders).withColumn("cutoff", F.lit(cutoff)), months).select(

@@ -29,13 +29,12 @@ def predicted_ratings(orders: DataFrame, cutoff: datetime) -> DataFrame:
     """
     rating = F.col("review_rating")
     is_rated = rating.between(LOWEST_RATING, HIGHEST_RATING)
+    is_early = F.col("creation_date") < instant(cutoff)
     reviews = orders.where(has_written_review()).select(
         "order_id",
         F.when(is_rated, rating).alias("actual_rating"),
         F.lower("review_message").alias("text"),
-        F.coalesce(is_rated & (F.col("creation_date") < instant(cutoff)), F.lit(False)).alias(
-            "trains"
-        ),
+        F.coalesce(is_rated & is_early, F.lit(False)).alias("trains"),
     )
     examples = materialize(
         reviews.where("trains").selectExpr("text", "double(actual_rating) AS label")
@@ -54,7 +53,6 @@ def predicted_ratings(orders: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _with_features(reviews: DataFrame) -> DataFrame:
     terms = reviews.withColumn("terms", F.regexp_extract_all("text", F.lit(TERM), 0))
-    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_BUCKETS).transform(
-        terms
-    )
-    return Normalizer(inputCol="counts", outputCol="features", p=1.0).transform(counts)
+    counter = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_BUCKETS)
+    to_shares = Normalizer(inputCol="counts", outputCol="features", p=1.0)
+    return to_shares.transform(counter.transform(terms))

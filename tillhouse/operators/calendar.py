@@ -81,9 +81,9 @@ def calendar_rows(spark: SparkSession, span: Span, grain_minutes: int = HOURLY)
         raise ValueError(f"the grain must divide an hour, got {grain_minutes} minutes")
     minutes = ((span.last - span.first).days + 1) * 24 * 60
     midnight = instant(datetime.combine(span.first, time.min))
-    starts = spark.range(0, minutes, grain_minutes, numPartitions=1 + minutes // 10_000_000).select(
-        F.timestamp_add("MINUTE", "id", midnight).alias("hour_start")
-    )
+    decades = 1 + (span.last.year - span.first.year) // 10
+    offsets = spark.range(0, minutes, grain_minutes, numPartitions=decades)
+    starts = offsets.select(F.timestamp_add("MINUTE", "id", midnight).alias("hour_start"))
     years = years_between(spark, span.first, span.last)
     start, day = F.col("hour_start"), day_of("hour_start")
     attributes = {

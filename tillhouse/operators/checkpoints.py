@@ -134,9 +134,8 @@ def to_first_order(
             "total_orders_synced": F.coalesce("up_to_first", "total_orders_synced"),
         }
     )
-    return _moved_to(found, F.coalesce("first", stored_position()), now).drop(
-        "first", "up_to_first"
-    )
+    moved = _moved_to(found, F.coalesce("first", stored_position()), now)
+    return moved.drop("first", "up_to_first")
 
 
 def from_page_trackers(trackers: DataFrame, orders: DataFrame, now: datetime) -> DataFrame:

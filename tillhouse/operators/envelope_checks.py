@@ -113,30 +113,17 @@ def date_readings(envelopes: DataFrame, paths: Sequence[str] = DATE_FIELDS) -> D
 
 def field_profile(envelopes: DataFrame) -> DataFrame:
     """How often each field, declared or not, is present, null or absent in each kind of object."""
-    fetches = parse_envelopes(envelopes.distinct(), {}, keep_bodies=True).where("reason IS NULL")
-    nested = ", ".join(
-        f"('{name}', try_cast(data['{name}'] AS {_MEMBERS}))" for name in NESTED_OBJECTS
-    )
-    objects = fetches.selectExpr(
-        f"try_variant_get(try_parse_json(body), '$.Data', '{_MEMBERS}') AS data"
-    ).selectExpr(
-        f"""inline(concat(
-            array(struct('Data' AS col1, data AS col2), {nested}),
-            transform(
-                coalesce(try_cast(data['Payments'] AS array<variant>), array()),
-                payment -> ('Payments', try_cast(payment AS {_MEMBERS}))
-            )
-        )) AS (object_name, members)"""
-    )
-    # Objects come in few shapes, so shapes are counted before they are taken apart into fields.
+    fetches = parse_envelopes(envelopes, {}, keep_bodies=True).where("reason IS NULL")
+    data = F.try_variant_get(F.try_parse_json("body"), "$.Data", _MEMBERS)
+    # Envelopes come in few shapes, so shapes are counted before they are taken apart into fields.
     shapes = materialize(
-        objects.where("members IS NOT NULL")
-        .groupBy(
-            "object_name",
-            F.expr("map_keys(members) AS fields"),
-            F.expr("map_keys(map_filter(members, (_, value) -> is_variant_null(value))) AS nulls"),
-        )
+        fetches.select("fetch_id", data.alias("data"))
+        .select("fetch_id", _shape(F.col("data")).alias("shape"))
+        .distinct()
+        .groupBy("shape")
         .agg(F.count("*").alias("objects"))
+        .select(F.inline("shape"), "objects")
+        .where("fields IS NOT NULL")
     )
     # One row for each of the six kinds of object.
     totals = shapes.groupBy("object_name").agg(F.sum("objects").alias("total"))
@@ -152,6 +139,26 @@ def field_profile(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _shape(data: Column) -> Column:
+    """For each object in an envelope's data, the names of its fields and of those that are null."""
+
+    def described(name: str, members: Column) -> Column:
+        nulls = F.map_filter(members, lambda _, value: F.is_variant_null(value))
+        return F.struct(
+            F.lit(name).alias("object_name"),
+            F.map_keys(members).alias("fields"),
+            F.map_keys(nulls).alias("nulls"),
+        )
+
+    def each_described(name: str, values: Column) -> Column:
+        objects = values.try_cast(f"array<{_MEMBERS}>")
+        return F.coalesce(F.transform(objects, lambda members: described(name, members)), F.array())
+
+    nested = [each_described(name, F.array(data[name])) for name in NESTED_OBJECTS]
+    payments = each_described("Payments", data["Payments"])
+    return F.concat(F.array(described("Data", data)), *nested, payments)
+
+
 def _values(paths: Sequence[str], kind: Kind) -> Fields:
     return {"values": {path: Field(path, kind) for path in paths}}
 

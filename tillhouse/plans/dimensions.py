@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import instant
 from tillhouse.operators.calendar import (
     HOURLY,
     bounds_of,
@@ -33,6 +34,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CONTACT_DETAILS,
+    CUSTOMER_HISTORY_START,
     CUSTOMER_VERSIONS,
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -56,7 +58,7 @@ def customer_keys(warehouse: Warehouse, customer_ids: DataFrame | None = None) -
     return current_keys(warehouse.read(DIM_CUSTOMER, customer_ids))
 
 
-def load_dimensions(warehouse: Warehouse, now: datetime, keep_history: bool = False) -> None:
+def load_dimensions(warehouse: Warehouse, now: datetime) -> None:
     """Bring all five dimensions up to date with the whole of the operational tables."""
     spark = warehouse.spark
 
@@ -64,7 +66,7 @@ def load_dimensions(warehouse: Warehouse, now: datetime, keep_history: bool = Fa
         load_restaurants(warehouse, warehouse.read(RESTAURANTS))
         side_by_side(
             spark,
-            lambda: load_customers(warehouse, now, keep_history=keep_history),
+            lambda: load_customers(warehouse, now),
             lambda: load_promotions(warehouse, warehouse.read(PROMOTIONS)),
         )
 
@@ -138,20 +140,25 @@ def load_payment_methods(warehouse: Warehouse, payments: DataFrame, orders: Data
         warehouse.append(table, _with_keys(warehouse, table, members, "payment_method_key"))
 
 
+def start_customer_history(warehouse: Warehouse, now: datetime) -> None:
+    """Make every later load of this warehouse keep outdated contact details as closed rows."""
+    with warehouse.transaction():
+        if not warehouse.has(CUSTOMER_HISTORY_START):
+            start = warehouse.spark.range(1).select(instant(now).alias("kept_since"))
+            warehouse.append(CUSTOMER_HISTORY_START, start)
+
+
 def load_customers(
-    warehouse: Warehouse,
-    now: datetime,
-    customer_ids: DataFrame | None = None,
-    keep_history: bool = False,
+    warehouse: Warehouse, now: datetime, customer_ids: DataFrame | None = None
 ) -> None:
     """Bring details and lifetime metrics up to date for the given customers, or for all.
 
-    Current rows are overwritten in place. With ``keep_history``, a row whose contact details
-    changed is closed instead, and a new one follows it.
+    Current rows are overwritten in place. After `start_customer_history`, a row whose contact
+    details changed is closed instead, and a new one follows it.
     """
     with warehouse.transaction():
         customers = warehouse.read(CUSTOMERS, customer_ids)
-        if keep_history:
+        if warehouse.has(CUSTOMER_HISTORY_START):
             outdated = closed_versions(customers, warehouse.read(DIM_CUSTOMER, customer_ids), now)
             warehouse.upsert(DIM_CUSTOMER, outdated)
         stored = warehouse.read(DIM_CUSTOMER, customer_ids)

@@ -63,7 +63,7 @@ def catch_up_customer_metrics(warehouse: Warehouse, now: datetime) -> DataFrame:
         customer_ids = pending.select("customer_id").distinct()
         history = sales_of(warehouse.read(ORDERS, customer_ids))
         days = pending.select("customer_id", "day").distinct()
-        metrics = customer_order_metrics(history.join(days, days.columns, "semi"), history)
+        metrics = customer_order_metrics(_sales_on(warehouse, days), history)
         wanted = metrics.join(pending, "order_id", "semi")
         rows = _with_customer_keys(warehouse, wanted, customer_ids)
         written = warehouse.upsert(FACT_CUSTOMER_METRICS, rows)
@@ -123,20 +123,23 @@ def _pending(warehouse: Warehouse, fact_type: str) -> DataFrame:
     return materialize(pending).withColumn("fact_type", F.lit(fact_type))
 
 
-def _restaurant_sales(warehouse: Warehouse, days: DataFrame) -> DataFrame:
-    return sales_of(warehouse.read(ORDERS, days.select("restaurant_id").distinct()))
+def _sales_on(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """The sales of some restaurant days or customer days."""
+    orders = warehouse.read(ORDERS, days.drop("day").distinct())
+    like = sales_of(warehouse.read(ORDERS))
+    return lookup(sales_of(orders), days, days.columns, "order_id", "semi", like)
 
 
 def _cumulative_ratings(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     """The cumulative rating on every day with sales, for the restaurants of ``days``."""
-    all_days = day_metrics(_restaurant_sales(warehouse, days))
+    orders = warehouse.read(ORDERS, days.select("restaurant_id").distinct())
+    all_days = day_metrics(sales_of(orders))
     return with_cumulative_rating(all_days).select(*RESTAURANT_DAY, "cumulative_avg_rating")
 
 
 def _recomputed_days(warehouse: Warehouse, days: DataFrame, ratings: DataFrame) -> DataFrame:
-    sales = _restaurant_sales(warehouse, days).join(days, RESTAURANT_DAY, "semi")
     # Storing the sales measures them: if they are few, the payments are filtered, not shuffled.
-    sales = materialize(sales.select(DAY_METRIC_INPUTS))
+    sales = materialize(_sales_on(warehouse, days.select(RESTAURANT_DAY)).select(DAY_METRIC_INPUTS))
     metrics = day_metrics(sales, warehouse.read(PAYMENTS, sales.select("order_id")))
     return _with_restaurant_key(warehouse, metrics.join(ratings, RESTAURANT_DAY))
 

@@ -59,11 +59,8 @@ CONTROL_AMOUNTS = {
 }
 
 
-def load_star(warehouse: Warehouse, now: datetime, keep_history: bool = False) -> None:
-    """Bring all nine tables up to date with everything that the operational tables hold.
-
-    With ``keep_history``, a customer whose contact details changed gets a new dimension row.
-    """
+def load_star(warehouse: Warehouse, now: datetime) -> None:
+    """Bring all nine tables up to date with everything that the operational tables hold."""
 
     def orders_then_payments() -> None:
         load_order_facts(warehouse, warehouse.read(ORDERS))
@@ -71,7 +68,7 @@ def load_star(warehouse: Warehouse, now: datetime, keep_history: bool = False) -
 
     with warehouse.transaction():
         warehouse.create(*DIMENSIONS, *FACTS, REJECTED_ORDERS, REJECTED_PAYMENTS)
-        dimensions.load_dimensions(warehouse, now, keep_history)
+        dimensions.load_dimensions(warehouse, now)
         side_by_side(
             warehouse.spark,
             orders_then_payments,
@@ -81,9 +78,7 @@ def load_star(warehouse: Warehouse, now: datetime, keep_history: bool = False) -
         )
 
 
-def load_envelopes(
-    warehouse: Warehouse, parsed: DataFrame, now: datetime, keep_history: bool = False
-) -> Merge:
+def load_envelopes(warehouse: Warehouse, parsed: DataFrame, now: datetime) -> Merge:
     """Load materialized, parsed envelopes into the operational tables and the star, atomically.
 
     Only what the batch touches is recomputed, unless the operational tables hold data from
@@ -95,12 +90,23 @@ def load_envelopes(
         )
         merges = ingest_parsed(warehouse, parsed)
         if star_is_behind:
-            load_star(warehouse, now, keep_history)
+            load_star(warehouse, now)
         else:
-            _update_star(warehouse, usable(parsed), merges, now, keep_history)
+            _update_star(warehouse, usable(parsed), merges, now)
     return merges[ORDERS]
 
 
+def catch_up(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Compute both metric facts where the ledger shows open work; return the restaurant days.
+
+    The dimensions come first, since unprocessed orders may need members and days that they lack.
+    """
+    with warehouse.transaction():
+        dimensions.load_dimensions(warehouse, now)
+        metrics.catch_up_customer_metrics(warehouse, now)
+        return metrics.catch_up_restaurant_metrics(warehouse, now)
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Each star table's row count and, where it holds revenue or payments, their sum."""
     amounts = {table: sum_money(column) for table, column in CONTROL_AMOUNTS.items()}
@@ -136,11 +142,7 @@ def star_integrity(warehouse: Warehouse) -> DataFrame:
 
 
 def _update_star(
-    warehouse: Warehouse,
-    envelopes: DataFrame,
-    merges: dict[Table, Merge],
-    now: datetime,
-    keep_history: bool,
+    warehouse: Warehouse, envelopes: DataFrame, merges: dict[Table, Merge], now: datetime
 ) -> None:
     """Apply usable envelopes that the operational tables have just taken in.
 
@@ -168,7 +170,7 @@ def _update_star(
 
     side_by_side(
         spark,
-        lambda: dimensions.load_customers(warehouse, now, customer_ids, keep_history),
+        lambda: dimensions.load_customers(warehouse, now, customer_ids),
         lambda: dimensions.load_promotions(warehouse, promotions),
         lambda: dimensions.load_calendar(warehouse, orders.unionByName(changed), now),
         lambda: dimensions.load_payment_methods(warehouse, payments, orders),

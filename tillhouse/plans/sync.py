@@ -93,8 +93,11 @@ def _parse_requested(envelopes: DataFrame, order_ids: DataFrame) -> DataFrame:
     if fits_broadcast(order_ids):
         return parse_envelopes(envelopes.join(F.broadcast(order_ids), "order_id", "semi"))
     key = "requested_order_id"
-    parsed, unparsed = parse_envelopes(envelopes), envelopes.withColumnRenamed("order_id", key)
-    return lookup(parsed, order_ids.toDF(key), key, "fetch_id", "semi", like=unparsed)
+    # Copies of a fetch differ only in the input split that they come from.
+    parsed = parse_envelopes(envelopes).withColumn("split", F.spark_partition_id())
+    unparsed = envelopes.withColumnRenamed("order_id", key)
+    chosen = lookup(parsed, order_ids.toDF(key), key, ["fetch_id", "split"], "semi", like=unparsed)
+    return chosen.drop("split")
 
 
 def _outcomes(entries: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def _only_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-# Decoded as string, any JSON value would pass for text, and as decimal, quoted digits for money.
+# Text is decoded as variant and money as double, because Spark takes any JSON value for a string
+# and quoted digits for a decimal.
 ID = Kind("bigint")
 INT = Kind("int")
 INT_OR_ZERO = Kind("int", F.zeroifnull)

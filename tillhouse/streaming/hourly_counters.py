@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import hours, microseconds, start_of_hour
+from tillhouse.session import temporary_setting
 from tillhouse.sources.envelopes import usable_envelopes
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
@@ -39,11 +40,15 @@ def start_hourly_counters(
     envelopes: DataFrame,
     interval: str | None = None,
     landing_delay_hours: int = 0,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the counters, and a second query that keeps the envelopes which they leave out.
 
     An envelope counts if it was fetched at most two hours after the order was placed. Envelopes
     must land in the order of ``fetched_at``, give or take ``landing_delay_hours``.
+
+    The first start fixes the number of ``state_partitions``. A few hours of orders need far fewer
+    than the loads' shuffles do, so the default is one per core.
     """
     orders = usable_envelopes(envelopes, {})
     counters = _counters(orders.where(_is_timely()), landing_delay_hours)
@@ -53,10 +58,10 @@ def start_hourly_counters(
         warehouse.insert_absent(UNTIMELY_ENVELOPES, batch.distinct())
 
     update = partial(warehouse.upsert, HOURLY_COUNTERS)
-    return [
-        start_stream(HOURLY_COUNTERS.name, counters, warehouse, update, interval, "update"),
-        start_stream(UNTIMELY_ENVELOPES.name, untimely, warehouse, set_aside, interval),
-    ]
+    partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
+    with temporary_setting(warehouse.spark, "spark.sql.shuffle.partitions", partitions):
+        live = start_stream(HOURLY_COUNTERS.name, counters, warehouse, update, interval, "update")
+    return [live, start_stream(UNTIMELY_ENVELOPES.name, untimely, warehouse, set_aside, interval)]
 
 
 def _is_timely() -> Column:

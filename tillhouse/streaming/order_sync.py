@@ -22,7 +22,6 @@ def start_order_sync(
     envelopes: DataFrame,
     interval: str | None = None,
     clock: Callable[[], datetime] = utc_now,
-    keep_history: bool = False,
 ) -> StreamingQuery:
     """Per batch: quarantine, upsert, update the star and advance checkpoints, in one commit."""
 
@@ -30,7 +29,7 @@ def start_order_sync(
         now = clock()
         side_by_side(
             warehouse.spark,
-            lambda: load_envelopes(warehouse, parsed, now, keep_history),
+            lambda: load_envelopes(warehouse, parsed, now),
             lambda: advance_checkpoints(warehouse, usable(parsed), now),
         )
 

@@ -288,6 +288,8 @@ DIM_CUSTOMER = Table(
         "customer_segment": TEXT,
     },
 )
+# Exists only in a warehouse whose customer dimension keeps history.
+CUSTOMER_HISTORY_START = Table("customer_history_start", ["kept_since"], {"kept_since": TIME})
 DIM_PROMOTION = Table(
     "dim_promotion",
     ["promotion_id"],
