@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.session import ship_library
 from tillhouse.sources.scratch import materialize
 
 
@@ -23,6 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two bigint columns. A node that is the smallest of its component has no row.
     """
+    ship_library(edges.sparkSession)
     links = _collapse_batches(
         edges.toDF("a", "b")
         .where("a <> b")
@@ -33,6 +35,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
+def as_stars(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edges that connect what the given ones do: each node to its smallest id."""
+    ids, ends = np.unique(np.concatenate([one_end, other_end]), return_inverse=True)
+    one, other = np.split(ends, 2)
+    root = np.arange(len(ids))
+    while (root[one] != root[other]).any():
+        pair = np.stack([root[one], root[other]])
+        np.minimum.at(root, pair.max(axis=0), pair.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    leaf = ids[root] != ids
+    return ids[leaf], ids[root][leaf]
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
@@ -65,16 +81,7 @@ def _collapse_batches(links: DataFrame) -> DataFrame:
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-            high, low = np.split(ends, 2)
-            root = np.arange(len(ids))
-            while (root[high] != root[low]).any():
-                pair = np.stack([root[high], root[low]])
-                np.minimum.at(root, pair.max(axis=0), pair.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            leaf = ids[root] != ids
-            yield pa.record_batch([ids[leaf], ids[root][leaf]], names=["high", "low"])
+            yield pa.record_batch(list(as_stars(*batch.columns)), names=["high", "low"])
 
     nearby = links.distinct().repartitionByRange("low", "high").sortWithinPartitions("low", "high")
     return materialize(nearby.mapInArrow(collapse, "high bigint, low bigint"))

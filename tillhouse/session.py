@@ -6,9 +6,12 @@ import contextvars
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -30,6 +33,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` override them."""
@@ -37,6 +42,22 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Have Spark send this package to the executors, once, so that their tasks can import it.
+
+    A package that was itself submitted as an archive is there already.
+    """
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), f"{package.name}-modules.zip")
+    with _shipping:
+        if archive.exists() or not package.is_dir():
+            return
+        with ZipFile(archive, "x", strict_timestamps=False) as modules:
+            for module in package.rglob("*.py"):
+                modules.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change a setting of the session for the length of a block."""

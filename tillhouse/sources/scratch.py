@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -35,13 +35,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     chooses join strategies from its measured size instead of an estimate.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "stage")
-    # Dictionaries take time to build, and would make the files look smaller than the rows are.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(spark, rows, _stage_path(spark))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``job`` returns, and remove the stages that it wrote on the way."""
+    path = _stage_path(spark)
+    with scratch_scope(spark):
+        return _store(spark, job(), path)
 
 
 @contextmanager
@@ -57,6 +58,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             SharedPath(spark, path).remove()
 
 
+def _stage_path(spark: SparkSession) -> str:
+    path = scratch_path(spark, "stage")
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    # Dictionaries take time to build, and would make the files look smaller than the rows are.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="tillhouse-")
