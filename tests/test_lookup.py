@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import PIECES_PER_PARTITION, KeySample, lookup
 from tillhouse.session import temporary_setting
 
 ROWS = 30_000
@@ -51,3 +51,25 @@ def test_a_small_side_is_left_for_spark_to_broadcast(rows, known, capsys):
     lookup(rows, known, "key", "id").explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+def test_hundreds_of_hot_keys_get_salts_by_their_size(spark, no_broadcasts):
+    """600 keys of 2,000 to 8,000 rows and one of a million, for partitions of 8,000 rows."""
+    partitions = 500
+    keys = spark.range(601).selectExpr("id AS key", "if(id = 600, 1000000, 2000 + 10 * id) AS n")
+    many = keys.selectExpr("key", "explode(sequence(1, n)) AS id")
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", partitions):
+        sample = KeySample(many, "key")
+        salts = dict(keys.select("key", sample.salts("key")).collect())
+        tasks = lookup(many, keys, "key", "id", like=sample).groupBy(F.spark_partition_id()).count()
+        largest, mean = tasks.agg(F.max("count"), F.avg("count")).first()
+    assert sum(count > 1 for count in salts.values()) > 500
+    assert salts[600] > 100 * salts[300]
+    assert sum(salts.values()) < 2 * PIECES_PER_PARTITION * partitions + len(salts)
+    assert largest < 3.5 * mean
+
+
+def test_one_sample_serves_several_keys(no_broadcasts, rows):
+    sample = KeySample(rows, "key", "id")
+    assert sample.salts("key") is not None
+    assert sample.salts("id") is None

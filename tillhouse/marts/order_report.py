@@ -11,7 +11,7 @@ from tillhouse.functions.codes import PAID
 from tillhouse.functions.money import sum_money
 from tillhouse.functions.orders import names_promotion, sales_of
 from tillhouse.functions.times import year_month
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import KeySample, lookup
 from tillhouse.tables import ADDRESSES, CUSTOMERS, ORDERS, PAYMENTS, PROMOTIONS, RESTAURANTS, Table
 
 
@@ -34,12 +34,13 @@ def order_report(read: Callable[[Table], DataFrame]) -> DataFrame:
         .selectExpr("promotion_id", "name AS promotion_name")
     )
     sales = sales_of(read(ORDERS))
+    keys = KeySample(sales, "promotion_id", "address_id", "customer_id", "restaurant_id")
     return (
         sales.join(paid, "order_id", "left")
-        .transform(lookup, promotions, "promotion_id", "order_id", like=sales)
-        .transform(lookup, towns, "address_id", "order_id", like=sales)
-        .transform(lookup, customers, "customer_id", "order_id", like=sales)
-        .transform(lookup, restaurants, "restaurant_id", "order_id", like=sales)
+        .transform(lookup, promotions, "promotion_id", "order_id", like=keys)
+        .transform(lookup, towns, "address_id", "order_id", like=keys)
+        .transform(lookup, customers, "customer_id", "order_id", like=keys)
+        .transform(lookup, restaurants, "restaurant_id", "order_id", like=keys)
         .select(
             "order_id",
             "restaurant_id",

@@ -8,59 +8,88 @@ and salted here. A null key, such as "no promotion", is spread like any other.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import fits_broadcast, shuffle_partitions
 
-# A key is hot from about this many rows on. Any key beyond the most frequent ones holds less than
-# one part in MOST_HOT_KEYS of all rows, and is joined as it is.
 SAMPLED_SHARE = 0.01
-HOT_KEY_ROWS = 2_000
-MOST_HOT_KEYS = 500
-# Salts are hashed to partitions; with several for each, the partitions fill evenly.
-SALTS_PER_PARTITION = 4
+# A key is cut into pieces of at most this part of an average partition's rows. So there are never
+# more than a few hot keys, or a few copied rows, for each partition.
+PIECES_PER_PARTITION = 4
+# Fewer rows than this do no harm in one task, and a sample could not tell them from chance.
+HOT_KEY_ROWS = 1_000
+
+Key = str | Sequence[str]
+
+
+class KeySample:
+    """The frequent values of some keys of one table, found in one job when first asked for."""
+
+    def __init__(self, rows: DataFrame, *keys: Key):
+        self.rows = rows
+        self._keys = [_names(key) for key in keys]
+
+    def salts(self, key: Key) -> Column | None:
+        """Into how many pieces the rows of each value are cut; None if no value is frequent."""
+        classes = self._frequent.get(self._keys.index(_names(key)))
+        if not classes:
+            return None
+        hashed = f"xxhash64({', '.join(f'`{name}`' for name in _names(key))})"
+        cases = [f"WHEN {hashed} IN ({values}) THEN {salts}" for salts, values in classes]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+    @cached_property
+    def _frequent(self) -> dict[int, list[tuple[int, str]]]:
+        """By key: each number of salts, a power of two, with the hashes of the values that get it."""
+        hashes = F.posexplode(F.array(*[F.xxhash64(*key) for key in self._keys]))
+        sample = self.rows.sample(SAMPLED_SHARE, seed=0).select(hashes.alias("key", "value"))
+        counts = sample.groupBy("key", "value").count()
+        pieces = PIECES_PER_PARTITION * shuffle_partitions(sample.sparkSession) * len(self._keys)
+        wanted = F.col("count") * pieces / counts.agg(F.sum("count")).scalar()
+        classes = (
+            counts.where((wanted > 1) & (F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE))
+            .groupBy("key", F.pow(2, F.ceil(F.log2(wanted))).cast("int").alias("salts"))
+            .agg(F.array_join(F.collect_list(F.concat("value", F.lit("L"))), ", "))
+        )
+        found: dict[int, list[tuple[int, str]]] = {}
+        for key, salts, values in classes.collect():
+            found.setdefault(key, []).append((salts, values))
+        return found
 
 
 def lookup(
     rows: DataFrame,
     known: DataFrame,
-    key: str | Sequence[str],
-    row_id: str | Sequence[str],
+    key: Key,
+    row_id: Key,
     how: str = "left",
-    like: DataFrame | None = None,
+    like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """A left, inner, semi or anti join of ``rows`` with ``known`` in which no task is overloaded.
 
     If either side is small enough to broadcast, this is a plain join. Otherwise the rows of each
-    frequent key are dealt out to all tasks by their ``row_id``, and its row of ``known`` is copied
-    to each. Frequent keys are found in a sample of ``rows``, or of ``like``, which has the same
-    keys and is cheaper to read. The sample decides only where rows go, never what the result is.
+    frequent key are dealt out by their ``row_id``, to more tasks the more they are, and its row of
+    ``known`` is copied to each. Frequent keys are found in a sample of ``rows``, or of ``like``,
+    which has the same keys and is cheaper to read; several lookups can share a `KeySample`. The
+    sample decides only where rows go, never what the result is.
     """
     key = _names(key)
-    like = rows if like is None else like
-    hot = [] if fits_broadcast(like) or fits_broadcast(known) else _frequent_keys(like, key)
-    if not hot:
+    sample = like if isinstance(like, KeySample) else KeySample(rows if like is None else like, key)
+    salts = None if fits_broadcast(sample.rows) or fits_broadcast(known) else sample.salts(key)
+    if salts is None:
         return rows.join(known, key, how)
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    parts = F.when(F.xxhash64(*key).isin(hot), salts).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*_names(row_id)), parts))
-    copied = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*_names(row_id)), salts))
+    copied = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def has_hot_keys(rows: DataFrame, key: Sequence[str]) -> bool:
+def has_hot_keys(rows: DataFrame, key: Key) -> bool:
     """Whether some key holds so many of the rows that it should not be left to one task."""
-    return not fits_broadcast(rows) and bool(_frequent_keys(rows, list(key)))
-
-
-def _frequent_keys(rows: DataFrame, key: list[str]) -> list[int]:
-    """Hashes of the most frequent keys."""
-    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key)).count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
-    return [hashed for hashed, _ in frequent.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+    return not fits_broadcast(rows) and KeySample(rows, key).salts(key) is not None
 
 
-def _names(columns: str | Sequence[str]) -> list[str]:
+def _names(columns: Key) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
