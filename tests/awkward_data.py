@@ -106,6 +106,8 @@ def _statements() -> dict[str, str]:
         },
         "order_envelopes": {"restaurant_id": (5, HOT_RESTAURANT), "body": (3, hot_body)},
         "order_pages": {"page_index": (9, "page_index + 1")},
+        "service_accounts": {"restaurant_id": (3, HOT_RESTAURANT), "active": (9, "NULL")},
+        "service_logins": {"body": (9, "left(body, 60)"), "http_status": (9, "200")},
     }
     statements = {table: _changed(table, columns) for table, columns in changes.items()}
     for table, key in (("order_envelopes", "fetch_id"), ("order_pages", "page_id")):

@@ -49,7 +49,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, run, tiny_data, tmp_
     assert list(published_folders(spark, str(tmp_path / "report"))) == [202505]
 
     run("compact")
-    assert all(len(folders) == 1 for folders in warehouse.locations().values())
+    folders = [{path.rpartition("/")[0] for path in each} for each in warehouse.locations().values()]
+    assert max(map(len, folders)) == 1
 
 
 def test_orders_loaded_without_the_star_are_caught_up_and_can_be_reset(

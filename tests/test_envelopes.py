@@ -106,3 +106,13 @@ def test_landed_files_give_back_exactly_what_was_landed(spark, tmp_path, file_fo
     rows = frame(spark, ENVELOPES, [fetch(n, 1, text, moment) for n, text in enumerate(texts)])
     land_responses(rows, str(tmp_path), file_format)
     assert values(read_responses(spark, str(tmp_path), ENVELOPES, file_format)) == values(rows)
+
+
+def test_a_repeated_key_leaves_a_body_usable_whichever_fields_are_read(spark):
+    # A body made up for the test, with a key that stands twice and text in place of a number.
+    text = body(1, Total="ten").replace('"Status": 4', '"Status": 3, "Status": 4')
+    landed = frame(spark, ENVELOPES, [fetch(1, 1, text)])
+    assert values(parse_envelopes(landed), "reason", "status", "total") == [(None, 4, None)]
+    assert values(parse_envelopes(landed, {}), "reason") == [(None,)]
+    profile = envelope_checks.field_profile(landed).where("field = 'DeliveryType'")
+    assert values(profile, "present") == [(1,)]

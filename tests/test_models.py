@@ -183,3 +183,21 @@ def test_equal_customers_share_a_cluster(spark):
     found = values(behaviour_clusters(frame(spark, ORDERS, orders)), "customer_id", "cluster_id")
     assert [cluster for _, cluster in found] == [1] * 9 + [0]
     assert behaviour_clusters(frame(spark, ORDERS, [])).isEmpty()
+
+
+def test_the_forecast_learns_from_orders_of_any_age(spark):
+    monday = datetime(2025, 3, 3)
+    lately = [order(day, monday - timedelta(days=day)) for day in range(1, 15)]
+    long_ago = [order(100 + number, monday - timedelta(weeks=150)) for number in range(200)]
+    forecast = daily_forecast(frame(spark, ORDERS, lately + long_ago), monday.date(), days=2)
+    (_, on_monday), (_, on_tuesday) = values(forecast, "day", "forecast_orders")
+    assert on_monday > 5 * on_tuesday
+
+
+def test_distinct_points_in_two_tight_groups_fill_all_five_clusters(spark):
+    rows = [
+        order(at, total=f"{100 + 90_000 * (at % 2) + at / 100:.2f}", customer_id=at)
+        for at in range(600)
+    ]
+    found = behaviour_clusters(frame(spark, ORDERS, rows)).select("cluster_id").distinct()
+    assert values(found) == [(cluster,) for cluster in range(5)]

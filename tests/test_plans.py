@@ -35,7 +35,7 @@ def test_every_join_has_a_key_and_no_python_runs_per_row(plan_of, name):
 
 def test_a_body_is_decoded_once_and_only_in_the_fields_that_are_needed(plan_of):
     plan = plan_of("stale_order_facts")
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(parts") == 1
     assert "ReviewRating" in plan and "Payments" not in plan
 
 

@@ -12,7 +12,7 @@ import pytest
 from tests.builders import NOON, body, checkpoint, frame, page, values
 from tillhouse.operators.list_scan import QUICK_SYNC
 from tillhouse.plans.polling import RunningHours, poll, poll_summary
-from tillhouse.queries.inputs import read_envelopes, read_pages
+from tillhouse.queries.inputs import read_current_lists, read_envelopes
 from tillhouse.sources.envelopes import usable_envelopes
 from tillhouse.sources.order_service import (
     DETAIL_PATH,
@@ -85,12 +85,12 @@ def test_a_poll_reads_each_list_to_its_stop_and_survives_failures(run_poll, acco
     ]
 
 
-def test_envelopes_add_up_over_polls_while_pages_are_those_of_the_last(spark, run_poll, tmp_path):
+def test_envelopes_add_up_over_polls_while_lists_are_those_of_the_last(spark, run_poll, tmp_path):
     for hour in (12, 13):
         latest = run_poll(NOON.replace(hour=hour), rules=QUICK_SYNC)
     landed = read_envelopes(spark, str(tmp_path / "landing"))
     assert values(landed, "fetch_id") == [(each,) for each in range(1, 2 * (50 + 14) + 1)]
-    assert values(read_pages(spark, str(tmp_path / "landing"))) == values(latest.pages)
+    assert values(read_current_lists(spark, str(tmp_path / "landing"))) == values(latest.pages)
 
 
 def test_nothing_is_requested_outside_running_hours(run_poll, tmp_path):

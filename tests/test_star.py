@@ -8,8 +8,9 @@ from functools import partial
 import pytest
 
 from tests.builders import NOON, NOW, envelope, fetch, frame, order, payment, store, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, database
 from tillhouse.functions.orders import sales_of
+from tillhouse.marts.star_reports import monthly_sales, reconcile_sales
 from tillhouse.operators.ledger import METRIC_TYPES, open_work
 from tillhouse.operators.restaurant_metrics import day_metrics, with_cumulative_rating
 from tillhouse.plans import dimensions, metrics, star
@@ -39,6 +40,7 @@ from tillhouse.tables import (
     REJECTED_ORDERS,
     REJECTED_PAYMENTS,
     RESTAURANTS,
+    UNRESOLVED_KEYS,
 )
 
 DAY = timedelta(days=1)
@@ -50,6 +52,7 @@ EVERY_TABLE = (
     REJECTED_ORDERS,
     REJECTED_PAYMENTS,
     REJECTED_ENVELOPES,
+    *UNRESOLVED_KEYS.values(),
 )
 
 STORED_ORDERS = [
@@ -87,8 +90,8 @@ def assert_same_tables(actual: Warehouse, expected: Warehouse) -> None:
 
 
 @pytest.fixture(scope="module")
-def loaded(spark, tmp_path_factory) -> Warehouse:
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
+def stored(spark, tmp_path_factory) -> Warehouse:
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("stored")))
     paid = {"payment_method_id": 1, "payment_method_type": 4, "amount": 10}
     store(warehouse, RESTAURANTS, [(1, "Old name"), (2, "Restaurant 2")])
     store(warehouse, CUSTOMERS, [(customer, 1, "Old name") for customer in (1, 2, 3)])
@@ -98,6 +101,12 @@ def loaded(spark, tmp_path_factory) -> Warehouse:
         PAYMENTS,
         [{"payment_id": row["order_id"], **row, **paid} for row in STORED_ORDERS],
     )
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def loaded(stored, tmp_path_factory) -> Warehouse:
+    warehouse = stored.branch(str(tmp_path_factory.mktemp("loaded")))
     star.load_star(warehouse, NOW)
     return warehouse
 
@@ -116,7 +125,7 @@ def test_orders_and_payments_that_cannot_load_are_set_aside(loaded):
         (7, "missing_value"),
         (8, "no_date"),
     ]
-    waiting = [(payment_id, "order_not_loaded") for payment_id in (5, 6, 7, 8)]
+    waiting = [(payment_id, "no_order_fact") for payment_id in (5, 6, 7, 8)]
     assert values(loaded.read(REJECTED_PAYMENTS), "payment_id", "reason") == waiting
 
 
@@ -176,10 +185,56 @@ def test_the_audit_finds_exactly_the_keys_without_a_member(updated, tmp_path):
     assert values(violated) == [("fact_orders_promotion_key", 1, 1)]
 
 
-def test_a_star_of_the_input_tables_is_sound(spark, tiny_data):
-    checks = star_integrity_report(spark, tiny_data).collect()
-    assert len(checks) == 22
-    assert all(check.checked > 0 and check.violations == 0 for check in checks)
+def test_a_batch_writes_the_same_tables_whether_or_not_the_star_was_built(stored, updated, tmp_path):
+    """Orders 2 and 10 have several versions, of which the facts must hold the first."""
+    unbuilt = stored.branch(str(tmp_path))
+    apply_batch(unbuilt)
+    assert_same_tables(unbuilt, updated)
+
+
+def test_metric_rows_without_a_member_are_listed_until_it_arrives(loaded, updated):
+    of_customers, of_restaurants = UNRESOLVED_KEYS.values()
+    assert values(loaded.read(of_customers), "order_id", "reason") == [
+        (5, "unknown_restaurant"),
+        (6, "unknown_customer"),
+    ]
+    assert values(loaded.read(of_restaurants)) == [(7, NOON.date(), "unknown_restaurant")]
+
+    assert updated.read(of_customers).isEmpty() and updated.read(of_restaurants).isEmpty()
+    filled = updated.read(FACT_CUSTOMER_METRICS).where("order_id IN (5, 6)")
+    assert values(filled, "order_id", "customer_key", "restaurant_key") == [(5, 3, 3), (6, 4, 2)]
+
+
+def test_the_audit_of_the_input_tables_counts_the_keyless_metric_rows(spark, small_data):
+    checks = star_integrity_report(spark, small_data).collect()
+    expected = database(small_data).sql(
+        """SELECT count(*) FILTER (c.customer_id IS NULL), count(*) FILTER (r.restaurant_id IS NULL),
+            count(DISTINCT (o.restaurant_id, o.creation_date::DATE)) FILTER (r.restaurant_id IS NULL)
+        FROM restaurant_orders o
+        LEFT JOIN restaurants r USING (restaurant_id)
+        LEFT JOIN restaurant_customers c USING (customer_id)
+        WHERE o.creation_date IS NOT NULL AND total IS NOT NULL"""
+    )
+    names = [
+        "fact_customer_metrics_customer_key_not_null",
+        "fact_customer_metrics_restaurant_key_not_null",
+        "fact_restaurant_metrics_restaurant_key_not_null",
+    ]
+    assert len(checks) == 35 and all(check.checked > 0 for check in checks)
+    violated = {check.check_name: check.violations for check in checks if check.violations}
+    assert violated == dict(zip(names, expected.fetchall()[0]))
+
+
+def test_a_sales_report_that_loses_orders_does_not_reconcile(updated, tmp_path):
+    def differences(warehouse: Warehouse) -> list[tuple]:
+        checks = reconcile_sales(monthly_sales(warehouse.read), star.control_totals(warehouse))
+        return values(checks.selectExpr("measure", "control - reported AS lost"))
+
+    damaged = updated.branch(str(tmp_path))
+    damaged.delete(DIM_CUSTOMER, damaged.read(DIM_CUSTOMER).where("customer_id = 2"))
+    measures = ["orders", "payment_amount", "payments", "revenue"]
+    assert differences(updated) == [(measure, 0) for measure in measures]
+    assert differences(damaged) == list(zip(measures, [1, 10, 1, 10]))
 
 
 def test_a_catch_up_computes_only_what_the_ledger_lacks(spark, loaded, tmp_path):

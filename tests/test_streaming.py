@@ -15,7 +15,13 @@ from tillhouse.queries import streams
 from tillhouse.queries.statements import sql_for
 from tillhouse.sources.folders import land_responses, stream_responses
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import detail_match, hourly_counters, live_metrics, write_once
+from tillhouse.streaming import (
+    customer_versions,
+    detail_match,
+    hourly_counters,
+    live_metrics,
+    write_once,
+)
 from tillhouse.streaming.runner import run_until, start_stream
 from tillhouse.tables import ENVELOPES, ORDERS, PAGES, Table
 
@@ -66,9 +72,10 @@ def test_a_batch_that_is_delivered_again_after_its_commit_adds_no_row(
 
 
 def test_an_order_that_moves_leaves_its_former_day_and_only_those_days_are_written(
-    spark, warehouse, landing
+    spark, tmp_path, landing
 ):
     table = live_metrics.LIVE_RESTAURANT_DAYS
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), file_rows=1)
     batches = [
         [envelope(1, 1, at=NOON), envelope(2, 2, at=NOON + 5 * DAY)],
         [
@@ -80,8 +87,8 @@ def test_an_order_that_moves_leaves_its_former_day_and_only_those_days_are_writt
         catch_up(live_metrics.start_restaurant_days(warehouse, landing.with_rows(*batch)))
     first, second, untouched = ((NOON + days * DAY).date() for days in (0, 1, 5))
     assert values(warehouse.read(table), "day", "total_revenue") == [(second, 25), (untouched, 10)]
-    last_write = spark.read.parquet(warehouse.locations()[table.name][-1])
-    assert values(last_write, "day") == [(first,), (second,)]
+    replaced = [path for path in warehouse.unused_files() if f"/{table.name}/" in path]
+    assert values(spark.read.parquet(*replaced), "day") == [(first,)]
 
 
 def test_a_customer_whose_only_order_moves_away_has_no_row(warehouse, landing):
@@ -125,6 +132,46 @@ def test_hourly_counters_take_the_last_timely_envelope_and_forget_closed_hours(
         assert values(state.select("key.hour_start").distinct()) == [(NOON + DAY,)]
 
 
+def test_an_envelope_that_lands_behind_its_closed_hour_is_set_aside(warehouse, landing):
+    tomorrow = envelope(1, 1, NOON + DAY, at=NOON + DAY)
+    batches = [[tomorrow], [envelope(2, 2, NOON, at=NOON), envelope(3, 3, NOON + DAY), tomorrow]]
+    for batch in batches:
+        catch_up(hourly_counters.start_hourly_counters(warehouse, landing.with_rows(*batch)))
+    counted = warehouse.read(hourly_counters.HOURLY_COUNTERS)
+    set_aside = warehouse.read(hourly_counters.UNTIMELY_ENVELOPES)
+    assert values(counted, "hour_start", "orders") == [(NOON + DAY, 1)]
+    assert values(set_aside, "fetch_id", "reason") == [(2, "hour_closed"), (3, "untimely")]
+
+
+def test_a_late_envelope_corrects_versions_and_the_others_keep_their_keys(warehouse, landing):
+    def named(fetch_id: int, hour: int, name: str) -> dict:
+        return envelope(fetch_id, 1, NOON + hour * HOUR, Customer={"ID": 1, "FullName": name})
+
+    cycles = [
+        ([named(1, 1, "A"), named(2, 3, "A"), named(3, 5, "C")], [(1, "A"), (3, "C")]),
+        (
+            [named(4, 2, "B"), named(5, 4, "C"), named(1, 1, "A")],
+            [(1, "A"), (4, "B"), (2, "A"), (5, "C")],
+        ),
+    ]
+    for batch, expected in cycles:
+        catch_up(customer_versions.start_customer_versions(warehouse, landing.with_rows(*batch)))
+        versions = warehouse.read(customer_versions.LIVE_CUSTOMER_VERSIONS)
+        assert values(versions, "version", "customer_key", "full_name", "is_current") == [
+            (number, *version, number == len(expected)) for number, version in enumerate(expected, 1)
+        ]
+
+
+def test_a_batch_is_applied_again_if_another_job_commits_first(spark, warehouse, landing):
+    def apply_batch(batch) -> None:
+        if not warehouse.has(ORDERS):
+            store(Warehouse(spark, warehouse.root), ORDERS, [order(1)])
+        warehouse.append(ENVELOPES, batch)
+
+    catch_up(start_stream("copy", landing.with_rows(envelope(1, 1)), warehouse, apply_batch))
+    assert warehouse.read(ENVELOPES).count() == warehouse.read(ORDERS).count() == 1
+
+
 def test_details_may_arrive_before_or_after_their_list_entry(spark, warehouse, landing, tmp_path):
     pages = Landing(spark, tmp_path / "pages", PAGES)
     cycles = [

@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import NOON, NOW, checkpoint, envelope, fetch, frame, order, page, store, values
 from tillhouse.operators.checkpoints import START_DATE
+from tillhouse.operators.list_scan import QUICK_SYNC
 from tillhouse.plans import checkpoints, sync
 from tillhouse.plans.ingest import ingest_envelopes
 from tillhouse.sources.envelopes import usable_envelopes
@@ -17,6 +18,7 @@ from tillhouse.tables import (
     ENVELOPES,
     FACT_ORDERS,
     FAILED_ORDERS,
+    FAILED_PAGES,
     ORDERS,
     PAGES,
     RESTAURANTS,
@@ -110,3 +112,29 @@ def test_migration_without_trackers_gives_each_restaurant_a_blank_checkpoint(war
         (1, 0, START_DATE, 0),
         (2, 0, START_DATE, 0),
     ]
+
+
+def test_a_quick_cycle_leaves_the_orders_beyond_its_pages_to_a_regular_one(spark, warehouse):
+    """Restaurant 1 has 100 new orders, 2 has a failed page, and 3 a list that is read whole."""
+    store(warehouse, CHECKPOINTS, [checkpoint(1, 20, NOON + 20 * HOUR)])
+    listed = [(order_id, NOON + order_id * HOUR) for order_id in range(120, 0, -1)]
+    rows = [page(number + 1, listed[10 * number : 10 * number + 10]) for number in range(12)]
+    rows += [page(21, [(201, NOON)], 2, 1), page(22, None, 2, 2), page(23, [], 2, 3)]
+    rows += [page(31, [(301, NOON)], 3, 1), page(32, [], 3, 2)]
+    landed = [envelope(each, each, at=at) for each, at in [*listed, (201, NOON)]]
+    landed.append(envelope(301, 301, Status=None))
+    responses = frame(spark, PAGES, rows), frame(spark, ENVELOPES, landed)
+
+    quick = sync.run_sync_cycle(warehouse, *responses, NOW, True, QUICK_SYNC)
+    assert values(quick, "restaurant_id", "last_order_id") == [(1, 20), (2, 0), (3, 301)]
+    assert values(sync.cycle_report(warehouse, NOW)) == [
+        (None, 7, 1, 0, 0, 52, 51),
+        (1, 5, 0, 0, 0, 50, 50),
+        (2, 1, 1, 0, 0, 1, 1),
+        (3, 1, 0, 0, 0, 1, 0),
+    ]
+    assert values(warehouse.read(FAILED_PAGES)) == [(22, 2, 2, NOW)]
+
+    sync.run_sync_cycle(warehouse, *responses, NOW + HOUR, duplicate_checks=True)
+    assert warehouse.read(FACT_ORDERS).where("order_id BETWEEN 21 AND 120").count() == 100
+    assert values(sync.cycle_report(warehouse, NOW + HOUR))[1] == (1, 11, 0, 60, 0, 50, 50)

@@ -8,12 +8,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import frame, store, values
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
-from tillhouse.sources.warehouse import MAX_FOLDERS, ConcurrentWriteError, Warehouse
+from tillhouse.sources.keys import Keys
+from tillhouse.sources.scratch import materialize, materialize_result, scratch_path, scratch_scope
+from tillhouse.sources.warehouse import ConcurrentWriteError, Warehouse
 from tillhouse.tables import Table
 
 STOCK = Table("stock", ["item"], {"item": "bigint", "amount": "bigint"})
@@ -24,36 +26,53 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.root)
 
 
-@pytest.mark.parametrize("initial_rows, rewritten", [(5, True), (20_000, False)])
-def test_any_sequence_of_changes_reads_like_a_dictionary(spark, warehouse, initial_rows, rewritten):
-    chance = random.Random(9)
-    model = {item: chance.getrandbits(40) for item in range(initial_rows)}
+@pytest.mark.parametrize("few_keys", [500, 1])
+def test_any_sequence_of_changes_reads_like_a_dictionary(spark, tmp_path, monkeypatch, few_keys):
+    monkeypatch.setattr("tillhouse.sources.keys.FEW_KEYS", few_keys)
+    warehouse, chance = Warehouse(spark, str(tmp_path), file_rows=4), random.Random(9)
+    model = {item: chance.getrandbits(40) for item in range(20)}
     store(warehouse, STOCK, model.items())
-    (first_folder,) = warehouse.locations()["stock"]
-    for step in range(2 * MAX_FOLDERS + 1):
-        batch = {item: step for item in chance.sample(range(-3, 6), 4)}
+    for step in range(9):
+        batch = {item: step for item in chance.sample(range(-3, 12), 4)}
         rows = frame(spark, STOCK, batch.items()).coalesce(1)
         if step % 3 == 0:
             warehouse.delete(STOCK, rows)
             model = {item: amount for item, amount in model.items() if item not in batch}
-        elif step < MAX_FOLDERS or step % 3 == 1:
+        elif step % 3 == 1:
             warehouse.insert_absent(STOCK, rows)
             model = batch | model
         else:
             warehouse.upsert(STOCK, rows)
             model |= batch
-        if step % 4 == 0:
-            assert values(reopened(warehouse).read(STOCK)) == sorted(model.items())
-    assert len(warehouse.locations()["stock"]) <= MAX_FOLDERS
-    assert (first_folder in warehouse.unused_folders()) == rewritten
+        assert values(reopened(warehouse).read(STOCK)) == sorted(model.items())
+    assert warehouse.greatest(STOCK, "item") == 19
 
 
-def test_a_large_change_is_merged_at_once(warehouse, monkeypatch):
-    monkeypatch.setattr("tillhouse.sources.warehouse.LARGE_CHANGE_BYTES", 1)
-    store(warehouse, STOCK, [(1, 1), (2, 2)])
-    store(warehouse, STOCK, [(2, 3)])
-    assert len(warehouse.locations()["stock"]) == 1
-    assert values(warehouse.read(STOCK)) == [(1, 1), (2, 3)]
+def test_twenty_small_batches_rewrite_only_their_own_files(spark, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path), file_rows=100)
+    warehouse.replace(STOCK, spark.range(3000).selectExpr("2999 - id AS item", "0 AS amount"))
+    for step in range(20):
+        before = set(warehouse.locations()["stock"])
+        store(warehouse, STOCK, [(step * 150, 1)])
+        after = set(warehouse.locations()["stock"])
+        assert len(before - after) == len(after - before) == 1
+    assert len(warehouse.unused_files()) == 20
+
+    files = [pq.read_table(urlsplit(path).path)["item"].to_pylist() for path in after]
+    assert [item for items in sorted(files) for item in items] == list(range(3000))
+    warehouse.read(STOCK).explain()
+    assert "Join" not in capsys.readouterr().out
+    assert warehouse.read(STOCK).where("amount = 1").count() == 20
+
+
+@pytest.mark.parametrize("few_keys", [500, 0])
+def test_keys_match_as_wholes_and_never_by_a_null(spark, monkeypatch, few_keys):
+    monkeypatch.setattr("tillhouse.sources.keys.FEW_KEYS", few_keys)
+    shape, wanted = "id bigint, name string", [(1, "it's \\"), (2, "b")]
+    others = [(None, "b"), (1, None), (1, "b")]
+    rows, keys = frame(spark, shape, wanted + others), Keys(frame(spark, shape, wanted + others[:2]))
+    assert values(keys.matching(rows, ["id"])) == wanted
+    assert values(keys.others(rows, ["id"])) == others
 
 
 def test_a_lookup_does_not_find_a_row_under_its_former_value(spark, warehouse):
@@ -97,17 +116,6 @@ def test_the_second_of_two_concurrent_writers_fails_and_can_try_again(warehouse)
     assert values(warehouse.read(STOCK)) == [(2, 2), (3, 3)]
 
 
-def test_writers_of_different_tables_conflict_only_if_one_read_the_others(warehouse):
-    with warehouse.transaction():
-        store(warehouse, STOCK, [(1, 1)])
-        store(reopened(warehouse), PRICES, [(1, 5)])
-    assert sorted(reopened(warehouse).locations()) == ["prices", "stock"]
-
-    with pytest.raises(ConcurrentWriteError, match="prices"), warehouse.transaction():
-        warehouse.upsert(STOCK, warehouse.read(PRICES).toDF(*STOCK.columns))
-        store(reopened(warehouse), PRICES, [(1, 6)])
-
-
 def test_an_unrelated_thread_does_not_share_the_fate_of_an_open_transaction(warehouse):
     with ThreadPoolExecutor() as pool, pytest.raises(InterruptedError), warehouse.transaction():
         other = pool.submit(store, warehouse, PRICES, [(1, 5)])
@@ -125,14 +133,11 @@ def test_a_read_is_a_snapshot(warehouse):
     assert values(snapshot) == [(1, 1)]
 
 
-def test_adopted_files_stay_untouched_and_compaction_gives_plain_parquet(
-    spark, warehouse, tmp_path
-):
+def test_adopted_files_stay_untouched_and_a_table_is_plain_parquet(spark, warehouse, tmp_path):
     export = str(tmp_path / "export")
     frame(spark, STOCK, [(1, 1), (2, 2)]).write.parquet(export)
     warehouse.adopt(STOCK, export)
     warehouse.upsert(STOCK, frame(spark, STOCK, [(3, 3)]), delete=frame(spark, STOCK, [(1, None)]))
-    warehouse.compact(STOCK)
     assert values(spark.read.parquet(*warehouse.locations()["stock"])) == [(2, 2), (3, 3)]
     assert values(spark.read.parquet(export)) == [(1, 1), (2, 2)]
     with pytest.raises(ValueError, match="already holds data"):
@@ -157,6 +162,15 @@ def test_a_scratch_scope_removes_only_what_was_written_inside_it(spark):
         assert inside.exists()
     assert outside.exists() and not inside.exists()
 
+    stages = []
+
+    def job():
+        stages.append(materialize(spark.range(3)))
+        return stages[0].where("id > 0")
+
+    assert values(materialize_result(spark, job)) == [(1,), (2,)]
+    assert not file_of(stages[0]).exists()
+
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(master):

@@ -26,7 +26,14 @@ from tillhouse.sources.folders import read_responses, stream_responses, table_pa
 from tillhouse.sources.order_service import OrderService, password_from_folder
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import detail_match, hourly_counters, live_metrics, order_sync, write_once
+from tillhouse.streaming import (
+    customer_versions,
+    detail_match,
+    hourly_counters,
+    live_metrics,
+    order_sync,
+    write_once,
+)
 from tillhouse.streaming.runner import run_until
 
 ADOPTABLE = (
@@ -35,6 +42,8 @@ ADOPTABLE = (
     tables.CHECKPOINTS,
     tables.PAGE_TRACKERS,
     tables.CUSTOMER_VERSIONS,
+    tables.ACCOUNTS,
+    tables.LOGINS,
 )
 STREAMS = {
     "order-sync": order_sync.start_order_sync,
@@ -43,6 +52,7 @@ STREAMS = {
     "hourly-counters": hourly_counters.start_hourly_counters,
     "restaurant-days": live_metrics.start_restaurant_days,
     "customer-lifetime": live_metrics.start_customer_lifetime,
+    "customer-versions": customer_versions.start_customer_versions,
     "detail-match": detail_match.start_detail_match,
 }
 
@@ -100,17 +110,14 @@ def poll(warehouse: Warehouse, options: Namespace) -> DataFrame | None:
     )
     if not options.sync:
         return polling.poll_summary(accounts, responses)
-    return sync.run_sync_cycle(
-        warehouse, *responses, options.now, options.duplicate_checks, options.rules
-    )
+    scan = (options.duplicate_checks, options.rules)
+    return sync.run_sync_cycle(warehouse, *responses, options.now, *scan, whole_scans_only=True)
 
 
 def sync_cycle(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run one sync cycle over landed pages and envelopes."""
-    responses = _landed(warehouse, options)
-    return sync.run_sync_cycle(
-        warehouse, *responses, options.now, options.duplicate_checks, options.rules
-    )
+    scan = (options.duplicate_checks, options.rules, options.whole_scans_only)
+    return sync.run_sync_cycle(warehouse, *_landed(warehouse, options), options.now, *scan)
 
 
 def resync(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -178,15 +185,18 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
         if not options.pages:
             raise SystemExit("detail-match needs --pages")
         sources.insert(0, follow(options.pages, tables.PAGES))
+    start = STREAMS[options.job]
+    if options.job == "hourly-counters":
+        start = partial(start, landing_delay_hours=options.landing_delay_hours)
     stop = Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stop.set())
-    run_until(stop, STREAMS[options.job](warehouse, *sources, options.interval))
+    run_until(stop, start(warehouse, *sources, options.interval))
 
 
 def publish_report(warehouse: Warehouse, options: Namespace) -> None:
     """Publish one wide row per order, in a folder per month."""
-    extract.publish_months(order_report(warehouse.read), options.to, options.month)
+    extract.publish_months(order_report(warehouse.read, options.month), options.to, options.month)
 
 
 def audit(warehouse: Warehouse, _: Namespace) -> DataFrame:
@@ -195,18 +205,18 @@ def audit(warehouse: Warehouse, _: Namespace) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, _: Namespace) -> None:
-    """Merge each operational and star table into one plain Parquet folder, and list the folders."""
+    """Write each operational and star table anew as full, sorted files, and list all files."""
     with warehouse.transaction():
         for table in (*ADOPTABLE, *tables.DIMENSIONS, *tables.FACTS):
             warehouse.compact(table)
-    for name, folders in sorted(warehouse.locations().items()):
-        print(name, *folders)
+    for name, files in sorted(warehouse.locations().items()):
+        print(name, *files)
 
 
 def list_unused(warehouse: Warehouse, _: Namespace) -> None:
-    """List the folders that no table needs any more. Nothing is removed."""
-    for folder in warehouse.unused_folders():
-        print(folder)
+    """List the files that no table needs any more. Nothing is removed."""
+    for path in warehouse.unused_files():
+        print(path)
 
 
 def query(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -235,7 +245,11 @@ def _parser() -> ArgumentParser:
 
     add(adopt).add_argument("--tables", required=True, help="folder of <table>.parquet")
     add(poll, _poll_options, _scan_options)
-    add(sync_cycle, _page_options, _envelope_options, _scan_options)
+    add(sync_cycle, _page_options, _envelope_options, _scan_options).add_argument(
+        "--whole-scans-only",
+        action="store_true",
+        help="hold a checkpoint if pages of its list failed or are missing, as poll --sync does",
+    )
     add(resync, _page_options, _envelope_options, _restaurant_options)
     add(load, _envelope_options).add_argument(
         "--operational-only", action="store_true", help="leave the star to a later build-star"
@@ -318,6 +332,7 @@ def _stream_options(command: ArgumentParser) -> None:
     add("--pages", help="landed list pages, for detail-match")
     add("--interval", help='such as "5 minutes"; without it the job ends when it has caught up')
     add("--files-per-batch", type=int)
+    add("--landing-delay-hours", type=int, default=0, help="how long hourly-counters waits")
 
 
 def _report_options(command: ArgumentParser) -> None:

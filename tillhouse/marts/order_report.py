@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import PAID
 from tillhouse.functions.money import sum_money
 from tillhouse.functions.orders import names_promotion, sales_of
-from tillhouse.functions.times import year_month
+from tillhouse.functions.times import instant, year_month
 from tillhouse.operators.lookup import KeySample, lookup
+from tillhouse.sources.keys import Keys
+from tillhouse.sources.scratch import materialize
 from tillhouse.tables import ADDRESSES, CUSTOMERS, ORDERS, PAYMENTS, PROMOTIONS, RESTAURANTS, Table
 
+_NAMED_IDS = ["promotion_id", "address_id", "customer_id", "restaurant_id"]
+_OF_SALE = ["order_id", *_NAMED_IDS, "creation_date", "day", "total"]
 
-def order_report(read: Callable[[Table], DataFrame]) -> DataFrame:
-    """Each sale with the names behind its ids and the sum of its payments."""
-    paid = (
-        read(PAYMENTS)
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("payments"),
-            sum_money("amount", where=F.col("status") == PAID).alias("paid_amount"),
-        )
+
+def order_report(
+    read: Callable[[Table], DataFrame], months: Collection[int] | None = None
+) -> DataFrame:
+    """Each sale with the names behind its ids and the sum of its payments.
+
+    ``months``, like 202501, narrows the sales before anything is joined or added up.
+    """
+    sales, payments = sales_of(read(ORDERS)), read(PAYMENTS)
+    if months is not None:
+        in_months = reduce(or_, map(_placed_in, months), F.lit(False))
+        sales = materialize(sales.where(in_months).select(_OF_SALE))
+        payments = Keys(sales.select("order_id")).matching(payments, PAYMENTS.key)
+    paid = payments.groupBy("order_id").agg(
+        F.count("*").alias("payments"),
+        sum_money("amount", where=F.col("status") == PAID).alias("paid_amount"),
     )
     restaurants = read(RESTAURANTS).selectExpr("restaurant_id", "name AS restaurant_name")
     customers = read(CUSTOMERS).selectExpr("customer_id", "full_name AS customer_name")
@@ -33,8 +47,7 @@ def order_report(read: Callable[[Table], DataFrame]) -> DataFrame:
         .where(names_promotion())
         .selectExpr("promotion_id", "name AS promotion_name")
     )
-    sales = sales_of(read(ORDERS))
-    keys = KeySample(sales, "promotion_id", "address_id", "customer_id", "restaurant_id")
+    keys = KeySample(sales, *_NAMED_IDS)
     return (
         sales.join(paid, "order_id", "left")
         .transform(lookup, promotions, "promotion_id", "order_id", like=keys)
@@ -57,3 +70,9 @@ def order_report(read: Callable[[Table], DataFrame]) -> DataFrame:
         )
         .fillna(0, ["payments", "paid_amount"])
     )
+
+
+def _placed_in(month: int) -> Column:
+    year, number = divmod(month, 100)
+    start, end = datetime(year, number, 1), datetime(year + number // 12, number % 12 + 1, 1)
+    return (F.col("creation_date") >= instant(start)) & (F.col("creation_date") < instant(end))

@@ -16,16 +16,13 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
 COORDINATES = ("ln(orders)", "log1p(greatest(avg_order_value, 0))", "delivery_share")
-# Edge of a grid cell, in standard deviations.
-CELL = 0.1
 
 
 def behaviour_clusters(orders: DataFrame, clusters: int = 5, starts: int = 4) -> DataFrame:
     """Cluster customers by how often they order, for how much, and how often by delivery.
 
-    K-means runs on the occupied cells of a fine grid, each weighted by its customers. Everyone
-    counts, yet an iteration costs no more with more customers. The best of several ``starts``
-    is kept, and each customer goes to the centre nearest to their own point.
+    K-means runs on the distinct points, each weighted by its customers. The best of several
+    ``starts`` is kept, and each customer goes to the nearest centre.
     """
     customers = materialize(
         sales_of(orders)
@@ -39,14 +36,12 @@ def behaviour_clusters(orders: DataFrame, clusters: int = 5, starts: int = 4) ->
         )
     )
     point = _standardised(customers)
-    cells = materialize(
-        customers.groupBy(F.array([F.floor(axis / CELL) for axis in point]).alias("cell")).agg(
-            F.array([F.avg(axis) for axis in point]).alias("mean"), F.count("*").alias("weight")
-        )
+    points = materialize(
+        customers.groupBy(F.array(point).alias("point")).agg(F.count("*").alias("weight"))
     )
     distances = [
         sum((axis - at) ** 2 for axis, at in zip(point, centre))
-        for centre in _centres(cells, clusters, starts)
+        for centre in _centres(points, clusters, starts)
     ]
     return (
         customers.withColumn("distances", F.array(distances))
@@ -71,16 +66,16 @@ def _standardised(customers: DataFrame) -> list[Column]:
     ]
 
 
-def _centres(cells: DataFrame, clusters: int, starts: int) -> list[list[float]]:
+def _centres(points: DataFrame, clusters: int, starts: int) -> list[list[float]]:
     """Cluster centres, from the least to the most frequent customers."""
-    few = cells.select("mean").take(clusters + 1)
+    few = points.select("point").take(clusters + 1)
     if len(few) <= clusters:
-        return sorted(cell.mean for cell in few) or [[0.0] * len(COORDINATES)]
-    weighted = cells.select(array_to_vector("mean").alias("features"), "weight")
+        return sorted(each.point for each in few) or [[0.0] * len(COORDINATES)]
+    weighted = points.select(array_to_vector("point").alias("features"), "weight")
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, weightCol="weight", seed=seed, maxIter=50, tol=0.01).fit(weighted)
 
-    models = side_by_side(cells.sparkSession, *[partial(fit, seed) for seed in range(starts)])
+    models = side_by_side(points.sparkSession, *[partial(fit, seed) for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

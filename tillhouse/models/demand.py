@@ -2,7 +2,8 @@
 
 A forecast is the restaurant's weekly level, carried forward along its trend, times the weekday's
 share of its week, times a factor for bank holidays. Most restaurants are too small to show a
-trend or a pattern of their own, so both are drawn towards those of all restaurants.
+trend or a pattern of their own, so both are drawn towards those of all restaurants. All earlier
+orders count, the older the less.
 """
 
 from __future__ import annotations
@@ -14,16 +15,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.orders import sales_of
-from tillhouse.operators.holidays import with_holiday_flag, years_between
+from tillhouse.operators.holidays import with_holiday_flag, years_between, years_spanned
 from tillhouse.operators.restaurant_metrics import RESTAURANT_DAY
 from tillhouse.sources.scratch import materialize
 
 ACTIVE_DAYS = 56
-HISTORY_WEEKS = 52
 # The weight that a week keeps with each further week that passes, in a quick and in a steady
 # mean of weekly orders. The gap between the two means is the trend.
 QUICK_DECAY = 0.5
 STEADY_DECAY = 0.8
+# The same for the pattern of the week, which changes far more slowly: a year ago counts half.
+PATTERN_DECAY = 0.987
 # How many orders of its own it takes until an estimate counts as much as what it is drawn to.
 TREND_PRIOR = 50
 WEEKDAY_PRIOR = 100
@@ -35,15 +37,18 @@ def daily_forecast(orders: DataFrame, cutoff: date, days: int = 28) -> DataFrame
 
     Beside it stand what then happened, and the naive forecast: the last week over again.
     """
-    start, end = cutoff - timedelta(weeks=HISTORY_WEEKS), cutoff + timedelta(days=days - 1)
-    years = years_between(orders.sparkSession, start, end)
+    end = cutoff + timedelta(days=days - 1)
     daily = materialize(
         sales_of(orders)
-        .where(F.col("day").between(start, end))
+        .where(F.col("day") <= end)
         .groupBy(RESTAURANT_DAY)
         .agg(F.count("*").alias("orders"))
     )
-    history = daily.withColumn("days_ago", F.date_diff(F.lit(cutoff), "day")).where("days_ago > 0")
+    history = (
+        daily.withColumn("days_ago", F.date_diff(F.lit(cutoff), "day"))
+        .where("days_ago > 0")
+        .withColumn("faded", F.expr(f"orders * pow({PATTERN_DECAY}, (days_ago - 1) DIV 7)"))
+    )
     patterns = materialize(_restaurant_patterns(history))
 
     weekday, steady = F.weekday("day"), F.col("steady")
@@ -56,9 +61,9 @@ def daily_forecast(orders: DataFrame, cutoff: date, days: int = 28) -> DataFrame
     share = _drawn_to(overall_share, own_orders, F.col("total"), WEEKDAY_PRIOR)
     factor = F.expr("if(is_holiday, overall.holiday_factor, 1)")
     return (
-        patterns.withColumn("overall", _overall_pattern(history, years).scalar())
+        patterns.withColumn("overall", _overall_pattern(history).scalar())
         .withColumn("day", F.explode(F.sequence(F.lit(cutoff), F.lit(end))))
-        .transform(with_holiday_flag, "day", years)
+        .transform(with_holiday_flag, "day", years_between(orders.sparkSession, cutoff, end))
         .join(daily.where(F.col("day") >= cutoff), RESTAURANT_DAY, "left")
         .select(
             *RESTAURANT_DAY,
@@ -94,22 +99,22 @@ def _restaurant_patterns(history: DataFrame) -> DataFrame:
         history.groupBy("restaurant_id")
         .agg(
             F.min("days_ago").alias("idle_days"),
-            F.sum("orders").alias("total"),
+            F.sum("faded").alias("total"),
             _weekly_mean(QUICK_DECAY).alias("quick"),
             _weekly_mean(STEADY_DECAY).alias("steady"),
-            F.array([sum_or_zero("orders", on) for on in weekdays]).alias("by_weekday"),
+            F.array([sum_or_zero("faded", on) for on in weekdays]).alias("by_weekday"),
             F.array([sum_or_zero("orders", on & recent) for on in weekdays]).alias("last_week"),
         )
         .where(F.col("idle_days") <= ACTIVE_DAYS)
     )
 
 
-def _overall_pattern(history: DataFrame, years: DataFrame) -> DataFrame:
+def _overall_pattern(history: DataFrame) -> DataFrame:
     """One value: each weekday's share of all orders, and holidays against ordinary days."""
     weekdays = (
         history.groupBy("day")
-        .agg(F.sum("orders").alias("orders"))
-        .transform(with_holiday_flag, "day", years)
+        .agg(F.sum("faded").alias("orders"))
+        .transform(with_holiday_flag, "day", years_spanned(history, "day"))
         .groupBy(F.weekday("day").alias("weekday"))
         .agg(
             F.sum("orders").alias("orders"),
@@ -117,7 +122,10 @@ def _overall_pattern(history: DataFrame, years: DataFrame) -> DataFrame:
             F.expr("count_if(is_holiday) * avg(if(is_holiday, NULL, orders)) AS usual"),
         )
     )
-    shares = [F.expr(f"sum(if(weekday = {day}, orders, 0)) / sum(orders)") for day in range(7)]
+    shares = [
+        F.try_divide(sum_or_zero("orders", F.col("weekday") == day), F.sum("orders"))
+        for day in range(7)
+    ]
     on_holidays = sum_or_zero("on_holidays", where=F.col("usual").isNotNull())
     factor = _drawn_to(1, on_holidays, F.zeroifnull(F.sum("usual")), HOLIDAY_PRIOR)
     return weekdays.agg(F.struct(F.array(shares).alias("shares"), factor.alias("holiday_factor")))

@@ -59,6 +59,19 @@ def foreign_key_check(name: str, child: DataFrame, parent: DataFrame, key: str)
     )
 
 
+def not_null_checks(name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column, one row that counts all rows and those with a null there; in one scan."""
+    checks = [
+        F.struct(
+            F.lit(f"{name}_{column}_not_null").alias("check_name"),
+            F.count("*").alias("checked"),
+            F.count_if(F.isnull(column)).alias("violations"),
+        )
+        for column in columns
+    ]
+    return rows.agg(F.array(checks).alias("checks")).select(F.inline("checks"))
+
+
 def uniqueness_check(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts the distinct keys, and those that several rows hold."""
     keys = rows.groupBy(*key).agg(F.count("*").alias("rows"))

@@ -72,12 +72,8 @@ def assign_keys(customers: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def opened_versions(customers: DataFrame, versions: DataFrame, now: datetime) -> DataFrame:
-    """A version from ``now`` on, under a new key, for each customer who has no current one."""
-    theirs = lookup(
-        versions, customers.select("customer_id"), "customer_id", "customer_key", "semi"
-    )
-    without = customers.join(current_keys(theirs), "customer_id", "anti")
-    return with_new_keys(without, "customer_key", ["customer_id"], versions).withColumns(
+    """A version from ``now`` on, still without a key, for each customer who has no current one."""
+    return customers.join(current_keys(versions), "customer_id", "anti").withColumns(
         {
             "effective_date": instant(now),
             "expiration_date": F.lit(None).cast(TIME),

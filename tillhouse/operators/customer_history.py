@@ -20,7 +20,8 @@ _TIMELINE = Ordering(by=["customer_id"], order=["never", "at", "is_order", "id"]
 def version_history(sightings: DataFrame) -> DataFrame:
     """Turn every sighting of a customer in an envelope into numbered versions with validity.
 
-    A version starts wherever the contact details differ from the sighting before.
+    A version starts wherever the contact details differ from the sighting before; ``fetch_id``
+    names that sighting.
     """
     seen = sightings.select("customer_id", *FETCH_ORDER, *CONTACT_DETAILS).distinct()
     blocks = _SIGHTINGS.split(seen).withColumn("details", F.struct(*CONTACT_DETAILS))
@@ -33,6 +34,7 @@ def version_history(sightings: DataFrame) -> DataFrame:
     return _SIGHTINGS.following(numbered, "fetched_at", "expiration_date").selectExpr(
         "customer_id",
         "int(version) AS version",
+        "fetch_id",
         *CONTACT_DETAILS,
         "fetched_at AS effective_date",
         "expiration_date",

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import pence, pounds, rounded_mean, sum_or_zero
 from tillhouse.functions.times import begun_days, microseconds, midnight_key, whole_days
-from tillhouse.operators.lookup import has_hot_keys, lookup
+from tillhouse.operators.lookup import KeySample, has_hot_keys, lookup
+from tillhouse.operators.ordering import Ordering
 
 _HOUR = ["customer_id", "day", "hour"]
-_INSTANT = ["customer_id", "day", "creation_date"]
+_INSTANT = [*_HOUR, "creation_date"]
 
 
 def customer_order_metrics(sales: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -25,16 +26,15 @@ def customer_order_metrics(sales: DataFrame, history: DataFrame | None = None) -
     """
     history = sales if history is None else history
     hours = _customer_hours(history)
-    if has_hot_keys(history, _INSTANT):
-        # A bulk import can stamp any number of orders alike; they enter the window as one row.
-        instants = sales.groupBy(_INSTANT).agg(
-            F.count("*").alias("orders"), F.sum(pence("total")).alias("pence")
-        )
-        described = lookup(sales, _with_past(instants, hours), _INSTANT, "order_id")
-    else:
-        described = _with_past(
-            sales.withColumns({"orders": F.lit(1), "pence": pence("total")}), hours
-        )
+    in_hour = _past_in_crowded_hours if has_hot_keys(_by_hour(history), _HOUR) else _past_in_hours
+    described = in_hour(_by_hour(sales), hours).withColumns(
+        {
+            "earlier_orders": F.zeroifnull("orders_before") + F.zeroifnull("orders_in_hour"),
+            "earlier_pence": F.zeroifnull("pence_before") + F.zeroifnull("pence_in_hour"),
+            "first_earlier": F.coalesce("first_before", "first_in_hour"),
+            "last_earlier": F.coalesce("last_in_hour", "last_before"),
+        }
+    )
 
     count, spend = F.expr("earlier_orders + 1"), pounds(F.col("earlier_pence") + pence("total"))
     since_last = begun_days("last_earlier", "creation_date")
@@ -56,24 +56,44 @@ def customer_order_metrics(sales: DataFrame, history: DataFrame | None = None) -
     )
 
 
-def _with_past(rows: DataFrame, hours: DataFrame) -> DataFrame:
-    """Add the day's totals, and what the customer ordered strictly before each row's instant."""
-    timed = rows.withColumns(
-        {"hour": F.hour("creation_date"), "tick": microseconds("creation_date")}
+def _by_hour(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("hour", F.hour("creation_date"))
+
+
+def _past_in_hours(sales: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add each sale's row of ``hours``, and what came strictly before it within that hour."""
+    before = Window.partitionBy(_HOUR).orderBy("tick").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        sales.withColumn("tick", microseconds("creation_date"))
+        .join(hours, _HOUR)
+        .withColumns(
+            {
+                "orders_in_hour": F.count("*").over(before),
+                "pence_in_hour": F.sum(pence("total")).over(before),
+                "last_in_hour": F.max("creation_date").over(before),
+            }
+        )
     )
-    in_hour = Window.partitionBy(_HOUR).orderBy("tick").rangeBetween(Window.unboundedPreceding, -1)
 
-    def earlier(amount: str) -> Column:
-        return F.zeroifnull(f"{amount}_before") + F.coalesce(F.sum(amount).over(in_hour), F.lit(0))
 
-    return timed.join(hours, _HOUR).withColumns(
-        {
-            "earlier_orders": earlier("orders"),
-            "earlier_pence": earlier("pence"),
-            "first_earlier": F.least("first_before", F.min("creation_date").over(in_hour)),
-            "last_earlier": F.greatest("last_before", F.max("creation_date").over(in_hour)),
-        }
+def _past_in_crowded_hours(sales: DataFrame, hours: DataFrame) -> DataFrame:
+    """The same, with each hour cut into blocks: a bulk import can put any number of orders in one."""
+    ordering = Ordering(by=_HOUR, order=["creation_date"])
+    instants = ordering.split(
+        sales.groupBy(_INSTANT).agg(
+            F.count("*").alias("orders"), F.sum(pence("total")).alias("pence")
+        )
+    )
+    summed = ordering.running_sums(instants, all_orders=F.col("orders"), all_pence=F.col("pence"))
+    past = ordering.previous(summed, "creation_date", "last_in_hour").selectExpr(
+        *_INSTANT,
+        "all_orders - orders AS orders_in_hour",
+        "all_pence - pence AS pence_in_hour",
+        "last_in_hour",
     )
+    like = KeySample(sales, _INSTANT, _HOUR)
+    with_past = lookup(sales, past, _INSTANT, "order_id", like=like)
+    return lookup(with_past, hours, _HOUR, "order_id", like=like)
 
 
 def _customer_hours(sales: DataFrame) -> DataFrame:
@@ -90,6 +110,7 @@ def _customer_hours(sales: DataFrame) -> DataFrame:
     same_day = customer.orderBy("day").rangeBetween(Window.currentRow, Window.currentRow)
     return hours.select(
         *_HOUR,
+        F.col("first").alias("first_in_hour"),
         F.sum("orders").over(before).alias("orders_before"),
         F.sum("pence").over(before).alias("pence_before"),
         F.min("first").over(before).alias("first_before"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.api_dates import format_time, parse_any_date, parse_service_date
 from tillhouse.functions.codes import DELIVERY, HIGHEST_RATING, LOWEST_RATING
+from tillhouse.session import temporary_setting
 from tillhouse.sources.envelopes import parse_envelopes, usable_envelopes
 from tillhouse.sources.json_fields import ANY, TEXT, Field, Fields, Kind
 from tillhouse.sources.scratch import materialize
@@ -116,15 +117,16 @@ def field_profile(envelopes: DataFrame) -> DataFrame:
     fetches = parse_envelopes(envelopes, {}, keep_bodies=True).where("reason IS NULL")
     data = F.try_variant_get(F.try_parse_json("body"), "$.Data", _MEMBERS)
     # Envelopes come in few shapes, so shapes are counted before they are taken apart into fields.
-    shapes = materialize(
-        fetches.select("fetch_id", data.alias("data"))
-        .select("fetch_id", _shape(F.col("data")).alias("shape"))
-        .distinct()
-        .groupBy("shape")
-        .agg(F.count("*").alias("objects"))
-        .select(F.inline("shape"), "objects")
-        .where("fields IS NOT NULL")
-    )
+    with temporary_setting(envelopes.sparkSession, "spark.sql.variant.allowDuplicateKeys", True):
+        shapes = materialize(
+            fetches.select("fetch_id", data.alias("data"))
+            .select("fetch_id", _shape(F.col("data")).alias("shape"))
+            .distinct()
+            .groupBy("shape")
+            .agg(F.count("*").alias("objects"))
+            .select(F.inline("shape"), "objects")
+            .where("fields IS NOT NULL")
+        )
     # One row for each of the six kinds of object.
     totals = shapes.groupBy("object_name").agg(F.sum("objects").alias("total"))
     return (

@@ -6,11 +6,13 @@ largest tables never need a numbering pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import hour_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import KeySample, lookup
 from tillhouse.operators.merge import first_per_key
 
 # Columns that a fact cannot do without, and the longest review that the order fact holds.
@@ -35,10 +37,13 @@ def first_sound_orders(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["order_id"], [order_flaw().isNotNull(), "fetch_id"])
 
 
-def first_sound_payments(versions: DataFrame) -> DataFrame:
+def first_sound_payments(
+    versions: DataFrame, is_unsound: Column | None = None, per: Sequence[str] = ("payment_id",)
+) -> DataFrame:
     """Per payment, the first complete version to land; within an envelope, the last element."""
-    order = [lacks_any(REQUIRED_OF_PAYMENT), "fetch_id", -F.col("position")]
-    return first_per_key(versions, ["payment_id"], order).drop("position")
+    is_unsound = lacks_any(REQUIRED_OF_PAYMENT) if is_unsound is None else is_unsound
+    order = [is_unsound, "fetch_id", -F.col("position")]
+    return first_per_key(versions, per, order).drop("position")
 
 
 def screen_orders(orders: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
@@ -54,18 +59,19 @@ def screen_orders(orders: DataFrame, restaurants: DataFrame, customers: DataFram
     )
     restaurants = restaurants.withColumn("_restaurant", F.lit(True))
     customers = customers.withColumn("_customer", F.lit(True))
+    keys = KeySample(orders, "restaurant_id", "customer_id")
     return (
-        lookup(orders, restaurants, "restaurant_id", "order_id")
-        .transform(lookup, customers, "customer_id", "order_id", like=orders)
+        lookup(orders, restaurants, "restaurant_id", "order_id", like=keys)
+        .transform(lookup, customers, "customer_id", "order_id", like=keys)
         .withColumn("reason", reason)
         .drop("_restaurant", "_customer")
     )
 
 
-def order_facts(screened: DataFrame, promotion_keys: DataFrame, orders: DataFrame) -> DataFrame:
-    """Fact rows for the ``orders`` that passed screening. An unknown promotion counts as none."""
+def order_facts(screened: DataFrame, promotion_keys: DataFrame) -> DataFrame:
+    """Fact rows for the orders that passed screening. An unknown promotion counts as none."""
     loadable = screened.where("reason IS NULL")
-    return lookup(loadable, promotion_keys, "promotion_id", "order_id", like=orders).withColumns(
+    return lookup(loadable, promotion_keys, "promotion_id", "order_id").withColumns(
         {
             "order_key": F.col("order_id"),
             "datetime_key": hour_key("creation_date"),
@@ -79,20 +85,20 @@ def order_facts(screened: DataFrame, promotion_keys: DataFrame, orders: DataFram
 def screen_payments(payments: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Give each payment the keys of its order's fact, and add ``reason`` if it cannot load."""
     inherited = fact_orders.select("order_id", "order_key", "datetime_key", "restaurant_key")
-    reason = F.when(F.isnull("order_key"), "order_not_loaded").when(
+    reason = F.when(F.isnull("order_key"), "no_order_fact").when(
         lacks_any(REQUIRED_OF_PAYMENT), "missing_value"
     )
     joined = lookup(payments, inherited, "order_id", "payment_id")
     return joined.withColumn("reason", reason)
 
 
-def payment_facts(screened: DataFrame, methods: DataFrame, payments: DataFrame) -> DataFrame:
-    """Fact rows for the ``payments`` that passed screening."""
+def payment_facts(screened: DataFrame, methods: DataFrame) -> DataFrame:
+    """Fact rows for the payments that passed screening."""
     method = ["restaurant_id", "payment_method_id"]
     method_keys = methods.select(*method, "payment_method_key")
     return (
         screened.where("reason IS NULL")
-        .transform(lookup, method_keys, method, "payment_id", "inner", like=payments)
+        .transform(lookup, method_keys, method, "payment_id", "inner")
         .withColumn("payment_key", F.col("payment_id"))
         .withColumnsRenamed({"amount": "total_amount", "status": "payment_status"})
     )

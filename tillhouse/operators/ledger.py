@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import instant
-from tillhouse.operators.ordering import with_new_keys
 
 RESTAURANT_METRICS = "restaurant_metrics"
 CUSTOMER_METRICS = "customer_metrics"
@@ -48,8 +47,12 @@ def open_work(
     )
 
 
-def new_marks(work: DataFrame, ledger: DataFrame, now: datetime) -> DataFrame:
-    """Ledger rows for the result of `open_work`, under mark ids that the ledger does not use."""
-    marks = work.select("order_id", "restaurant_id", "fact_type")
-    numbered = with_new_keys(marks, "mark_id", ["order_id", "fact_type"], ledger)
-    return numbered.withColumn("processed_date", instant(now))
+def new_marks(work: DataFrame, last_mark_id: int, now: datetime) -> DataFrame:
+    """Ledger rows for the result of `open_work`, under unused ids; write them without a shuffle."""
+    return work.sortWithinPartitions("order_id", "fact_type").select(
+        (F.monotonically_increasing_id() + last_mark_id + 1).alias("mark_id"),
+        "order_id",
+        "restaurant_id",
+        "fact_type",
+        instant(now).alias("processed_date"),
+    )

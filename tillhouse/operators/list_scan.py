@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import order_position
@@ -18,7 +18,7 @@ from tillhouse.functions.times import instant
 from tillhouse.operators.checkpoints import with_checkpoint
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import Ordering
-from tillhouse.sources.pages import entries_of, listed_orders, parse_pages
+from tillhouse.sources.pages import entries_of, failed_pages, listed_orders, parse_pages
 from tillhouse.sources.scratch import materialize
 
 # Orders placed before this time are not synced.
@@ -54,19 +54,23 @@ def scan_lists(
     rules: StopRules = REGULAR_SYNC,
     stored_orders: DataFrame | None = None,
 ) -> DataFrame:
-    """The list entries that a sync reads, up to and including the known one that stops it.
+    """What a sync comes across in each list, up to and including whatever ends its scan.
 
-    A failed request is skipped, and any other page without entries ends the list. Added columns:
+    A failed request is skipped, and any other page without entries ends the list; either is a row
+    with a null ``position``. Added columns:
 
-    is_order: the entry has an id and a date; the others play no part in any rule.
+    is_order: the entry has an id and a date within the horizon; no other is fetched or counted.
     list_position: the number of such entries so far.
     is_known: the checkpoint covers the entry. Passing ``stored_orders`` turns on duplicate
         checks, which also recognise stored orders and those listed further up.
     is_stop: the entry completes the run of known ones.
+    is_failed: the row is a failed request.
+    ends_list: the row is a page without entries, or an entry from before the horizon.
     """
-    entries = _counted_entries(pages, checkpoints, rules, stored_orders).where("ends_so_far = 0")
+    entries = _counted_entries(pages, checkpoints, rules, stored_orders)
+    reached = entries.where("ends_so_far = int(ends_list)")
     return (
-        lookup(entries, _known_runs(entries, rules), "restaurant_id", "page_id", like=pages)
+        lookup(reached, _known_runs(reached, rules), "restaurant_id", "page_id", like=pages)
         .where("stop IS NULL OR list_position - int(is_order) < stop")
         .selectExpr(
             *_LIST_ORDER.by,
@@ -77,10 +81,17 @@ def scan_lists(
             "list_position",
             "is_known",
             "list_position <=> stop AS is_stop",
+            "is_failed",
+            "ends_list",
         )
     )
 
 
+def is_fetched(duplicate_checks: bool) -> Column:
+    """Whether a sync asks for a scanned entry's details. Only the checks leave out known ones."""
+    return F.col("is_order") & ~F.col("is_known" if duplicate_checks else "is_stop")
+
+
 def finished_lists(pages: DataFrame, checkpoints: DataFrame, rules: StopRules) -> DataFrame:
     """The restaurants whose scan comes to a stop, or to the list's end, within these pages."""
     entries = _counted_entries(pages, checkpoints, rules, stored_orders=None)
@@ -96,8 +107,7 @@ def orders_to_fetch(
 ) -> DataFrame:
     """The entries whose details a sync asks for. Only duplicate checks leave out known ones."""
     scanned = scan_lists(pages, checkpoints, rules, stored_orders)
-    skipped = "is_stop" if stored_orders is None else "is_known"
-    return scanned.where(f"is_order AND NOT {skipped}").select(
+    return scanned.where(is_fetched(stored_orders is not None)).select(
         "restaurant_id", "order_id", "creation_date", "list_position"
     )
 
@@ -163,23 +173,28 @@ def _counted_entries(
     """Every entry with its flags, and how often each flag has been raised down to it."""
     if rules.last_page is not None:
         pages = pages.where(F.col("page_index") <= rules.last_page)
-    entries = entries_of(parse_pages(pages).distinct()).withColumn(
-        "is_order", F.expr("order_id IS NOT NULL AND creation_date IS NOT NULL")
+    is_dated = F.expr("order_id IS NOT NULL AND creation_date IS NOT NULL")
+    is_too_old = F.lit(False)
+    if rules.horizon is not None:
+        is_too_old = is_dated & (F.col("creation_date") < instant(rules.horizon))
+    answered = entries_of(parse_pages(pages).distinct()).withColumn("is_failed", F.lit(False))
+    failed = failed_pages(pages).withColumn("is_failed", F.lit(True))
+    entries = answered.unionByName(failed, allowMissingColumns=True).withColumn(
+        "is_order", is_dated & ~is_too_old
     )
     if stored_orders is None:
         entries = entries.withColumn("is_duplicate", F.lit(False))
     else:
         entries = _flag_duplicates(materialize(entries), stored_orders)
 
-    ends_list = F.col("position").isNull()
-    if rules.horizon is not None:
-        ends_list |= F.col("is_order") & (F.col("creation_date") < instant(rules.horizon))
+    ends_list = (F.col("position").isNull() & ~F.col("is_failed")) | is_too_old
     flagged = with_checkpoint(entries, checkpoints, like=pages).select(
         *_LIST_ORDER.by,
         *_LIST_ORDER.order,
         "order_id",
         "creation_date",
         "is_order",
+        "is_failed",
         F.expr("is_order AND (is_covered OR is_duplicate) AS is_known"),
         F.expr("is_order AND order_id <=> last_order_id AS is_checkpoint"),
         ends_list.alias("ends_list"),

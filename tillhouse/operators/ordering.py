@@ -85,8 +85,10 @@ class Ordering:
         return Window.partitionBy(*self.by).orderBy(BLOCK)
 
 
-def with_new_keys(rows: DataFrame, name: str, order: Sequence[str], stored: DataFrame) -> DataFrame:
-    """Number the rows by ``order`` without gaps, going on from the greatest ``name`` in ``stored``.
+def with_new_keys(
+    rows: DataFrame, name: str, order: Sequence[str], after: DataFrame | int
+) -> DataFrame:
+    """Number the rows by ``order`` without gaps, ``after`` a number or a table's greatest ``name``.
 
     Each task numbers one sorted range, and the sizes of the ranges before it give its offset.
     """
@@ -98,11 +100,12 @@ def with_new_keys(rows: DataFrame, name: str, order: Sequence[str], stored: Data
     sizes = ranges.groupBy(BLOCK).agg(F.count("*").alias("size"), F.max(name).alias("last_id"))
     # One row per shuffle partition, which bounds both this window and the broadcast.
     last_number = F.sum("size").over(Window.orderBy(BLOCK))
-    greatest_stored = stored.agg(F.coalesce(F.max(name), F.lit(0))).scalar()
+    if isinstance(after, DataFrame):
+        after = after.agg(F.coalesce(F.max(name), F.lit(0))).scalar()
     shifts = sizes.select(BLOCK, (last_number - F.col("last_id")).alias("_shift"))
     return (
         ranges.join(F.broadcast(shifts), BLOCK)
-        .withColumn(name, F.col(name) + F.col("_shift") + greatest_stored)
+        .withColumn(name, F.col(name) + F.col("_shift") + after)
         .drop(BLOCK, "_shift")
     )
 

@@ -33,7 +33,8 @@ def record_progress(
     with warehouse.transaction():
         stored = warehouse.read(CHECKPOINTS)
         decided = materialize(checkpoints.advance(stored, progress, now, only_forward))
-        warehouse.upsert(CHECKPOINTS, decided.where("created OR advanced"))
+        moved = decided.where("created OR advanced")
+        warehouse.rewrite(CHECKPOINTS, moved.select(CHECKPOINTS.key), moved)
     return decided
 
 

@@ -1,8 +1,11 @@
-"""Loading the five dimensions. A member keeps its key for good; new ones continue the sequence."""
+"""Loading the five dimensions. A member keeps its key for good; new ones continue the sequence.
+
+Where a load takes `Keys`, they are those of a batch and narrow what is read of the stored tables.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import instant
 from tillhouse.operators.calendar import (
+    HISTORY_START,
     HOURLY,
+    MARGIN,
+    Bounds,
     bounds_of,
     calendar_rows,
     initial_span,
@@ -31,6 +37,8 @@ from tillhouse.operators.dimensions import (
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_new_keys
 from tillhouse.session import side_by_side
+from tillhouse.sources.keys import Keys
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CONTACT_DETAILS,
@@ -50,11 +58,11 @@ from tillhouse.tables import (
 )
 
 
-def restaurant_keys(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(DIM_RESTAURANT).select("restaurant_id", "restaurant_key")
+def restaurant_keys(warehouse: Warehouse, restaurant_ids: Keys | None = None) -> DataFrame:
+    return warehouse.read(DIM_RESTAURANT, restaurant_ids).select("restaurant_id", "restaurant_key")
 
 
-def customer_keys(warehouse: Warehouse, customer_ids: DataFrame | None = None) -> DataFrame:
+def customer_keys(warehouse: Warehouse, customer_ids: Keys | None = None) -> DataFrame:
     return current_keys(warehouse.read(DIM_CUSTOMER, customer_ids))
 
 
@@ -84,12 +92,13 @@ def load_calendar(
     warehouse: Warehouse, orders: DataFrame, now: datetime, grain_minutes: int = HOURLY
 ) -> None:
     """Make the calendar cover ``orders`` and the coming year. The grain applies to a new one."""
+    placed = bounds_of(orders, "creation_date")
     with warehouse.transaction():
-        if warehouse.holds_data(DIM_DATETIME):
-            extend_calendar(warehouse, orders, now)
-        else:
-            span = initial_span(bounds_of(orders, "creation_date"), now)
+        if not warehouse.holds_data(DIM_DATETIME):
+            span = initial_span(placed, now)
             warehouse.append(DIM_DATETIME, calendar_rows(warehouse.spark, span, grain_minutes))
+        elif not _calendar_reaches(warehouse, placed, now):
+            extend_calendar(warehouse, orders, now)
 
 
 def extend_calendar(warehouse: Warehouse, orders: DataFrame, now: datetime) -> DataFrame:
@@ -109,35 +118,55 @@ def extend_calendar(warehouse: Warehouse, orders: DataFrame, now: datetime) -> D
     return added
 
 
-def load_restaurants(warehouse: Warehouse, restaurants: DataFrame) -> None:
-    """Add the restaurants that are new, and overwrite the names of the others."""
+def load_restaurants(
+    warehouse: Warehouse, restaurants: DataFrame, restaurant_ids: Keys | None = None
+) -> None:
+    """Add the restaurants that are new, and overwrite the names that have changed."""
+    table = DIM_RESTAURANT
     with warehouse.transaction():
-        members, keys = restaurant_members(restaurants), restaurant_keys(warehouse)
-        new = _with_keys(
-            warehouse, DIM_RESTAURANT, members.join(keys, "restaurant_id", "anti"), "restaurant_key"
+        stored = warehouse.read(table, restaurant_ids).selectExpr(
+            "restaurant_id", "restaurant_key", "restaurant_name AS stored_name"
+        )
+        changed = (
+            restaurant_members(restaurants)
+            .join(stored, "restaurant_id", "left")
+            .where("restaurant_key IS NULL OR restaurant_name IS DISTINCT FROM stored_name")
         )
-        warehouse.upsert(DIM_RESTAURANT, members.join(keys, "restaurant_id").unionByName(new))
+        if not warehouse.holds_data(table) or not changed.isEmpty():
+            new = changed.where("restaurant_key IS NULL").drop("restaurant_key")
+            keyed = _with_keys(warehouse, table, new, "restaurant_key", table.key)
+            warehouse.upsert(table, changed.dropna(subset="restaurant_key").unionByName(keyed))
 
 
-def load_promotions(warehouse: Warehouse, promotions: DataFrame) -> DataFrame:
-    """Add the promotions that are new and return them. Later edits never reach the dimension."""
+def load_promotions(
+    warehouse: Warehouse,
+    promotions: DataFrame,
+    promotion_ids: Keys | None = None,
+    restaurant_ids: Keys | None = None,
+) -> None:
+    """Add the promotions that are new. Later edits never reach the dimension."""
+    table = DIM_PROMOTION
     with warehouse.transaction():
-        members = warehouse.absent(DIM_PROMOTION, promotion_members(promotions))
-        new = _with_keys(warehouse, DIM_PROMOTION, members, "promotion_key")
-        keyed = lookup(
-            new, restaurant_keys(warehouse), "restaurant_id", "promotion_id", like=promotions
-        )
-        return warehouse.append(DIM_PROMOTION, keyed)
+        stored = warehouse.read(table, promotion_ids)
+        members = promotion_members(promotions).join(stored, table.key, "anti")
+        new = _with_keys(warehouse, table, members, "promotion_key", table.key)
+        restaurants = restaurant_keys(warehouse, restaurant_ids)
+        keyed = lookup(new, restaurants, "restaurant_id", "promotion_id", like=promotions)
+        warehouse.append(table, keyed)
 
 
-def load_payment_methods(warehouse: Warehouse, payments: DataFrame, orders: DataFrame) -> None:
+def load_payment_methods(
+    warehouse: Warehouse, payments: DataFrame, orders: DataFrame, restaurant_ids: Keys | None = None
+) -> None:
     """Add the methods that these payments are the first to use. ``orders`` supplies their dates."""
     table = DIM_PAYMENT_METHOD
     with warehouse.transaction():
-        known = warehouse.read(table).select(table.key)
+        known = warehouse.read(table, restaurant_ids).select(table.key)
         by_new_method = lookup(payments, known, table.key, "payment_id", "anti")
-        members = payment_method_members(by_new_method, orders)
-        warehouse.append(table, _with_keys(warehouse, table, members, "payment_method_key"))
+        if not warehouse.holds_data(table) or not by_new_method.isEmpty():
+            members, key = payment_method_members(by_new_method, orders), "payment_method_key"
+            keyed = with_new_keys(members, key, table.key, warehouse.greatest(table, key))
+            warehouse.append(table, keyed)
 
 
 def start_customer_history(warehouse: Warehouse, now: datetime) -> None:
@@ -149,27 +178,39 @@ def start_customer_history(warehouse: Warehouse, now: datetime) -> None:
 
 
 def load_customers(
-    warehouse: Warehouse, now: datetime, customer_ids: DataFrame | None = None
+    warehouse: Warehouse,
+    now: datetime,
+    customer_ids: Keys | None = None,
+    their_orders: DataFrame | None = None,
 ) -> None:
     """Bring details and lifetime metrics up to date for the given customers, or for all.
 
     Current rows are overwritten in place. After `start_customer_history`, a row whose contact
-    details changed is closed instead, and a new one follows it.
+    details changed is closed instead, and a new one follows it. ``their_orders`` saves reading
+    the customers' stored orders again.
     """
+    table = DIM_CUSTOMER
     with warehouse.transaction():
         customers = warehouse.read(CUSTOMERS, customer_ids)
+        orders = warehouse.read(ORDERS, customer_ids) if their_orders is None else their_orders
         if warehouse.has(CUSTOMER_HISTORY_START):
-            outdated = closed_versions(customers, warehouse.read(DIM_CUSTOMER, customer_ids), now)
-            warehouse.upsert(DIM_CUSTOMER, outdated)
-        stored = warehouse.read(DIM_CUSTOMER, customer_ids)
-        homes = customers.select("customer_id", "restaurant_id")
-        opened = opened_versions(homes, warehouse.read(DIM_CUSTOMER), now)
-        profiles = customer_profiles(customers, warehouse.read(ORDERS, customer_ids), now)
-        rows = overwritten_versions(stored, opened, profiles)
-        keyed = lookup(
-            rows, restaurant_keys(warehouse), "restaurant_id", "customer_key", like=customers
-        )
-        warehouse.upsert(DIM_CUSTOMER, keyed)
+            outdated = closed_versions(customers, warehouse.read(table, customer_ids), now)
+            warehouse.upsert(table, outdated)
+        stored = warehouse.read(table, customer_ids)
+        opened = opened_versions(customers.select("customer_id", "restaurant_id"), stored, now)
+        opened = _with_keys(warehouse, table, opened, "customer_key", ["customer_id"])
+        rows = overwritten_versions(stored, opened, customer_profiles(customers, orders, now))
+
+        def keyed(rows: DataFrame, restaurant_ids: Keys | None) -> DataFrame:
+            restaurants = restaurant_keys(warehouse, restaurant_ids)
+            return lookup(rows, restaurants, "restaurant_id", "customer_key", like=customers)
+
+        if customer_ids is None:
+            warehouse.upsert(table, keyed(rows, None))
+        else:
+            rows = materialize(rows)
+            ids = Keys(rows.select("customer_key", "restaurant_id"))
+            warehouse.rewrite(table, ids.only(*table.key), keyed(rows, ids.only("restaurant_id")))
 
 
 def record_customer_versions(warehouse: Warehouse, now: datetime) -> None:
@@ -183,8 +224,23 @@ def record_customer_versions(warehouse: Warehouse, now: datetime) -> None:
             "customer_id", "restaurant_id", *CONTACT_DETAILS
         )
         warehouse.upsert(table, closed_versions(customers, warehouse.read(table), now))
-        warehouse.append(table, opened_versions(customers, warehouse.read(table), now))
-
-
-def _with_keys(warehouse: Warehouse, table: Table, new: DataFrame, name: str) -> DataFrame:
-    return with_new_keys(new, name, table.key, warehouse.read(table))
+        opened = opened_versions(customers, warehouse.read(table), now)
+        keyed = _with_keys(warehouse, table, opened, "customer_key", ["customer_id"])
+        warehouse.append(table, keyed)
+
+
+def _calendar_reaches(warehouse: Warehouse, orders: Bounds | None, now: datetime) -> bool:
+    """The calendar has no gaps, so it lacks nothing if it has the outermost days that it needs."""
+    ahead = (now + MARGIN).date() + timedelta(days=1)
+    needed = [HISTORY_START, ahead, *[moment.date() for moment in orders or ()]]
+    ends = warehouse.read(DIM_DATETIME).where(F.col("calendar_date").isin(min(needed), max(needed)))
+    return len(ends.where("hour = 0 AND minute = 0").collect()) == 2
+
+
+def _with_keys(
+    warehouse: Warehouse, table: Table, new: DataFrame, name: str, order: list[str]
+) -> DataFrame:
+    """Number new members. Most batches bring none, and then need no numbering pass."""
+    if warehouse.holds_data(table) and new.isEmpty():
+        return new.where("false").withColumn(name, F.lit(None).cast("long"))
+    return with_new_keys(new, name, order, warehouse.greatest(table, name))

@@ -2,67 +2,107 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.facts import order_facts, payment_facts, screen_orders, screen_payments
+from tillhouse.operators.facts import (
+    first_sound_payments,
+    order_facts,
+    payment_facts,
+    screen_orders,
+    screen_payments,
+)
 from tillhouse.plans.dimensions import customer_keys, restaurant_keys
 from tillhouse.session import side_by_side
+from tillhouse.sources.keys import Keys
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     DIM_PAYMENT_METHOD,
     DIM_PROMOTION,
     FACT_ORDERS,
     FACT_PAYMENTS,
+    LINEAGE,
+    ORDERS,
+    PAYMENTS,
     REJECTED_ORDERS,
     REJECTED_PAYMENTS,
     Table,
 )
 
+_ORDER_FACT_INPUTS = {"promotion_id", "creation_date", "status", "discount"}
+_NOT_IN_ORDER_FACT = ORDERS.columns.keys() - {
+    *_ORDER_FACT_INPUTS,
+    *FACT_ORDERS.columns,
+    *REJECTED_ORDERS.columns,
+}
 
-def load_order_facts(
-    warehouse: Warehouse, orders: DataFrame, customer_ids: DataFrame | None = None
-) -> DataFrame:
+
+def load_order_facts(warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
     """Insert the orders that the fact lacks and return their rows; set aside those that fail.
 
-    ``customer_ids`` narrows the key lookup when the orders belong to few of the customers.
+    The orders are those of a materialized ``batch``, one row for each, or else all stored ones.
     """
     with warehouse.transaction():
+        orders = warehouse.read(ORDERS) if batch is None else batch
+        of_batch = _narrowing(batch, "order_id", "restaurant_id", "customer_id", "promotion_id")
+        order_ids = of_batch("order_id")
         screened = screen_orders(
-            warehouse.absent(FACT_ORDERS, orders),
-            restaurant_keys(warehouse),
-            customer_keys(warehouse, customer_ids),
+            orders.join(warehouse.read(FACT_ORDERS, order_ids), "order_id", "anti"),
+            restaurant_keys(warehouse, of_batch("restaurant_id")),
+            customer_keys(warehouse, of_batch("customer_id")),
         )
-        promotion_keys = warehouse.read(DIM_PROMOTION).select("promotion_id", "promotion_key")
-        facts = order_facts(screened, promotion_keys, orders)
-        return _write(warehouse, FACT_ORDERS, facts, REJECTED_ORDERS, screened)
+        screened = materialize(screened.drop(*_NOT_IN_ORDER_FACT))
+        promotions = warehouse.read(DIM_PROMOTION, of_batch("promotion_id"))
+        facts = order_facts(screened, promotions.select("promotion_id", "promotion_key"))
+        return _write(warehouse, FACT_ORDERS, facts, REJECTED_ORDERS, screened, order_ids)
 
 
-def load_payment_facts(
-    warehouse: Warehouse, payments: DataFrame, order_ids: DataFrame | None = None
-) -> DataFrame:
+def load_payment_facts(warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
     """Insert the payments that the fact lacks and return their rows; set aside those that fail.
 
-    ``order_ids`` narrows the key lookup when the payments belong to few of the orders.
+    The payments are those of a materialized ``batch``, or else all stored ones. A batch may hold
+    several versions of a payment, each with its ``position``; the first that can load does.
     """
     with warehouse.transaction():
+        payments = warehouse.read(PAYMENTS) if batch is None else batch
+        of_batch = _narrowing(batch, "payment_id", "order_id", "restaurant_id")
+        payment_ids = of_batch("payment_id")
         screened = screen_payments(
-            warehouse.absent(FACT_PAYMENTS, payments), warehouse.read(FACT_ORDERS, order_ids)
+            payments.join(warehouse.read(FACT_PAYMENTS, payment_ids), "payment_id", "anti"),
+            warehouse.read(FACT_ORDERS, of_batch("order_id")),
         )
-        facts = payment_facts(screened, warehouse.read(DIM_PAYMENT_METHOD), payments)
-        return _write(warehouse, FACT_PAYMENTS, facts, REJECTED_PAYMENTS, screened)
+        if batch is not None:
+            screened = first_sound_payments(screened, F.col("reason").isNotNull())
+        screened = materialize(screened.drop("payment_method_name", *LINEAGE))
+        methods = warehouse.read(DIM_PAYMENT_METHOD, of_batch("restaurant_id"))
+        facts = payment_facts(screened, methods)
+        return _write(warehouse, FACT_PAYMENTS, facts, REJECTED_PAYMENTS, screened, payment_ids)
+
+
+def _narrowing(batch: DataFrame | None, *columns: str) -> Callable[[str], Keys | None]:
+    """Gives the batch's values of any of the columns, from one look at it; None without a batch."""
+    return (lambda _: None) if batch is None else Keys(batch.select(*columns)).only
 
 
 def _write(
-    warehouse: Warehouse, fact: Table, rows: DataFrame, rejects: Table, screened: DataFrame
+    warehouse: Warehouse,
+    fact: Table,
+    rows: DataFrame,
+    rejects: Table,
+    screened: DataFrame,
+    tried: Keys | None,
 ) -> DataFrame:
     """Append the fact rows. The list of rejects gains what failed and loses what now loaded."""
-    passed = screened.where("reason IS NULL").select(rejects.key)
-    cleared = warehouse.read(rejects, passed)
-    # Sorted files let reports on one restaurant or period skip most pages.
-    ordered = rows.sortWithinPartitions("restaurant_key", "datetime_key")
-    written, _ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.append(fact, ordered),
-        lambda: warehouse.upsert(rejects, screened.where("reason IS NOT NULL"), delete=cleared),
-    )
+    failed = screened.where("reason IS NOT NULL")
+
+    def set_aside() -> None:
+        if tried is None:
+            warehouse.replace(rejects, failed)
+        else:
+            warehouse.rewrite(rejects, tried, failed)
+
+    written, _ = side_by_side(warehouse.spark, lambda: warehouse.append(fact, rows), set_aside)
     return written

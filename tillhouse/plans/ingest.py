@@ -9,29 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.flatten import latest_rows
-from tillhouse.operators.merge import superseding
+from tillhouse.operators.merge import last_per_key, superseding
 from tillhouse.session import side_by_side
 from tillhouse.sources.envelopes import FETCH_ORDER, parse_envelopes, rejected, usable
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.keys import Keys
+from tillhouse.sources.scratch import materialize, materialize_result
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import OPERATIONAL, REJECTED_ENVELOPES, Table
 
 
 class Merge(NamedTuple):
-    """What a merge did: the rows it was offered, those stored under their keys, those written."""
+    """What a merge did: the rows offered, their keys, those stored under them, and those newer."""
 
     offered: DataFrame
+    keys: Keys
     previous: DataFrame
     written: DataFrame
 
 
 def merge_latest(warehouse: Warehouse, table: Table, envelopes: DataFrame) -> Merge:
-    """Upsert an operational table from materialized, usable envelopes. The latest fetch wins."""
+    """Upsert an operational table from usable envelopes. The latest fetch wins."""
+    offered = materialize(latest_rows(envelopes, table))
+    keys = Keys(offered.select(table.key))
     with warehouse.transaction():
-        offered = latest_rows(envelopes, table)
-        previous = warehouse.read(table, offered.select(table.key))
-        written = warehouse.upsert(table, superseding(offered, previous, table.key, FETCH_ORDER))
-    return Merge(offered, previous, written)
+        previous = warehouse.read(table, keys)
+        warehouse.rewrite(table, keys, last_per_key(offered.union(previous), table.key, FETCH_ORDER))
+    return Merge(offered, keys, previous, superseding(offered, previous, table.key, FETCH_ORDER))
 
 
 def quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
@@ -47,25 +50,20 @@ def ingest_parsed(warehouse: Warehouse, parsed: DataFrame) -> dict[Table, Merge]
     return dict(zip(OPERATIONAL, merges))
 
 
-def ingest_envelopes(
-    warehouse: Warehouse, envelopes: DataFrame, compact: bool = False
-) -> DataFrame:
-    """Load landed envelopes into the operational tables only, and count what happened to each.
+def ingest_envelopes(warehouse: Warehouse, envelopes: DataFrame) -> DataFrame:
+    """Load landed envelopes into the operational tables only, and count what happened to each."""
 
-    ``compact`` rewrites the merged tables, which pays off after a large backlog.
-    """
-    with warehouse.transaction():
-        before = {table: warehouse.read(table) for table in OPERATIONAL}
-        merges = ingest_parsed(warehouse, materialize(parse_envelopes(envelopes)))
-        if compact:
-            side_by_side(
-                warehouse.spark, *[partial(warehouse.compact, each) for each in OPERATIONAL]
-            )
-    counts = [
-        _row_counts(table, merge, before[table], warehouse.read(table))
-        for table, merge in merges.items()
-    ]
-    return reduce(DataFrame.union, counts)
+    def load_and_count() -> DataFrame:
+        with warehouse.transaction():
+            before = {table: warehouse.read(table) for table in OPERATIONAL}
+            merges = ingest_parsed(warehouse, materialize(parse_envelopes(envelopes)))
+        counts = [
+            _row_counts(table, merge, before[table], warehouse.read(table))
+            for table, merge in merges.items()
+        ]
+        return reduce(DataFrame.union, counts)
+
+    return materialize_result(warehouse.spark, load_and_count)
 
 
 def _row_counts(table: Table, merge: Merge, before: DataFrame, after: DataFrame) -> DataFrame:

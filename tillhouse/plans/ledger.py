@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import sales_of
 from tillhouse.operators.ledger import METRIC_TYPES, new_marks, open_work
+from tillhouse.sources.keys import Keys
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import LEDGER, ORDERS
 
@@ -32,13 +34,12 @@ def mark_processed(
 def add_marks(warehouse: Warehouse, work: DataFrame, now: datetime) -> DataFrame:
     """Record as done each order and ``fact_type`` of ``work``, none of which has a mark yet."""
     with warehouse.transaction():
-        return warehouse.append(LEDGER, new_marks(work, warehouse.read(LEDGER), now))
+        return warehouse.append(LEDGER, new_marks(work, warehouse.greatest(LEDGER, "mark_id"), now))
 
 
 def reset_marks(warehouse: Warehouse, orders: DataFrame, fact_type: str | None = None) -> None:
     """Remove the orders' marks of one type, or of all, so that a catch-up computes them again."""
+    order_ids = Keys(materialize(orders.select("order_id").distinct()))
+    stays = F.lit(False) if fact_type is None else F.col("fact_type") != fact_type
     with warehouse.transaction():
-        marks = warehouse.read(LEDGER, orders.select("order_id").distinct())
-        if fact_type is not None:
-            marks = marks.where(F.col("fact_type") == fact_type)
-        warehouse.delete(LEDGER, marks)
+        warehouse.rewrite(LEDGER, order_ids, warehouse.read(LEDGER, order_ids).where(stays))

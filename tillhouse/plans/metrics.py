@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.orders import is_sale, sales_of
 from tillhouse.operators.customer_metrics import customer_order_metrics
 from tillhouse.operators.ledger import CUSTOMER_METRICS, RESTAURANT_METRICS, unprocessed
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import KeySample, lookup
 from tillhouse.operators.restaurant_metrics import (
     DAY_METRIC_INPUTS,
     RESTAURANT_DAY,
@@ -20,139 +21,167 @@ from tillhouse.operators.restaurant_metrics import (
 )
 from tillhouse.plans.dimensions import customer_keys, restaurant_keys
 from tillhouse.plans.ledger import add_marks
+from tillhouse.session import side_by_side
+from tillhouse.sources.keys import Keys
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
+    DIM_RESTAURANT,
     FACT_CUSTOMER_METRICS,
     FACT_RESTAURANT_METRICS,
     LEDGER,
     ORDERS,
     PAYMENTS,
+    UNRESOLVED_KEYS,
+    Table,
 )
 
 
 def load_customer_metrics(warehouse: Warehouse) -> None:
-    """Upsert the metrics of every sale, and drop those of orders that no longer are one."""
-    table = FACT_CUSTOMER_METRICS
+    """Compute the metrics of every sale anew."""
     with warehouse.transaction():
         sales = sales_of(warehouse.read(ORDERS))
-        rows = _with_customer_keys(warehouse, customer_order_metrics(sales))
-        warehouse.upsert(table, rows, delete=warehouse.read(table).join(sales, table.key, "anti"))
+        rows = _with_customer_keys(warehouse, customer_order_metrics(sales), sales)
+        _replace(warehouse, FACT_CUSTOMER_METRICS, rows)
 
 
-def refresh_customer_metrics(warehouse: Warehouse, touched: DataFrame, changed: DataFrame) -> None:
+def refresh_customer_metrics(
+    warehouse: Warehouse, touched: DataFrame, their_orders: DataFrame, changed: DataFrame
+) -> None:
     """Recompute each touched customer's rows from their earliest touched day on.
 
-    ``touched`` has each ``customer_id`` and ``day`` that gained, lost or changed an order. Those of
-    the ``changed`` orders that are no longer sales lose their rows.
+    ``touched`` has each ``customer_id`` and ``day`` that gained, lost or changed an order, and
+    ``their_orders`` all orders of those customers, materialized. Those of the ``changed`` orders
+    that are no longer sales lose their rows.
     """
-    customer_ids = touched.select("customer_id").distinct()
     since = touched.groupBy("customer_id").agg(F.min("day").alias("since"))
+    history = sales_of(their_orders)
+    recent = lookup(history, since, "customer_id", "order_id").where("day >= since")
+    members = Keys(history.select("customer_id", "restaurant_id").distinct())
     with warehouse.transaction():
-        history = sales_of(warehouse.read(ORDERS, customer_ids))
-        dated = lookup(history, since, "customer_id", "order_id", like=warehouse.read(ORDERS))
-        metrics = customer_order_metrics(dated.where("day >= since"), history)
-        rows = _with_customer_keys(warehouse, metrics, customer_ids)
-        warehouse.upsert(FACT_CUSTOMER_METRICS, rows, delete=changed.where(~is_sale()))
+        metrics = customer_order_metrics(recent, history)
+        rows = _with_customer_keys(warehouse, metrics, history, members)
+        _upsert(warehouse, FACT_CUSTOMER_METRICS, rows, delete=changed.where(~is_sale()))
 
 
 def catch_up_customer_metrics(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Write and return the metrics of the sales that the ledger shows as open, then mark them."""
     with warehouse.transaction():
         pending = _pending(warehouse, CUSTOMER_METRICS)
-        customer_ids = pending.select("customer_id").distinct()
-        history = sales_of(warehouse.read(ORDERS, customer_ids))
+        members = Keys(pending.select("customer_id", "restaurant_id"))
+        history = sales_of(warehouse.read(ORDERS, members.only("customer_id")))
         days = pending.select("customer_id", "day").distinct()
-        metrics = customer_order_metrics(_sales_on(warehouse, days), history)
+        metrics = customer_order_metrics(_sales_on(warehouse, history, days), history)
         wanted = metrics.join(pending, "order_id", "semi")
-        rows = _with_customer_keys(warehouse, wanted, customer_ids)
-        written = warehouse.upsert(FACT_CUSTOMER_METRICS, rows)
+        rows = _with_customer_keys(warehouse, wanted, pending, members)
+        written = _upsert(warehouse, FACT_CUSTOMER_METRICS, rows)
         add_marks(warehouse, pending, now)
     return written
 
 
 def load_restaurant_metrics(warehouse: Warehouse) -> None:
-    """Upsert every restaurant day that has sales, and drop the days that no longer have any."""
-    table = FACT_RESTAURANT_METRICS
+    """Compute every restaurant day that has sales anew."""
     with warehouse.transaction():
-        sales = sales_of(warehouse.read(ORDERS))
-        rows = _with_restaurant_key(warehouse, restaurant_days(sales, warehouse.read(PAYMENTS)))
-        emptied = warehouse.read(table).join(sales.select(table.key).distinct(), table.key, "anti")
-        warehouse.upsert(table, rows, delete=emptied)
+        days = restaurant_days(sales_of(warehouse.read(ORDERS)), warehouse.read(PAYMENTS))
+        rows = days.join(restaurant_keys(warehouse), "restaurant_id", "left")
+        _replace(warehouse, FACT_RESTAURANT_METRICS, rows)
 
 
-def refresh_restaurant_metrics(warehouse: Warehouse, touched: DataFrame) -> None:
+def refresh_restaurant_metrics(
+    warehouse: Warehouse, touched: DataFrame, restaurant_ids: Keys
+) -> None:
     """Recompute each restaurant and ``day`` of ``touched``; a day left without sales is removed.
 
-    A late or changed rating also moves the cumulative rating of the restaurant's later days.
-    Those rows get the new value and keep everything else.
+    A late or changed rating also moves the cumulative rating of the restaurant's later days. It
+    is restated from the totals that those rows keep, and they are written only if it changed.
     """
     table = FACT_RESTAURANT_METRICS
     days = touched.where("day IS NOT NULL").select(RESTAURANT_DAY).distinct()
     with warehouse.transaction():
-        ratings = materialize(_cumulative_ratings(warehouse, days))
-        restated = (
-            warehouse.read(table, days.select("restaurant_id").distinct())
-            .withColumnRenamed("cumulative_avg_rating", "stored_rating")
-            .join(days, RESTAURANT_DAY, "anti")
-            .join(ratings, RESTAURANT_DAY)
-            .where("cumulative_avg_rating <> stored_rating")
+        others = warehouse.read(table, restaurant_ids).join(days, RESTAURANT_DAY, "anti")
+        all_days = others.withColumnRenamed("cumulative_avg_rating", "stored_rating").unionByName(
+            _recomputed_days(warehouse, days, restaurant_ids), allowMissingColumns=True
         )
-        recomputed = table.conform(_recomputed_days(warehouse, days, ratings))
-        emptied = days.join(ratings, RESTAURANT_DAY, "anti")
-        warehouse.upsert(table, recomputed.union(table.conform(restated)), delete=emptied)
+        rows = with_cumulative_rating(all_days).where(
+            "cumulative_avg_rating IS DISTINCT FROM stored_rating"
+        )
+        _upsert(warehouse, table, rows, delete=days)
 
 
 def catch_up_restaurant_metrics(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Recompute the days with a sale that the ledger shows as open, then mark those sales.
 
-    No other day is written. Returns the days with their number of ``unprocessed_orders``.
+    No other day is written, and none is trusted, so ratings are summed from the orders. Returns
+    the days with their number of ``unprocessed_orders``.
     """
     with warehouse.transaction():
         pending = _pending(warehouse, RESTAURANT_METRICS)
         days = pending.groupBy(RESTAURANT_DAY).agg(F.count("*").alias("unprocessed_orders"))
-        rows = _recomputed_days(warehouse, days, _cumulative_ratings(warehouse, days))
-        written = warehouse.upsert(FACT_RESTAURANT_METRICS, rows)
+        restaurant_ids = Keys(pending.select("restaurant_id").distinct())
+        all_days = day_metrics(sales_of(warehouse.read(ORDERS, restaurant_ids)))
+        ratings = with_cumulative_rating(all_days).select(*RESTAURANT_DAY, "cumulative_avg_rating")
+        rows = _recomputed_days(warehouse, days, restaurant_ids).join(ratings, RESTAURANT_DAY)
+        written = _upsert(warehouse, FACT_RESTAURANT_METRICS, rows)
         add_marks(warehouse, pending, now)
     return written.join(days, RESTAURANT_DAY)
 
 
+def _replace(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    warehouse.replace(table, rows)
+    if warehouse.has(DIM_RESTAURANT):
+        warehouse.replace(UNRESOLVED_KEYS[table], _unresolved(warehouse.read(table)))
+
+
+def _upsert(
+    warehouse: Warehouse, table: Table, rows: DataFrame, delete: DataFrame | None = None
+) -> DataFrame:
+    """Upsert a metric fact, and keep the list of its rows that lack a key in step with it."""
+    rows = materialize(table.conform(rows))
+    affected = rows.select(table.key)
+    keys = Keys(affected if delete is None else affected.union(delete.select(table.key)))
+    steps = [partial(warehouse.rewrite, table, keys, rows)]
+    if warehouse.has(DIM_RESTAURANT):
+        steps.append(partial(warehouse.rewrite, UNRESOLVED_KEYS[table], keys, _unresolved(rows)))
+    side_by_side(warehouse.spark, *steps)
+    return rows
+
+
+def _unresolved(rows: DataFrame) -> DataFrame:
+    """The rows with a null key, and a ``reason`` such as 'unknown_customer_and_restaurant'."""
+    members = [each for each in ("customer", "restaurant") if f"{each}_key" in rows.columns]
+    lacking = [F.when(F.isnull(f"{each}_key"), each) for each in members]
+    return rows.where(" OR ".join(f"{each}_key IS NULL" for each in members)).withColumn(
+        "reason", F.concat(F.lit("unknown_"), F.concat_ws("_and_", *lacking))
+    )
+
+
 def _pending(warehouse: Warehouse, fact_type: str) -> DataFrame:
     sales = sales_of(warehouse.read(ORDERS)).select("order_id", "customer_id", *RESTAURANT_DAY)
     pending = unprocessed(sales, warehouse.read(LEDGER), fact_type)
     return materialize(pending).withColumn("fact_type", F.lit(fact_type))
 
 
-def _sales_on(warehouse: Warehouse, days: DataFrame) -> DataFrame:
-    """The sales of some restaurant days or customer days."""
-    orders = warehouse.read(ORDERS, days.drop("day").distinct())
+def _sales_on(warehouse: Warehouse, sales: DataFrame, days: DataFrame) -> DataFrame:
+    """Those of some stored sales that fall on given restaurant days or customer days."""
     like = sales_of(warehouse.read(ORDERS))
-    return lookup(sales_of(orders), days, days.columns, "order_id", "semi", like)
-
-
-def _cumulative_ratings(warehouse: Warehouse, days: DataFrame) -> DataFrame:
-    """The cumulative rating on every day with sales, for the restaurants of ``days``."""
-    orders = warehouse.read(ORDERS, days.select("restaurant_id").distinct())
-    all_days = day_metrics(sales_of(orders))
-    return with_cumulative_rating(all_days).select(*RESTAURANT_DAY, "cumulative_avg_rating")
+    return lookup(sales, days, days.columns, "order_id", "semi", like)
 
 
-def _recomputed_days(warehouse: Warehouse, days: DataFrame, ratings: DataFrame) -> DataFrame:
-    # Storing the sales measures them: if they are few, the payments are filtered, not shuffled.
-    sales = materialize(_sales_on(warehouse, days.select(RESTAURANT_DAY)).select(DAY_METRIC_INPUTS))
+def _recomputed_days(warehouse: Warehouse, days: DataFrame, restaurant_ids: Keys) -> DataFrame:
+    """The days' own metrics, with the restaurant's key and without the cumulative rating."""
+    their_sales = sales_of(warehouse.read(ORDERS, restaurant_ids))
+    sales = _sales_on(warehouse, their_sales, days.select(RESTAURANT_DAY))
+    sales = materialize(sales.select(DAY_METRIC_INPUTS))
     metrics = day_metrics(sales, warehouse.read(PAYMENTS, sales.select("order_id")))
-    return _with_restaurant_key(warehouse, metrics.join(ratings, RESTAURANT_DAY))
-
-
-def _with_restaurant_key(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    return rows.join(restaurant_keys(warehouse), "restaurant_id", "left")
+    return metrics.join(restaurant_keys(warehouse, restaurant_ids), "restaurant_id", "left")
 
 
 def _with_customer_keys(
-    warehouse: Warehouse, rows: DataFrame, customer_ids: DataFrame | None = None
+    warehouse: Warehouse, rows: DataFrame, sales: DataFrame, members: Keys | None = None
 ) -> DataFrame:
-    orders = warehouse.read(ORDERS)
-    keyed = lookup(
-        rows, customer_keys(warehouse, customer_ids), "customer_id", "order_id", like=orders
-    )
-    return lookup(keyed, restaurant_keys(warehouse), "restaurant_id", "order_id", like=orders)
+    """Add both keys to the metrics of ``sales``; ``members`` narrows the dimensions to theirs."""
+    like = KeySample(sales, "customer_id", "restaurant_id")
+    customers = customer_keys(warehouse, members and members.only("customer_id"))
+    restaurants = restaurant_keys(warehouse, members and members.only("restaurant_id"))
+    keyed = lookup(rows, customers, "customer_id", "order_id", like=like)
+    return lookup(keyed, restaurants, "restaurant_id", "order_id", like=like)

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_money
 from tillhouse.functions.times import day_of
-from tillhouse.operators.audits import foreign_key_check, uniqueness_check
+from tillhouse.operators.audits import foreign_key_check, not_null_checks, uniqueness_check
 from tillhouse.operators.facts import first_sound_orders, first_sound_payments
 from tillhouse.operators.flatten import all_versions
-from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import first_per_key
 from tillhouse.plans import dimensions, metrics
 from tillhouse.plans.facts import load_order_facts, load_payment_facts
@@ -21,19 +20,23 @@ from tillhouse.plans.ingest import Merge, ingest_parsed
 from tillhouse.plans.ledger import mark_processed
 from tillhouse.session import side_by_side
 from tillhouse.sources.envelopes import usable
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.keys import Keys
+from tillhouse.sources.scratch import materialize, materialize_result, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
+    CUSTOMERS,
     DIM_CUSTOMER,
     DIM_DATETIME,
     DIM_PAYMENT_METHOD,
     DIM_PROMOTION,
     DIM_RESTAURANT,
     DIMENSIONS,
+    FACT_CUSTOMER_METRICS,
     FACT_ORDERS,
     FACT_PAYMENTS,
     FACT_RESTAURANT_METRICS,
     FACTS,
+    LEDGER,
     OPERATIONAL,
     ORDERS,
     PAYMENTS,
@@ -41,6 +44,7 @@ from tillhouse.tables import (
     REJECTED_ORDERS,
     REJECTED_PAYMENTS,
     RESTAURANTS,
+    UNRESOLVED_KEYS,
     Table,
 )
 
@@ -57,18 +61,37 @@ CONTROL_AMOUNTS = {
     FACT_PAYMENTS: "total_amount",
     FACT_RESTAURANT_METRICS: "total_revenue",
 }
+_REQUIRED_KEYS = [key for table, key in SURROGATE_KEYS.items() if table is not DIM_PROMOTION]
+# What the customer dimension, the customer metrics and the ledger need of an order.
+_HISTORY_COLUMNS = [
+    "order_id",
+    "restaurant_id",
+    "customer_id",
+    "creation_date",
+    "total",
+    "used_points",
+]
 
 
-def load_star(warehouse: Warehouse, now: datetime) -> None:
-    """Bring all nine tables up to date with everything that the operational tables hold."""
+def load_star(warehouse: Warehouse, now: datetime, sort_adopted: bool = True) -> None:
+    """Bring all nine tables up to date with everything that the operational tables hold.
+
+    With ``sort_adopted``, tables that still lie in adopted files are also written as sorted ones,
+    so that each later batch reads only what it touches.
+    """
 
     def orders_then_payments() -> None:
-        load_order_facts(warehouse, warehouse.read(ORDERS))
-        load_payment_facts(warehouse, warehouse.read(PAYMENTS))
+        load_order_facts(warehouse)
+        load_payment_facts(warehouse)
 
-    with warehouse.transaction():
+    with scratch_scope(warehouse.spark), warehouse.transaction():
+        adopted = filter(warehouse.is_adopted, (*OPERATIONAL, LEDGER) if sort_adopted else ())
         warehouse.create(*DIMENSIONS, *FACTS, REJECTED_ORDERS, REJECTED_PAYMENTS)
-        dimensions.load_dimensions(warehouse, now)
+        side_by_side(
+            warehouse.spark,
+            partial(dimensions.load_dimensions, warehouse, now),
+            *[partial(warehouse.compact, table) for table in adopted],
+        )
         side_by_side(
             warehouse.spark,
             orders_then_payments,
@@ -78,22 +101,24 @@ def load_star(warehouse: Warehouse, now: datetime) -> None:
         )
 
 
-def load_envelopes(warehouse: Warehouse, parsed: DataFrame, now: datetime) -> Merge:
+def ensure_star(warehouse: Warehouse, now: datetime) -> None:
+    """Build the star from the stored tables, unless there is one."""
+    with warehouse.transaction():
+        if not warehouse.has(FACT_ORDERS) and any(map(warehouse.holds_data, OPERATIONAL)):
+            load_star(warehouse, now, sort_adopted=False)
+
+
+def load_envelopes(warehouse: Warehouse, parsed: DataFrame, now: datetime) -> None:
     """Load materialized, parsed envelopes into the operational tables and the star, atomically.
 
-    Only what the batch touches is recomputed, unless the operational tables hold data from
-    which no star has been built yet. Returns what happened to the orders.
+    What was stored before enters the star first. Then only what the batch touches is recomputed.
     """
-    with warehouse.transaction():
-        star_is_behind = not warehouse.holds_data(FACT_ORDERS) and any(
-            warehouse.holds_data(table) for table in OPERATIONAL
-        )
+    with scratch_scope(warehouse.spark), warehouse.transaction():
+        ensure_star(warehouse, now)
         merges = ingest_parsed(warehouse, parsed)
-        if star_is_behind:
-            load_star(warehouse, now)
-        else:
+        warehouse.create(*DIMENSIONS, *FACTS)
+        if not merges[ORDERS].keys.is_empty:
             _update_star(warehouse, usable(parsed), merges, now)
-    return merges[ORDERS]
 
 
 def catch_up(warehouse: Warehouse, now: datetime) -> DataFrame:
@@ -101,10 +126,14 @@ def catch_up(warehouse: Warehouse, now: datetime) -> DataFrame:
 
     The dimensions come first, since unprocessed orders may need members and days that they lack.
     """
-    with warehouse.transaction():
-        dimensions.load_dimensions(warehouse, now)
-        metrics.catch_up_customer_metrics(warehouse, now)
-        return metrics.catch_up_restaurant_metrics(warehouse, now)
+
+    def both_facts() -> DataFrame:
+        with warehouse.transaction():
+            dimensions.load_dimensions(warehouse, now)
+            metrics.catch_up_customer_metrics(warehouse, now)
+            return metrics.catch_up_restaurant_metrics(warehouse, now)
+
+    return materialize_result(warehouse.spark, both_facts)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -122,7 +151,11 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def star_integrity(warehouse: Warehouse) -> DataFrame:
-    """One row per rule of the star: keys are unique, and every key in a fact has its member."""
+    """One row per rule of the star: keys are unique, and a fact's are present and have a member.
+
+    Only a promotion key may be null. Metric rows whose member is not stored yet count as
+    violations; `UNRESOLVED_KEYS` lists them.
+    """
     read = warehouse.read
     unique = [
         uniqueness_check(
@@ -138,7 +171,11 @@ def star_integrity(warehouse: Warehouse) -> DataFrame:
         for parent, key in SURROGATE_KEYS.items()
         if key in fact.columns and parent is not fact
     ]
-    return reduce(DataFrame.union, unique + linked)
+    present = [
+        not_null_checks(fact.name, read(fact), [key for key in _REQUIRED_KEYS if key in fact.columns])
+        for fact in FACTS
+    ]
+    return reduce(DataFrame.union, unique + linked + present)
 
 
 def _update_star(
@@ -146,67 +183,89 @@ def _update_star(
 ) -> None:
     """Apply usable envelopes that the operational tables have just taken in.
 
-    The write-once tables take the first version of a row to land, not the latest, just as if the
-    envelopes had been loaded one by one.
+    The write-once tables take the first sound version of a row to land, not the latest, just as
+    if the envelopes had been loaded one by one.
     """
-    spark = warehouse.spark
-    versions = all_versions(envelopes, ORDERS).unionByName(_unblocked_orders(warehouse, envelopes))
-    promotions = first_per_key(all_versions(envelopes, PROMOTIONS), PROMOTIONS.key, ["fetch_id"])
-    orders, payments, touched, _ = side_by_side(
-        spark,
-        lambda: materialize(first_sound_orders(versions)),
-        lambda: materialize(first_sound_payments(all_versions(envelopes, PAYMENTS))),
-        lambda: materialize(_touched(warehouse, versions, merges)),
-        lambda: dimensions.load_restaurants(warehouse, merges[RESTAURANTS].written),
-    )
-    customer_ids = touched.select("customer_id").distinct()
-    changed = merges[ORDERS].written
+    spark, arrived = warehouse.spark, merges[RESTAURANTS].keys
+    versions = all_versions(envelopes, ORDERS).unionByName(_unblocked_orders(warehouse, merges))
+    payments = all_versions(envelopes, PAYMENTS)
+
+    def touched_and_their_orders() -> tuple[Keys, Keys, DataFrame]:
+        touched = Keys(materialize(_touched(warehouse, versions, merges)))
+        customer_ids = touched.only("customer_id")
+        their_orders = warehouse.read(ORDERS, customer_ids).select(_HISTORY_COLUMNS)
+        return touched, customer_ids, materialize(their_orders)
+
+    def restaurants_then_promotions() -> None:
+        dimensions.load_restaurants(warehouse, warehouse.read(RESTAURANTS, arrived), arrived)
+        if not merges[PROMOTIONS].keys.is_empty:
+            first = first_per_key(all_versions(envelopes, PROMOTIONS), PROMOTIONS.key, ["fetch_id"])
+            dimensions.load_promotions(warehouse, first, merges[PROMOTIONS].keys, arrived)
 
     def orders_then_payments() -> None:
-        loaded = load_order_facts(warehouse, orders, customer_ids).select("order_id")
-        waited = warehouse.read(PAYMENTS, loaded).join(payments, "payment_id", "anti")
-        candidates = materialize(payments.unionByName(waited))
-        load_payment_facts(warehouse, candidates, candidates.select("order_id").distinct())
+        loaded = load_order_facts(warehouse, orders).select("order_id")
+        waited = merges[PAYMENTS].keys.others(warehouse.read(PAYMENTS, loaded), PAYMENTS.key)
+        candidates = payments.unionByName(waited, allowMissingColumns=True)
+        load_payment_facts(warehouse, materialize(candidates))
 
-    side_by_side(
+    def customers_then_their_facts() -> None:
+        side_by_side(
+            spark,
+            lambda: dimensions.load_customers(warehouse, now, customer_ids, their_orders),
+            lambda: dimensions.load_payment_methods(warehouse, by_method, orders, arrived),
+        )
+        side_by_side(
+            spark,
+            orders_then_payments,
+            lambda: metrics.refresh_customer_metrics(warehouse, touched.rows, their_orders, changed),
+        )
+
+    orders, changed, (touched, customer_ids, their_orders), _ = side_by_side(
         spark,
-        lambda: dimensions.load_customers(warehouse, now, customer_ids),
-        lambda: dimensions.load_promotions(warehouse, promotions),
-        lambda: dimensions.load_calendar(warehouse, orders.unionByName(changed), now),
-        lambda: dimensions.load_payment_methods(warehouse, payments, orders),
+        lambda: materialize(first_sound_orders(versions)),
+        lambda: materialize(merges[ORDERS].written.select(_HISTORY_COLUMNS)),
+        touched_and_their_orders,
+        restaurants_then_promotions,
     )
+    by_method = first_sound_payments(payments, per=[*PAYMENTS.key, *DIM_PAYMENT_METHOD.key])
+    dates = orders.select("creation_date").union(changed.select("creation_date"))
+    restaurant_ids = touched.only("restaurant_id")
     side_by_side(
         spark,
-        orders_then_payments,
-        lambda: metrics.refresh_customer_metrics(warehouse, touched, changed),
-        lambda: metrics.refresh_restaurant_metrics(warehouse, touched),
+        customers_then_their_facts,
+        lambda: metrics.refresh_restaurant_metrics(warehouse, touched.rows, restaurant_ids),
+        lambda: dimensions.load_calendar(warehouse, dates, now),
         lambda: mark_processed(warehouse, now, changed),
     )
 
 
 def _touched(warehouse: Warehouse, versions: DataFrame, merges: dict[Table, Merge]) -> DataFrame:
-    """Every restaurant, customer and day under which a changed order counts or used to count.
+    """Every restaurant, customer and day whose metrics or keys the batch may change.
 
-    A payment names its own order, which need not be one that came with the batch.
+    That is wherever one of its orders counts or used to count, and wherever a metric row has been
+    waiting for one of its members. A payment names its own order, which may be yet another.
     """
     orders, payments = merges[ORDERS], merges[PAYMENTS]
-    paid = payments.written.select("order_id").union(payments.previous.select("order_id"))
-    others = materialize(paid.distinct().join(orders.written, "order_id", "anti"))
-    places = ["restaurant_id", "customer_id", day_of("creation_date").alias("day")]
-    affected = (versions, orders.previous, warehouse.read(ORDERS, others))
-    return reduce(DataFrame.union, [rows.select(places) for rows in affected]).distinct()
-
-
-def _unblocked_orders(warehouse: Warehouse, envelopes: DataFrame) -> DataFrame:
-    """Orders that were set aside for lack of a restaurant or customer that has now arrived."""
-    waiting = warehouse.read(REJECTED_ORDERS)
-    ready = [
-        waiting.where(F.col("reason") == reason)
-        .transform(lookup, envelopes.select(key).distinct(), key, "order_id", "semi")
-        .select("order_id")
-        for reason, key in (
-            ("unknown_restaurant", "restaurant_id"),
-            ("unknown_customer", "customer_id"),
-        )
+    paid = payments.offered.select("order_id").union(payments.previous.select("order_id"))
+    others = warehouse.read(ORDERS, orders.keys.others(paid, ORDERS.key))
+    keyless = _waiting_for(warehouse, UNRESOLVED_KEYS[FACT_CUSTOMER_METRICS], merges)
+    places = [
+        rows.select("restaurant_id", "customer_id", day_of("creation_date").alias("day"))
+        for rows in (versions, orders.previous, others)
+    ]
+    return reduce(DataFrame.union, places, keyless.select(places[0].columns)).distinct()
+
+
+def _unblocked_orders(warehouse: Warehouse, merges: dict[Table, Merge]) -> DataFrame:
+    """Orders outside the batch that were set aside for lack of a member that it brings."""
+    ready = _waiting_for(warehouse, REJECTED_ORDERS, merges).select("order_id")
+    return warehouse.read(ORDERS, merges[ORDERS].keys.others(ready, ORDERS.key))
+
+
+def _waiting_for(warehouse: Warehouse, table: Table, merges: dict[Table, Merge]) -> DataFrame:
+    """The rows whose ``reason`` is an unknown restaurant or customer that has now arrived."""
+    waiting = [
+        warehouse.read(table, merges[members].keys).where(F.col("reason").like(f"unknown%{name}%"))
+        for members, name in ((RESTAURANTS, "restaurant"), (CUSTOMERS, "customer"))
     ]
-    return warehouse.read(ORDERS, reduce(DataFrame.union, ready))
+    return reduce(DataFrame.union, waiting)

@@ -11,8 +11,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.orders import order_position
-from tillhouse.operators.list_scan import REGULAR_SYNC, WHOLE_LIST, StopRules, orders_to_fetch
+from tillhouse.functions.times import instant
+from tillhouse.operators.facts import order_flaw
+from tillhouse.operators.list_scan import (
+    REGULAR_SYNC,
+    WHOLE_LIST,
+    StopRules,
+    is_fetched,
+    scan_lists,
+)
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.checkpoints import (
     RestaurantIds,
@@ -21,14 +30,19 @@ from tillhouse.plans.checkpoints import (
     reset_checkpoints,
     with_names,
 )
-from tillhouse.plans.star import load_envelopes
+from tillhouse.plans.star import ensure_star, load_envelopes
 from tillhouse.session import fits_broadcast, side_by_side
 from tillhouse.sources.envelopes import parse_envelopes
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_result
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CHECKPOINTS, FAILED_ORDERS, ORDERS
-
-_COUNTS = ["listed", "synced", "failed", "reloaded"]
+from tillhouse.tables import (
+    CHECKPOINTS,
+    CYCLE_COUNTS,
+    CYCLE_REPORTS,
+    FAILED_ORDERS,
+    FAILED_PAGES,
+    ORDERS,
+)
 
 
 def run_sync_cycle(
@@ -38,17 +52,27 @@ def run_sync_cycle(
     now: datetime,
     duplicate_checks: bool = False,
     rules: StopRules = REGULAR_SYNC,
+    whole_scans_only: bool = False,
 ) -> DataFrame:
     """Sync every restaurant that has pages, and report its counts and its new checkpoint.
 
     Without ``duplicate_checks``, known orders above the stop are loaded again, which picks up
     their changes. With them, only orders that were never seen are loaded.
+
+    With ``whole_scans_only``, which a page limit in ``rules`` implies, a checkpoint moves only if
+    the scan came to a stop or to the list's end without a failed page. It then never passes an
+    order that was not read, and a later cycle picks up the rest.
     """
-    with warehouse.transaction():
-        stored = warehouse.read(ORDERS) if duplicate_checks else None
-        entries = orders_to_fetch(pages, warehouse.read(CHECKPOINTS), rules, stored)
-        progress = _load_entries(warehouse, pages, materialize(entries), envelopes, now)
-        return record_progress(warehouse, progress, now)
+    whole_scans_only |= rules.last_page is not None
+
+    def cycle() -> DataFrame:
+        with warehouse.transaction():
+            progress = _load_lists(warehouse, pages, envelopes, now, duplicate_checks, rules)
+            if whole_scans_only:
+                progress = progress.withColumn("newest", F.expr("if(is_whole, newest, NULL)"))
+            return record_progress(warehouse, progress, now)
+
+    return materialize_result(warehouse.spark, cycle)
 
 
 def resync(
@@ -60,32 +84,65 @@ def resync(
 ) -> DataFrame:
     """Reset the checkpoints of the chosen restaurants, or of all, and load their whole lists."""
     pages = of_restaurants(pages, restaurant_ids)
-    with warehouse.transaction():
-        reset_checkpoints(warehouse, now, restaurant_ids)
-        entries = orders_to_fetch(pages, warehouse.read(CHECKPOINTS), WHOLE_LIST)
-        progress = _load_entries(warehouse, pages, materialize(entries), envelopes, now)
-        return record_progress(warehouse, progress, now, only_forward=False)
 
+    def cycle() -> DataFrame:
+        with warehouse.transaction():
+            reset_checkpoints(warehouse, now, restaurant_ids)
+            progress = _load_lists(warehouse, pages, envelopes, now, False, WHOLE_LIST)
+            return record_progress(warehouse, progress, now, only_forward=False)
+
+    return materialize_result(warehouse.spark, cycle)
+
+
+def cycle_report(warehouse: Warehouse, cycle_time: datetime) -> DataFrame:
+    """The counts that the cycle at a time recorded, and their totals under a null restaurant."""
+    rows = warehouse.read(CYCLE_REPORTS).where(F.col("cycle_time") == instant(cycle_time))
+    totals = rows.agg(*[sum_or_zero(name).alias(name) for name in CYCLE_COUNTS])
+    return rows.drop("cycle_time").unionByName(totals, allowMissingColumns=True)
 
-def _load_entries(
-    warehouse: Warehouse, pages: DataFrame, entries: DataFrame, envelopes: DataFrame, now: datetime
+
+def _load_lists(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    envelopes: DataFrame,
+    now: datetime,
+    duplicate_checks: bool,
+    rules: StopRules,
 ) -> DataFrame:
-    """Load the details of the entries, and return each restaurant's counts and newest order."""
-    order_ids = entries.select("order_id").distinct()
-    parsed = materialize(_parse_requested(envelopes, order_ids))
-    stored = warehouse.read(ORDERS, order_ids)
+    """Load the listed orders, and return each restaurant's counts and newest order."""
+    spark, stored = warehouse.spark, warehouse.read(ORDERS)
+
+    def read_responses() -> tuple[DataFrame, DataFrame, DataFrame]:
+        checkpoints = warehouse.read(CHECKPOINTS)
+        scanned = scan_lists(pages, checkpoints, rules, stored if duplicate_checks else None)
+        scanned = materialize(scanned.withColumn("is_fetched", is_fetched(duplicate_checks)))
+        order_ids = materialize(scanned.where("is_fetched").select("order_id").distinct())
+        parsed = materialize(_parse_requested(envelopes, order_ids))
+        return scanned, parsed, warehouse.read(ORDERS, order_ids)
 
     def record_outcomes() -> DataFrame:
-        outcomes = materialize(_outcomes(entries, parsed, stored))
+        outcomes = materialize(_outcomes(scanned.where("is_fetched"), parsed, known))
+        progress = materialize(_progress(pages, scanned, outcomes))
+        tried = outcomes.select(FAILED_ORDERS.key)
         failures = outcomes.where("NOT is_synced").select(*FAILED_ORDERS.key, "reason").distinct()
-        recovered = outcomes.where("is_synced").select(FAILED_ORDERS.key).distinct()
-        warehouse.upsert(FAILED_ORDERS, failures, delete=warehouse.read(FAILED_ORDERS, recovered))
-        return materialize(_progress(pages, outcomes))
-
+        at_now = {"cycle_time": instant(now)}
+        side_by_side(
+            spark,
+            lambda: warehouse.rewrite(FAILED_ORDERS, tried, failures),
+            lambda: warehouse.upsert(CYCLE_REPORTS, progress.withColumns(at_now)),
+            lambda: warehouse.insert_absent(
+                FAILED_PAGES, scanned.where("is_failed").withColumns(at_now)
+            ),
+        )
+        return progress
+
+    (scanned, parsed, known), _ = side_by_side(
+        spark, read_responses, lambda: ensure_star(warehouse, now)
+    )
     progress, _ = side_by_side(
-        warehouse.spark, record_outcomes, lambda: load_envelopes(warehouse, parsed, now)
+        spark, record_outcomes, lambda: load_envelopes(warehouse, parsed, now)
     )
-    return with_names(warehouse, progress)
+    return with_names(warehouse, progress.withColumnRenamed("loaded", "synced"))
 
 
 def _parse_requested(envelopes: DataFrame, order_ids: DataFrame) -> DataFrame:
@@ -104,6 +161,7 @@ def _outcomes(entries: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataF
     """Each entry with whether its order loaded and, if not, the fault of its last fetch."""
     fetched = parsed.groupBy(F.col("requested_order_id").alias("order_id")).agg(
         F.bool_or(F.isnull("reason")).alias("is_synced"),
+        F.bool_or(F.isnull("reason") & F.isnull(order_flaw())).alias("is_sound"),
         F.max_by("reason", "fetch_id").alias("reason"),
     )
     orders = fetched.join(stored.selectExpr("order_id", "true AS was_stored"), "order_id", "left")
@@ -112,14 +170,24 @@ def _outcomes(entries: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataF
     )
 
 
-def _progress(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _progress(pages: DataFrame, scanned: DataFrame, outcomes: DataFrame) -> DataFrame:
     is_synced = F.col("is_synced")
-    counted = outcomes.groupBy("restaurant_id").agg(
-        F.count("*").alias("listed"),
-        F.count_if(is_synced).alias("synced"),
-        F.count_if(~is_synced).alias("failed"),
-        F.count_if(is_synced & F.col("was_stored")).alias("reloaded"),
+    counts = {
+        "pages_read": F.col("position") == 1,
+        "failed_pages": F.col("is_failed"),
+        "skipped": F.col("is_order") & ~F.col("is_fetched"),
+        "listed": F.col("is_fetched"),
+        "loaded": is_synced,
+        "failed": ~is_synced,
+        "reloaded": is_synced & F.col("was_stored"),
+        "star_loaded": F.col("is_sound"),
+    }
+    rows = outcomes.unionByName(scanned.where("NOT is_fetched"), allowMissingColumns=True)
+    counted = rows.groupBy("restaurant_id").agg(
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+        F.expr("any(is_stop OR ends_list) AND NOT any(is_failed) AS is_whole"),
         F.max(F.when(is_synced, order_position())).alias("newest"),
     )
     restaurants = pages.select("restaurant_id").distinct()
-    return restaurants.join(counted, "restaurant_id", "left").fillna(0, _COUNTS)
+    blank = {**dict.fromkeys(counts, 0), "is_whole": False}
+    return restaurants.join(counted, "restaurant_id", "left").fillna(blank)

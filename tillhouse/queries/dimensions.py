@@ -14,6 +14,7 @@ from tillhouse.plans import dimensions
 from tillhouse.queries.inputs import (
     LOAD_TIME,
     as_result,
+    empty_warehouse,
     read_envelopes,
     read_table,
     trial_warehouse,
@@ -28,6 +29,7 @@ from tillhouse.tables import (
     DIM_CUSTOMER,
     DIM_DATETIME,
     DIM_PAYMENT_METHOD,
+    DIM_PROMOTION,
     ORDERS,
     PAYMENTS,
     PROMOTIONS,
@@ -38,8 +40,8 @@ from tillhouse.tables import (
 def dim_datetime_build(
     spark: SparkSession, data_dir: str, grain_minutes: int = HOURLY
 ) -> DataFrame:
-    """The calendar dimension for the stored orders and the coming year."""
-    warehouse = trial_warehouse(spark, data_dir)
+    """A new calendar dimension for the stored orders and the coming year."""
+    warehouse = empty_warehouse(spark)
     dimensions.load_calendar(
         warehouse, read_table(spark, data_dir, ORDERS), LOAD_TIME, grain_minutes
     )
@@ -78,9 +80,7 @@ def dim_customer_scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     if not warehouse.has(DIM_CUSTOMER):
         warehouse.adopt(DIM_CUSTOMER, table_path(data_dir, CUSTOMER_VERSIONS))
     before = warehouse.read(DIM_CUSTOMER)
-    with warehouse.transaction():
-        dimensions.load_customers(warehouse, LOAD_TIME)
-        warehouse.compact(DIM_CUSTOMER)
+    dimensions.load_customers(warehouse, LOAD_TIME)
     after = warehouse.read(DIM_CUSTOMER)
     return as_result(_versions(before, after, "lifetime_order_count", "lifetime_order_value"))
 
@@ -89,15 +89,13 @@ def dim_customer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer versions after closing the outdated ones and opening their successors."""
     warehouse = trial_warehouse(spark, data_dir, CUSTOMERS, CUSTOMER_VERSIONS)
     before = warehouse.read(CUSTOMER_VERSIONS)
-    with warehouse.transaction():
-        dimensions.record_customer_versions(warehouse, LOAD_TIME)
-        warehouse.compact(CUSTOMER_VERSIONS)
+    dimensions.record_customer_versions(warehouse, LOAD_TIME)
     return _versions(before, warehouse.read(CUSTOMER_VERSIONS))
 
 
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's versions, rebuilt from every envelope in which they appear."""
-    return version_history(_landed_versions(spark, data_dir, CUSTOMERS))
+    return version_history(_landed_versions(spark, data_dir, CUSTOMERS)).drop("fetch_id")
 
 
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,17 +115,17 @@ def dim_promotion_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion dimension: stored promotions, then others as they first came in an envelope."""
     warehouse = trial_warehouse(spark, data_dir, PROMOTIONS)
     versions = _landed_versions(spark, data_dir, PROMOTIONS)
+    stored = warehouse.read(PROMOTIONS)
     with warehouse.transaction():
-        stored, landed = side_by_side(
+        _, landed = side_by_side(
             spark,
-            lambda: dimensions.load_promotions(warehouse, warehouse.read(PROMOTIONS)),
+            lambda: dimensions.load_promotions(warehouse, stored),
             lambda: materialize(first_per_key(versions, PROMOTIONS.key, FETCH_ORDER)),
         )
-        added = dimensions.load_promotions(warehouse, landed)
-    flagged = stored.withColumn("is_new", F.lit(False)).union(
-        added.withColumn("is_new", F.lit(True))
-    )
-    return as_result(flagged.drop("restaurant_key"))
+        dimensions.load_promotions(warehouse, landed)
+    known = stored.selectExpr("promotion_id", "false AS is_new")
+    members = warehouse.read(DIM_PROMOTION).join(known, "promotion_id", "left")
+    return as_result(members.fillna({"is_new": True}).drop("restaurant_key"))
 
 
 def dim_payment_method_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.envelopes import envelope_fields, usable_envelopes
 from tillhouse.sources.folders import land_responses, read_responses
 from tillhouse.sources.pages import list_entries
-from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     ADDRESSES,
@@ -31,7 +31,7 @@ from tillhouse.tables import (
 def envelope_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all envelopes into the six operational tables and count each table's changes."""
     warehouse = trial_warehouse(spark, data_dir, *OPERATIONAL)
-    return ingest_envelopes(warehouse, read_envelopes(spark, data_dir), compact=True)
+    return ingest_envelopes(warehouse, read_envelopes(spark, data_dir))
 
 
 def envelope_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,5 @@ def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged(warehouse: Warehouse, data_dir: str, table: Table) -> DataFrame:
     envelopes = usable_envelopes(read_envelopes(warehouse.spark, data_dir), fields_for(table))
-    with warehouse.transaction():
-        merge_latest(warehouse, table, materialize(envelopes))
-        warehouse.compact(table)
+    merge_latest(warehouse, table, envelopes)
     return as_result(warehouse.read(table).drop(*LINEAGE))

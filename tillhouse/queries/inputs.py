@@ -27,17 +27,25 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes of all polls that landed in ``data_dir``, or else its exported table."""
-    polled = landed_polls(spark, data_dir, ENVELOPES)
-    path = landing_path(data_dir, ENVELOPES) if polled else table_path(data_dir, ENVELOPES)
-    return read_responses(spark, path, ENVELOPES)
+    return _all_polls(spark, data_dir, ENVELOPES)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages of the latest poll that landed in ``data_dir``, or else its exported table."""
+    """The pages of all polls that landed in ``data_dir``, or else its exported table."""
+    return _all_polls(spark, data_dir, PAGES)
+
+
+def read_current_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages to scan in order. Each poll reads the lists from the top, so the latest counts."""
     polled = landed_polls(spark, data_dir, PAGES)
     return read_responses(spark, polled[-1] if polled else table_path(data_dir, PAGES), PAGES)
 
 
+def empty_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse in the shared scratch folder."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse in the shared scratch folder that starts from the given tables."""
     source, root = Warehouse(spark, data_dir), scratch_path(spark, "warehouse")
@@ -58,3 +66,9 @@ def as_result(rows: DataFrame) -> DataFrame:
             for name, kind in rows.dtypes
         ]
     )
+
+
+def _all_polls(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    polled = landed_polls(spark, data_dir, table)
+    path = landing_path(data_dir, table) if polled else table_path(data_dir, table)
+    return read_responses(spark, path, table)

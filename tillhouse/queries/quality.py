@@ -6,12 +6,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.marts import access
 from tillhouse.operators import audits, envelope_checks
 from tillhouse.operators.facts import screen_orders
 from tillhouse.plans.ingest import quarantine
 from tillhouse.queries.inputs import as_result, read_envelopes, read_table, trial_warehouse
 from tillhouse.sources.envelopes import parse_envelopes
-from tillhouse.tables import CUSTOMERS, ORDERS, PAYMENTS, REJECTED_ORDERS, RESTAURANTS
+from tillhouse.tables import (
+    ACCOUNTS,
+    CUSTOMERS,
+    LOGINS,
+    ORDERS,
+    PAYMENTS,
+    REJECTED_ENVELOPES,
+    REJECTED_ORDERS,
+    RESTAURANTS,
+)
 
 
 def api_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +31,9 @@ def api_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the envelopes that cannot be loaded, and list them with their reasons."""
-    parsed = parse_envelopes(read_envelopes(spark, data_dir), {})
-    return quarantine(trial_warehouse(spark, data_dir), parsed).drop("body")
+    warehouse = trial_warehouse(spark, data_dir)
+    quarantine(warehouse, parse_envelopes(read_envelopes(spark, data_dir), {}))
+    return warehouse.read(REJECTED_ENVELOPES).drop("body")
 
 
 def envelope_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +83,15 @@ def stale_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed and late detail requests, and orders still missing, per restaurant and day."""
     return audits.fetch_health(read_envelopes(spark, data_dir))
+
+
+def service_login_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's logins to the service: failures, and the company and restaurant it opens."""
+    read = partial(read_table, spark, data_dir)
+    return access.account_health(read(ACCOUNTS), read(LOGINS))
+
+
+def restaurant_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account to poll each restaurant with, and the restaurants that none can reach."""
+    restaurants = read_table(spark, data_dir, RESTAURANTS)
+    return access.restaurant_access(restaurants, service_login_report(spark, data_dir))

@@ -1,21 +1,4 @@
 -- The entries that a scan with duplicate checks finds new before it stops.
-WITH checked AS (
-    SELECT
-        *,
-        is_old
-            OR order_id IN (SELECT order_id FROM restaurant_orders)
-            OR list_position > min(list_position) OVER (PARTITION BY restaurant_id, order_id)
-            AS is_known
-    FROM {{order_lists}}
-),
-marked AS (
-    SELECT
-        *,
-        year(creation_date) < 2020 OR count(*) FILTER (is_known AND is_counting) OVER (
-            PARTITION BY restaurant_id ORDER BY list_position ROWS 9 PRECEDING
-        ) = 10 AS stops
-    FROM checked
-)
 SELECT restaurant_id, order_id, creation_date, list_position
-FROM marked
-QUALIFY NOT is_known AND NOT bool_or(stops) OVER (PARTITION BY restaurant_id ORDER BY list_position)
+FROM {{checked_entries}}
+WHERE NOT is_known AND NOT stops

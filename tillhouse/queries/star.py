@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import starmap
+from warnings import warn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.orders import sales_of
-from tillhouse.operators.lookup import lookup
+from tillhouse.marts import star_reports
+from tillhouse.operators.lookup import KeySample, lookup
 from tillhouse.operators.restaurant_metrics import RESTAURANT_DAY
 from tillhouse.plans import dimensions, metrics, star
 from tillhouse.plans.facts import load_order_facts, load_payment_facts
 from tillhouse.queries.inputs import LOAD_TIME, as_result, read_envelopes, trial_warehouse
 from tillhouse.session import side_by_side
-from tillhouse.sources.envelopes import parse_envelopes
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.envelopes import parse_envelopes, usable
+from tillhouse.sources.keys import Keys
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CUSTOMERS,
@@ -25,15 +30,21 @@ from tillhouse.tables import (
     DIM_PROMOTION,
     DIM_RESTAURANT,
     FACT_CUSTOMER_METRICS,
+    FACT_ORDERS,
+    FACT_PAYMENTS,
     FACT_RESTAURANT_METRICS,
     OPERATIONAL,
     ORDERS,
     PAYMENTS,
     PROMOTIONS,
+    RATING_TOTALS,
+    REJECTED_ORDERS,
+    REJECTED_PAYMENTS,
     RESTAURANTS,
     Table,
 )
 
+_STAR_INPUTS = (RESTAURANTS, CUSTOMERS, PROMOTIONS, ORDERS, PAYMENTS)
 # The column by which a reader knows a member of each dimension.
 _MEMBER_NAMES = {
     DIM_DATETIME: "hour_start",
@@ -50,20 +61,58 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star, then check that its keys are unique and that each points to a member."""
+    """Build the star, then check that its keys are unique, present, and point to a member."""
     return star.star_integrity(_loaded_star(spark, data_dir))
 
 
+def star_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales and payments by restaurant and customer segment, read through the star's keys.
+
+    A warning names any total in which the report differs from the star's control totals.
+    """
+    warehouse = _built_star(spark, data_dir)
+    report = materialize(star_reports.monthly_sales(warehouse.read))
+    checks = star_reports.reconcile_sales(report, star.control_totals(warehouse))
+    for each in checks.where("reported <> control").collect():
+        warn(f"{each.measure}: {each.reported} reported, {each.control} in the star", stacklevel=2)
+    return as_result(report)
+
+
+def star_reorder_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers order again after their nth order, how soon, and what they have spent."""
+    return star_reports.reorder_curve(_built_star(spark, data_dir).read)
+
+
+def star_rejects_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order and payment that the star had rejected, and whether the envelopes let it load."""
+    warehouse, batch = _star_and_batch(spark, data_dir)
+    kinds = [
+        ("order", warehouse.read(REJECTED_ORDERS), FACT_ORDERS),
+        ("payment", warehouse.read(REJECTED_PAYMENTS), FACT_PAYMENTS),
+    ]
+    star.load_envelopes(warehouse, batch, LOAD_TIME)
+
+    def outcomes(kind: str, rejected: DataFrame, fact: Table) -> DataFrame:
+        (key,) = fact.key
+        loaded = warehouse.read(fact).selectExpr(key, f"{star.CONTROL_AMOUNTS[fact]} AS amount")
+        return rejected.join(loaded.join(rejected, key, "semi"), key, "left").selectExpr(
+            f"'{kind}' AS kind",
+            f"{key} AS record_id",
+            "reason",
+            "amount IS NOT NULL AS loaded",
+            "amount",
+        )
+
+    return as_result(reduce(DataFrame.union, starmap(outcomes, kinds)))
+
+
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the envelopes into a loaded star and list the restaurant days that gained orders."""
-    warehouse = trial_warehouse(spark, data_dir, *OPERATIONAL)
-    batch, _ = side_by_side(
-        spark,
-        lambda: materialize(parse_envelopes(read_envelopes(spark, data_dir))),
-        lambda: star.load_star(warehouse, LOAD_TIME),
-    )
-    orders = star.load_envelopes(warehouse, batch, LOAD_TIME)
-    new_sales = sales_of(orders.written.join(orders.previous, "order_id", "anti"))
+    warehouse, batch = _star_and_batch(spark, data_dir)
+    order_ids = Keys(usable(batch).select("order_id"))
+    before = warehouse.read(ORDERS, order_ids)
+    star.load_envelopes(warehouse, batch, LOAD_TIME)
+    new_sales = sales_of(warehouse.read(ORDERS, order_ids).join(before, "order_id", "anti"))
     gains = new_sales.groupBy(RESTAURANT_DAY).agg(F.count("*").alias("new_orders"))
     days = gains.join(warehouse.read(FACT_RESTAURANT_METRICS), RESTAURANT_DAY).select(
         *gains.columns,
@@ -78,10 +127,10 @@ def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, with the members that its dimension keys point to."""
     warehouse = trial_warehouse(spark, data_dir, RESTAURANTS, CUSTOMERS, PROMOTIONS, ORDERS)
-    with warehouse.transaction():
+    with scratch_scope(spark), warehouse.transaction():
         dimensions.load_dimensions(warehouse, LOAD_TIME)
-        facts = load_order_facts(warehouse, warehouse.read(ORDERS))
-    shown = _with_members(warehouse, facts, "order_id").select(
+        load_order_facts(warehouse)
+    shown = _with_members(warehouse, FACT_ORDERS).select(
         "order_id",
         "order_key",
         "hour_start",
@@ -107,11 +156,11 @@ def fact_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment fact, with the members that its dimension keys point to."""
     warehouse = trial_warehouse(spark, data_dir, RESTAURANTS, CUSTOMERS, ORDERS, PAYMENTS)
-    with warehouse.transaction():
+    with scratch_scope(spark), warehouse.transaction():
         dimensions.load_dimensions(warehouse, LOAD_TIME)
-        load_order_facts(warehouse, warehouse.read(ORDERS))
-        facts = load_payment_facts(warehouse, warehouse.read(PAYMENTS))
-    shown = _with_members(warehouse, facts, "payment_id").select(
+        load_order_facts(warehouse)
+        load_payment_facts(warehouse)
+    shown = _with_members(warehouse, FACT_PAYMENTS).select(
         "payment_id",
         "payment_key",
         "order_id",
@@ -142,13 +191,29 @@ def fact_restaurant_metrics_load(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _loaded_star(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = trial_warehouse(
-        spark, data_dir, RESTAURANTS, CUSTOMERS, PROMOTIONS, ORDERS, PAYMENTS
-    )
-    star.load_star(warehouse, LOAD_TIME)
+    warehouse = trial_warehouse(spark, data_dir, *_STAR_INPUTS)
+    star.load_star(warehouse, LOAD_TIME, sort_adopted=False)
+    return warehouse
+
+
+def _built_star(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The star that ``data_dir`` holds, or else one built from its tables."""
+    warehouse = trial_warehouse(spark, data_dir, *_STAR_INPUTS)
+    star.ensure_star(warehouse, LOAD_TIME)
     return warehouse
 
 
+def _star_and_batch(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    """A star of the stored tables, and the parsed envelopes that are to be merged into it."""
+    warehouse = trial_warehouse(spark, data_dir, *OPERATIONAL)
+    batch, _ = side_by_side(
+        spark,
+        lambda: materialize(parse_envelopes(read_envelopes(spark, data_dir))),
+        lambda: star.ensure_star(warehouse, LOAD_TIME),
+    )
+    return warehouse, batch
+
+
 def _metric_fact(
     warehouse: Warehouse, table: Table, load: Callable[[Warehouse], None]
 ) -> DataFrame:
@@ -158,14 +223,15 @@ def _metric_fact(
             lambda: load(warehouse),
             lambda: dimensions.load_calendar(warehouse, warehouse.read(ORDERS), LOAD_TIME),
         )
-    return as_result(warehouse.read(table).drop(*star.SURROGATE_KEYS.values()))
+    return as_result(warehouse.read(table).drop(*star.SURROGATE_KEYS.values(), *RATING_TOTALS))
 
 
-def _with_members(warehouse: Warehouse, facts: DataFrame, row_id: str) -> DataFrame:
-    shown = facts
+def _with_members(warehouse: Warehouse, fact: Table) -> DataFrame:
+    shown = facts = warehouse.read(fact)
+    like = KeySample(facts, *[key for key in star.SURROGATE_KEYS.values() if key in fact.columns])
     for dimension, name in _MEMBER_NAMES.items():
         key = star.SURROGATE_KEYS[dimension]
         if key in facts.columns:
             members = warehouse.read(dimension).select(key, name)
-            shown = lookup(shown, members, key, row_id, like=facts)
+            shown = lookup(shown, members, key, fact.key, like=like)
     return shown

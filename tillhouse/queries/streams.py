@@ -13,7 +13,13 @@ from tillhouse.queries.inputs import (
     read_pages,
     trial_warehouse,
 )
-from tillhouse.streaming import detail_match, hourly_counters, live_metrics, write_once
+from tillhouse.streaming import (
+    customer_versions,
+    detail_match,
+    hourly_counters,
+    live_metrics,
+    write_once,
+)
 from tillhouse.streaming.order_sync import start_order_sync
 from tillhouse.streaming.replay import DEFAULT_CYCLES, Backlog, replay
 from tillhouse.tables import ENVELOPES, FACT_ORDERS, ORDERS, PAGES
@@ -83,6 +89,16 @@ def stream_customer_lifetime(
     return as_result(warehouse.read(live_metrics.LIVE_CUSTOMERS))
 
 
+def stream_customer_versions(
+    spark: SparkSession, data_dir: str, cycles: int = DEFAULT_CYCLES
+) -> DataFrame:
+    """The history of each customer's contact details, corrected as late envelopes stream in."""
+    warehouse = trial_warehouse(spark, data_dir)
+    start = partial(customer_versions.start_customer_versions, warehouse)
+    replay(start, _envelopes(spark, data_dir, cycles))
+    return warehouse.read(customer_versions.LIVE_CUSTOMER_VERSIONS)
+
+
 def stream_list_detail_match(
     spark: SparkSession, data_dir: str, cycles: int = DEFAULT_CYCLES
 ) -> DataFrame:

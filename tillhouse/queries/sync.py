@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import list_scan
 from tillhouse.operators.audits import checkpoint_lag
 from tillhouse.plans import checkpoints
-from tillhouse.plans.sync import resync, run_sync_cycle
+from tillhouse.plans.sync import cycle_report, resync, run_sync_cycle
 from tillhouse.queries.inputs import (
     LOAD_TIME,
     REPORT_TIME,
+    read_current_lists,
     read_envelopes,
     read_pages,
     read_table,
@@ -30,7 +31,7 @@ def order_sync_cycle(
 ) -> DataFrame:
     """Run one whole sync cycle and report each restaurant's counts and checkpoint."""
     warehouse = trial_warehouse(spark, data_dir, *OPERATIONAL, CHECKPOINTS)
-    pages, envelopes = read_pages(spark, data_dir), read_envelopes(spark, data_dir)
+    pages, envelopes = read_current_lists(spark, data_dir), read_envelopes(spark, data_dir)
     report = run_sync_cycle(warehouse, pages, envelopes, LOAD_TIME, duplicate_checks)
     return report.select("restaurant_id", "synced", "failed", *_CHECKPOINT)
 
@@ -40,23 +41,30 @@ def order_sync_cycle_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_sync_cycle(spark, data_dir, duplicate_checks=True)
 
 
+def sync_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a cycle with duplicate checks and show its record of pages and orders, with totals."""
+    warehouse = trial_warehouse(spark, data_dir, *OPERATIONAL, CHECKPOINTS)
+    pages, envelopes = read_current_lists(spark, data_dir), read_envelopes(spark, data_dir)
+    run_sync_cycle(warehouse, pages, envelopes, LOAD_TIME, duplicate_checks=True)
+    return cycle_report(warehouse, LOAD_TIME)
+
+
 def full_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every listed order again and report each restaurant's counts and new checkpoint."""
     warehouse = trial_warehouse(spark, data_dir, *OPERATIONAL, CHECKPOINTS)
-    pages, envelopes = read_pages(spark, data_dir), read_envelopes(spark, data_dir)
+    pages, envelopes = read_current_lists(spark, data_dir), read_envelopes(spark, data_dir)
     report = resync(warehouse, pages, envelopes, LOAD_TIME)
     return report.select("restaurant_id", "listed", "synced", "failed", "reloaded", *_CHECKPOINT)
 
 
 def new_orders_since_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed orders that are newer than their restaurant's checkpoint, flagged if stored."""
-    orders = read_table(spark, data_dir, ORDERS)
-    return list_scan.orders_past_checkpoint(*_lists(spark, data_dir), orders)
+    return list_scan.orders_past_checkpoint(*_everything_listed(spark, data_dir))
 
 
 def orders_missed_by_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed orders behind the checkpoint that were never stored; only a resync loads them."""
-    return list_scan.missed_orders(*_lists(spark, data_dir), read_table(spark, data_dir, ORDERS))
+    return list_scan.missed_orders(*_everything_listed(spark, data_dir))
 
 
 def early_stop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +143,11 @@ def checkpoint_to_first_order_of_day(
 
 
 def _lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The pages, and the checkpoints to read them against."""
-    return read_pages(spark, data_dir), read_table(spark, data_dir, CHECKPOINTS)
+    """The current lists, and the checkpoints to read them against."""
+    return read_current_lists(spark, data_dir), read_table(spark, data_dir, CHECKPOINTS)
+
+
+def _everything_listed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The pages of every poll, the checkpoints and the stored orders."""
+    stored = [read_table(spark, data_dir, table) for table in (CHECKPOINTS, ORDERS)]
+    return [read_pages(spark, data_dir), *stored]

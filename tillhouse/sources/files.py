@@ -33,6 +33,16 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def files_below(self, suffix: str) -> list[str]:
+        """The sorted locations of the files, at any depth, whose names end so."""
+        found = []
+        for name in self.children():
+            if name.endswith(suffix):
+                found.append(f"{self._location}/{name}")
+            elif not name.startswith(("_", ".")):
+                found += SharedPath(self._spark, f"{self._location}/{name}").files_below(suffix)
+        return found
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

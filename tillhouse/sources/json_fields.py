@@ -109,8 +109,10 @@ def with_document(responses: DataFrame, schema: str) -> DataFrame:
     def checked(parsed: Column) -> Column:
         parts = parsed["parts"]
         complete = (F.array_size(parts) == 2) & F.get(parts, 1)["_marker"]
-        # A wrong type and broken syntax raise the same flag; only those few rows are read twice.
-        sound = parsed["flawed"].isNull() | F.try_parse_json(wrapped).isNotNull()
+        # A wrong type and broken syntax raise the same flag. Those few rows are read again without
+        # any field, so that whether a body is sound never depends on what is wanted of it.
+        skimmed = F.from_json(wrapped, "_nothing boolean, flawed string", _STRICT_JSON)
+        sound = parsed["flawed"].isNull() | skimmed["flawed"].isNull()
         return F.when(complete & sound, F.get(parts, 0))
 
     # Filters are not pushed through a generator, so they cannot repeat the parse.

@@ -34,6 +34,11 @@ def entries_of(parsed: DataFrame) -> DataFrame:
     ).selectExpr(*_PAGE_COLUMNS, "entry_index + 1 AS position", "entry.*")
 
 
+def failed_pages(pages: DataFrame) -> DataFrame:
+    """The distinct requests that went unanswered."""
+    return pages.where("body IS NULL").select(_PAGE_COLUMNS).distinct()
+
+
 def list_entries(pages: DataFrame) -> DataFrame:
     """The entries of all pages, where a page that landed several times counts once."""
     return entries_of(parse_pages(pages).distinct()).where("position IS NOT NULL")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_TINY_BYTES = 2**16
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -69,7 +70,9 @@ def _stage_path(spark: SparkSession) -> str:
 def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     # Dictionaries take time to build, and would make the files look smaller than the rows are.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    # Rows that are known to be in one partition are grouped and sorted without a shuffle.
+    return stored.coalesce(1) if SharedPath(spark, path).size() <= _TINY_BYTES else stored
 
 
 @cache

@@ -1,60 +1,56 @@
 """Keyed Parquet tables that change together or not at all.
 
-Plain Parquet has neither MERGE nor transactions. So every write goes to a new folder, and a
-numbered manifest lists the folders that make up each table. Publishing the next manifest is the
-only step that readers can see: a job that stops earlier leaves every table as it was. A write
-costs what its own rows cost; readers let later folders override earlier ones by key, and the
-folders are merged once there are many. Nothing is ever overwritten or removed.
+A table is a list of plain Parquet files, each sorted and bounded in size. A write puts new files
+in a new folder; if it changes rows, it rewrites just the files that held them. A numbered manifest
+names the files of every table, and publishing the next one is the only step that readers can see.
+So a job that stops earlier leaves every table as it was. Nothing is overwritten or removed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import SharedPath
+from tillhouse.sources.keys import Keys, as_keys
+from tillhouse.sources.scratch import materialize
 from tillhouse.tables import Table
 
-# Later folders are merged when there are too many, or when they override much. The whole table
-# is rewritten only if they have reached a share of its first folder.
-MAX_FOLDERS = 8
-LARGE_CHANGE_BYTES = 2**30
-REWRITE_SHARE = 0.2
+# Few files make a table quick to open, and small ones make it cheap to change. So files grow with
+# the scale that the session is set up for: so many rows per shuffle partition, within bounds.
+_FILE_ROWS_PER_PARTITION = 2**10
+_FILE_ROWS = range(2**14, 2**22)
+_GROUPS_PER_FILE = 8
+# One task can look up a few keys in so many files, which spares what follows its shuffles.
+_FILES_PER_LOOKUP = 16
 
-# Rows of later folders carry their folder's place in the list, and removals carry a flag.
-_PLACE = "_place"
-_DELETED = "_deleted"
+_OWN_FOLDER = "files=sorted"
 
 _in_transaction: ContextVar[tuple[Warehouse, ...]] = ContextVar("in_transaction", default=())
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table that this one used. Nothing was published; run it again."""
-
-
-class _Folder(NamedTuple):
-    path: str
-    overrides: bool
+    """Another job committed first. Nothing of this one was published; run it again."""
 
 
 class Warehouse:
     """The tables below ``root``, as of the latest commit and this object's own writes."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_rows: int | None = None):
         self.spark = spark
         self.root = SharedPath(spark, root).absolute()
+        suited = _FILE_ROWS_PER_PARTITION * shuffle_partitions(spark)
+        self._file_rows = file_rows or min(max(suited, _FILE_ROWS.start), _FILE_ROWS.stop)
         self._version = 0
-        self._tables: dict[str, list[_Folder]] = {}
-        self._consulted: set[str] = set()
+        self._tables: dict[str, list[str]] = {}
         self._turn = Lock()
         self.refresh()
 
@@ -68,9 +64,7 @@ class Warehouse:
             else:
                 step //= 2
         if version != self._version:
-            listed = json.loads(self._manifest(version).read_text())
-            self._tables = {name: [_Folder(*each) for each in listed[name]] for name in listed}
-            self._version = version
+            self._version, self._tables = version, json.loads(self._manifest(version).read_text())
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -83,15 +77,14 @@ class Warehouse:
             return
         with self._turn:
             self.refresh()
-            version, before = self._version, dict(self._tables)
-            self._consulted.clear()
+            before = dict(self._tables)
             token = _in_transaction.set((*_in_transaction.get(), self))
             try:
                 yield
                 if self._tables != before:
-                    self._commit(before)
+                    self._commit()
             except BaseException:
-                self._version, self._tables = version, before
+                self._tables = before
                 raise
             finally:
                 _in_transaction.reset(token)
@@ -104,23 +97,31 @@ class Warehouse:
         return table.name in self._tables
 
     def holds_data(self, table: Table) -> bool:
-        """Whether the table has ever been written or adopted, as opposed to merely created."""
-        return bool(self._tables.get(table.name))
+        return bool(self._paths(table))
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, matching: Keys | DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that equal a row of ``matching`` in all of its columns.
 
         The result is a snapshot that later writes leave alone. A missing table has no rows.
-        ``matching`` applies first, so a small lookup scans the table but does not shuffle it.
         """
-        self._consulted.add(table.name)
-        folders = self._tables.get(table.name, [])
-        rows = self._scan(table, folders)
-        if matching is not None and set(table.key) <= set(matching.columns):
-            rows = rows.join(matching, matching.columns, "semi")
-        elif matching is not None:
-            rows = lookup(rows, matching, matching.columns, table.key, "semi")
-        return _live(table, self._not_overridden(table, rows, folders))
+        rows = self._scan(table, self._paths(table))
+        if matching is None or not self.holds_data(table):
+            return rows
+        keys = as_keys(matching)
+        found = keys.matching(rows, table.key)
+        is_quick = len(self._paths(table)) <= _FILES_PER_LOOKUP and not self.is_adopted(table)
+        return found.coalesce(1) if keys.are_few and is_quick else found
+
+    def greatest(self, table: Table, column: str) -> int:
+        """The greatest value of a column that grows from write to write; 0 without rows."""
+
+        def greatest_of(rows: DataFrame, default: int) -> int:
+            top = rows.select(column).dropna().orderBy(F.desc(column)).first()
+            return default if top is None else top[0]
+
+        # The newest file gives a bound under which the others are skipped by their statistics.
+        likely = greatest_of(self._scan(table, self._paths(table)[-1:]), 0)
+        return greatest_of(self.read(table).where(F.col(column) > likely), likely)
 
     def create(self, *tables: Table) -> None:
         """Create, without rows, those of the tables that are missing."""
@@ -133,11 +134,15 @@ class Warehouse:
         with self.transaction():
             if self.holds_data(table):
                 raise ValueError(f"{table.name} already holds data")
-            self._tables[table.name] = [_Folder(SharedPath(self.spark, path).absolute(), False)]
+            self._tables[table.name] = [SharedPath(self.spark, path).absolute()]
+
+    def is_adopted(self, table: Table) -> bool:
+        """Whether rows still lie in adopted files, which a lookup has to read whole."""
+        return not all(map(_is_own, self._paths(table)))
 
     def branch(self, root: str) -> Warehouse:
-        """A new warehouse that starts with these tables, without copying or ever changing them."""
-        branch = Warehouse(self.spark, root)
+        """A new warehouse whose first manifest is a copy of this one's; for trying jobs out."""
+        branch = Warehouse(self.spark, root, self._file_rows)
         with branch.transaction():
             if branch.exists():
                 raise ValueError(f"{root} already holds a warehouse")
@@ -145,8 +150,8 @@ class Warehouse:
         return branch
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys are unique and not stored. Returns them as written."""
-        return self._add(table, table.conform(rows), overrides=False)
+        """Add rows whose keys are unique and not stored, without a shuffle. Returns them."""
+        return self._write(table, rows, replacing=())
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table lacks."""
@@ -164,109 +169,108 @@ class Warehouse:
         """
         with self.transaction():
             if not self.holds_data(table):
-                return self.append(table, rows)
-            changes = table.conform(rows)
+                self.replace(table, rows)
+                return self.read(table)
+            rows = materialize(table.conform(rows))
+            keys = rows.select(table.key)
             if delete is not None:
-                gone = delete.select(*table.key, F.lit(True).alias(_DELETED))
-                changes = changes.unionByName(gone, allowMissingColumns=True)
-            return self._add(table, changes, overrides=True)
+                keys = materialize(keys.union(delete.select(table.key)))
+            self.rewrite(table, keys, rows)
+        return rows
 
     def delete(self, table: Table, keys: DataFrame) -> None:
-        self.upsert(table, table.empty(self.spark), delete=keys)
+        self.rewrite(table, keys.select(table.key), table.empty(self.spark))
+
+    def rewrite(self, table: Table, keys: Keys | DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows that match ``keys``, in any of the columns."""
+        keys = as_keys(keys)
+        with self.transaction():
+            if keys.is_empty:
+                return self.create(table)
+            outdated = self._paths_holding(table, keys)
+            kept = keys.others(self._scan(table, outdated), table.key)
+            merged = kept.union(table.conform(rows))
+            is_slight = keys.are_few and set(table.key) <= set(keys.columns)
+            if is_slight and len(outdated) <= 1 and all(map(_is_own, outdated)):
+                self._write(table, merged.coalesce(1), outdated)
+            else:
+                self._write(table, _in_ranges(table, merged), outdated)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         with self.transaction():
-            self._write(table, table.conform(rows), 0, overrides=False)
+            self._write(table, _in_ranges(table, rows), replacing=self._paths(table))
 
     def compact(self, table: Table) -> None:
-        """Write the merged table into one folder, which any Parquet reader can use as it is."""
+        """Write the table anew into one folder of full files, each for a range of its key."""
         with self.transaction():
-            if len(self._tables.get(table.name, [])) > 1:
+            if self.holds_data(table):
                 self.replace(table, self.read(table))
 
     def locations(self) -> dict[str, list[str]]:
-        """The folders that make up each table."""
-        return {name: [each.path for each in folders] for name, folders in self._tables.items()}
-
-    def unused_folders(self) -> list[str]:
-        """Folders that no table needs any more; they may be expired while no load runs."""
-        used = {path for paths in self.locations().values() for path in paths}
-        stored = [
-            f"{self.root}/tables/{table}/{name}"
-            for table in SharedPath(self.spark, f"{self.root}/tables").children()
-            for name in SharedPath(self.spark, f"{self.root}/tables/{table}").children()
-        ]
+        """The files that make up each table, which any Parquet reader can use as they are."""
+        return {name: list(paths) for name, paths in self._tables.items()}
+
+    def unused_files(self) -> list[str]:
+        """Files that no table needs any more; they may be expired while no load runs."""
+        used = {path for paths in self._tables.values() for path in paths}
+        stored = SharedPath(self.spark, f"{self.root}/tables").files_below(".parquet")
         return [path for path in stored if path not in used]
 
+    def _paths(self, table: Table) -> list[str]:
+        return self._tables.get(table.name, [])
+
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/commits/{version:010d}.json")
 
-    def _commit(self, before: dict[str, list[_Folder]]) -> None:
-        """Publish the next manifest, on top of other jobs' commits if they concern other tables."""
-        written = {name: now for name, now in self._tables.items() if now != before.get(name)}
-        relied_on = self._consulted | written.keys()
-        while True:
-            try:
-                self._manifest(self._version + 1).publish_text(json.dumps(self._tables, indent=1))
-            except FileExistsError as conflict:
-                self.refresh()
-                changed = [name for name in relied_on if self._tables.get(name) != before.get(name)]
-                if changed:
-                    raise ConcurrentWriteError(f"another job changed {changed}") from conflict
-                self._tables |= written
-            else:
-                self._version += 1
-                return
-
-    def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
-        """All rows in the folders, with the bookkeeping columns, which plain files read as null."""
-        stored = Table(table.name, table.key, {**table.columns, _PLACE: "int", _DELETED: "boolean"})
-        if not folders:
-            return stored.empty(self.spark)
-        return self.spark.read.schema(stored.schema).parquet(*[each.path for each in folders])
-
-    def _not_overridden(self, table: Table, rows: DataFrame, folders: list[_Folder]) -> DataFrame:
-        """The rows whose key does not occur again in a later one of the folders."""
-        overriding = [folder for folder in folders[1:] if folder.overrides]
-        if not overriding:
-            return rows
-        later = self._scan(table, overriding).selectExpr(
-            *[f"{name} AS _later_{name}" for name in (*table.key, _PLACE)]
+    def _commit(self) -> None:
+        try:
+            self._manifest(self._version + 1).publish_text(json.dumps(self._tables, indent=1))
+        except FileExistsError as conflict:
+            raise ConcurrentWriteError(f"another job has written to {self.root}") from conflict
+        self._version += 1
+
+    def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return table.empty(self.spark)
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def _paths_holding(self, table: Table, keys: Keys) -> list[str]:
+        """The files with a row that matches. What was adopted counts as one, and always matches."""
+        own = [path for path in self._paths(table) if _is_own(path)]
+        names = set()
+        if own:
+            rows = self._scan(table, own).withColumn("_file", F.col("_metadata.file_name"))
+            found = keys.matching(rows, table.key).select("_file")
+            is_bounded = keys.are_few and set(table.key) <= set(keys.columns)
+            names = {name for (name,) in (found if is_bounded else found.distinct()).collect()}
+        return [p for p in self._paths(table) if not _is_own(p) or p.rpartition("/")[2] in names]
+
+    def _write(self, table: Table, rows: DataFrame, replacing: Collection[str]) -> DataFrame:
+        """Write sorted files, whose statistics and Bloom filters let a lookup skip most of them."""
+        group_rows = max(self._file_rows // _GROUPS_PER_FILE, 1)
+        options = {"maxRecordsPerFile": self._file_rows, "parquet.block.row.count.limit": group_rows}
+        for column in (*table.key, *table.lookups):
+            options[f"parquet.bloom.filter.expected.ndv#{column}"] = group_rows
+        # Written as the one value of a partition column, no rows give no file.
+        partition, value = _OWN_FOLDER.split("=")
+        ordered = (
+            table.conform(rows)
+            .withColumn(partition, F.lit(value))
+            .sortWithinPartitions(partition, *table.lookups, *table.key)
         )
-        same_key = " AND ".join(f"{name} = _later_{name}" for name in table.key)
-        is_later = f"zeroifnull({_PLACE}) < _later_{_PLACE}"
-        return rows.join(later, F.expr(f"{same_key} AND {is_later}"), "anti")
-
-    def _write(self, table: Table, rows: DataFrame, place: int, overrides: bool) -> _Folder:
-        """Write a folder that takes over from ``place`` on in the table's list."""
-        path = f"{self.root}/tables/{table.name}/{self._version + 1:010d}-{uuid4().hex}"
-        (rows.withColumn(_PLACE, F.lit(place)) if place else rows).write.parquet(path)
-        folder = _Folder(path, overrides)
-        self._tables[table.name] = [*self._tables.get(table.name, [])[:place], folder]
-        return folder
-
-    def _add(self, table: Table, rows: DataFrame, overrides: bool) -> DataFrame:
         with self.transaction():
-            place = len(self._tables.get(table.name, []))
-            folder = self._write(table, rows, place, overrides)
-            self._merge_if_due(table)
-        return _live(table, self._scan(table, [folder]))
-
-    def _merge_if_due(self, table: Table) -> None:
-        """Keep reads cheap. The first and largest folder is rewritten only when that pays off."""
-        first, *later = self._tables[table.name]
-        overrides = any(folder.overrides for folder in later)
-        too_many = len(later) >= MAX_FOLDERS
-        later_bytes = sum(SharedPath(self.spark, folder.path).size() for folder in later)
-        if not too_many and not (overrides and later_bytes >= LARGE_CHANGE_BYTES):
-            return
-        if later_bytes >= REWRITE_SHARE * SharedPath(self.spark, first.path).size():
-            self.compact(table)
-        elif too_many:
-            merged = self._not_overridden(table, self._scan(table, later), later)
-            self._write(table, merged, 1, overrides)
+            folder = f"{self.root}/tables/{table.name}/{self._version + 1:010d}-{uuid4().hex}"
+            ordered.write.options(**options).partitionBy(partition).parquet(folder)
+            written, outdated = SharedPath(self.spark, folder).files_below(".parquet"), {*replacing}
+            self._tables[table.name] = [p for p in self._paths(table) if p not in outdated] + written
+        return self._scan(table, written)
+
+
+def _in_ranges(table: Table, rows: DataFrame) -> DataFrame:
+    """A key's last column is the one that follows time, so recent rows come to share files."""
+    return table.conform(rows).repartitionByRange(*reversed(table.key))
 
 
-def _live(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.where(f"{_DELETED} IS NULL").selectExpr(*table.columns)
+def _is_own(path: str) -> bool:
+    return path.rpartition("/")[0].endswith(_OWN_FOLDER)

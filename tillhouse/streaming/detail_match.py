@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.envelopes import parse_envelopes
+from tillhouse.sources.keys import Keys
 from tillhouse.sources.pages import entries_of, parse_pages
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
@@ -44,9 +45,10 @@ def start_detail_match(
     )
 
     def apply_batch(batch: DataFrame) -> None:
-        known = warehouse.read(ORDER_SIGHTINGS, batch.select(key).distinct())
+        orders = Keys(batch.select(key)).only(*key)
+        sightings = batch.unionByName(warehouse.read(ORDER_SIGHTINGS, orders))
         earliest = [F.min(event).alias(event) for event in _EVENTS]
-        warehouse.upsert(ORDER_SIGHTINGS, batch.unionByName(known).groupBy(key).agg(*earliest))
+        warehouse.rewrite(ORDER_SIGHTINGS, orders, sightings.groupBy(key).agg(*earliest))
 
     events = listed.unionByName(requested, allowMissingColumns=True)
     return start_stream(ORDER_SIGHTINGS.name, events, warehouse, apply_batch, interval)

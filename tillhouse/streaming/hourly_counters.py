@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import hours, microseconds, start_of_hour
-from tillhouse.session import temporary_setting
+from tillhouse.operators.lookup import lookup
+from tillhouse.session import side_by_side, temporary_setting
 from tillhouse.sources.envelopes import usable_envelopes
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
-from tillhouse.tables import COUNT, ID, TIME, Table
+from tillhouse.tables import COUNT, ID, TEXT, TIME, Table
 
 TIMELY_HOURS = 2
 
@@ -31,6 +30,7 @@ UNTIMELY_ENVELOPES = Table(
         "order_id": ID,
         "restaurant_id": ID,
         "creation_date": TIME,
+        "reason": TEXT,
     },
 )
 
@@ -41,27 +41,39 @@ def start_hourly_counters(
     interval: str | None = None,
     landing_delay_hours: int = 0,
     state_partitions: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the counters, and a second query that keeps the envelopes which they leave out.
+) -> StreamingQuery:
+    """Count each usable envelope in `HOURLY_COUNTERS`, or else put it in `UNTIMELY_ENVELOPES`.
 
-    An envelope counts if it was fetched at most two hours after the order was placed. Envelopes
-    must land in the order of ``fetched_at``, give or take ``landing_delay_hours``.
+    An envelope is 'untimely' unless it was fetched at most two hours after the order was placed.
+    If it lands behind later fetches by more than ``landing_delay_hours``, its hour may have been
+    closed and forgotten; the reason is then 'hour_closed'.
 
     The first start fixes the number of ``state_partitions``. A few hours of orders need far fewer
     than the loads' shuffles do, so the default is one per core.
     """
-    orders = usable_envelopes(envelopes, {})
+    orders = usable_envelopes(envelopes, {}).withColumn("hour_start", start_of_hour("creation_date"))
     counters = _counters(orders.where(_is_timely()), landing_delay_hours)
-    untimely = UNTIMELY_ENVELOPES.conform(orders.where(~_is_timely()))
-
-    def set_aside(batch: DataFrame) -> None:
-        warehouse.insert_absent(UNTIMELY_ENVELOPES, batch.distinct())
 
-    update = partial(warehouse.upsert, HOURLY_COUNTERS)
+    def apply_batch(batch: DataFrame) -> None:
+        counted = batch.where("fetch_id IS NULL")
+        open_hours = counted.selectExpr(*HOURLY_COUNTERS.key, "true AS is_open")
+        reason = F.when(~_is_timely(), "untimely").when(F.isnull("is_open"), "hour_closed")
+        left_out = (
+            lookup(batch.dropna(subset="fetch_id"), open_hours, HOURLY_COUNTERS.key, "fetch_id")
+            .withColumn("reason", reason)
+            .dropna(subset="reason")
+        )
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.rewrite(HOURLY_COUNTERS, open_hours.drop("is_open"), counted),
+            lambda: warehouse.insert_absent(UNTIMELY_ENVELOPES, left_out.distinct()),
+        )
+
+    # A batch holds its envelopes beside the hours that they reached, so that none goes unnoticed.
+    both = counters.drop("event_hour").unionByName(orders, allowMissingColumns=True)
     partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
     with temporary_setting(warehouse.spark, "spark.sql.shuffle.partitions", partitions):
-        live = start_stream(HOURLY_COUNTERS.name, counters, warehouse, update, interval, "update")
-    return [live, start_stream(UNTIMELY_ENVELOPES.name, untimely, warehouse, set_aside, interval)]
+        return start_stream(HOURLY_COUNTERS.name, both, warehouse, apply_batch, interval, "update")
 
 
 def _is_timely() -> Column:
@@ -73,14 +85,17 @@ def _counters(timely: DataFrame, landing_delay_hours: int) -> DataFrame:
 
     Streams have no distinct count, and dropping an order's repeats would also drop a corrected
     time. So each envelope gives two observations, its id and its time, deduplicated separately.
+    A third, the batch's own time, makes an open hour show in every batch that has a part in it.
     """
     group = ["restaurant_id", "hour_start", "event_hour"]
     # Watermarks need a zoned timestamp. The extra hour keeps the oldest open hour above the mark.
     event_hour = F.timestamp_micros(microseconds("hour_start"))
+    observations = """stack(
+        3, order_id, NULL, NULL, NULL, creation_date, NULL, NULL, NULL, current_timestamp()
+    ) AS (seen_id, seen_time, seen_in_batch)"""
     return (
-        timely.withColumn("hour_start", start_of_hour("creation_date"))
-        .withColumn("event_hour", event_hour)
-        .selectExpr(*group, "stack(2, order_id, NULL, NULL, creation_date) AS (seen_id, seen_time)")
+        timely.withColumn("event_hour", event_hour)
+        .selectExpr(*group, observations)
         .withWatermark("event_hour", f"{TIMELY_HOURS + landing_delay_hours + 1} hours")
         .dropDuplicates()
         .groupBy(group)

@@ -16,10 +16,11 @@ from tillhouse.functions.customers import customer_segment
 from tillhouse.functions.orders import sales_of
 from tillhouse.functions.times import day_of
 from tillhouse.operators.customer_dimension import lifetime_metrics
-from tillhouse.operators.merge import last_per_key, superseding
+from tillhouse.operators.merge import last_per_key
 from tillhouse.operators.restaurant_metrics import DAY_METRIC_INPUTS, day_metrics
 from tillhouse.session import side_by_side
 from tillhouse.sources.envelopes import FETCH_ORDER, ORDER_FIELDS, envelope_fields, usable_envelopes
+from tillhouse.sources.keys import Keys
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
@@ -55,7 +56,7 @@ LIVE_CUSTOMERS = Table(
 def _order_state(metrics: Table, *columns: str) -> Table:
     kinds = {**ORDERS.columns, "day": DAY}
     kept = {name: kinds[name] for name in (*columns, *FETCH_ORDER)}
-    return Table(f"{metrics.name}_orders", ORDERS.key, kept)
+    return Table(f"{metrics.name}_orders", ORDERS.key, kept, lookups=tuple(metrics.key))
 
 
 _DAY_ORDERS = _order_state(LIVE_RESTAURANT_DAYS, *DAY_METRIC_INPUTS)
@@ -119,13 +120,11 @@ def _apply_batch(
     summarise: Callable[[DataFrame], DataFrame],
     batch: DataFrame,
 ) -> None:
-    latest = last_per_key(batch, state.key, FETCH_ORDER)
-    previous = warehouse.read(state, latest.select(state.key))
-    groups = latest.select(metrics.key).union(previous.select(metrics.key)).distinct()
+    order_ids = Keys(batch.select(state.key)).only(*state.key)
+    versions = batch.union(warehouse.read(state, order_ids))
     touched, _ = side_by_side(
         warehouse.spark,
-        lambda: materialize(groups),
-        lambda: warehouse.upsert(state, superseding(latest, previous, state.key, FETCH_ORDER)),
+        lambda: Keys(materialize(versions.select(metrics.key).distinct())),
+        lambda: warehouse.rewrite(state, order_ids, last_per_key(versions, state.key, FETCH_ORDER)),
     )
-    rows = summarise(warehouse.read(state, touched))
-    warehouse.upsert(metrics, rows, delete=touched.join(rows, metrics.key, "anti"))
+    warehouse.rewrite(metrics, touched, summarise(warehouse.read(state, touched)))

@@ -7,16 +7,20 @@ per batch, so a second delivery changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.scratch import materialize, scratch_scope
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import ConcurrentWriteError, Warehouse
 
 Job = StreamingQuery | Sequence[StreamingQuery]
 
+# So often a batch is applied while other jobs keep committing to the warehouse before it.
+_ATTEMPTS = 5
+
 
 def start_stream(
     name: str,
@@ -36,8 +40,14 @@ def start_stream(
     def write(batch: DataFrame, _: int) -> None:
         with scratch_scope(warehouse.spark):
             rows = materialize(batch, warehouse.spark)
-            with warehouse.transaction():
-                apply_batch(rows)
+            for _ in range(_ATTEMPTS - 1):
+                with suppress(ConcurrentWriteError):
+                    return commit(rows)
+            commit(rows)
+
+    def commit(rows: DataFrame) -> None:
+        with warehouse.transaction():
+            apply_batch(rows)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (

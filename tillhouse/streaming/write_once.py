@@ -14,6 +14,7 @@ from tillhouse.functions.times import start_of_hour
 from tillhouse.operators.facts import REQUIRED_OF_PAYMENT, first_sound_payments, lacks_any
 from tillhouse.operators.merge import first_per_key
 from tillhouse.sources.envelopes import envelope_fields, usable_envelopes
+from tillhouse.sources.keys import Keys
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
 from tillhouse.tables import ID, INT, MONEY, ORDERS, TIME, Table
@@ -53,8 +54,12 @@ def start_new_orders(
     orders = NEW_ORDERS.conform(usable_envelopes(envelopes, envelope_fields("total")))
 
     def apply_batch(batch: DataFrame) -> None:
+        order_ids = Keys(batch.select("order_id"))
+        stored, passed_on = (
+            warehouse.read(table, order_ids).select("order_id") for table in (ORDERS, NEW_ORDERS)
+        )
         first = first_per_key(batch, NEW_ORDERS.key, ["fetch_id"])
-        warehouse.insert_absent(NEW_ORDERS, warehouse.absent(ORDERS, first))
+        warehouse.append(NEW_ORDERS, first.join(stored.union(passed_on), "order_id", "anti"))
 
     return start_stream(NEW_ORDERS.name, orders, warehouse, apply_batch, interval)
 

@@ -21,11 +21,15 @@ TIME = "timestamp_ntz"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, the columns that identify a row, and the Spark type of each column."""
+    """A table's name, the columns that identify a row, and the Spark type of each column.
+
+    ``lookups`` are other columns by which loads search the table; its files are laid out for them.
+    """
 
     name: str
     key: list[str]
     columns: Mapping[str, str]
+    lookups: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -55,6 +59,19 @@ PAGES = Table(
     ["page_id"],
     {"page_id": ID, "restaurant_id": ID, "page_index": INT, "fetched_at": TIME, "body": TEXT},
 )
+LOGINS = Table(
+    "service_logins",
+    ["login_id"],
+    {"login_id": ID, "account_id": ID, "requested_at": TIME, "http_status": INT, "body": TEXT},
+)
+
+# The accounts that the service is polled with. The restaurant is noted by hand.
+
+ACCOUNTS = Table(
+    "service_accounts",
+    ["account_id"],
+    {"account_id": ID, "restaurant_id": ID, "login": TEXT, "active": FLAG},
+)
 
 # Operational tables. A row remembers the fetch that wrote it, so that an older response which
 # lands late cannot undo a newer one. Rows taken over from another system have nulls there.
@@ -159,6 +176,7 @@ ORDERS = Table(
         "review_message": TEXT,
         **LINEAGE,
     },
+    lookups=("restaurant_id", "customer_id"),
 )
 PAYMENTS = Table(
     "order_payments",
@@ -179,6 +197,7 @@ PAYMENTS = Table(
         "status": INT,
         **LINEAGE,
     },
+    lookups=("order_id",),
 )
 OPERATIONAL = (RESTAURANTS, CUSTOMERS, PROMOTIONS, ADDRESSES, ORDERS, PAYMENTS)
 
@@ -188,6 +207,7 @@ LEDGER = Table(
     "processed_orders",
     ["mark_id"],
     {"mark_id": ID, "order_id": ID, "restaurant_id": ID, "fact_type": TEXT, "processed_date": TIME},
+    lookups=("order_id",),
 )
 CHECKPOINTS = Table(
     "sync_checkpoints",
@@ -219,12 +239,23 @@ CUSTOMER_VERSIONS = Table(
         "is_current": FLAG,
     },
 )
+CYCLE_COUNTS = ("pages_read", "failed_pages", "skipped", "failed", "loaded", "star_loaded")
+CYCLE_REPORTS = Table(
+    "sync_cycle_reports",
+    ["restaurant_id", "cycle_time"],
+    {"restaurant_id": ID, "cycle_time": TIME, **dict.fromkeys(CYCLE_COUNTS, COUNT)},
+)
 
 # Rows that were set aside, each with the reason.
 
 REJECTED_ENVELOPES = Table(
     "rejected_envelopes", ["fetch_id"], {**ENVELOPES.columns, "reason": TEXT}
 )
+FAILED_PAGES = Table(
+    "failed_pages",
+    ["page_id"],
+    {"page_id": ID, "restaurant_id": ID, "page_index": INT, "cycle_time": TIME},
+)
 FAILED_ORDERS = Table(
     "failed_orders",
     ["restaurant_id", "order_id"],
@@ -234,6 +265,7 @@ REJECTED_ORDERS = Table(
     "rejected_orders",
     ["order_id"],
     {"order_id": ID, "restaurant_id": ID, "customer_id": ID, "reason": TEXT},
+    lookups=("restaurant_id", "customer_id"),
 )
 REJECTED_PAYMENTS = Table(
     "rejected_payments", ["payment_id"], {"payment_id": ID, "order_id": ID, "reason": TEXT}
@@ -287,6 +319,7 @@ DIM_CUSTOMER = Table(
         "customer_tenure_days": INT,
         "customer_segment": TEXT,
     },
+    lookups=("customer_id",),
 )
 # Exists only in a warehouse whose customer dimension keeps history.
 CUSTOMER_HISTORY_START = Table("customer_history_start", ["kept_since"], {"kept_since": TIME})
@@ -395,6 +428,8 @@ FACT_CUSTOMER_METRICS = Table(
         "order_frequency_days": REAL,
     },
 )
+# Kept with each day, so that the cumulative rating can be restated without reading old orders.
+RATING_TOTALS = ("rating_sum", "midnight_reviews", "midnight_rating_sum")
 FACT_RESTAURANT_METRICS = Table(
     "fact_restaurant_metrics",
     ["restaurant_id", "day"],
@@ -421,7 +456,22 @@ FACT_RESTAURANT_METRICS = Table(
         "daily_reviews_count": COUNT,
         "daily_avg_rating": REAL,
         "cumulative_avg_rating": REAL,
+        **dict.fromkeys(RATING_TOTALS, COUNT),
     },
 )
+# The rows of each metric fact that have such a null key, until the member arrives.
+UNRESOLVED_KEYS = {
+    FACT_CUSTOMER_METRICS: Table(
+        "unresolved_customer_metrics",
+        ["order_id"],
+        {"order_id": ID, "customer_id": ID, "restaurant_id": ID, "day": DAY, "reason": TEXT},
+        lookups=("restaurant_id", "customer_id"),
+    ),
+    FACT_RESTAURANT_METRICS: Table(
+        "unresolved_restaurant_metrics",
+        ["restaurant_id", "day"],
+        {"restaurant_id": ID, "day": DAY, "reason": TEXT},
+    ),
+}
 DIMENSIONS = (DIM_DATETIME, DIM_RESTAURANT, DIM_CUSTOMER, DIM_PROMOTION, DIM_PAYMENT_METHOD)
 FACTS = (FACT_ORDERS, FACT_PAYMENTS, FACT_CUSTOMER_METRICS, FACT_RESTAURANT_METRICS)
