@@ -49,7 +49,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, run, tiny_data, tmp_
     assert list(published_folders(spark, str(tmp_path / "report"))) == [202505]
 
     run("compact")
-    folders = [{path.rpartition("/")[0] for path in each} for each in warehouse.locations().values()]
+    folders = [{at.rpartition("/")[0] for at in each} for each in warehouse.locations().values()]
     assert max(map(len, folders)) == 1
 
 

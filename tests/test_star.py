@@ -185,7 +185,7 @@ def test_the_audit_finds_exactly_the_keys_without_a_member(updated, tmp_path):
     assert values(violated) == [("fact_orders_promotion_key", 1, 1)]
 
 
-def test_a_batch_writes_the_same_tables_whether_or_not_the_star_was_built(stored, updated, tmp_path):
+def test_a_batch_writes_the_same_tables_with_or_without_a_built_star(stored, updated, tmp_path):
     """Orders 2 and 10 have several versions, of which the facts must hold the first."""
     unbuilt = stored.branch(str(tmp_path))
     apply_batch(unbuilt)
@@ -208,8 +208,11 @@ def test_metric_rows_without_a_member_are_listed_until_it_arrives(loaded, update
 def test_the_audit_of_the_input_tables_counts_the_keyless_metric_rows(spark, small_data):
     checks = star_integrity_report(spark, small_data).collect()
     expected = database(small_data).sql(
-        """SELECT count(*) FILTER (c.customer_id IS NULL), count(*) FILTER (r.restaurant_id IS NULL),
-            count(DISTINCT (o.restaurant_id, o.creation_date::DATE)) FILTER (r.restaurant_id IS NULL)
+        """SELECT
+            count(*) FILTER (c.customer_id IS NULL),
+            count(*) FILTER (r.restaurant_id IS NULL),
+            count(DISTINCT (o.restaurant_id, o.creation_date::DATE))
+                FILTER (r.restaurant_id IS NULL)
         FROM restaurant_orders o
         LEFT JOIN restaurants r USING (restaurant_id)
         LEFT JOIN restaurant_customers c USING (customer_id)

@@ -158,7 +158,7 @@ def test_a_late_envelope_corrects_versions_and_the_others_keep_their_keys(wareho
         catch_up(customer_versions.start_customer_versions(warehouse, landing.with_rows(*batch)))
         versions = warehouse.read(customer_versions.LIVE_CUSTOMER_VERSIONS)
         assert values(versions, "version", "customer_key", "full_name", "is_current") == [
-            (number, *version, number == len(expected)) for number, version in enumerate(expected, 1)
+            (number, *each, number == len(expected)) for number, each in enumerate(expected, 1)
         ]
 
 

@@ -70,7 +70,8 @@ def test_keys_match_as_wholes_and_never_by_a_null(spark, monkeypatch, few_keys):
     monkeypatch.setattr("tillhouse.sources.keys.FEW_KEYS", few_keys)
     shape, wanted = "id bigint, name string", [(1, "it's \\"), (2, "b")]
     others = [(None, "b"), (1, None), (1, "b")]
-    rows, keys = frame(spark, shape, wanted + others), Keys(frame(spark, shape, wanted + others[:2]))
+    rows = frame(spark, shape, wanted + others)
+    keys = Keys(frame(spark, shape, wanted + others[:2]))
     assert values(keys.matching(rows, ["id"])) == wanted
     assert values(keys.others(rows, ["id"])) == others
 

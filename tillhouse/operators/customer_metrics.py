@@ -77,7 +77,7 @@ def _past_in_hours(sales: DataFrame, hours: DataFrame) -> DataFrame:
 
 
 def _past_in_crowded_hours(sales: DataFrame, hours: DataFrame) -> DataFrame:
-    """The same, with each hour cut into blocks: a bulk import can put any number of orders in one."""
+    """The same, with each hour cut into blocks: a bulk import can crowd one without limit."""
     ordering = Ordering(by=_HOUR, order=["creation_date"])
     instants = ordering.split(
         sales.groupBy(_INSTANT).agg(

@@ -43,7 +43,7 @@ class KeySample:
 
     @cached_property
     def _frequent(self) -> dict[int, list[tuple[int, str]]]:
-        """By key: each number of salts, a power of two, with the hashes of the values that get it."""
+        """By key: each number of salts, a power of two, with the hashed values that get it."""
         hashes = F.posexplode(F.array(*[F.xxhash64(*key) for key in self._keys]))
         sample = self.rows.sample(SAMPLED_SHARE, seed=0).select(hashes.alias("key", "value"))
         counts = sample.groupBy("key", "value").count()

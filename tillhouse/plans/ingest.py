@@ -33,7 +33,8 @@ def merge_latest(warehouse: Warehouse, table: Table, envelopes: DataFrame) -> Me
     keys = Keys(offered.select(table.key))
     with warehouse.transaction():
         previous = warehouse.read(table, keys)
-        warehouse.rewrite(table, keys, last_per_key(offered.union(previous), table.key, FETCH_ORDER))
+        latest = last_per_key(offered.union(previous), table.key, FETCH_ORDER)
+        warehouse.rewrite(table, keys, latest)
     return Merge(offered, keys, previous, superseding(offered, previous, table.key, FETCH_ORDER))
 
 

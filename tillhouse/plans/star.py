@@ -61,7 +61,7 @@ CONTROL_AMOUNTS = {
     FACT_PAYMENTS: "total_amount",
     FACT_RESTAURANT_METRICS: "total_revenue",
 }
-_REQUIRED_KEYS = [key for table, key in SURROGATE_KEYS.items() if table is not DIM_PROMOTION]
+_REQUIRED_KEYS = set(SURROGATE_KEYS.values()) - {"promotion_key"}
 # What the customer dimension, the customer metrics and the ledger need of an order.
 _HISTORY_COLUMNS = [
     "order_id",
@@ -172,7 +172,7 @@ def star_integrity(warehouse: Warehouse) -> DataFrame:
         if key in fact.columns and parent is not fact
     ]
     present = [
-        not_null_checks(fact.name, read(fact), [key for key in _REQUIRED_KEYS if key in fact.columns])
+        not_null_checks(fact.name, read(fact), sorted(_REQUIRED_KEYS & fact.columns.keys()))
         for fact in FACTS
     ]
     return reduce(DataFrame.union, unique + linked + present)
@@ -217,7 +217,9 @@ def _update_star(
         side_by_side(
             spark,
             orders_then_payments,
-            lambda: metrics.refresh_customer_metrics(warehouse, touched.rows, their_orders, changed),
+            lambda: metrics.refresh_customer_metrics(
+                warehouse, touched.rows, their_orders, changed
+            ),
         )
 
     orders, changed, (touched, customer_ids, their_orders), _ = side_by_side(

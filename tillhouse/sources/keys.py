@@ -70,7 +70,7 @@ class Keys:
             if self._first_rows is None and self._wider is not None and self._wider.are_few:
                 self._first_rows = self._wider._look()
             elif self._first_rows is None:
-                texts = self.rows.selectExpr(*[f"string({name}) AS {name}" for name in self.columns])
+                texts = self.rows.select([F.col(name).cast("string") for name in self.columns])
                 self._first_rows = [row.asDict() for row in texts.take(FEW_KEYS + 1)]
             return self._first_rows
 

@@ -249,7 +249,10 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, replacing: Collection[str]) -> DataFrame:
         """Write sorted files, whose statistics and Bloom filters let a lookup skip most of them."""
         group_rows = max(self._file_rows // _GROUPS_PER_FILE, 1)
-        options = {"maxRecordsPerFile": self._file_rows, "parquet.block.row.count.limit": group_rows}
+        options = {
+            "maxRecordsPerFile": self._file_rows,
+            "parquet.block.row.count.limit": group_rows,
+        }
         for column in (*table.key, *table.lookups):
             options[f"parquet.bloom.filter.expected.ndv#{column}"] = group_rows
         # Written as the one value of a partition column, no rows give no file.
@@ -263,7 +266,8 @@ class Warehouse:
             folder = f"{self.root}/tables/{table.name}/{self._version + 1:010d}-{uuid4().hex}"
             ordered.write.options(**options).partitionBy(partition).parquet(folder)
             written, outdated = SharedPath(self.spark, folder).files_below(".parquet"), {*replacing}
-            self._tables[table.name] = [p for p in self._paths(table) if p not in outdated] + written
+            kept = [path for path in self._paths(table) if path not in outdated]
+            self._tables[table.name] = kept + written
         return self._scan(table, written)
 
 

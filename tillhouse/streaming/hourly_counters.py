@@ -51,7 +51,8 @@ def start_hourly_counters(
     The first start fixes the number of ``state_partitions``. A few hours of orders need far fewer
     than the loads' shuffles do, so the default is one per core.
     """
-    orders = usable_envelopes(envelopes, {}).withColumn("hour_start", start_of_hour("creation_date"))
+    hour_start = start_of_hour("creation_date")
+    orders = usable_envelopes(envelopes, {}).withColumn("hour_start", hour_start)
     counters = _counters(orders.where(_is_timely()), landing_delay_hours)
 
     def apply_batch(batch: DataFrame) -> None:
