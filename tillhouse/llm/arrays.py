@@ -75,3 +75,12 @@ def concatenated(texts: pa.Array) -> bytes:
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def as_uint32_bytes(lists: pa.Array) -> pa.Array:
+    """Each list of numbers as one binary value of little-endian unsigned 32-bit integers."""
+    numbers = lists.flatten().to_numpy().astype("<u4")
+    offsets = (4 * offsets_of(list_lengths(lists))).astype(np.int32)
+    return pa.Array.from_buffers(
+        pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
+    )

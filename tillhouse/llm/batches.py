@@ -36,7 +36,7 @@ def sliced_udf(
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in slices(_sizes(columns[0])):
+            for rows in slices(byte_sizes(columns[0])):
                 yield function(*[column[rows] for column in columns])
 
     apply.__name__ = function.__name__
@@ -65,7 +65,8 @@ def valid_text(column: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def _sizes(column: pa.Array) -> np.ndarray:
+def byte_sizes(column: pa.Array) -> np.ndarray:
+    """The bytes in each row of a column of texts, or of lists of numbers."""
     if pa.types.is_list(column.type):
         return list_lengths(column) * column.type.value_type.byte_width
     return byte_lengths(column)

@@ -41,10 +41,6 @@ class TreeEncoder:
         self._leaf_chars = leaf_chars
         self._tokenizer = spark.sparkContext.broadcast(ColumnTokenizer.from_file(tokenizer_file))
 
-    @property
-    def vocabulary_size(self) -> int:
-        return self._tokenizer.value.vocabulary_size
-
     def encode(self, documents: DataFrame) -> DataFrame:
         """``doc_id`` and ``ids`` of each row, repeated rows and null ids included.
 

@@ -7,7 +7,6 @@ which is enough to compare two runs or two implementations.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +25,7 @@ from tillhouse.llm.language_id import identify_languages, train_language_tagger
 from tillhouse.llm.language_model import score_documents, train_language_model
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.token_files import read_token_files, write_token_files
-from tillhouse.llm.tokenizer import tokenizer_path
+from tillhouse.llm.tokenizer import ColumnTokenizer, tokenizer_path
 from tillhouse.sources.scratch import scratch_path
 
 END_OF_DOCUMENT = 2
@@ -65,20 +64,18 @@ def packed_token_files(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as bit-packed ids in the scratch folder, and report what is read back."""
-    encoder = TreeEncoder(spark, tokenizer_path(DEFAULT_TOKENIZER, tokenizer_dir))
-    folder = scratch_path(spark, "tokens")
+    tokenizer = ColumnTokenizer.from_file(tokenizer_path(DEFAULT_TOKENIZER, tokenizer_dir))
+    shared, folder = spark.sparkContext.broadcast(tokenizer), scratch_path(spark, "tokens")
     write_token_files(
         read_corpus_table(spark, data_dir, "documents"),
-        encoder.encode_leaf(valid_text("text")),
+        valid_text("text"),
         folder,
-        encoder.vocabulary_size,
+        tokenizer.vocabulary_size,
         END_OF_DOCUMENT,
+        encode=lambda texts: shared.value.encode(texts),
     )
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sliced_udf(spark, _ids_crc32, "bigint")("ids").alias("ids_crc32"),
+    return read_token_files(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
@@ -167,7 +164,3 @@ def _as_uint32(lists: pa.Array) -> Iterator[bytes]:
 
 def _ids_sha256(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids).hexdigest() for ids in _as_uint32(lists)], pa.string())
-
-
-def _ids_crc32(lists: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids) for ids in _as_uint32(lists)], pa.int64())

@@ -12,7 +12,7 @@ index count. So a lost executor or a repeated task leaves at most some unlisted
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from urllib.parse import quote
@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import list_array, list_lengths, offsets_of
-from tillhouse.llm.batches import slices
+from tillhouse.llm.arrays import as_uint32_bytes, list_array, list_lengths, offsets_of
+from tillhouse.llm.batches import SLICE_BYTES, byte_sizes, slices
 from tillhouse.llm.bit_packing import BLOCK_IDS, PackedReader, PackedWriter, bits_for
 from tillhouse.session import ship_library
 from tillhouse.sources.files import SharedPath
@@ -39,17 +39,18 @@ _LISTING = "shard string, shard_start bigint"
 
 def write_token_files(
     documents: DataFrame,
-    ids: Column,
+    content: Column,
     folder: str,
     vocabulary_size: int,
     end_id: int | None = None,
+    encode: Callable[[pa.Array], pa.Array] | None = None,
     shard_ids: int = SHARD_IDS,
     block_ids: int = BLOCK_IDS,
 ) -> None:
-    """Write the ``ids`` of all documents in ascending ``doc_id``, each followed by ``end_id``.
+    """Write the ids of all documents in ascending ``doc_id``, each followed by ``end_id``.
 
-    ``ids`` is evaluated once, after the sort, so it may be a costly expression such as a
-    tokenizer. A shard ends with the document that takes it to about ``shard_ids``.
+    ``content`` is an array of ids, or a text that ``encode`` turns into one in the task that
+    writes it. A shard ends with the document that takes it to about ``shard_ids``.
 
     Every row is written: null ``doc_id`` first, and rows that share one next to each other. A null
     list has no ids. A null id, or one that does not fit, fails the job. ``folder`` must be new.
@@ -64,12 +65,13 @@ def write_token_files(
         location=_shard_location(spark, folder),
         bits=bits_for(vocabulary_size),
         end_id=end_id,
+        encode=encode,
         shard_ids=shard_ids,
         block_ids=block_ids,
     )
     in_order = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = in_order.select(F.col("doc_id").cast("long"), ids.alias("ids"))
-    encoded.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
+    contents = in_order.select(F.col("doc_id").cast("long"), content.alias("content"))
+    contents.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
 
     # One row per shard: under a million for a hundred terabytes of text.
     sizes = _index(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
@@ -77,21 +79,25 @@ def write_token_files(
     sizes.select("shard", before.alias("shard_start")).write.parquet(f"{folder}/listing")
 
 
-def read_token_files(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, only: Column | None = None, as_bytes: bool = False
+) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all documents before it) and ``ids`` of each document.
 
     ``only`` is a condition on ``doc_id``; blocks that hold no such document are not read.
+    With ``as_bytes``, ``ids`` is not an array but little-endian unsigned 32-bit integers.
     """
     ship_library(spark)
     index = _index(spark, folder)
     placed = (index if only is None else index.where(only)).join(
         spark.read.schema(_LISTING).parquet(f"{folder}/listing"), "shard"
     )
-    read = partial(_read_shards, location=_shard_location(spark, folder))
+    read = partial(_read_shards, location=_shard_location(spark, folder), as_bytes=as_bytes)
+    ids_type = "binary" if as_bytes else "array<int>"
     return (
         placed.withColumn("start", F.col("shard_start") + F.col("offset"))
         .sortWithinPartitions("shard", "offset", "n_tokens")
-        .mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+        .mapInArrow(read, f"doc_id bigint, start bigint, ids {ids_type}")
     )
 
 
@@ -110,6 +116,7 @@ def _write_shards(
     location: str,
     bits: int,
     end_id: int | None,
+    encode: Callable[[pa.Array], pa.Array] | None,
     shard_ids: int,
     block_ids: int,
 ) -> Iterator[pa.RecordBatch]:
@@ -117,12 +124,13 @@ def _write_shards(
     task, attempt = TaskContext.get().partitionId(), uuid4().hex[:12]
     writer, shard, shards = None, "", 0
     for batch in batches:
-        for rows in slices(list_lengths(batch["ids"]), min(_SLICE_IDS, shard_ids)):
+        for rows in slices(byte_sizes(batch["content"]), min(SLICE_BYTES, shard_ids)):
             if writer is None:
                 shard, shards = f"{task:07d}-{shards:05d}-{attempt}.tok", shards + 1
                 stream = system.open_output_stream(f"{folder}/{shard}")
                 writer = PackedWriter(stream, bits, block_ids)
-            ids, lengths = _ended(batch["ids"][rows], end_id)
+            content = batch["content"][rows]
+            ids, lengths = _ended(encode(content) if encode else content, end_id)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],
@@ -147,7 +155,9 @@ def _ended(lists: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]
     return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
 
-def _read_shards(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+def _read_shards(
+    batches: Iterator[pa.RecordBatch], location: str, as_bytes: bool
+) -> Iterator[pa.RecordBatch]:
     system, folder = fs.FileSystem.from_uri(location)
     for batch in batches:
         for run in _adjacent_runs(batch):
@@ -157,6 +167,7 @@ def _read_shards(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[p
                     offsets = offsets_of(run["n_tokens"][rows].to_numpy())
                     ids = reader.read(run["offset"][rows.start].as_py(), int(offsets[-1]))
                     lists = list_array(offsets, ids.view(np.int32))
+                    lists = as_uint32_bytes(lists) if as_bytes else lists
                     yield run[rows].select(["doc_id", "start"]).append_column("ids", lists)
 
 
