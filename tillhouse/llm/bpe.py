@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import common_prefix
+from tillhouse.llm.arrays import as_uint32_bytes, common_prefix, struct_array
 from tillhouse.llm.batches import sliced_udf, valid_text
 from tillhouse.llm.tokenizer import ColumnTokenizer
 from tillhouse.session import shuffle_partitions
@@ -41,24 +42,26 @@ class TreeEncoder:
         self._leaf_chars = leaf_chars
         self._tokenizer = spark.sparkContext.broadcast(ColumnTokenizer.from_file(tokenizer_file))
 
-    def encode(self, documents: DataFrame) -> DataFrame:
+    def encode(
+        self, documents: DataFrame, round_trip: bool = False, as_bytes: bool = False
+    ) -> DataFrame:
         """``doc_id`` and ``ids`` of each row, repeated rows and null ids included.
 
         Null and empty texts have no ids. A text that fits in one leaf is not shuffled.
+        ``round_trip`` adds ``decoded``, which saves the second Python worker that `decode` takes.
+        With ``as_bytes``, ``ids`` is not an array but little-endian unsigned 32-bit integers.
         """
-        texts = documents.select("doc_id", valid_text("text").alias("text"))
-        is_leaf = F.octet_length("text") <= self._leaf_chars
-        short = texts.where(is_leaf).select("doc_id", self.encode_leaf("text").alias("ids"))
-        return short.unionByName(self._encode_in_pieces(texts.where(~is_leaf)))
-
-    def encode_leaf(self, text: str | Column) -> Column:
-        """The ids of a column of texts, each encoded in one piece where it lies."""
-        tokenizer = self._tokenizer
+        tokenizer, output = self._tokenizer, _Output(self._tokenizer, round_trip, as_bytes)
 
-        def encode_leaf(texts: pa.Array) -> pa.Array:
-            return tokenizer.value.encode(texts)
+        def encode_whole(texts: pa.Array) -> pa.Array:
+            return output.of(tokenizer.value.encode(texts))
 
-        return sliced_udf(self._spark, encode_leaf, _IDS)(text)
+        texts = documents.select("doc_id", valid_text("text").alias("text"))
+        is_leaf = F.octet_length("text") <= self._leaf_chars
+        encoded = sliced_udf(self._spark, encode_whole, output.schema)("text")
+        short = texts.where(is_leaf).select("doc_id", encoded.alias("encoded"))
+        long = self._encode_in_pieces(texts.where(~is_leaf), output)
+        return short.unionByName(long).select("doc_id", "encoded.*")
 
     def decode(self, ids: str | Column) -> Column:
         """The text of a column of ids, with special tokens kept; empty for null."""
@@ -69,13 +72,16 @@ class TreeEncoder:
 
         return sliced_udf(self._spark, decode, "string")(ids)
 
-    def _encode_in_pieces(self, texts: DataFrame) -> DataFrame:
+    def _encode_in_pieces(self, texts: DataFrame, output: _Output) -> DataFrame:
         tokenizer, leaf_chars = self._tokenizer, self._leaf_chars
 
         def cut(whole: pa.Array) -> pa.Array:
             leaves = [halve(text, leaf_chars) for text in whole.to_pylist()]
             return pa.array(leaves, pa.list_(pa.string()))
 
+        def encode_leaves(leaves: pa.Array) -> pa.Array:
+            return tokenizer.value.encode(leaves)
+
         def encode_all(pieces: list[str]) -> list[np.ndarray]:
             return [ids.values.to_numpy() for ids in tokenizer.value.encode(pa.array(pieces))]
 
@@ -84,7 +90,7 @@ class TreeEncoder:
                 _as_pieces(text.as_py(), leaf_lengths.as_py(), leaf_ids.values)
                 for text, leaf_lengths, leaf_ids in zip(whole, lengths, ids)
             ]
-            return pa.array(concatenate(trees, encode_all), pa.list_(pa.int32()))
+            return output.of(pa.array(concatenate(trees, encode_all), pa.list_(pa.int32())))
 
         # The digest tells apart rows that share an id. Repeated rows are encoded once.
         document = ["doc_id", "digest"]
@@ -97,20 +103,38 @@ class TreeEncoder:
             .agg(F.count("*").alias("copies"))
         )
         gathered = (
-            leaves.withColumn("ids", self.encode_leaf("text"))
+            leaves.withColumn("ids", sliced_udf(self._spark, encode_leaves, _IDS)("text"))
             .groupBy(*document, "copies")
             .agg(F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("leaves"))
         )
-        joined = sliced_udf(self._spark, join_leaves, _IDS)(
+        joined = sliced_udf(self._spark, join_leaves, output.schema)(
             F.array_join("leaves.text", ""), F.transform("leaves.text", F.length), "leaves.ids"
         )
         return (
-            gathered.select("doc_id", "copies", joined.alias("ids"))
+            gathered.select("doc_id", "copies", joined.alias("encoded"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select("doc_id", "ids")
+            .select("doc_id", "encoded")
         )
 
 
+@dataclass(frozen=True)
+class _Output:
+    """The columns that a task hands back for the final ids of some documents."""
+
+    tokenizer: Broadcast[ColumnTokenizer]
+    round_trip: bool
+    as_bytes: bool
+
+    @property
+    def schema(self) -> str:
+        ids = "ids binary" if self.as_bytes else f"ids {_IDS}"
+        return f"{ids}, decoded string" if self.round_trip else ids
+
+    def of(self, ids: pa.Array) -> pa.Array:
+        decoded = {"decoded": self.tokenizer.value.decode(ids)} if self.round_trip else {}
+        return struct_array(ids=as_uint32_bytes(ids) if self.as_bytes else ids, **decoded)
+
+
 @dataclass(frozen=True)
 class Piece:
     """The ids of ``text[start:end]``, encoded without what surrounds it."""

@@ -6,14 +6,10 @@ which is enough to compare two runs or two implementations.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import sliced_udf, valid_text
+from tillhouse.llm.batches import valid_text
 from tillhouse.llm.bpe import TreeEncoder
 from tillhouse.llm.chat import masked_text, parse_turns
 from tillhouse.llm.decontamination import find_contamination
@@ -52,11 +48,12 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document encoded and decoded again: its token count and the digests of both."""
     encoder = TreeEncoder(spark, tokenizer_path(DEFAULT_TOKENIZER, tokenizer_dir))
-    return encoder.encode(read_corpus_table(spark, data_dir, "documents")).select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return encoder.encode(documents, round_trip=True, as_bytes=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sliced_udf(spark, _ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(encoder.decode("ids"), 256).alias("decoded_sha256"),
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -156,11 +153,3 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 def _held_out(folds: int) -> Column:
     """One of so many folds by the id's checksum; a row without an id is never in it."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
-
-
-def _as_uint32(lists: pa.Array) -> Iterator[bytes]:
-    return (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
-
-
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in _as_uint32(lists)], pa.string())
