@@ -37,11 +37,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ids of each document, with the digest of what they decode to."""
     encoder = TreeEncoder(spark, tokenizer_path(DEFAULT_TOKENIZER))
-    return encoder.encode(docs).select(
+    return encoder.encode(docs, round_trip=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(encoder.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
