@@ -6,8 +6,9 @@ documents link if the Jaccard similarity of their sets is ``threshold`` or more.
 compared by 58-bit hashes.
 
 1. All sets are sorted in one order, rare shingles first (`shingles`). Two sets that link must
-   share one of their first few shingles, so only those are shuffled.
-2. The documents that share such a shingle join the *neighbourhood* of the smallest id among them.
+   share several of their first few shingles, so only those are shuffled, and a document with too
+   few of them shared is done with.
+2. The others that share such a shingle join the *neighbourhood* of the smallest id among them.
    However many shingles two copies share, they meet about once.
 3. Each neighbourhood is joined through prefix trees (`set_trie`), in tiles of bounded size. A
    crowded one is first compared with a sample of itself, which ties most copies together. Only
@@ -27,7 +28,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
@@ -39,6 +40,7 @@ from tillhouse.llm.arrays import (
     struct_array,
 )
 from tillhouse.llm.batches import sliced_udf, slices
+from tillhouse.llm.screening import screened
 from tillhouse.llm.set_trie import similar_pairs
 from tillhouse.llm.shingles import FIRST_HOT_KEY, HASH_BITS, ShingleOrder
 from tillhouse.llm.tiles import TILE, deal_tiles
@@ -52,6 +54,9 @@ THRESHOLD = 0.8
 # A block holds about so many shingles, in at most about so many documents.
 BLOCK_SHINGLES = 2**18
 _BLOCK_DOCUMENTS = 512
+# Prefixes are one shingle longer than needed for every so many in a set. Similar sets then share
+# as many more in their prefixes, which sets that meet by chance do not.
+_SHINGLES_PER_EXTRA = 50
 
 
 def similar_document_classes(
@@ -84,11 +89,13 @@ def drop_near_duplicates(
     """
     classes = similar_document_classes(documents, shingle_words, threshold)
     copies = classes.where("doc_id <> component_id").select("doc_id")
+    repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row").cast("string")))
-    kept = rows.dropna(subset="doc_id").join(copies, "doc_id", "anti").withColumn("rank", rank)
-    unnamed = rows.where("doc_id IS NULL")
-    return kept.where("rank = 1").select("row").union(unnamed.select("row")).select("row.*")
+    rows = screened(rows, materialize(copies.union(repeated)), "doc_id")
+    in_doubt = F.col("maybe_wanted") & F.col("doc_id").isNotNull()
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("row"))))
+    cleared = rows.where(in_doubt).join(copies, "doc_id", "anti").withColumn("rank", rank)
+    return rows.where(~in_doubt).select("row.*").union(cleared.where("rank = 1").select("row.*"))
 
 
 @dataclass(frozen=True)
@@ -113,47 +120,55 @@ class _Join:
             if not apart.isEmpty() and not (links := self._links(apart, texts)).isEmpty():
                 classes = connected_components(classes.union(links))
 
-        sizes = prefixes.where("first").groupBy("id").agg(F.max("size").alias("n_shingles"))
+        sizes = prefixes.groupBy("id").agg(F.max("size").alias("n_shingles"))
         return sizes.join(classes.toDF("id", "component"), "id", "left").selectExpr(
             "id AS doc_id", "CAST(n_shingles AS bigint)", "coalesce(component, id) AS component_id"
         )
 
     def _prefixes(self, texts: DataFrame) -> DataFrame:
-        """The leading shingles that a document of a fitting size shares, and each ``first`` one.
-
-        If ``key`` is the first shingle that two sets share, all before it are lost to the
-        overlap. ``reach`` is the largest size that the other set can then have.
-        """
+        """The leading shingles that a document of a fitting size shares, and each one's first."""
         leading = sliced_udf(
             texts.sparkSession, self.leading_shingles, "struct<size: int, keys: array<bigint>>"
         )
         rows = texts.select("id", leading("text").alias("set")).select(
             "id", "set.size", F.posexplode_outer("set.keys").alias("place", "key")
         )
-        numerator, denominator = self.threshold.as_integer_ratio()
-        left = F.col("size").cast("long") - F.col("place")
-        reach = F.floor(left * (numerator + denominator) / numerator) - F.col("size")
-
         # A hot key is taken as shared, so that its rows can stay spread over all tasks.
         is_hot = F.shiftrightunsigned("key", HASH_BITS) >= FIRST_HOT_KEY >> HASH_BITS
-        meeting = F.when(~is_hot, F.col("key")).otherwise(F.xxhash64("key", "id"))
-        by_size = Window.partitionBy(meeting).orderBy("size", "id", "place")
+        salt = F.when(is_hot | F.col("key").isNull(), F.col("id"))
+        by_size = Window.partitionBy("key", "salt").orderBy("size", "id", "place")
         smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
+        reach = self._reach(shared_before=F.floor(F.col("size") / _SHINGLES_PER_EXTRA))
         partnered = (
             is_hot
             | (F.max(reach).over(smaller) >= F.col("size"))
             | (F.lead("size").over(by_size) <= reach)
         )
-        return rows.select(
-            "id",
-            "size",
-            "key",
-            reach.alias("reach"),
-            partnered.alias("partnered"),
-            (F.zeroifnull("place") == 0).alias("first"),
-        ).where("partnered OR first")
-
-    def _neighbourhoods(self, shared: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("salt", salt)
+            .repartition("key", "salt")
+            .select("id", "size", "key", "place", partnered.alias("partnered"))
+            .where("partnered OR zeroifnull(place) = 0")
+        )
+
+    def _reach(self, shared_before: Column | int) -> Column:
+        """The largest set that can link by a shingle, if it shares so many of those before it."""
+        numerator, denominator = self.threshold.as_integer_ratio()
+        overlap = F.col("size").cast("long") - F.col("place") + shared_before
+        return F.floor(overlap * (numerator + denominator) / numerator) - F.col("size")
+
+    def _neighbourhoods(self, partnered: DataFrame) -> DataFrame:
+        """A pair that links meets at its first shared shingle, which lies in both plain prefixes."""
+        numerator, denominator = self.threshold.as_integer_ratio()
+        least_overlap = F.ceil(F.col("size").cast("long") * numerator / denominator)
+        counted = partnered.groupBy("id", "size").count()
+        has_enough = F.col("count") > F.floor(least_overlap / _SHINGLES_PER_EXTRA)
+        hopeful = materialize(counted.where(has_enough).select("id"))
+        shared = materialize(
+            partnered.where(F.col("place") <= F.col("size") - least_overlap)
+            .transform(lookup, hopeful, "id", "key", "semi")
+            .select("id", "size", "key", self._reach(shared_before=0).alias("reach"))
+        )
         keys = shared.groupBy("key").agg(
             F.min("id").alias("group"),
             F.min("size").alias("smallest"),
@@ -168,7 +183,9 @@ class _Join:
     def _links(self, dealt: DataFrame, texts: DataFrame) -> DataFrame:
         """Pairs of labels that span the classes within each tile."""
         tiles = (
-            dealt.join(texts, "id")
+            screened(texts, dealt, "id")
+            .where("maybe_wanted")
+            .join(dealt, "id")
             .repartition(shuffle_partitions(texts.sparkSession), *TILE)
             .groupBy(TILE)
             .agg(F.collect_set(F.struct("label", "block", "text")).alias("members"))
@@ -176,11 +193,11 @@ class _Join:
         return materialize(tiles.mapInArrow(self.join_tiles, "label bigint, lesser bigint"))
 
     def leading_shingles(self, texts: pa.Array) -> pa.Array:
-        """Each set's size, and one more of its first keys than a similar set can lack."""
+        """Each set's size, and more of its first keys than a similar set can lack."""
         keys, offsets = self.order.value.sets(texts)
         sizes = np.diff(offsets)
         needed = -(-sizes * self.threshold.numerator // self.threshold.denominator)
-        lengths = np.minimum(sizes - needed + 1, sizes)
+        lengths = np.minimum(sizes - needed + 1 + sizes // _SHINGLES_PER_EXTRA, sizes)
         leading = keys[ranges(offsets[:-1], lengths)].view(np.int64)
         return struct_array(
             size=sizes.astype(np.int32), keys=list_array(offsets_of(lengths), leading)
