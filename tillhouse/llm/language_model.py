@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import concatenated, find_sorted, mix, owners_of, ranges, struct_array
 from tillhouse.llm.batches import sliced_udf, text_slices, total_bytes, whole_column
 from tillhouse.llm.count_filter import LEVEL_COUNTS, CountFilter, Segment, level_of, segment_of
+from tillhouse.llm.shared_array import SharedArray
 from tillhouse.llm.words import NOT_SPACE, Words, window_hashes
 from tillhouse.session import ship_library, shuffle_partitions
 from tillhouse.sources.scratch import materialize
@@ -150,14 +151,17 @@ def score_documents(
     if model.size > broadcast_bytes:
         return _score_by_shuffle(texts, model, segment_text_bytes)
 
-    spark, scorer = documents.sparkSession, model.scorer
-    in_order = model.stored.select(*Segment._fields).orderBy("segment").toLocalIterator()
-    shared = spark.sparkContext.broadcast(CountFilter.assemble(model.segments, in_order))
+    scorer, segments = model.scorer, model.segments
+    bits, keys, counts = (
+        SharedArray(model.stored, "segment", column, dtype)
+        for column, dtype in (("bits", "<u8"), ("word_keys", "<u8"), ("word_counts", "<i8"))
+    )
 
     def score_texts(some: pa.Array) -> pa.Array:
-        return scorer.score(some, partial(_probe, shared.value))
+        whole = CountFilter(segments, bits.places, bits.starts, bits.value, keys.value, counts.value)
+        return scorer.score(some, partial(_probe, whole))
 
-    scores = sliced_udf(spark, score_texts, _SCORES)("text")
+    scores = sliced_udf(documents.sparkSession, score_texts, _SCORES)("text")
     return texts.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
 
 
