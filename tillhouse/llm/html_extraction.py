@@ -48,9 +48,11 @@ _PROSE = _PARAGRAPHS | {"ul", "ol", "dl", "table", "figure"}
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _LINK_BOXES = frozenset("div dl ol section table ul".split())
 
-# By so much, a container counts more if it lies in an article element, or holds the headline.
+# By so much, a node counts more if it lies in an article element, or if it holds the first
+# paragraph of some length after the headline.
 _DECLARED_WEIGHT = 8
-_HEADLINE_WEIGHT = 4
+_OPENING_WEIGHT = 8
+_OPENING_CHARS = 80
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    page = _Page(parse_html(html.removeprefix("﻿")))
+    page = _Page(parse_html(html.removeprefix("\ufeff")))
     blocks = (" ".join(block.split()) for block in page.content_blocks())
     return "\n".join(filter(None, blocks))
 
@@ -85,6 +87,7 @@ class _Measures:
     link_tags: int = 0
     has_headline: bool = False
     has_article: bool = False
+    in_article: bool = False
     is_furniture: bool = False
     density: float = 0.0
     density_sum: float = 0.0
@@ -133,7 +136,7 @@ class _Page:
 
     def _count(self) -> None:
         for element, own in zip(reversed(self._elements), reversed(self._measures)):
-            own.chars += sum(len(each.strip()) for each in element.children if isinstance(each, str))
+            own.chars += sum(_text_lengths(element))
             own.has_headline |= element.tag == "h1"
             own.has_article |= _is_declared(element)
             if element.parent:
@@ -144,28 +147,38 @@ class _Page:
                 above.has_article |= own.has_article
 
     def _mark_furniture(self) -> None:
-        in_article = [False] * len(self._elements)
         for element, own in zip(self._elements[1:], self._measures[1:]):
-            parent = element.parent
-            in_article[element.number] = in_article[parent.number] or _is_declared(parent)
-            own.is_furniture = self._of(parent).is_furniture or self._is_furniture(
-                element, in_article[element.number]
-            )
-
-    def _is_furniture(self, element: Element, in_article: bool) -> bool:
-        own, words = self._of(element), _name_words(element)
-        if _is_hidden(element) or (words & _COMMENT_WORDS and not own.has_headline):
+            above = self._of(element.parent)
+            own.in_article = above.in_article or _is_declared(element)
+            own.is_furniture = above.is_furniture or self._is_furniture(element)
+
+    def _is_furniture(self, element: Element) -> bool:
+        words = _name_words(element)
+        if _is_hidden(element) or (words & _COMMENT_WORDS and not self._of(element).has_headline):
             return True
         is_marked = (
             element.tag in _FURNITURE_TAGS
             or element.attributes.get("role") in _FURNITURE_ROLES
             or not words.isdisjoint(_FURNITURE_WORDS)
         )
-        # A mark does not count on what wraps the article, nor on the article's own headline.
-        share = own.chars / max(self._measures[0].chars, 1)
-        wraps = share > 0.5 and (own.has_article or own.has_headline and element.tag != "header")
-        wraps |= element.tag == "form" and share > 0.9 and own.tags > 8
-        return is_marked and not wraps and not (in_article and own.has_headline)
+        return is_marked and not self._wraps_article(element) and not self._heads_article(element)
+
+    def _wraps_article(self, element: Element) -> bool:
+        """Such as a form around the whole page, or a frame whose class names the layout."""
+        own, page = self._of(element), self._measures[0]
+        share = own.chars / max(page.chars, 1)
+        has_content = own.has_headline if page.has_headline else own.has_article
+        if element.tag == "form" and share > 0.9 and own.tags > 8:
+            return True
+        return has_content and (own.has_article or share > 0.5 and element.tag != "header")
+
+    def _heads_article(self, element: Element) -> bool:
+        """The header of the article, unlike that of the site, is in it or beside its paragraphs."""
+        own = self._of(element)
+        beside_text = (child.tag == "p" for child in _child_elements(element.parent))
+        return own.has_headline and (
+            own.in_article or element.parent.tag != "body" and any(beside_text)
+        )
 
     def _weigh(self) -> None:
         for element, own in zip(reversed(self._elements), reversed(self._measures)):
@@ -185,38 +198,31 @@ class _Page:
         for element, own in zip(reversed(self._elements), reversed(self._measures)):
             if own.chars > own.link_chars:
                 own.density = composite_density(own, share)
-                own.density_sum = sum(
-                    composite_density(_Measures(len(child.strip())), share)
-                    if isinstance(child, str)
-                    else self._of(child).density
-                    for child in element.children
-                )
+                runs = [composite_density(_Measures(run), share) for run in _text_lengths(element)]
+                inner = [self._of(child).density for child in _child_elements(element)]
+                own.density_sum = sum(runs + inner)
 
     def _core(self) -> Element:
         """The container around the node with the greatest sum of its children's densities."""
-        declared = [False] * len(self._elements)
-        best, best_sum = self._elements[0], 0.0
-        for element, own in zip(self._elements, self._measures):
-            inherited = element.parent is not None and declared[element.parent.number]
-            declared[element.number] = inherited or _is_declared(element)
-            weighted = own.density_sum * (_DECLARED_WEIGHT if declared[element.number] else 1)
-            if own.has_headline and any(child.tag == "h1" for child in _child_elements(element)):
-                weighted *= _HEADLINE_WEIGHT
-            if weighted > best_sum:
-                best, best_sum = element, weighted
-        core = next(each for each in _path_to_body(best) if each.tag in _CONTAINERS)
-        return self._titled_article_in(core) or core
-
-    def _titled_article_in(self, core: Element) -> Element | None:
-        """A short article can lose to its own parent, whose sum includes what stands beside it."""
-        if core.tag == "article":
-            return None
+        candidates = [element for element in self._search_area() if self._of(element).density]
+        opening = _opening(candidates)
+
+        def weighted_sum(element: Element) -> float:
+            own = self._of(element)
+            declared = _DECLARED_WEIGHT if own.in_article else 1
+            return own.density_sum * declared * (_OPENING_WEIGHT if element is opening else 1)
+
+        return _container_of(max(candidates, key=weighted_sum, default=self._elements[0]))
+
+    def _search_area(self) -> list[Element]:
+        """All elements, or if just one article element has a headline, those within it."""
         titled = [
-            child
-            for child in _child_elements(core)
-            if _is_declared(child) and self._of(child).has_headline and self._of(child).density
+            (element.number, own.tags)
+            for element, own in zip(self._elements, self._measures)
+            if element.tag == "article" and own.has_headline and own.density
         ]
-        return titled[0] if len(titled) == 1 else None
+        first, tags = titled[0] if len(titled) == 1 else (0, len(self._elements))
+        return self._elements[first : first + tags + 1]
 
     def _content(self, core: Element, threshold: float) -> list[Element]:
         """The article element around the core, or else the core with what continues it."""
@@ -261,6 +267,26 @@ def _child_elements(element: Element) -> Iterator[Element]:
     return (child for child in element.children if isinstance(child, Element))
 
 
+def _text_lengths(element: Element) -> list[int]:
+    """The length of each run of text that stands directly in the element."""
+    return [len(child.strip()) for child in element.children if isinstance(child, str)]
+
+
+def _container_of(element: Element) -> Element:
+    return next(each for each in _path_to_body(element) if each.tag in _CONTAINERS)
+
+
+def _opening(elements: list[Element]) -> Element | None:
+    """The container of the first paragraph after the last headline, or else of the headline."""
+    headlines = [place for place, element in enumerate(elements) if element.tag == "h1"]
+    if not headlines:
+        return None
+    headline, *later = elements[headlines[-1] :]
+    first = next((each for each in later if sum(_text_lengths(each)) >= _OPENING_CHARS), None)
+    beside_text = any(child.tag == "p" for child in _child_elements(headline.parent))
+    return _container_of(headline if beside_text or first is None else first.parent)
+
+
 def _continues(sibling: Element, part: Element) -> bool:
     """Whether an element beside a part of the article looks like more of it."""
     if sibling.tag in _PROSE:
@@ -292,7 +318,9 @@ def _is_hidden(element: Element) -> bool:
 
 
 def _name_words(element: Element) -> set[str]:
-    """The words in the class and id. A heading's id is often its own text, and does not count."""
+    """The words in the class and id. Those of highlighted code, and a heading's id, say nothing."""
+    if not element.attributes or element.parent.tag in ("code", "pre"):
+        return set()
     names = element.attributes.get("class", "").split()
     if element.tag not in HEADINGS:
         names += element.attributes.get("id", "").split()

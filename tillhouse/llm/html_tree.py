@@ -81,7 +81,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if "&" in text:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
         if text:
             self._open[-1].children.append(text)
 
