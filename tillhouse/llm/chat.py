@@ -80,7 +80,7 @@ def render(messages: DataFrame, loss_role: str = "assistant") -> DataFrame:
     ``length``, in code points, of one text of ``loss_role``; markers and roles are never inside.
     """
     head = F.concat(F.lit(TURN_START), _escape_role(F.col("role")), F.lit("\n"))
-    turns = messages.select(*_PART, "turn", "role", head.alias("head"), escape("text").alias("body"))
+    turns = messages.withColumns({"head": head, "body": escape("text")})
     size = F.length("head") + F.length("body") + len(TURN_END)
     so_far = Window.partitionBy(_PART).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     span = F.struct(

@@ -204,7 +204,8 @@ class _Search:
         bounds = offsets_of(list_lengths(tiles["members"]))
         names = list(zip(*[tiles[name].to_pylist() for name in TILE]))
         for places, units in _unit_vectors(members.field("vector")):
-            for (low, high), (cell, left, right) in zip(pairwise(places.searchsorted(bounds)), names):
+            runs = pairwise(places.searchsorted(bounds))
+            for (low, high), (cell, left, right) in zip(runs, names):
                 in_tile = blocks[places[low:high]]
                 ones = low + np.flatnonzero(in_tile == left)
                 others = low + np.flatnonzero(in_tile == right)

@@ -158,8 +158,8 @@ def score_documents(
     )
 
     def score_texts(some: pa.Array) -> pa.Array:
-        whole = CountFilter(segments, bits.places, bits.starts, bits.value, keys.value, counts.value)
-        return scorer.score(some, partial(_probe, whole))
+        arrays = bits.places, bits.starts, bits.value, keys.value, counts.value
+        return scorer.score(some, partial(_probe, CountFilter(segments, *arrays)))
 
     scores = sliced_udf(documents.sparkSession, score_texts, _SCORES)("text")
     return texts.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
@@ -302,8 +302,8 @@ def _score_by_shuffle(texts: DataFrame, model: BloomLanguageModel, lot_bytes: in
         .cogroup(answering.groupBy("segment", "copy"))
         .applyInArrow(answer, "lot bigint, answers binary")
     )
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return by_lot.cogroup(answers.groupBy("lot")).applyInArrow(score, f"doc_id {id_type}, {_SCORES}")
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
+    return by_lot.cogroup(answers.groupBy("lot")).applyInArrow(score, schema)
 
 
 def _look_up(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -105,7 +105,7 @@ class LanguageTagger:
         return tagger
 
     def tag(self, texts: pa.Array) -> pa.Array:
-        """For each text: its main ``lang``, that language's ``score``, and ``spans`` by language."""
+        """For each text: its main ``lang``, that language's ``score``, and its ``spans``."""
         tokens = _Tokens.of(texts if self.languages else pa.nulls(len(texts), pa.string()))
         counts = tokens.per_text()
         text_of = owners_of(counts)

@@ -67,7 +67,8 @@ class LatticeHash:
         one = random.uniform(0, 2, (_TRIALS, blocks, 8))
         other = one + random.normal(0, math.sqrt(2 - 2 * threshold) / CELL_WIDTH, one.shape)
         multipliers = random.integers(2**64, size=(blocks, 8), dtype=np.uint64)
-        meet = _probed_cells(one, multipliers)[:, :, None] == _probed_cells(other, multipliers)[:, None]
+        ours, theirs = _probed_cells(one, multipliers), _probed_cells(other, multipliers)
+        meet = ours[:, :, None] == theirs[:, None]
         found = np.clip(meet.any(axis=(1, 2)).mean(), 1 / _TRIALS, 0.9)
         tables = math.ceil(math.log(1 - recall) / math.log(1 - found))
         if tables > 2**_TABLE_BITS:

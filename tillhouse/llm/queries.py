@@ -101,7 +101,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log probability of every document, by a model that has not seen the ``held_out`` fifth."""
+    """Every document's log probability, by a model that has not seen the ``held_out`` fifth."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model = train_language_model(documents.where(~_held_out(5)))
     return score_documents(documents, model).select(
@@ -118,7 +118,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

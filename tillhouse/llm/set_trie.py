@@ -39,15 +39,15 @@ def similar_pairs(
     """All pairs of a stored set and a probe whose Jaccard similarity is ``threshold`` or more.
 
     Set ``s`` is ``elements[offsets[s]:offsets[s + 1]]``, sorted, distinct and not empty.
-    ``stored`` and ``probes`` are numbers of sets; one that is among both pairs with itself.
+    ``stored`` and ``probes`` are numbers of sets, and may overlap. No set pairs with itself.
     """
     found = [(stored[:0], probes[:0])]
     if len(stored) and len(probes):
         sizes = np.diff(offsets)
         paths = _shared_ranks(elements, offsets)
         found.extend(_walk(_build(paths, sizes, stored), paths, sizes, probes, threshold))
-    left, right = zip(*found)
-    return np.concatenate(left), np.concatenate(right)
+    left, right = map(np.concatenate, zip(*found))
+    return left[left != right], right[left != right]
 
 
 def _shared_ranks(elements: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -62,7 +62,7 @@ def _build(paths: list[np.ndarray], sizes: np.ndarray, stored: np.ndarray) -> _N
     """Once paths are sorted, a node is a range of them and its depth their common prefix."""
     order = np.array(sorted(stored, key=lambda each: paths[each].astype(">u4").tobytes()))
     lengths = np.array([len(paths[each]) for each in order])
-    with_next = np.array([common_prefix(paths[one], paths[other]) for one, other in pairwise(order)])
+    with_next = np.array([common_prefix(paths[a], paths[b]) for a, b in pairwise(order)])
     roots: list[_Node] = []
     pending = [(roots, 0, len(order), 0)]
     while pending:
