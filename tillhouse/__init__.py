@@ -4,4 +4,4 @@ It turns the JSON responses of an online ordering service into operational table
 schema on top of them, and answers the questions that restaurants ask about their sales.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
