@@ -22,15 +22,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return _one_per_key(rows, key, order, F.min_by)
 
 
-def superseding(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The rows whose key is not stored, or is stored with an earlier or null ``order``."""
-    versions = stored.dropna(subset=list(order)).select(*key, F.struct(*order).alias("_stored"))
-    is_later = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
-    return rows.join(versions, list(key), "left").where(is_later).drop("_stored")
-
-
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],

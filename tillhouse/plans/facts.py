@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.customer_dimension import current_keys
 from tillhouse.operators.facts import (
     first_sound_payments,
     order_facts,
@@ -14,14 +13,15 @@ from tillhouse.operators.facts import (
     screen_orders,
     screen_payments,
 )
-from tillhouse.plans.dimensions import customer_keys, restaurant_keys
 from tillhouse.session import side_by_side
 from tillhouse.sources.keys import Keys
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
+    DIM_CUSTOMER,
     DIM_PAYMENT_METHOD,
     DIM_PROMOTION,
+    DIM_RESTAURANT,
     FACT_ORDERS,
     FACT_PAYMENTS,
     LINEAGE,
@@ -32,6 +32,8 @@ from tillhouse.tables import (
     Table,
 )
 
+_ORDER_IDS = ["order_id", "restaurant_id", "customer_id", "promotion_id"]
+_PAYMENT_IDS = ["payment_id", "order_id", "restaurant_id"]
 _ORDER_FACT_INPUTS = {"promotion_id", "creation_date", "status", "discount"}
 _NOT_IN_ORDER_FACT = ORDERS.columns.keys() - {
     *_ORDER_FACT_INPUTS,
@@ -47,17 +49,17 @@ def load_order_facts(warehouse: Warehouse, batch: DataFrame | None = None) -> Da
     """
     with warehouse.transaction():
         orders = warehouse.read(ORDERS) if batch is None else batch
-        of_batch = _narrowing(batch, "order_id", "restaurant_id", "customer_id", "promotion_id")
-        order_ids = of_batch("order_id")
+        stored = _Stored(warehouse, batch, _ORDER_IDS)
+        restaurants = stored.read(DIM_RESTAURANT, "restaurant_id")
         screened = screen_orders(
-            orders.join(warehouse.read(FACT_ORDERS, order_ids), "order_id", "anti"),
-            restaurant_keys(warehouse, of_batch("restaurant_id")),
-            customer_keys(warehouse, of_batch("customer_id")),
+            orders.join(stored.read(FACT_ORDERS, "order_id"), "order_id", "anti"),
+            restaurants.select("restaurant_id", "restaurant_key"),
+            current_keys(stored.read(DIM_CUSTOMER, "customer_id")),
         )
         screened = materialize(screened.drop(*_NOT_IN_ORDER_FACT))
-        promotions = warehouse.read(DIM_PROMOTION, of_batch("promotion_id"))
+        promotions = stored.read(DIM_PROMOTION, "promotion_id")
         facts = order_facts(screened, promotions.select("promotion_id", "promotion_key"))
-        return _write(warehouse, FACT_ORDERS, facts, REJECTED_ORDERS, screened, order_ids)
+        return stored.write(FACT_ORDERS, facts, REJECTED_ORDERS, screened)
 
 
 def load_payment_facts(warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
@@ -68,41 +70,41 @@ def load_payment_facts(warehouse: Warehouse, batch: DataFrame | None = None) ->
     """
     with warehouse.transaction():
         payments = warehouse.read(PAYMENTS) if batch is None else batch
-        of_batch = _narrowing(batch, "payment_id", "order_id", "restaurant_id")
-        payment_ids = of_batch("payment_id")
+        stored = _Stored(warehouse, batch, _PAYMENT_IDS)
         screened = screen_payments(
-            payments.join(warehouse.read(FACT_PAYMENTS, payment_ids), "payment_id", "anti"),
-            warehouse.read(FACT_ORDERS, of_batch("order_id")),
+            payments.join(stored.read(FACT_PAYMENTS, "payment_id"), "payment_id", "anti"),
+            stored.read(FACT_ORDERS, "order_id"),
         )
         if batch is not None:
             screened = first_sound_payments(screened, F.col("reason").isNotNull())
         screened = materialize(screened.drop("payment_method_name", *LINEAGE))
-        methods = warehouse.read(DIM_PAYMENT_METHOD, of_batch("restaurant_id"))
-        facts = payment_facts(screened, methods)
-        return _write(warehouse, FACT_PAYMENTS, facts, REJECTED_PAYMENTS, screened, payment_ids)
-
-
-def _narrowing(batch: DataFrame | None, *columns: str) -> Callable[[str], Keys | None]:
-    """Gives the batch's values of any of the columns, from one look at it; None without a batch."""
-    return (lambda _: None) if batch is None else Keys(batch.select(*columns)).only
-
-
-def _write(
-    warehouse: Warehouse,
-    fact: Table,
-    rows: DataFrame,
-    rejects: Table,
-    screened: DataFrame,
-    tried: Keys | None,
-) -> DataFrame:
-    """Append the fact rows. The list of rejects gains what failed and loses what now loaded."""
-    failed = screened.where("reason IS NOT NULL")
-
-    def set_aside() -> None:
-        if tried is None:
-            warehouse.replace(rejects, failed)
-        else:
-            warehouse.rewrite(rejects, tried, failed)
-
-    written, _ = side_by_side(warehouse.spark, lambda: warehouse.append(fact, rows), set_aside)
-    return written
+        facts = payment_facts(screened, stored.read(DIM_PAYMENT_METHOD, "restaurant_id"))
+        return stored.write(FACT_PAYMENTS, facts, REJECTED_PAYMENTS, screened)
+
+
+class _Stored:
+    """The stored tables as far as they concern the ``ids`` of a batch, or whole without one."""
+
+    def __init__(self, warehouse: Warehouse, batch: DataFrame | None, ids: list[str]):
+        self._warehouse = warehouse
+        self._ids = None if batch is None else Keys(batch.select(ids))
+
+    def read(self, table: Table, by: str) -> DataFrame:
+        if self._ids is None:
+            return self._warehouse.read(table)
+        rows = self._warehouse.read(table, self._ids.only(by))
+        # A few rows on either side meet in one task, which saves the job that a broadcast takes.
+        return rows.hint("shuffle_hash") if self._ids.are_few else rows
+
+    def write(self, fact: Table, rows: DataFrame, rejects: Table, screened: DataFrame) -> DataFrame:
+        """Append the fact rows. The list of rejects gains what failed and loses what now loaded."""
+        warehouse, failed = self._warehouse, screened.where("reason IS NOT NULL")
+
+        def set_aside() -> None:
+            if self._ids is None:
+                warehouse.replace(rejects, failed)
+            else:
+                warehouse.rewrite(rejects, self._ids.only(*rejects.key), failed)
+
+        written, _ = side_by_side(warehouse.spark, lambda: warehouse.append(fact, rows), set_aside)
+        return written

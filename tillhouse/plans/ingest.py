@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.flatten import latest_rows
-from tillhouse.operators.merge import last_per_key, superseding
+from tillhouse.operators.merge import last_per_key
 from tillhouse.session import side_by_side
 from tillhouse.sources.envelopes import FETCH_ORDER, parse_envelopes, rejected, usable
 from tillhouse.sources.keys import Keys
@@ -19,12 +19,11 @@ from tillhouse.tables import OPERATIONAL, REJECTED_ENVELOPES, Table
 
 
 class Merge(NamedTuple):
-    """What a merge did: the rows offered, their keys, those stored under them, and those newer."""
+    """What a merge did: the rows that it was offered, their keys, and those stored before."""
 
     offered: DataFrame
     keys: Keys
     previous: DataFrame
-    written: DataFrame
 
 
 def merge_latest(warehouse: Warehouse, table: Table, envelopes: DataFrame) -> Merge:
@@ -35,7 +34,7 @@ def merge_latest(warehouse: Warehouse, table: Table, envelopes: DataFrame) -> Me
         previous = warehouse.read(table, keys)
         latest = last_per_key(offered.union(previous), table.key, FETCH_ORDER)
         warehouse.rewrite(table, keys, latest)
-    return Merge(offered, keys, previous, superseding(offered, previous, table.key, FETCH_ORDER))
+    return Merge(offered, keys, previous)
 
 
 def quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:

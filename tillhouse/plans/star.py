@@ -222,13 +222,13 @@ def _update_star(
             ),
         )
 
-    orders, changed, (touched, customer_ids, their_orders), _ = side_by_side(
+    orders, (touched, customer_ids, their_orders), _ = side_by_side(
         spark,
         lambda: materialize(first_sound_orders(versions)),
-        lambda: materialize(merges[ORDERS].written.select(_HISTORY_COLUMNS)),
         touched_and_their_orders,
         restaurants_then_promotions,
     )
+    changed = merges[ORDERS].keys.matching(their_orders, ORDERS.key)
     by_method = first_sound_payments(payments, per=[*PAYMENTS.key, *DIM_PAYMENT_METHOD.key])
     dates = orders.select("creation_date").union(changed.select("creation_date"))
     restaurant_ids = touched.only("restaurant_id")

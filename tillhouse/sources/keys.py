@@ -71,7 +71,7 @@ class Keys:
                 self._first_rows = self._wider._look()
             elif self._first_rows is None:
                 texts = self.rows.select([F.col(name).cast("string") for name in self.columns])
-                self._first_rows = [row.asDict() for row in texts.take(FEW_KEYS + 1)]
+                self._first_rows = texts.limit(FEW_KEYS + 1).toArrow().to_pylist()
             return self._first_rows
 
     def _literals(self) -> list[tuple[str, ...]]:

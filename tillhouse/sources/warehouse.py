@@ -31,6 +31,8 @@ _FILE_ROWS = range(2**14, 2**22)
 _GROUPS_PER_FILE = 8
 # One task can look up a few keys in so many files, which spares what follows its shuffles.
 _FILES_PER_LOOKUP = 16
+# A table of one file as small as this is rewritten faster than it is searched.
+_UNSEARCHED_BYTES = 2**21
 
 _OWN_FOLDER = "files=sorted"
 
@@ -109,16 +111,17 @@ class Warehouse:
             return rows
         keys = as_keys(matching)
         found = keys.matching(rows, table.key)
-        is_quick = len(self._paths(table)) <= _FILES_PER_LOOKUP and not self.is_adopted(table)
-        return found.coalesce(1) if keys.are_few and is_quick else found
+        return self._gathered(table, found) if keys.are_few else found
 
     def greatest(self, table: Table, column: str) -> int:
         """The greatest value of a column that grows from write to write; 0 without rows."""
 
         def greatest_of(rows: DataFrame, default: int) -> int:
-            top = rows.select(column).dropna().orderBy(F.desc(column)).first()
-            return default if top is None else top[0]
+            ((top,),) = self._gathered(table, rows).agg(F.max(column)).collect()
+            return default if top is None else top
 
+        if not self.holds_data(table):
+            return 0
         # The newest file gives a bound under which the others are skipped by their statistics.
         likely = greatest_of(self._scan(table, self._paths(table)[-1:]), 0)
         return greatest_of(self.read(table).where(F.col(column) > likely), likely)
@@ -235,15 +238,22 @@ class Warehouse:
             return table.empty(self.spark)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Leave a scan that skips nearly everything to one task, if there are few files to open."""
+        is_quick = len(self._paths(table)) <= _FILES_PER_LOOKUP and not self.is_adopted(table)
+        return rows.coalesce(1) if is_quick else rows
+
     def _paths_holding(self, table: Table, keys: Keys) -> list[str]:
         """The files with a row that matches. What was adopted counts as one, and always matches."""
         own = [path for path in self._paths(table) if _is_own(path)]
+        if len(own) == 1 and SharedPath(self.spark, own[0]).size() <= _UNSEARCHED_BYTES:
+            return self._paths(table)
         names = set()
         if own:
             rows = self._scan(table, own).withColumn("_file", F.col("_metadata.file_name"))
             found = keys.matching(rows, table.key).select("_file")
             is_bounded = keys.are_few and set(table.key) <= set(keys.columns)
-            names = {name for (name,) in (found if is_bounded else found.distinct()).collect()}
+            names = set((found if is_bounded else found.distinct()).toArrow()["_file"].to_pylist())
         return [p for p in self._paths(table) if not _is_own(p) or p.rpartition("/")[2] in names]
 
     def _write(self, table: Table, rows: DataFrame, replacing: Collection[str]) -> DataFrame:
