@@ -7,7 +7,7 @@ compared by 58-bit hashes.
 
 1. All sets are sorted in one order, rare shingles first (`shingles`). Two sets that link must
    share several of their first few shingles, so only those are shuffled, and a document with too
-   few of them shared is done with.
+   few of them shared is done with. So is one whose whole set an earlier document has too.
 2. The others that share such a shingle join the *neighbourhood* of the smallest id among them.
    However many shingles two copies share, they meet about once.
 3. Each neighbourhood is joined through prefix trees (`set_trie`), in tiles of bounded size. A
@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -106,11 +107,14 @@ class _Join:
 
     def classes(self, texts: DataFrame) -> DataFrame:
         prefixes = materialize(self._prefixes(texts))
-        members = materialize(self._neighbourhoods(prefixes.where("partnered")))
+        sets = prefixes.dropna(subset="digest").select("id", "digest")
+        originals = materialize(sets.groupBy("digest").agg(F.min("id").alias("original")))
+        copies = lookup(sets, originals, "digest", "id", "inner").select("id", "original")
+        members = materialize(self._neighbourhoods(prefixes.where("partnered"), originals))
         sampled = materialize(
             deal_tiles(members.withColumn("label", F.col("id")), self.block_shingles, True)
         )
-        classes = connected_components(self._links(sampled, texts))
+        classes = connected_components(self._links(sampled, texts).union(copies))
 
         crowded = sampled.where("crowded AND block > 0").select(members.columns)
         if not crowded.isEmpty():
@@ -126,12 +130,18 @@ class _Join:
         )
 
     def _prefixes(self, texts: DataFrame) -> DataFrame:
-        """The leading shingles that a document of a fitting size shares, and each one's first."""
+        """The leading shingles that a document of a fitting size shares.
+
+        Each document's first is always there, with the ``digest`` of its set if that is not empty.
+        """
         leading = sliced_udf(
-            texts.sparkSession, self.leading_shingles, "struct<size: int, keys: array<bigint>>"
+            texts.sparkSession, self.leading_shingles, "size int, digest binary, keys array<bigint>"
         )
-        rows = texts.select("id", leading("text").alias("set")).select(
-            "id", "set.size", F.posexplode_outer("set.keys").alias("place", "key")
+        rows = (
+            texts.select("id", leading("text").alias("set"))
+            .select("id", "set.size", "set.digest", F.posexplode_outer("set.keys"))
+            .toDF("id", "size", "digest", "place", "key")
+            .withColumn("digest", F.when(F.col("place") == 0, F.col("digest")))
         )
         # A hot key is taken as shared, so that its rows can stay spread over all tasks.
         is_hot = F.shiftrightunsigned("key", HASH_BITS) >= FIRST_HOT_KEY >> HASH_BITS
@@ -147,7 +157,7 @@ class _Join:
         return (
             rows.withColumn("salt", salt)
             .repartition("key", "salt")
-            .select("id", "size", "key", "place", partnered.alias("partnered"))
+            .select("id", "size", "digest", "key", "place", partnered.alias("partnered"))
             .where("partnered OR zeroifnull(place) = 0")
         )
 
@@ -157,13 +167,14 @@ class _Join:
         overlap = F.col("size").cast("long") - F.col("place") + shared_before
         return F.floor(overlap * (numerator + denominator) / numerator) - F.col("size")
 
-    def _neighbourhoods(self, partnered: DataFrame) -> DataFrame:
-        """A pair that links meets at its first shared shingle, which lies in both plain prefixes."""
+    def _neighbourhoods(self, partnered: DataFrame, originals: DataFrame) -> DataFrame:
+        """A pair that links meets at its first shared shingle, within both plain prefixes."""
         numerator, denominator = self.threshold.as_integer_ratio()
         least_overlap = F.ceil(F.col("size").cast("long") * numerator / denominator)
         counted = partnered.groupBy("id", "size").count()
         has_enough = F.col("count") > F.floor(least_overlap / _SHINGLES_PER_EXTRA)
-        hopeful = materialize(counted.where(has_enough).select("id"))
+        distinct = originals.selectExpr("original AS id")
+        hopeful = materialize(counted.where(has_enough).select("id").join(distinct, "id", "semi"))
         shared = materialize(
             partnered.where(F.col("place") <= F.col("size") - least_overlap)
             .transform(lookup, hopeful, "id", "key", "semi")
@@ -193,14 +204,20 @@ class _Join:
         return materialize(tiles.mapInArrow(self.join_tiles, "label bigint, lesser bigint"))
 
     def leading_shingles(self, texts: pa.Array) -> pa.Array:
-        """Each set's size, and more of its first keys than a similar set can lack."""
+        """Each set's size and digest, and more of its first keys than a similar set can lack."""
         keys, offsets = self.order.value.sets(texts)
         sizes = np.diff(offsets)
         needed = -(-sizes * self.threshold.numerator // self.threshold.denominator)
         lengths = np.minimum(sizes - needed + 1 + sizes // _SHINGLES_PER_EXTRA, sizes)
         leading = keys[ranges(offsets[:-1], lengths)].view(np.int64)
+        digests = [
+            sha256(keys[start:end]).digest()[:16] if start < end else None
+            for start, end in pairwise(offsets.tolist())
+        ]
         return struct_array(
-            size=sizes.astype(np.int32), keys=list_array(offsets_of(lengths), leading)
+            size=sizes.astype(np.int32),
+            digest=pa.array(digests, pa.binary()),
+            keys=list_array(offsets_of(lengths), leading),
         )
 
     def join_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
