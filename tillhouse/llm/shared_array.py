@@ -1,12 +1,14 @@
-"""Broadcasting a large array so that an executor holds it once, not once for each of its workers."""
+"""Broadcasting a large array so that an executor holds it once, not once per worker."""
 
 from __future__ import annotations
 
 import mmap
 from functools import cached_property
+from pickle import PickleBuffer
+from tempfile import TemporaryFile
 
 import numpy as np
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,16 @@ class SharedArray:
         self.places, lengths = np.array(sizes, np.int64).reshape(-1, 2).T
         self.starts = offsets_of(lengths // 8)
         self._dtype = dtype
-        joined = bytearray(len(_MARK) + lengths.sum())
-        joined[: len(_MARK)] = _MARK
-        for at, piece in rows.select(place, column).toLocalIterator(prefetchPartitions=True):
-            start = len(_MARK) + 8 * self.starts[self.places.searchsorted(at)]
-            joined[start : start + len(piece)] = piece
-        self._broadcast = rows.sparkSession.sparkContext.broadcast(joined)
+        # Spark passes a broadcast through a file of its own anyway; joining the pieces in one
+        # beside it keeps them out of this process's memory.
+        with TemporaryFile(dir=SparkFiles.getRootDirectory()) as spool:
+            spool.write(_MARK)
+            for at, piece in rows.select(place, column).toLocalIterator():
+                spool.seek(len(_MARK) + 8 * self.starts[self.places.searchsorted(at)])
+                spool.write(piece)
+            spool.flush()
+            joined = PickleBuffer(mmap.mmap(spool.fileno(), 0))
+            self._broadcast = rows.sparkSession.sparkContext.broadcast(joined)
 
     @cached_property
     def value(self) -> np.ndarray:
