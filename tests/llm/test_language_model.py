@@ -110,6 +110,15 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model):
     assert values(shuffled) == values(score_documents(rows, model))
 
 
+@pytest.mark.parametrize("pieces", [3, 1000])
+def test_a_filter_broadcast_in_pieces_gives_the_same_scores(spark, model, monkeypatch, pieces):
+    rows = documents(spark, [None, "never seen", *walks(50, 5)])
+    in_one = values(score_documents(rows, model))
+    monkeypatch.setattr("tillhouse.llm.language_model.PIECE_BYTES", model.size // pieces)
+    assert model.segments > 3
+    assert values(score_documents(rows, model)) == in_one
+
+
 @pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
 def test_either_table_may_be_empty(spark, model, broadcast_bytes):
     assert score_documents(documents(spark, []), model, broadcast_bytes).isEmpty()

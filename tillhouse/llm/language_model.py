@@ -9,9 +9,9 @@ below it, as with a Dirichlet prior::
 All n-grams of the training texts are counted; none is pruned. Tasks count their own texts first
 and shuffle packed arrays, so that a frequent n-gram is one entry per task.
 
-A filter of up to ``broadcast_bytes`` is broadcast, and scoring shuffles nothing. For a larger one,
-the n-grams of the scored texts travel to its segments and the answers travel back. The scores
-are the same either way.
+A filter of up to ``broadcast_bytes`` is broadcast, piece by piece, and scoring shuffles nothing.
+For a larger one, the n-grams of the scored texts travel to its segments and the answers travel
+back. The scores are the same either way.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ PRIOR = 1000.0
 BROADCAST_BYTES = 256 * 2**20
 # A segment holds the n-grams of about so much text, and so much is scored in one group.
 SEGMENT_TEXT_BYTES = 8 * 2**20
+# The submitting process holds about so much of the filter at a time.
+PIECE_BYTES = 32 * 2**20
 
 _END_TOKEN = 0
 _KEYS_HELD = 2**21
@@ -151,15 +153,10 @@ def score_documents(
     if model.size > broadcast_bytes:
         return _score_by_shuffle(texts, model, segment_text_bytes)
 
-    scorer, segments = model.scorer, model.segments
-    bits, keys, counts = (
-        SharedArray(model.stored, "segment", column, dtype)
-        for column, dtype in (("bits", "<u8"), ("word_keys", "<u8"), ("word_counts", "<i8"))
-    )
+    scorer, recall = model.scorer, _broadcast_filter(model)
 
     def score_texts(some: pa.Array) -> pa.Array:
-        arrays = bits.places, bits.starts, bits.value, keys.value, counts.value
-        return scorer.score(some, partial(_probe, CountFilter(segments, *arrays)))
+        return scorer.score(some, recall)
 
     scores = sliced_udf(documents.sparkSession, score_texts, _SCORES)("text")
     return texts.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
@@ -193,6 +190,30 @@ class _NGrams:
         )
 
 
+def _broadcast_filter(model: BloomLanguageModel) -> Recall:
+    """Each piece is a range of segments, and so answers for one run of the sorted keys."""
+    segments = model.segments
+    width = math.ceil(segments * PIECE_BYTES / max(model.size, PIECE_BYTES))
+    firsts = range(0, segments, width)
+    pieces = [_broadcast_piece(model, first, first + width - 1) for first in firsts]
+
+    def recall(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        runs = np.split(keys, segment_of(keys, segments).searchsorted(firsts[1:]))
+        levels, exact = zip(*[piece(run) for piece, run in zip(pieces, runs)])
+        return np.concatenate(levels), np.concatenate(exact)
+
+    return recall
+
+
+def _broadcast_piece(model: BloomLanguageModel, first: int, last: int) -> Recall:
+    rows = model.stored.where(F.col("segment").between(first, last)).select(*Segment._fields)
+    piece = CountFilter.assemble(model.segments, sorted(map(Segment._make, rows.toLocalIterator())))
+    layout = piece.segments, piece.present, piece.starts
+    arrays = piece.bits, piece.word_keys, piece.word_counts
+    shared = [SharedArray(rows.sparkSession, array) for array in arrays]
+    return lambda keys: _probe(CountFilter(*layout, *[each.value for each in shared]), keys)
+
+
 def _probe(counts: CountFilter, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return counts.levels(keys), counts.exact_counts(keys)
 

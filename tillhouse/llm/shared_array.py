@@ -4,42 +4,21 @@ from __future__ import annotations
 
 import mmap
 from functools import cached_property
-from pickle import PickleBuffer
-from tempfile import TemporaryFile
 
 import numpy as np
-from pyspark import SparkFiles, TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.llm.arrays import offsets_of
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
 
 # Marks where the numbers begin. Behind the header of the pickle, it also aligns them.
 _MARK = b"ARRAY"
 
 
 class SharedArray:
-    """The binary ``column`` of some rows, joined in the order of their distinct ``place``.
-
-    It must hold 64-bit numbers, and be small enough to broadcast. ``places`` are the sorted places
-    and ``starts`` where each begins in `value`.
-    """
-
-    def __init__(self, rows: DataFrame, place: str, column: str, dtype: str):
-        sizes = sorted(rows.select(place, F.length(column)).collect())
-        self.places, lengths = np.array(sizes, np.int64).reshape(-1, 2).T
-        self.starts = offsets_of(lengths // 8)
-        self._dtype = dtype
-        # Spark passes a broadcast through a file of its own anyway; joining the pieces in one
-        # beside it keeps them out of this process's memory.
-        with TemporaryFile(dir=SparkFiles.getRootDirectory()) as spool:
-            spool.write(_MARK)
-            for at, piece in rows.select(place, column).toLocalIterator():
-                spool.seek(len(_MARK) + 8 * self.starts[self.places.searchsorted(at)])
-                spool.write(piece)
-            spool.flush()
-            joined = PickleBuffer(mmap.mmap(spool.fileno(), 0))
-            self._broadcast = rows.sparkSession.sparkContext.broadcast(joined)
+    """A flat array of numbers, which must be small enough to broadcast."""
+
+    def __init__(self, spark: SparkSession, array: np.ndarray):
+        self._dtype, self._length = array.dtype, len(array)
+        self._broadcast = spark.sparkContext.broadcast(bytearray(_MARK) + array.data)
 
     @cached_property
     def value(self) -> np.ndarray:
@@ -50,4 +29,4 @@ class SharedArray:
         else:
             with open(path, "rb") as file:
                 data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        return np.frombuffer(data, self._dtype, self.starts[-1], data.find(_MARK) + len(_MARK))
+        return np.frombuffer(data, self._dtype, self._length, data.find(_MARK) + len(_MARK))
