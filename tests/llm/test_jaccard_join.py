@@ -1,8 +1,9 @@
-"""The prefix-tree join finds exactly the classes that comparing all pairs finds."""
+"""The prefix-tree join finds exactly the classes and links that comparing all pairs finds."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 
@@ -21,7 +22,11 @@ from tests.llm.corpora import (
     with_ids,
 )
 from tillhouse.llm.arrays import offsets_of
-from tillhouse.llm.jaccard_join import drop_near_duplicates, similar_document_classes
+from tillhouse.llm.jaccard_join import (
+    count_similar_documents,
+    drop_near_duplicates,
+    similar_document_classes,
+)
 from tillhouse.llm.screening import screened
 from tillhouse.llm.set_trie import similar_pairs
 from tillhouse.llm.tiles import deal_tiles
@@ -43,7 +48,8 @@ def brute_force(texts: list[str | None], width: int, threshold: str) -> list[tup
     pairs = combinations(range(len(sets)), 2)
     links = [(a, b) for a, b in pairs if is_similar(sets[a], sets[b], Fraction(threshold))]
     classes = smallest_reachable(range(len(sets)), links)
-    return [(at, len(each), classes[at]) for at, each in enumerate(sets)]
+    counts = Counter(end for link in links for end in link)
+    return [(at, len(each), classes[at], counts[at]) for at, each in enumerate(sets)]
 
 
 def awkward_texts() -> list[str | None]:
@@ -82,7 +88,20 @@ def test_the_trie_finds_all_similar_pairs_and_no_others(changes, size, threshold
 def test_classes_equal_brute_force(spark, width, threshold, block):
     texts = awkward_texts()
     classes = similar_document_classes(documents(spark, texts), width, float(threshold), block)
-    assert values(classes) == brute_force(texts, width, threshold)
+    assert values(classes) == [row[:3] for row in brute_force(texts, width, threshold)]
+
+
+@pytest.mark.parametrize("width, threshold, block", [(3, "0.9", 1500), (5, "0.6", 2**18)])
+def test_link_counts_equal_brute_force(spark, width, threshold, block):
+    texts = awkward_texts()
+    counted = count_similar_documents(documents(spark, texts), width, float(threshold), block)
+    assert values(counted) == brute_force(texts, width, threshold)
+
+
+def test_a_repeated_id_is_counted_once_and_a_missing_one_never(spark):
+    given = [(1, "x y"), (1, "x y"), (2, "X Y"), (2, "x  y"), (None, "x y"), (3, None), (4, "")]
+    counted = count_similar_documents(with_clashing_columns(with_ids(spark, given)))
+    assert values(counted) == [(1, 1, 1, 1), (2, 1, 1, 1), (3, 0, 3, 0), (4, 0, 4, 0)]
 
 
 def test_the_threshold_is_exact_and_very_long_texts_count_whole(spark):
@@ -105,6 +124,7 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert similar_document_classes(documents(spark, [])).isEmpty()
+    assert count_similar_documents(documents(spark, [])).isEmpty()
 
 
 def test_tiles_are_bounded_and_hold_each_pair_of_different_labels_once(spark):

@@ -15,7 +15,8 @@ compared by 58-bit hashes.
    pairs that are still apart after that are compared in a second pass.
 
 Tiles emit just enough links to span their classes, so nothing grows with the square of a group
-of copies.
+of copies. Counting each document's links as well means comparing every pair of a neighbourhood;
+a pair then counts in the first neighbourhood that it shares.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.batches import sliced_udf, slices
 from tillhouse.llm.screening import screened
-from tillhouse.llm.set_trie import similar_pairs
+from tillhouse.llm.set_trie import are_disjoint, similar_pairs
 from tillhouse.llm.shingles import FIRST_HOT_KEY, HASH_BITS, ShingleOrder
 from tillhouse.llm.tiles import TILE, deal_tiles
 from tillhouse.operators.components import as_stars, connected_components
@@ -72,13 +73,29 @@ def similar_document_classes(
     for each id: rows that share one link wherever any of their texts does, and report the largest
     set. Rows without an id are left out.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
-    order = spark.sparkContext.broadcast(ShingleOrder.count(texts, shingle_words))
-    join = _Join(order, Fraction(threshold).limit_denominator(10**6), block_shingles)
-    return materialize_result(spark, lambda: join.classes(texts))
+    texts = _texts(documents)
+    join = _Join.of(texts, shingle_words, threshold, block_shingles)
+    return materialize_result(documents.sparkSession, lambda: join.classes(texts))
+
+
+def count_similar_documents(
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """As `similar_document_classes`, and ``n_links``: the other documents that each links with.
+
+    Equal sets are counted without being compared, but all pairs of near copies have to be, so this
+    is the slower of the two. Of rows that share an id one counts, the same in every run.
+    """
+
+    def job() -> DataFrame:
+        rows = documents.select("doc_id", "text")
+        texts = _texts(_one_row_per_id(rows, unwanted=rows.select("doc_id").limit(0)))
+        return _Join.of(texts, shingle_words, threshold, block_shingles).link_counts(texts)
+
+    return materialize_result(documents.sparkSession, job)
 
 
 def drop_near_duplicates(
@@ -89,13 +106,21 @@ def drop_near_duplicates(
     Of rows that share that id, the same one stays in every run. Rows without an id all stay.
     """
     classes = similar_document_classes(documents, shingle_words, threshold)
-    copies = classes.where("doc_id <> component_id").select("doc_id")
+    return _one_row_per_id(documents, classes.where("doc_id <> component_id").select("doc_id"))
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
+
+
+def _one_row_per_id(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Leave out repeats and the ``unwanted`` ids; few other rows are shuffled."""
     repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    rows = screened(rows, materialize(copies.union(repeated)), "doc_id")
+    rows = screened(rows, materialize(unwanted.union(repeated)), "doc_id")
     in_doubt = F.col("maybe_wanted") & F.col("doc_id").isNotNull()
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("row"))))
-    cleared = rows.where(in_doubt).join(copies, "doc_id", "anti").withColumn("rank", rank)
+    cleared = rows.where(in_doubt).join(unwanted, "doc_id", "anti").withColumn("rank", rank)
     return rows.where(~in_doubt).select("row.*").union(cleared.where("rank = 1").select("row.*"))
 
 
@@ -105,6 +130,13 @@ class _Join:
     threshold: Fraction
     block_shingles: int
 
+    @classmethod
+    def of(cls, texts: DataFrame, words: int, threshold: float, block_shingles: int) -> _Join:
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+        order = texts.sparkSession.sparkContext.broadcast(ShingleOrder.count(texts, words))
+        return cls(order, Fraction(threshold).limit_denominator(10**6), block_shingles)
+
     def classes(self, texts: DataFrame) -> DataFrame:
         prefixes = materialize(self._prefixes(texts))
         sets = prefixes.dropna(subset="digest").select("id", "digest")
@@ -129,6 +161,41 @@ class _Join:
             "id AS doc_id", "CAST(n_shingles AS bigint)", "coalesce(component, id) AS component_id"
         )
 
+    def link_counts(self, texts: DataFrame) -> DataFrame:
+        """Ids must be unique. The first of equal sets stands for all its ``copies``."""
+        prefixes = materialize(self._prefixes(texts))
+        sets = prefixes.where("zeroifnull(place) = 0").select("id", "size", "digest")
+        by_digest = sets.dropna(subset="digest").groupBy("digest")
+        originals = materialize(
+            by_digest.agg(F.min("id").alias("original"), F.count("*").alias("copies"))
+        )
+        distinct = originals.withColumnRenamed("original", "id")
+        by_group = Window.partitionBy("id").orderBy("group")
+        earlier = F.collect_list("group").over(by_group.rowsBetween(Window.unboundedPreceding, -1))
+        members = materialize(
+            self._neighbourhoods(prefixes.where("partnered"), originals)
+            .join(distinct.drop("digest"), "id")
+            .withColumns({"label": F.col("id"), "earlier": earlier})
+        )
+        dealt = materialize(deal_tiles(members, self.block_shingles))
+        findings = materialize(
+            _tiles(dealt, texts, "copies", "earlier").mapInArrow(
+                self.count_in_tiles, "id bigint, lesser bigint, links bigint"
+            )
+        )
+        classes = connected_components(findings.select("id", "lesser")).toDF("id", "component")
+        linked = (
+            distinct.join(findings.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+            .join(classes, "id", "left")
+            .withColumnRenamed("id", "original")
+        )
+        return lookup(sets, linked, "digest", "id").selectExpr(
+            "id AS doc_id",
+            "CAST(size AS bigint) AS n_shingles",
+            "coalesce(component, original, id) AS component_id",
+            "zeroifnull(copies - 1) + zeroifnull(links) AS n_links",
+        )
+
     def _prefixes(self, texts: DataFrame) -> DataFrame:
         """The leading shingles that a document of a fitting size shares.
 
@@ -193,14 +260,7 @@ class _Join:
 
     def _links(self, dealt: DataFrame, texts: DataFrame) -> DataFrame:
         """Pairs of labels that span the classes within each tile."""
-        tiles = (
-            screened(texts, dealt, "id")
-            .where("maybe_wanted")
-            .join(dealt, "id")
-            .repartition(shuffle_partitions(texts.sparkSession), *TILE)
-            .groupBy(TILE)
-            .agg(F.collect_set(F.struct("label", "block", "text")).alias("members"))
-        )
+        tiles = _tiles(dealt, texts)
         return materialize(tiles.mapInArrow(self.join_tiles, "label bigint, lesser bigint"))
 
     def leading_shingles(self, texts: pa.Array) -> pa.Array:
@@ -221,17 +281,25 @@ class _Join:
         )
 
     def join_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text_bytes = offsets_of(byte_lengths(batch["members"].flatten().field("text")))
-            tile_bytes = np.diff(text_bytes[offsets_of(list_lengths(batch["members"]))])
-            for rows in slices(tile_bytes):
-                ends = map(np.concatenate, zip(*self._links_by_tile(batch[rows])))
-                yield pa.record_batch(list(as_stars(*ends)), names=["label", "lesser"])
-
-    def _links_by_tile(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for tiles in _tile_slices(batches):
+            spans = []
+            for members, one, other in self._pairs_by_tile(tiles):
+                labels = members.field("label").to_numpy()
+                spans.append(as_stars(labels[one], labels[other]))
+            ends = map(np.concatenate, zip(*spans))
+            yield pa.record_batch(list(as_stars(*ends)), names=["label", "lesser"])
+
+    def count_in_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in _tile_slices(batches):
+            findings = [_findings(*pairs) for pairs in self._pairs_by_tile(tiles)]
+            yield pa.record_batch(list(np.hstack(findings)), names=["id", "lesser", "links"])
+
+    def _pairs_by_tile(
+        self, tiles: pa.RecordBatch
+    ) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:
+        """Tile by tile: its members, and the places among them of each pair that links, once."""
         members = tiles["members"].flatten()
         keys, offsets = self.order.value.sets(members.field("text"))
-        labels = members.field("label").to_numpy()
         blocks = np.where(np.diff(offsets) > 0, members.field("block").to_numpy(), -1)
         bounds = pairwise(offsets_of(list_lengths(tiles["members"])))
         sides = zip(tiles["left"].to_pylist(), tiles["right"].to_pylist())
@@ -243,4 +311,41 @@ class _Join:
                 np.flatnonzero(blocks[low:high] == right),
                 self.threshold,
             )
-            yield as_stars(labels[low + one], labels[low + other])
+            once = (one < other) | (left != right)
+            yield members[low:high], one[once], other[once]
+
+
+def _tiles(dealt: DataFrame, texts: DataFrame, *carried: str) -> DataFrame:
+    """Each tile with its ``members``: their label, block and text, and the ``carried`` columns."""
+    return (
+        screened(texts, dealt, "id")
+        .where("maybe_wanted")
+        .join(dealt, "id")
+        .repartition(shuffle_partitions(texts.sparkSession), *TILE)
+        .groupBy(TILE)
+        .agg(F.collect_set(F.struct("label", "block", "text", *carried)).alias("members"))
+    )
+
+
+def _tile_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        text_bytes = offsets_of(byte_lengths(batch["members"].flatten().field("text")))
+        tile_bytes = np.diff(text_bytes[offsets_of(list_lengths(batch["members"]))])
+        yield from (batch[rows] for rows in slices(tile_bytes))
+
+
+def _findings(members: pa.StructArray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Columns of (id, lesser, links): the counts of a tile's new pairs, then links that span them.
+
+    A pair is new if it has met in no ``earlier`` neighbourhood.
+    """
+    ids, copies = members.field("label").to_numpy(), members.field("copies").to_numpy()
+    earlier = members.field("earlier")
+    new = are_disjoint(earlier.flatten().to_numpy(), offsets_of(list_lengths(earlier)), one, other)
+    one, other = one[new], other[new]
+    links = np.zeros_like(ids)
+    np.add.at(links, one, copies[other])
+    np.add.at(links, other, copies[one])
+    greater, lesser = as_stars(ids[one], ids[other])
+    counts = np.stack([ids, ids, links])[:, links > 0]
+    return np.hstack([counts, np.stack([greater, lesser, np.zeros_like(lesser)])])

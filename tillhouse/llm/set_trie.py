@@ -50,6 +50,17 @@ def similar_pairs(
     return left[left != right], right[left != right]
 
 
+def are_disjoint(
+    elements: np.ndarray, offsets: np.ndarray, one: np.ndarray, other: np.ndarray
+) -> np.ndarray:
+    """For pairs of different sets, which may be empty: whether they have nothing in common."""
+    ranks = _shared_ranks(elements, offsets)
+    disjoint = np.ones(len(one), np.bool_)
+    for word in _bit_rows(ranks, max(each.max(initial=0) for each in ranks)).T:
+        disjoint &= word[one] & word[other] == 0
+    return disjoint
+
+
 def _shared_ranks(elements: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Each set as ranks among the elements that occur twice; the others cannot overlap."""
     _, element_of, counts = np.unique(elements, return_inverse=True, return_counts=True)
