@@ -9,12 +9,17 @@ import hashlib
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from tests.builders import frame, values
 from tests.llm.corpora import documents, with_clashing_columns, with_ids
-from tillhouse.llm.license_catalogue import ALL_RIGHTS_RESERVED, catalogue
+from tillhouse.llm.license_catalogue import ALL_RIGHTS_RESERVED, LONG_LICENSE_DIGESTS, catalogue
 from tillhouse.llm.licenses import scan_licenses
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def wording(license_id: str) -> str:
     return (files("tillhouse.llm") / "license_texts" / f"{license_id}.txt").read_text()
@@ -43,6 +48,19 @@ def test_layout_copyright_lines_and_spelling_do_not_matter(spark):
     assert licenses_of(spark, texts) == list(texts.values())
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no licence texts")
+def test_long_licences_are_known_by_digest_with_or_without_their_appendix(spark):
+    whole = [path.read_text() for path in SYSTEM_LICENSES.iterdir()]
+    terms = ["".join(text.partition("END OF TERMS AND CONDITIONS")[:2]) for text in whole]
+    scanned = scan_licenses(documents(spark, whole + terms))
+    assert set(LONG_LICENSE_DIGESTS) <= set(values(scanned, "license", "digest"))
+
+    apache = (SYSTEM_LICENSES / "Apache-2.0").read_text()
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody Ltd")
+    texts = [textwrap.indent(filled_in, "# "), apache.replace("irrevocable", "revocable")]
+    assert licenses_of(spark, texts) == ["Apache-2.0", None]
+
+
 def test_changed_wording_is_not_the_licence(spark):
     mit = wording("MIT")
     texts = [mit + "Not for sale.", mit.replace("free of", "for a"), mit[:-30], mit + "漢"]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.license_catalogue import known_licenses
+from tillhouse.llm.license_catalogue import known_digests, known_licenses
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -76,16 +76,19 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> Da
 
     ``license`` is the licence that the entire text is, or null; of several with one text, the
     first by name. ``notices`` are the licences, sorted, that any single line is a notice of.
-    ``licenses`` has ``license_id`` and ``text``, and defaults to `known_licenses`.
+    ``licenses`` has ``license_id`` and ``text``, and defaults to all of `license_catalogue`.
 
     A text that is null or has no letter or digit gets the digest of the empty text and matches
     nothing. Rows with the same id, null included, and the same digest are reported once.
     """
-    licenses = known_licenses(documents.sparkSession) if licenses is None else licenses
+    spark = documents.sparkSession
+    if licenses is None:
+        digests = _digests(known_licenses(spark)).union(known_digests(spark))
+    else:
+        digests = _digests(licenses)
     # Once stored, the digests have a measured size, and are broadcast only if that allows it.
     known = materialize(
-        licenses.select("license_id", canonical_lines("text").alias("lines"))
-        .groupBy(canonical_digest(F.col("lines")).alias("part_digest"))
+        digests.groupBy(F.col("digest").alias("part_digest"))
         .agg(F.min("license_id").alias("license_id"))
         .where(F.col("part_digest") != F.sha2(F.lit(""), 256))
     )
@@ -106,3 +109,8 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> Da
             F.sort_array(F.collect_set(F.when(~is_entire, F.col("license_id")))).alias("notices"),
         )
     )
+
+
+def _digests(licenses: DataFrame) -> DataFrame:
+    lines = licenses.select("license_id", canonical_lines("text").alias("lines"))
+    return lines.select("license_id", canonical_digest(F.col("lines")).alias("digest"))
