@@ -20,12 +20,12 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import concatenated, find_sorted, mix, owners_of, ranges, struct_array
@@ -42,7 +42,7 @@ BROADCAST_BYTES = 256 * 2**20
 # A segment holds the n-grams of about so much text, and so much is scored in one group.
 SEGMENT_TEXT_BYTES = 8 * 2**20
 # The submitting process holds about so much of the filter at a time.
-PIECE_BYTES = 32 * 2**20
+PIECE_BYTES = 12 * 2**20
 
 _END_TOKEN = 0
 _KEYS_HELD = 2**21
@@ -191,26 +191,29 @@ class _NGrams:
 
 
 def _broadcast_filter(model: BloomLanguageModel) -> Recall:
-    """Each piece is a range of segments, and so answers for one run of the sorted keys."""
-    segments = model.segments
-    width = math.ceil(segments * PIECE_BYTES / max(model.size, PIECE_BYTES))
-    firsts = range(0, segments, width)
-    pieces = [_broadcast_piece(model, first, first + width - 1) for first in firsts]
+    """Read the segments once, and broadcast every few of them as they arrive."""
+    spark, segments = model.stored.sparkSession, model.segments
+    per_piece = max(PIECE_BYTES * segments // max(model.size, 1), 1)
+    arriving = map(Segment._make, model.stored.select(*Segment._fields).toLocalIterator())
+    pieces, piece_of_segment = [], np.full(segments, -1, np.int32)
+    while some := sorted(islice(arriving, per_piece)):
+        piece_of_segment[[each.segment for each in some]] = len(pieces)
+        pieces.append(_broadcast_piece(spark, CountFilter.assemble(segments, some)))
 
     def recall(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        runs = np.split(keys, segment_of(keys, segments).searchsorted(firsts[1:]))
-        levels, exact = zip(*[piece(run) for piece, run in zip(pieces, runs)])
-        return np.concatenate(levels), np.concatenate(exact)
+        levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
+        piece_of_key = piece_of_segment[segment_of(keys, segments)]
+        for number, piece in enumerate(pieces):
+            asked = np.flatnonzero(piece_of_key == number)
+            levels[asked], exact[asked] = piece(keys[asked])
+        return levels, exact
 
     return recall
 
 
-def _broadcast_piece(model: BloomLanguageModel, first: int, last: int) -> Recall:
-    rows = model.stored.where(F.col("segment").between(first, last)).select(*Segment._fields)
-    piece = CountFilter.assemble(model.segments, sorted(map(Segment._make, rows.toLocalIterator())))
+def _broadcast_piece(spark: SparkSession, piece: CountFilter) -> Recall:
     layout = piece.segments, piece.present, piece.starts
-    arrays = piece.bits, piece.word_keys, piece.word_counts
-    shared = [SharedArray(rows.sparkSession, array) for array in arrays]
+    shared = [SharedArray(spark, each) for each in (piece.bits, piece.word_keys, piece.word_counts)]
     return lambda keys: _probe(CountFilter(*layout, *[each.value for each in shared]), keys)
 
 
