@@ -187,17 +187,26 @@ def _update_star(
     if the envelopes had been loaded one by one.
     """
     spark, arrived = warehouse.spark, merges[RESTAURANTS].keys
-    versions = all_versions(envelopes, ORDERS).unionByName(_unblocked_orders(warehouse, merges))
     payments = all_versions(envelopes, PAYMENTS)
 
-    def touched_and_their_orders() -> tuple[Keys, Keys, DataFrame]:
+    def orders_and_what_they_touch() -> list:
+        versions = all_versions(envelopes, ORDERS).unionByName(_unblocked_orders(warehouse, merges))
+        return side_by_side(
+            spark,
+            lambda: materialize(first_sound_orders(versions)),
+            lambda: touched_and_their_orders(versions),
+        )
+
+    def touched_and_their_orders(versions: DataFrame) -> tuple[Keys, Keys, DataFrame]:
         touched = Keys(materialize(_touched(warehouse, versions, merges)))
         customer_ids = touched.only("customer_id")
         their_orders = warehouse.read(ORDERS, customer_ids).select(_HISTORY_COLUMNS)
         return touched, customer_ids, materialize(their_orders)
 
-    def restaurants_then_promotions() -> None:
+    def restaurants() -> None:
         dimensions.load_restaurants(warehouse, warehouse.read(RESTAURANTS, arrived), arrived)
+
+    def promotions() -> None:
         if not merges[PROMOTIONS].keys.is_empty:
             first = first_per_key(all_versions(envelopes, PROMOTIONS), PROMOTIONS.key, ["fetch_id"])
             dimensions.load_promotions(warehouse, first, merges[PROMOTIONS].keys, arrived)
@@ -208,9 +217,10 @@ def _update_star(
         candidates = payments.unionByName(waited, allowMissingColumns=True)
         load_payment_facts(warehouse, materialize(candidates))
 
-    def customers_then_their_facts() -> None:
+    def members_then_their_facts() -> None:
         side_by_side(
             spark,
+            promotions,
             lambda: dimensions.load_customers(warehouse, now, customer_ids, their_orders),
             lambda: dimensions.load_payment_methods(warehouse, by_method, orders, arrived),
         )
@@ -222,11 +232,8 @@ def _update_star(
             ),
         )
 
-    orders, (touched, customer_ids, their_orders), _ = side_by_side(
-        spark,
-        lambda: materialize(first_sound_orders(versions)),
-        touched_and_their_orders,
-        restaurants_then_promotions,
+    (orders, (touched, customer_ids, their_orders)), _ = side_by_side(
+        spark, orders_and_what_they_touch, restaurants
     )
     changed = merges[ORDERS].keys.matching(their_orders, ORDERS.key)
     by_method = first_sound_payments(payments, per=[*PAYMENTS.key, *DIM_PAYMENT_METHOD.key])
@@ -234,7 +241,7 @@ def _update_star(
     restaurant_ids = touched.only("restaurant_id")
     side_by_side(
         spark,
-        customers_then_their_facts,
+        members_then_their_facts,
         lambda: metrics.refresh_restaurant_metrics(warehouse, touched.rows, restaurant_ids),
         lambda: dimensions.load_calendar(warehouse, dates, now),
         lambda: mark_processed(warehouse, now, changed),
