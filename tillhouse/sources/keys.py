@@ -6,13 +6,19 @@ from collections.abc import Sequence
 from functools import cached_property
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.operators.key_screen import KeyScreen
 from tillhouse.operators.lookup import lookup
+from tillhouse.session import broadcast_limit, fits_broadcast
+from tillhouse.sources.scratch import materialize
 
 # Up to so many keys are written into the filter itself. More are joined, within their range.
 FEW_KEYS = 500
+# What a key counts against the broadcast threshold: a row of 16 bytes, which a load sends through
+# the driver for each of a dozen or more joins.
+_BROADCAST_BYTES_PER_KEY = 256
 
 
 class Keys:
@@ -28,6 +34,7 @@ class Keys:
         self._wider = wider
         self._looking = Lock()
         self._first_rows: list[dict[str, str | None]] | None = None
+        self._built_screen: KeyScreen | None = None
 
     def only(self, *columns: str) -> Keys:
         """The values of some of the columns."""
@@ -37,6 +44,12 @@ class Keys:
     def are_few(self) -> bool:
         return len(self._look()) <= FEW_KEYS
 
+    @property
+    def are_many(self) -> bool:
+        """Whether they are too many to broadcast, so that a screen has to stand in for them."""
+        limit = broadcast_limit(self.rows.sparkSession)
+        return not self.are_few and self._extent.keys * _BROADCAST_BYTES_PER_KEY > limit
+
     @property
     def is_empty(self) -> bool:
         return self.are_few and not self._literals()
@@ -46,8 +59,13 @@ class Keys:
         if self.are_few:
             return rows.where(self._is_listed())
         nearby = rows.where(self._is_in_range)
-        if set(row_id) <= set(self.columns):
-            return nearby.join(self.rows, self.columns, "semi").select(rows.columns)
+        is_screened = self.are_many and not fits_broadcast(rows)
+        if is_screened:
+            nearby = self._screen().passed(nearby)
+        if set(row_id) <= set(self.columns) or fits_broadcast(rows):
+            return self._joined(nearby, "semi")
+        if is_screened:
+            return self._without_strays(nearby, row_id)
         found = lookup(nearby, self.rows, self.columns, row_id, "semi", like=rows)
         return found.select(rows.columns)
 
@@ -55,14 +73,48 @@ class Keys:
         """The rows that hold none of the keys."""
         if self.are_few:
             return rows.where(~self._is_listed().eqNullSafe(True))
+        if self.are_many and not fits_broadcast(rows):
+            screen = self._screen()
+            return screen.stopped(rows).union(self._unmatched(screen.passed(rows), row_id))
+        return self._unmatched(rows, row_id)
+
+    def _unmatched(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         if set(row_id) <= set(self.columns):
-            return rows.join(self.rows, self.columns, "anti").select(rows.columns)
+            return self._joined(rows, "anti")
         return lookup(rows, self.rows, self.columns, row_id, "anti").select(rows.columns)
 
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = self.rows.hint("merge") if self.are_many else self.rows
+        return rows.join(keys, self.columns, how).select(rows.columns)
+
+    def _without_strays(self, passed: DataFrame, row_id: Sequence[str]) -> DataFrame:
+        """Drop the rows that passed the screen by chance. Their values alone are shuffled."""
+        whole = passed.where(" AND ".join(f"{name} IS NOT NULL" for name in self.columns))
+        strays = self._joined(whole.select(self.columns).distinct(), "anti")
+        return Keys(materialize(strays)).others(whole, row_id)
+
+    def _screen(self) -> KeyScreen:
+        with self._looking:
+            if self._built_screen is None:
+                self._built_screen = KeyScreen(self._with_repeats(), self._extent.keys)
+            return self._built_screen
+
+    def _with_repeats(self) -> DataFrame:
+        """The same values, read without the shuffle that makes them distinct."""
+        if self._wider is None:
+            return self.rows
+        return self._wider._with_repeats().select(self.columns)
+
     @cached_property
-    def _is_in_range(self) -> Column:
+    def _extent(self) -> Row:
         lead = self.columns[0]
-        return F.col(lead).between(*self.rows.agg(F.min(lead), F.max(lead)).collect()[0])
+        count = F.approx_count_distinct(F.xxhash64(*self.columns)).alias("keys")
+        ends = F.min(lead).alias("least"), F.max(lead).alias("greatest")
+        return self._with_repeats().agg(count, *ends).collect()[0]
+
+    @property
+    def _is_in_range(self) -> Column:
+        return F.col(self.columns[0]).between(self._extent.least, self._extent.greatest)
 
     def _look(self) -> list[dict[str, str | None]]:
         """All rows as text if they are few, and otherwise one more than that."""

@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import fits_broadcast, shuffle_partitions
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.keys import Keys, as_keys
 from tillhouse.sources.scratch import materialize
@@ -196,6 +196,9 @@ class Warehouse:
             is_slight = keys.are_few and set(table.key) <= set(keys.columns)
             if is_slight and len(outdated) <= 1 and all(map(_is_own, outdated)):
                 self._write(table, merged.coalesce(1), outdated)
+            elif keys.are_many and not fits_broadcast(merged):
+                # Such a batch touches most files. Their other rows stay in the task that read them.
+                self._write(table, merged, outdated)
             else:
                 self._write(table, _in_ranges(table, merged), outdated)
 
