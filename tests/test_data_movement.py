@@ -67,3 +67,10 @@ def test_screened_keys_match_like_a_join(spark, large_batches, monkeypatch, most
     for row_id in (["id"], ["key"]):
         assert_same_rows(keys.matching(rows, row_id), rows.join(wanted, "key", "semi"))
         assert_same_rows(keys.others(rows, row_id), rows.join(wanted, "key", "anti"))
+
+
+def test_requested_envelopes_are_parsed_without_a_shuffle(spark, large_batches, count_steps):
+    landed = frame(spark, ENVELOPES, [envelope(each, each // 2) for each in range(12)])
+    parsed = _parse_requested(landed, Keys(spark.range(0, 9, 2).toDF("order_id")))
+    assert count_steps(parsed, "Exchange") == 0
+    assert values(parsed, "fetch_id") == [(0,), (1,), (4,), (5,), (8,), (9,)]

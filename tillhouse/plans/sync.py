@@ -31,8 +31,9 @@ from tillhouse.plans.checkpoints import (
     with_names,
 )
 from tillhouse.plans.star import ensure_star, load_envelopes
-from tillhouse.session import fits_broadcast, side_by_side
+from tillhouse.session import side_by_side
 from tillhouse.sources.envelopes import parse_envelopes
+from tillhouse.sources.keys import Keys
 from tillhouse.sources.scratch import materialize, materialize_result
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
@@ -115,8 +116,9 @@ def _load_lists(
     def read_responses() -> tuple[DataFrame, DataFrame, DataFrame]:
         checkpoints = warehouse.read(CHECKPOINTS)
         scanned = scan_lists(pages, checkpoints, rules, stored if duplicate_checks else None)
-        scanned = materialize(scanned.withColumn("is_fetched", is_fetched(duplicate_checks)))
-        order_ids = materialize(scanned.where("is_fetched").select("order_id").distinct())
+        scanned = scanned.withColumn("is_fetched", is_fetched(duplicate_checks))
+        scanned = materialize(scanned)
+        order_ids = Keys(materialize(scanned.where("is_fetched").select("order_id").distinct()))
         parsed = materialize(_parse_requested(envelopes, order_ids))
         return scanned, parsed, warehouse.read(ORDERS, order_ids)
 
@@ -145,16 +147,11 @@ def _load_lists(
     return with_names(warehouse, progress.withColumnRenamed("loaded", "synced"))
 
 
-def _parse_requested(envelopes: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """Parse the envelopes of some orders, without ever shuffling their raw bodies."""
-    if fits_broadcast(order_ids):
-        return parse_envelopes(envelopes.join(F.broadcast(order_ids), "order_id", "semi"))
-    key = "requested_order_id"
+def _parse_requested(envelopes: DataFrame, order_ids: Keys) -> DataFrame:
+    """Parse the envelopes of some orders in the tasks that read them."""
     # Copies of a fetch differ only in the input split that they come from.
-    parsed = parse_envelopes(envelopes).withColumn("split", F.spark_partition_id())
-    unparsed = envelopes.withColumnRenamed("order_id", key)
-    chosen = lookup(parsed, order_ids.toDF(key), key, ["fetch_id", "split"], "semi", like=unparsed)
-    return chosen.drop("split")
+    landed = envelopes.withColumn("split", F.spark_partition_id())
+    return parse_envelopes(order_ids.matching(landed, ["fetch_id", "split"]).drop("split"))
 
 
 def _outcomes(entries: DataFrame, parsed: DataFrame, stored: DataFrame) -> DataFrame:
