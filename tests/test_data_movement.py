@@ -74,3 +74,24 @@ def test_requested_envelopes_are_parsed_without_a_shuffle(spark, large_batches,
     parsed = _parse_requested(landed, Keys(spark.range(0, 9, 2).toDF("order_id")))
     assert count_steps(parsed, "Exchange") == 0
     assert values(parsed, "fetch_id") == [(0,), (1,), (4,), (5,), (8,), (9,)]
+
+
+def test_a_large_merge_keeps_later_fetches_without_shuffling_its_rows(
+    spark, warehouse, large_batches, count_steps, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.sources.keys.FEW_KEYS", 1)
+    lineage = {name: envelope(5, 0)[name] for name in ("fetch_id", "fetched_at")}
+    store(warehouse, ORDERS, [order(1), order(2, **lineage), order(3, **lineage), order(5)])
+    fetches = [envelope(fetch_id, each, Status=9) for each, fetch_id in enumerate((1, 2, 6, 7), 1)]
+    envelopes = materialize(usable_envelopes(frame(spark, ENVELOPES, fetches)))
+    rewrite, shuffles = warehouse.rewrite, []
+
+    def observed(table: Table, keys: Keys, rows: DataFrame) -> None:
+        shuffles.append(count_steps(rows, "Exchange"))
+        rewrite(table, keys, rows)
+
+    monkeypatch.setattr(warehouse, "rewrite", observed)
+    merge_latest(warehouse, ORDERS, envelopes)
+    assert shuffles == [0]
+    statuses = dict(values(warehouse.read(ORDERS), "order_id", "status"))
+    assert statuses == {1: 9, 2: 4, 3: 9, 4: 9, 5: 4}

@@ -31,10 +31,9 @@ def merge_latest(warehouse: Warehouse, table: Table, envelopes: DataFrame) -> Me
     offered = materialize(latest_rows(envelopes, table))
     keys = Keys(offered.select(table.key))
     with warehouse.transaction():
-        previous = warehouse.read(table, keys)
-        latest = last_per_key(offered.union(previous), table.key, FETCH_ORDER)
-        warehouse.rewrite(table, keys, latest)
-    return Merge(offered, keys, previous)
+        merge = Merge(offered, keys, warehouse.read(table, keys))
+        warehouse.rewrite(table, keys, _latest(warehouse, table, merge))
+    return merge
 
 
 def quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
@@ -66,6 +65,21 @@ def ingest_envelopes(warehouse: Warehouse, envelopes: DataFrame) -> DataFrame:
     return materialize_result(warehouse.spark, load_and_count)
 
 
+def _latest(warehouse: Warehouse, table: Table, merge: Merge) -> DataFrame:
+    """For each offered key, the offered or the stored row, whichever was fetched later."""
+    if not merge.keys.are_many:
+        return last_per_key(merge.offered.union(merge.previous), table.key, FETCH_ORDER)
+    # Only keys and fetches are shuffled to compare them; the rows themselves stay where they are.
+    offered, stored = [
+        rows.select(*table.key, F.struct(*FETCH_ORDER).alias(name))
+        for rows, name in ((merge.offered, "offered"), (merge.previous, "stored"))
+    ]
+    both = offered.hint("merge").join(stored, table.key)
+    late = Keys(materialize(both.where("stored > offered").select(table.key)))
+    standing = last_per_key(warehouse.read(table, late), table.key, FETCH_ORDER)
+    return late.others(merge.offered, table.key).unionByName(standing)
+
+
 def _row_counts(table: Table, merge: Merge, before: DataFrame, after: DataFrame) -> DataFrame:
     sets = {"offered": merge.offered, "found": merge.previous, "before": before, "after": after}
     tagged = reduce(
