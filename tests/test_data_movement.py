@@ -45,6 +45,24 @@ def count_steps(capsys):
     return counted
 
 
+@pytest.fixture(scope="module")
+def sales(spark) -> DataFrame:
+    """Made-up sales, many at the same instant. Half are by customer 1, a third at restaurant 1."""
+    orders = spark.range(600).selectExpr(
+        "id AS order_id",
+        "if(id % 3 = 0, 1, id % 11) AS restaurant_id",
+        "if(id % 2 = 0, 1, id % 37) AS customer_id",
+        "timestampadd(MINUTE, id * id % 401 * 20, TIMESTAMP_NTZ '2025-06-02') AS creation_date",
+        "CAST(id % 53 / 4 - 1 AS decimal(18,2)) AS total",
+        "CAST(id % 3 AS decimal(18,2)) AS discount",
+        "nullif(id % 4, 0) AS used_points",
+        "nullif(id % 6, 0) AS review_rating",
+        "nullif(id % 5, 0) AS promotion_id",
+        "id % 2 + 1 AS delivery_type",
+    )
+    return sales_of(orders)
+
+
 def test_a_large_batch_leaves_the_other_rows_of_a_file_together(spark, warehouse, large_batches):
     for remainder in (0, 1):
         items = spark.range(remainder, 20_000, 2, 1)
@@ -95,3 +113,17 @@ def test_a_large_merge_keeps_later_fetches_without_shuffling_its_rows(
     assert shuffles == [0]
     statuses = dict(values(warehouse.read(ORDERS), "order_id", "status"))
     assert statuses == {1: 9, 2: 4, 3: 9, 4: 9, 5: 4}
+
+
+def test_customer_metrics_shuffle_the_sales_once(sales, count_steps):
+    assert count_steps(customer_metrics.customer_order_metrics(sales), "Exchange") == 1
+
+
+@pytest.mark.parametrize("crowded_hours", [False, True])
+def test_a_frequent_customer_gets_the_same_metrics(spark, sales, monkeypatch, crowded_hours):
+    customers = spark.range(30).selectExpr("id AS customer_id", "DATE '2025-06-04' AS since")
+    expected = customer_metrics.customer_order_metrics(sales).join(customers, "customer_id")
+    monkeypatch.setattr(customer_metrics, "hot_key_test", lambda _, key: F.col(key) == 1)
+    monkeypatch.setattr(customer_metrics, "has_hot_keys", lambda *_: crowded_hours)
+    actual = customer_metrics.customer_order_metrics(sales, customers, "day >= since")
+    assert_same_rows(actual, expected.where("day >= since"))

@@ -2,32 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import pence, pounds, rounded_mean, sum_or_zero
+from tillhouse.functions.money import pence, pounds, rounded_mean, sum_money_over, sum_or_zero
 from tillhouse.functions.times import begun_days, microseconds, midnight_key, whole_days
-from tillhouse.operators.lookup import KeySample, has_hot_keys, lookup
+from tillhouse.operators.lookup import KeySample, has_hot_keys, hot_key_test, lookup
 from tillhouse.operators.ordering import Ordering
 
 _HOUR = ["customer_id", "day", "hour"]
 _INSTANT = [*_HOUR, "creation_date"]
 
 
-def customer_order_metrics(sales: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def customer_order_metrics(
+    sales: DataFrame, customers: DataFrame | None = None, wanted: Column | str = "true"
+) -> DataFrame:
     """The metrics of each sale. Orders placed at the same instant do not see each other.
 
-    To compute only some rows, pass all sales of the customer days concerned as ``sales`` and all
-    sales of those customers as ``history``.
+    ``sales`` must hold the customers' whole past. ``customers`` has one row per id at most, and
+    its other columns are passed on. To get only some rows, pass as ``wanted`` a condition on
+    those columns and the ``day``.
 
-    No window spans a customer's orders, because one shared account may hold a large part of
-    them. History is summed per clock hour, which the calendar bounds, and an order adds to that
-    only what came before it within its own hour.
+    Most sales are shuffled once, by customer. But one shared account may hold a large part of
+    them, so no window spans the orders of a frequent customer.
+    """
+    passed_on = [] if customers is None else customers.drop("customer_id").columns
+    is_hot = hot_key_test(sales, "customer_id")
+    usual = (sales if is_hot is None else sales.where(~is_hot)).where("customer_id IS NOT NULL")
+    if customers is not None:
+        # The windows need this shuffle and order anyway.
+        usual = usual.join(customers.hint("merge"), "customer_id", "left")
+    metrics = _metrics(_past_by_customer(usual).where(wanted), passed_on)
+    if is_hot is None:
+        return metrics
+    history = frequent = sales.where(is_hot)
+    if customers is not None:
+        frequent = history.join(F.broadcast(customers.where(is_hot)), "customer_id", "left")
+    return metrics.union(_metrics(_past_by_hour(frequent.where(wanted), history), passed_on))
+
+
+def _past_by_customer(sales: DataFrame) -> DataFrame:
+    """Add what came strictly before each sale, and its day's totals."""
+    customer = Window.partitionBy("customer_id")
+    before = customer.orderBy("tick").rangeBetween(Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy("customer_id", "day")
+    return sales.withColumn("tick", microseconds("creation_date")).withColumns(
+        {
+            "daily_orders": F.count("*").over(same_day),
+            "daily_spend": sum_money_over("total", same_day),
+            "points_used": F.zeroifnull(F.sum("used_points").over(same_day)),
+            "earlier_orders": F.count("*").over(before),
+            "earlier_pence": F.zeroifnull(F.sum(pence("total")).over(before)),
+            "first_earlier": F.min("creation_date").over(before),
+            "last_earlier": F.max("creation_date").over(before),
+        }
+    )
+
+
+def _past_by_hour(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """The same for whole days of ``history``, however many orders one customer has.
+
+    History is summed per clock hour, which the calendar bounds, and an order adds to that only
+    what came before it within its own hour.
     """
-    history = sales if history is None else history
     hours = _customer_hours(history)
     in_hour = _past_in_crowded_hours if has_hot_keys(_by_hour(history), _HOUR) else _past_in_hours
-    described = in_hour(_by_hour(sales), hours).withColumns(
+    return in_hour(_by_hour(sales), hours).withColumns(
         {
             "earlier_orders": F.zeroifnull("orders_before") + F.zeroifnull("orders_in_hour"),
             "earlier_pence": F.zeroifnull("pence_before") + F.zeroifnull("pence_in_hour"),
@@ -36,6 +76,8 @@ def customer_order_metrics(sales: DataFrame, history: DataFrame | None = None) -
         }
     )
 
+
+def _metrics(described: DataFrame, passed_on: list[str]) -> DataFrame:
     count, spend = F.expr("earlier_orders + 1"), pounds(F.col("earlier_pence") + pence("total"))
     since_last = begun_days("last_earlier", "creation_date")
     since_first = whole_days("first_earlier", "creation_date")
@@ -53,6 +95,7 @@ def customer_order_metrics(sales: DataFrame, history: DataFrame | None = None) -
         rounded_mean(spend, count).alias("running_avg_order_value"),
         F.zeroifnull(since_last).alias("days_since_last_order"),
         rounded_mean(since_first, "earlier_orders").alias("order_frequency_days"),
+        *passed_on,
     )
 
 

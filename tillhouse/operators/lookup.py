@@ -88,7 +88,13 @@ def lookup(
 
 def has_hot_keys(rows: DataFrame, key: Key) -> bool:
     """Whether some key holds so many of the rows that it should not be left to one task."""
-    return not fits_broadcast(rows) and KeySample(rows, key).salts(key) is not None
+    return hot_key_test(rows, key) is not None
+
+
+def hot_key_test(rows: DataFrame, key: Key) -> Column | None:
+    """A condition, never null, that holds for just those keys; None if there are none."""
+    salts = None if fits_broadcast(rows) else KeySample(rows, key).salts(key)
+    return None if salts is None else salts > 1
 
 
 def _names(columns: Key) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.orders import is_sale, sales_of
 from tillhouse.operators.customer_metrics import customer_order_metrics
 from tillhouse.operators.ledger import CUSTOMER_METRICS, RESTAURANT_METRICS, unprocessed
-from tillhouse.operators.lookup import KeySample, lookup
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.restaurant_metrics import (
     DAY_METRIC_INPUTS,
     RESTAURANT_DAY,
@@ -40,8 +40,7 @@ from tillhouse.tables import (
 def load_customer_metrics(warehouse: Warehouse) -> None:
     """Compute the metrics of every sale anew."""
     with warehouse.transaction():
-        sales = sales_of(warehouse.read(ORDERS))
-        rows = _with_customer_keys(warehouse, customer_order_metrics(sales), sales)
+        rows = _customer_metrics(warehouse, sales_of(warehouse.read(ORDERS)))
         _replace(warehouse, FACT_CUSTOMER_METRICS, rows)
 
 
@@ -54,13 +53,10 @@ def refresh_customer_metrics(
     ``their_orders`` all orders of those customers, materialized. Those of the ``changed`` orders
     that are no longer sales lose their rows.
     """
-    since = touched.groupBy("customer_id").agg(F.min("day").alias("since"))
     history = sales_of(their_orders)
-    recent = lookup(history, since, "customer_id", "order_id").where("day >= since")
     members = Keys(history.select("customer_id", "restaurant_id").distinct())
     with warehouse.transaction():
-        metrics = customer_order_metrics(recent, history)
-        rows = _with_customer_keys(warehouse, metrics, history, members)
+        rows = _customer_metrics(warehouse, history, touched, members)
         _upsert(warehouse, FACT_CUSTOMER_METRICS, rows, delete=changed.where(~is_sale()))
 
 
@@ -70,10 +66,8 @@ def catch_up_customer_metrics(warehouse: Warehouse, now: datetime) -> DataFrame:
         pending = _pending(warehouse, CUSTOMER_METRICS)
         members = Keys(pending.select("customer_id", "restaurant_id"))
         history = sales_of(warehouse.read(ORDERS, members.only("customer_id")))
-        days = pending.select("customer_id", "day").distinct()
-        metrics = customer_order_metrics(_sales_on(warehouse, history, days), history)
-        wanted = metrics.join(pending, "order_id", "semi")
-        rows = _with_customer_keys(warehouse, wanted, pending, members)
+        metrics = _customer_metrics(warehouse, history, pending, members)
+        rows = metrics.join(pending, "order_id", "semi")
         written = _upsert(warehouse, FACT_CUSTOMER_METRICS, rows)
         add_marks(warehouse, pending, now)
     return written
@@ -96,16 +90,16 @@ def refresh_restaurant_metrics(
     is restated from the totals that those rows keep, and they are written only if it changed.
     """
     table = FACT_RESTAURANT_METRICS
-    days = touched.where("day IS NOT NULL").select(RESTAURANT_DAY).distinct()
+    days = Keys(touched.where("day IS NOT NULL")).only(*RESTAURANT_DAY)
     with warehouse.transaction():
-        others = warehouse.read(table, restaurant_ids).join(days, RESTAURANT_DAY, "anti")
+        others = days.others(warehouse.read(table, restaurant_ids), table.key)
         all_days = others.withColumnRenamed("cumulative_avg_rating", "stored_rating").unionByName(
             _recomputed_days(warehouse, days, restaurant_ids), allowMissingColumns=True
         )
         rows = with_cumulative_rating(all_days).where(
             "cumulative_avg_rating IS DISTINCT FROM stored_rating"
         )
-        _upsert(warehouse, table, rows, delete=days)
+        _upsert(warehouse, table, rows, delete=days.rows)
 
 
 def catch_up_restaurant_metrics(warehouse: Warehouse, now: datetime) -> DataFrame:
@@ -120,7 +114,8 @@ def catch_up_restaurant_metrics(warehouse: Warehouse, now: datetime) -> DataFram
         restaurant_ids = Keys(pending.select("restaurant_id").distinct())
         all_days = day_metrics(sales_of(warehouse.read(ORDERS, restaurant_ids)))
         ratings = with_cumulative_rating(all_days).select(*RESTAURANT_DAY, "cumulative_avg_rating")
-        rows = _recomputed_days(warehouse, days, restaurant_ids).join(ratings, RESTAURANT_DAY)
+        open_days = Keys(days.select(RESTAURANT_DAY))
+        rows = _recomputed_days(warehouse, open_days, restaurant_ids).join(ratings, RESTAURANT_DAY)
         written = _upsert(warehouse, FACT_RESTAURANT_METRICS, rows)
         add_marks(warehouse, pending, now)
     return written.join(days, RESTAURANT_DAY)
@@ -161,27 +156,30 @@ def _pending(warehouse: Warehouse, fact_type: str) -> DataFrame:
     return materialize(pending).withColumn("fact_type", F.lit(fact_type))
 
 
-def _sales_on(warehouse: Warehouse, sales: DataFrame, days: DataFrame) -> DataFrame:
-    """Those of some stored sales that fall on given restaurant days or customer days."""
-    like = sales_of(warehouse.read(ORDERS))
-    return lookup(sales, days, days.columns, "order_id", "semi", like)
-
-
-def _recomputed_days(warehouse: Warehouse, days: DataFrame, restaurant_ids: Keys) -> DataFrame:
+def _recomputed_days(warehouse: Warehouse, days: Keys, restaurant_ids: Keys) -> DataFrame:
     """The days' own metrics, with the restaurant's key and without the cumulative rating."""
-    their_sales = sales_of(warehouse.read(ORDERS, restaurant_ids))
-    sales = _sales_on(warehouse, their_sales, days.select(RESTAURANT_DAY))
+    orders = warehouse.read(ORDERS, restaurant_ids if restaurant_ids.are_few else None)
+    sales = days.matching(sales_of(orders), ORDERS.key)
     sales = materialize(sales.select(DAY_METRIC_INPUTS))
     metrics = day_metrics(sales, warehouse.read(PAYMENTS, sales.select("order_id")))
     return metrics.join(restaurant_keys(warehouse, restaurant_ids), "restaurant_id", "left")
 
 
-def _with_customer_keys(
-    warehouse: Warehouse, rows: DataFrame, sales: DataFrame, members: Keys | None = None
+def _customer_metrics(
+    warehouse: Warehouse,
+    sales: DataFrame,
+    touched: DataFrame | None = None,
+    members: Keys | None = None,
 ) -> DataFrame:
-    """Add both keys to the metrics of ``sales``; ``members`` narrows the dimensions to theirs."""
-    like = KeySample(sales, "customer_id", "restaurant_id")
-    customers = customer_keys(warehouse, members and members.only("customer_id"))
+    """The metrics of ``sales`` with both keys: all, or those from a customer's first touched day.
+
+    ``members`` narrows the dimensions to theirs.
+    """
+    customers, wanted = customer_keys(warehouse, members and members.only("customer_id")), "true"
+    if touched is not None:
+        since = touched.groupBy("customer_id").agg(F.min("day").alias("since"))
+        customers = since.join(customers.hint("merge"), "customer_id", "left")
+        wanted = "day >= since"
     restaurants = restaurant_keys(warehouse, members and members.only("restaurant_id"))
-    keyed = lookup(rows, customers, "customer_id", "order_id", like=like)
-    return lookup(keyed, restaurants, "restaurant_id", "order_id", like=like)
+    metrics = customer_order_metrics(sales, customers, wanted)
+    return lookup(metrics, restaurants, "restaurant_id", "order_id", like=sales)
