@@ -127,3 +127,16 @@ def test_a_frequent_customer_gets_the_same_metrics(spark, sales, monkeypatch, cr
     monkeypatch.setattr(customer_metrics, "has_hot_keys", lambda *_: crowded_hours)
     actual = customer_metrics.customer_order_metrics(sales, customers, "day >= since")
     assert_same_rows(actual, expected.where("day >= since"))
+
+
+def test_tables_and_packed_stages_take_less_disk(spark, warehouse):
+    def stored_bytes(rows: DataFrame) -> int:
+        files = [pq.read_metadata(urlsplit(path).path) for path in rows.inputFiles()]
+        groups = [each.row_group(at) for each in files for at in range(each.num_row_groups)]
+        return sum(group.column(0).total_compressed_size for group in groups)
+
+    rows = spark.range(20_000).selectExpr("id AS item", "id AS amount")
+    plain = stored_bytes(materialize(rows))
+    for packed in (warehouse.append(STOCK, rows), materialize(rows, packed=True)):
+        assert stored_bytes(packed) < plain / 2
+        assert_same_rows(packed, rows)

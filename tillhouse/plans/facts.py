@@ -56,7 +56,7 @@ def load_order_facts(warehouse: Warehouse, batch: DataFrame | None = None) -> Da
             restaurants.select("restaurant_id", "restaurant_key"),
             current_keys(stored.read(DIM_CUSTOMER, "customer_id")),
         )
-        screened = materialize(screened.drop(*_NOT_IN_ORDER_FACT))
+        screened = materialize(screened.drop(*_NOT_IN_ORDER_FACT), packed=True)
         promotions = stored.read(DIM_PROMOTION, "promotion_id")
         facts = order_facts(screened, promotions.select("promotion_id", "promotion_key"))
         return stored.write(FACT_ORDERS, facts, REJECTED_ORDERS, screened)
@@ -77,7 +77,7 @@ def load_payment_facts(warehouse: Warehouse, batch: DataFrame | None = None) ->
         )
         if batch is not None:
             screened = first_sound_payments(screened, F.col("reason").isNotNull())
-        screened = materialize(screened.drop("payment_method_name", *LINEAGE))
+        screened = materialize(screened.drop("payment_method_name", *LINEAGE), packed=True)
         facts = payment_facts(screened, stored.read(DIM_PAYMENT_METHOD, "restaurant_id"))
         return stored.write(FACT_PAYMENTS, facts, REJECTED_PAYMENTS, screened)
 

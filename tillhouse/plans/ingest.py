@@ -28,7 +28,7 @@ class Merge(NamedTuple):
 
 def merge_latest(warehouse: Warehouse, table: Table, envelopes: DataFrame) -> Merge:
     """Upsert an operational table from usable envelopes. The latest fetch wins."""
-    offered = materialize(latest_rows(envelopes, table))
+    offered = materialize(latest_rows(envelopes, table), packed=True)
     keys = Keys(offered.select(table.key))
     with warehouse.transaction():
         merge = Merge(offered, keys, warehouse.read(table, keys))

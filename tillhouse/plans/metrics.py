@@ -131,7 +131,7 @@ def _upsert(
     warehouse: Warehouse, table: Table, rows: DataFrame, delete: DataFrame | None = None
 ) -> DataFrame:
     """Upsert a metric fact, and keep the list of its rows that lack a key in step with it."""
-    rows = materialize(table.conform(rows))
+    rows = materialize(table.conform(rows), packed=True)
     affected = rows.select(table.key)
     keys = Keys(affected if delete is None else affected.union(delete.select(table.key)))
     steps = [partial(warehouse.rewrite, table, keys, rows)]
@@ -160,7 +160,7 @@ def _recomputed_days(warehouse: Warehouse, days: Keys, restaurant_ids: Keys) ->
     """The days' own metrics, with the restaurant's key and without the cumulative rating."""
     orders = warehouse.read(ORDERS, restaurant_ids if restaurant_ids.are_few else None)
     sales = days.matching(sales_of(orders), ORDERS.key)
-    sales = materialize(sales.select(DAY_METRIC_INPUTS))
+    sales = materialize(sales.select(DAY_METRIC_INPUTS), packed=True)
     metrics = day_metrics(sales, warehouse.read(PAYMENTS, sales.select("order_id")))
     return metrics.join(restaurant_keys(warehouse, restaurant_ids), "restaurant_id", "left")
 

@@ -193,7 +193,7 @@ def _update_star(
         versions = all_versions(envelopes, ORDERS).unionByName(_unblocked_orders(warehouse, merges))
         return side_by_side(
             spark,
-            lambda: materialize(first_sound_orders(versions)),
+            lambda: materialize(first_sound_orders(versions), packed=True),
             lambda: touched_and_their_orders(versions),
         )
 
@@ -201,7 +201,7 @@ def _update_star(
         touched = Keys(materialize(_touched(warehouse, versions, merges)))
         customer_ids = touched.only("customer_id")
         their_orders = warehouse.read(ORDERS, customer_ids).select(_HISTORY_COLUMNS)
-        return touched, customer_ids, materialize(their_orders)
+        return touched, customer_ids, materialize(their_orders, packed=True)
 
     def restaurants() -> None:
         dimensions.load_restaurants(warehouse, warehouse.read(RESTAURANTS, arrived), arrived)
@@ -215,7 +215,7 @@ def _update_star(
         loaded = load_order_facts(warehouse, orders).select("order_id")
         waited = merges[PAYMENTS].keys.others(warehouse.read(PAYMENTS, loaded), PAYMENTS.key)
         candidates = payments.unionByName(waited, allowMissingColumns=True)
-        load_payment_facts(warehouse, materialize(candidates))
+        load_payment_facts(warehouse, materialize(candidates, packed=True))
 
     def members_then_their_facts() -> None:
         side_by_side(

@@ -117,13 +117,13 @@ def _load_lists(
         checkpoints = warehouse.read(CHECKPOINTS)
         scanned = scan_lists(pages, checkpoints, rules, stored if duplicate_checks else None)
         scanned = scanned.withColumn("is_fetched", is_fetched(duplicate_checks))
-        scanned = materialize(scanned)
+        scanned = materialize(scanned, packed=True)
         order_ids = Keys(materialize(scanned.where("is_fetched").select("order_id").distinct()))
-        parsed = materialize(_parse_requested(envelopes, order_ids))
+        parsed = materialize(_parse_requested(envelopes, order_ids), packed=True)
         return scanned, parsed, warehouse.read(ORDERS, order_ids)
 
     def record_outcomes() -> DataFrame:
-        outcomes = materialize(_outcomes(scanned.where("is_fetched"), parsed, known))
+        outcomes = materialize(_outcomes(scanned.where("is_fetched"), parsed, known), packed=True)
         progress = materialize(_progress(pages, scanned, outcomes))
         tried = outcomes.select(FAILED_ORDERS.key)
         failures = outcomes.where("NOT is_synced").select(*FAILED_ORDERS.key, "reason").distinct()

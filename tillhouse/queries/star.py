@@ -208,7 +208,7 @@ def _star_and_batch(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Data
     warehouse = trial_warehouse(spark, data_dir, *OPERATIONAL)
     batch, _ = side_by_side(
         spark,
-        lambda: materialize(parse_envelopes(read_envelopes(spark, data_dir))),
+        lambda: materialize(parse_envelopes(read_envelopes(spark, data_dir)), packed=True),
         lambda: star.ensure_star(warehouse, LOAD_TIME),
     )
     return warehouse, batch

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Parquet's second page format stores ids and times as differences.
+PACKED = {"compression": "zstd", "parquet.writer.version": "v2"}
 _TINY_BYTES = 2**16
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
@@ -29,14 +31,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/tillhouse/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, packed: bool = False
+) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there, with ``spark`` if given.
 
     The result outlives any executor, later steps read only the columns they need, and Spark
-    chooses join strategies from its measured size instead of an estimate.
+    chooses join strategies from its measured size instead of an estimate. Wide rows are worth
+    storing ``packed``, which takes a little more time for much less disk.
     """
     spark = spark or rows.sparkSession
-    return _store(spark, rows, _stage_path(spark))
+    return _store(spark, rows, _stage_path(spark), packed)
 
 
 def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
@@ -67,9 +72,10 @@ def _stage_path(spark: SparkSession) -> str:
     return path
 
 
-def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame, path: str, packed: bool = False) -> DataFrame:
     # Dictionaries take time to build, and would make the files look smaller than the rows are.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    options = {"parquet.enable.dictionary": False, **(PACKED if packed else {})}
+    rows.write.options(**options).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     # Rows that are known to be in one partition are grouped and sorted without a shuffle.
     return stored.coalesce(1) if SharedPath(spark, path).size() <= _TINY_BYTES else stored

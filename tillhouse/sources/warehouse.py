@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.session import fits_broadcast, shuffle_partitions
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.keys import Keys, as_keys
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import PACKED, materialize
 from tillhouse.tables import Table
 
 # Few files make a table quick to open, and small ones make it cheap to change. So files grow with
@@ -174,7 +174,7 @@ class Warehouse:
             if not self.holds_data(table):
                 self.replace(table, rows)
                 return self.read(table)
-            rows = materialize(table.conform(rows))
+            rows = materialize(table.conform(rows), packed=True)
             keys = rows.select(table.key)
             if delete is not None:
                 keys = materialize(keys.union(delete.select(table.key)))
@@ -263,6 +263,7 @@ class Warehouse:
         """Write sorted files, whose statistics and Bloom filters let a lookup skip most of them."""
         group_rows = max(self._file_rows // _GROUPS_PER_FILE, 1)
         options = {
+            **PACKED,
             "maxRecordsPerFile": self._file_rows,
             "parquet.block.row.count.limit": group_rows,
         }
