@@ -16,7 +16,7 @@ from tillhouse.operators.restaurant_metrics import day_metrics, with_cumulative_
 from tillhouse.plans import dimensions, metrics, star
 from tillhouse.plans.ledger import reset_marks
 from tillhouse.queries.star import star_integrity_report
-from tillhouse.session import side_by_side
+from tillhouse.session import side_by_side, temporary_setting
 from tillhouse.sources.envelopes import parse_envelopes
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -192,6 +192,20 @@ def test_a_batch_writes_the_same_tables_with_or_without_a_built_star(stored, upd
     assert_same_tables(unbuilt, updated)
 
 
+def test_a_batch_writes_the_same_tables_with_its_keys_screened(
+    loaded, updated, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.sources.keys.FEW_KEYS", 0)
+    screened = loaded.branch(str(tmp_path))
+    with temporary_setting(loaded.spark, "spark.sql.autoBroadcastJoinThreshold", 1):
+        apply_batch(screened)
+    # A mark's id only has to be unused, and follows from the task that wrote it.
+    pairs = [
+        [each.read(table).drop("mark_id") for each in (screened, updated)] for table in EVERY_TABLE
+    ]
+    side_by_side(loaded.spark, *[partial(assert_same_rows, *pair) for pair in pairs])
+
+
 def test_metric_rows_without_a_member_are_listed_until_it_arrives(loaded, updated):
     of_customers, of_restaurants = UNRESOLVED_KEYS.values()
     assert values(loaded.read(of_customers), "order_id", "reason") == [

@@ -237,6 +237,11 @@ def _update_star(
     )
     changed = merges[ORDERS].keys.matching(their_orders, ORDERS.key)
     by_method = first_sound_payments(payments, per=[*PAYMENTS.key, *DIM_PAYMENT_METHOD.key])
+    if merges[ORDERS].keys.are_many:
+        # Several steps read each of these, and would repeat its shuffle.
+        changed, by_method = side_by_side(
+            spark, *[partial(materialize, rows, packed=True) for rows in (changed, by_method)]
+        )
     dates = orders.select("creation_date").union(changed.select("creation_date"))
     restaurant_ids = touched.only("restaurant_id")
     side_by_side(
