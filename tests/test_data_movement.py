@@ -63,6 +63,11 @@ def sales(spark) -> DataFrame:
     return sales_of(orders)
 
 
+@pytest.fixture(scope="module")
+def payments(spark) -> DataFrame:
+    return frame(spark, PAYMENTS, [(each, each // 2, 1, 1, each % 5) for each in range(900)])
+
+
 def test_a_large_batch_leaves_the_other_rows_of_a_file_together(spark, warehouse, large_batches):
     for remainder in (0, 1):
         items = spark.range(remainder, 20_000, 2, 1)
@@ -140,3 +145,17 @@ def test_tables_and_packed_stages_take_less_disk(spark, warehouse):
     for packed in (warehouse.append(STOCK, rows), materialize(rows, packed=True)):
         assert stored_bytes(packed) < plain / 2
         assert_same_rows(packed, rows)
+
+
+def test_a_row_per_order_is_not_sent_through_the_driver(spark, sales, payments, count_steps):
+    orders = materialize(sales)
+    facts = orders.selectExpr("order_id", "1 order_key", "2 datetime_key", "3 restaurant_key")
+    order_ids = Keys(spark.range(100_000).toDF("order_id"))
+    joins = [
+        screen_payments(payments, facts),
+        payment_method_members(payments, orders),
+        restaurant_metrics.day_metrics(orders, materialize(payments)),
+        order_ids.matching(orders, ORDERS.key),
+        order_ids.others(orders, ORDERS.key),
+    ]
+    assert [count_steps(rows, "BroadcastExchange") for rows in joins] == [0] * len(joins)

@@ -44,7 +44,7 @@ def payment_method_members(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
     order_dates = orders.select("order_id", "creation_date")
     first = first_per_key(
-        lookup(by_method, order_dates, "order_id", "payment_id", like=payments),
+        lookup(by_method, order_dates, "order_id", "payment_id", like=payments, broadcast=False),
         DIM_PAYMENT_METHOD.key,
         [F.col("creation_date").isNull(), "creation_date", "payment_id"],
     )

@@ -88,7 +88,7 @@ def screen_payments(payments: DataFrame, fact_orders: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("order_key"), "no_order_fact").when(
         lacks_any(REQUIRED_OF_PAYMENT), "missing_value"
     )
-    joined = lookup(payments, inherited, "order_id", "payment_id")
+    joined = lookup(payments, inherited, "order_id", "payment_id", broadcast=False)
     return joined.withColumn("reason", reason)
 
 

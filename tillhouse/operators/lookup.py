@@ -67,6 +67,7 @@ def lookup(
     row_id: Key,
     how: str = "left",
     like: DataFrame | KeySample | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """A left, inner, semi or anti join of ``rows`` with ``known`` in which no task is overloaded.
 
@@ -75,10 +76,16 @@ def lookup(
     ``known`` is copied to each. Frequent keys are found in a sample of ``rows``, or of ``like``,
     which has the same keys and is cheaper to read; several lookups can share a `KeySample`. The
     sample decides only where rows go, never what the result is.
+
+    Turn ``broadcast`` off where ``known`` has about as many rows as ``rows``: it would save little,
+    and send them all through the driver.
     """
     key = _names(key)
     sample = like if isinstance(like, KeySample) else KeySample(rows if like is None else like, key)
-    salts = None if fits_broadcast(sample.rows) or fits_broadcast(known) else sample.salts(key)
+    is_small = fits_broadcast(sample.rows) or (broadcast and fits_broadcast(known))
+    salts = None if is_small else sample.salts(key)
+    if not broadcast:
+        rows = rows.hint("merge")
     if salts is None:
         return rows.join(known, key, how)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*_names(row_id)), salts))

@@ -47,7 +47,7 @@ def day_metrics(sales: DataFrame, payments: DataFrame | None = None) -> DataFram
         "midnight_rating_sum": sum_or_zero("review_rating", where=at_midnight),
     }
     if payments is not None:
-        sales = sales.join(_payment_mix(payments), "order_id", "left")
+        sales = sales.join(_payment_mix(payments).hint("merge"), "order_id", "left")
         counts |= {name: sum_or_zero(name) for name in PAYMENT_MIX}
     hours = sales.groupBy(*RESTAURANT_DAY, F.hour("creation_date").alias("hour")).agg(
         *[total.alias(name) for name, total in (amounts | counts).items()]
