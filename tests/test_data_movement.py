@@ -134,6 +134,15 @@ def test_a_frequent_customer_gets_the_same_metrics(spark, sales, monkeypatch, cr
     assert_same_rows(actual, expected.where("day >= since"))
 
 
+def test_restaurant_days_take_one_shuffle_after_their_join(
+    sales, payments, count_steps, monkeypatch
+):
+    days = restaurant_metrics.restaurant_days(sales, payments)
+    assert count_steps(days, "(?:Broadcast)?Exchange") == 3
+    monkeypatch.setattr(restaurant_metrics, "hot_key_test", lambda _, key: F.col(key) == 1)
+    assert_same_rows(restaurant_metrics.restaurant_days(sales, payments), days)
+
+
 def test_tables_and_packed_stages_take_less_disk(spark, warehouse):
     def stored_bytes(rows: DataFrame) -> int:
         files = [pq.read_metadata(urlsplit(path).path) for path in rows.inputFiles()]

@@ -1,6 +1,6 @@
 """Daily restaurant metrics.
 
-Sales are summed per restaurant and clock hour before anything else happens. What follows works
+A busy restaurant's sales are summed per clock hour before they meet in one task. What follows works
 on rows that the calendar bounds, so the busiest restaurant weighs no more than any other.
 """
 
@@ -13,6 +13,7 @@ from tillhouse.functions.codes import DELIVERY, PAYMENT_MIX, PICKUP
 from tillhouse.functions.money import ratio, sum_money, sum_or_zero
 from tillhouse.functions.times import midnight_key
 from tillhouse.functions.trading_hours import ORDER_BANDS, within
+from tillhouse.operators.lookup import hot_key_test
 
 RESTAURANT_DAY = ["restaurant_id", "day"]
 DAY_METRIC_INPUTS = [
@@ -29,11 +30,21 @@ DAY_METRIC_INPUTS = [
 
 def restaurant_days(sales: DataFrame, payments: DataFrame) -> DataFrame:
     """All metrics of each restaurant and day. ``sales`` must hold the restaurants' whole past."""
-    return with_cumulative_rating(day_metrics(sales, payments))
+    is_hot = hot_key_test(sales, "restaurant_id")
+    usual = sales if is_hot is None else sales.where(~is_hot)
+    days = with_cumulative_rating(day_metrics(usual, payments, may_be_busy=False))
+    if is_hot is None:
+        return days
+    return days.union(with_cumulative_rating(day_metrics(sales.where(is_hot), payments)))
 
 
-def day_metrics(sales: DataFrame, payments: DataFrame | None = None) -> DataFrame:
-    """The metrics that depend on a day's own sales alone; the payment mix needs ``payments``."""
+def day_metrics(
+    sales: DataFrame, payments: DataFrame | None = None, may_be_busy: bool = True
+) -> DataFrame:
+    """The metrics that depend on a day's own sales alone; the payment mix needs ``payments``.
+
+    Unless a restaurant ``may_be_busy``, its sales go straight to one task, which saves a shuffle.
+    """
     at_midnight = F.expr("creation_date = CAST(day AS timestamp_ntz)")
     amounts = {"total_revenue": sum_money("total"), "total_discount_amount": sum_money("discount")}
     counts = {
@@ -49,6 +60,8 @@ def day_metrics(sales: DataFrame, payments: DataFrame | None = None) -> DataFram
     if payments is not None:
         sales = sales.join(_payment_mix(payments).hint("merge"), "order_id", "left")
         counts |= {name: sum_or_zero(name) for name in PAYMENT_MIX}
+    if not may_be_busy:
+        sales = sales.repartition("restaurant_id")
     hours = sales.groupBy(*RESTAURANT_DAY, F.hour("creation_date").alias("hour")).agg(
         *[total.alias(name) for name, total in (amounts | counts).items()]
     )
@@ -58,7 +71,7 @@ def day_metrics(sales: DataFrame, payments: DataFrame | None = None) -> DataFram
     ]
     busier_then_earlier = F.expr("total_orders * 24 - hour")
     # Shuffled by restaurant, the days are in place for whatever runs over them next.
-    by_restaurant = hours.repartition("restaurant_id")
+    by_restaurant = hours.repartition("restaurant_id") if may_be_busy else hours
     days = by_restaurant.groupBy(RESTAURANT_DAY).agg(
         *[sum_money(name).alias(name) for name in amounts],
         *[F.expr(f"sum({name}) AS {name}") for name in counts],
