@@ -143,6 +143,14 @@ def test_restaurant_days_take_one_shuffle_after_their_join(
     assert_same_rows(restaurant_metrics.restaurant_days(sales, payments), days)
 
 
+def test_a_table_can_be_replaced_by_rows_as_they_come(spark, warehouse):
+    store(warehouse, STOCK, [(9, 9)])
+    rows = spark.range(0, 4, 1, 2).selectExpr("id * 3 % 4 AS item", "id AS amount")
+    warehouse.replace(STOCK, rows, in_ranges=False)
+    files = [pq.read_table(urlsplit(path).path) for path in warehouse.locations()["stock"]]
+    assert sorted(each["item"].to_pylist() for each in files) == [[0, 3], [1, 2]]
+
+
 def test_tables_and_packed_stages_take_less_disk(spark, warehouse):
     def stored_bytes(rows: DataFrame) -> int:
         files = [pq.read_metadata(urlsplit(path).path) for path in rows.inputFiles()]

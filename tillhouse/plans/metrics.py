@@ -122,7 +122,8 @@ def catch_up_restaurant_metrics(warehouse: Warehouse, now: datetime) -> DataFram
 
 
 def _replace(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    warehouse.replace(table, rows)
+    # As they come, a member's rows share files, and it is by member that they change.
+    warehouse.replace(table, rows, in_ranges=False)
     if warehouse.has(DIM_RESTAURANT):
         warehouse.replace(UNRESOLVED_KEYS[table], _unresolved(warehouse.read(table)))
 

@@ -202,10 +202,11 @@ class Warehouse:
             else:
                 self._write(table, _in_ranges(table, merged), outdated)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+    def replace(self, table: Table, rows: DataFrame, in_ranges: bool = True) -> None:
+        """Make ``rows`` the table's whole content, ``in_ranges`` of its key or as they come."""
         with self.transaction():
-            self._write(table, _in_ranges(table, rows), replacing=self._paths(table))
+            laid_out = _in_ranges(table, rows) if in_ranges else rows
+            self._write(table, laid_out, replacing=self._paths(table))
 
     def compact(self, table: Table) -> None:
         """Write the table anew into one folder of full files, each for a range of its key."""
