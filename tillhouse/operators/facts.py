@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import hour_key
-from tillhouse.operators.lookup import KeySample, lookup
+from tillhouse.operators.lookup import KeySample, lookup, lookup_each
 from tillhouse.operators.merge import first_per_key
+from tillhouse.session import fits_broadcast
 
 # Columns that a fact cannot do without, and the longest review that the order fact holds.
 REQUIRED_OF_ORDER = ("status", "delivery_type", "order_method", "sub_total", "total")
 REQUIRED_OF_PAYMENT = ("payment_method_id", "sub_total", "amount", "status")
 LONGEST_REVIEW = 1000
 
+_METHOD = ["restaurant_id", "payment_method_id"]
+
 
 def lacks_any(columns: tuple[str, ...]) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
@@ -57,21 +60,28 @@ def screen_orders(orders: DataFrame, restaurants: DataFrame, customers: DataFram
         .when(F.isnull("_customer"), "unknown_customer")
         .otherwise(order_flaw())
     )
-    restaurants = restaurants.withColumn("_restaurant", F.lit(True))
-    customers = customers.withColumn("_customer", F.lit(True))
-    keys = KeySample(orders, "restaurant_id", "customer_id")
-    return (
-        lookup(orders, restaurants, "restaurant_id", "order_id", like=keys)
-        .transform(lookup, customers, "customer_id", "order_id", like=keys)
-        .withColumn("reason", reason)
-        .drop("_restaurant", "_customer")
-    )
+    members = {
+        "customer_id": customers.withColumn("_customer", F.lit(True)),
+        "restaurant_id": restaurants.withColumn("_restaurant", F.lit(True)),
+    }
+    screened = lookup_each(orders, members, "order_id").withColumn("reason", reason)
+    return screened.drop("_restaurant", "_customer")
 
 
 def order_facts(screened: DataFrame, promotion_keys: DataFrame) -> DataFrame:
-    """Fact rows for the orders that passed screening. An unknown promotion counts as none."""
+    """Fact rows for the orders that passed screening. An unknown promotion counts as none.
+
+    Orders without a promotion are never shuffled, so ``screened`` may be read twice.
+    """
     loadable = screened.where("reason IS NULL")
-    return lookup(loadable, promotion_keys, "promotion_id", "order_id").withColumns(
+    if fits_broadcast(promotion_keys) or fits_broadcast(loadable):
+        keyed = lookup(loadable, promotion_keys, "promotion_id", "order_id")
+    else:
+        promoted = loadable.where("promotion_id IS NOT NULL")
+        keyed = lookup(promoted, promotion_keys, "promotion_id", "order_id").unionByName(
+            loadable.where("promotion_id IS NULL"), allowMissingColumns=True
+        )
+    return keyed.withColumns(
         {
             "order_key": F.col("order_id"),
             "datetime_key": hour_key("creation_date"),
@@ -82,23 +92,30 @@ def order_facts(screened: DataFrame, promotion_keys: DataFrame) -> DataFrame:
     )
 
 
-def screen_payments(payments: DataFrame, fact_orders: DataFrame) -> DataFrame:
-    """Give each payment the keys of its order's fact, and add ``reason`` if it cannot load."""
+def screen_payments(
+    payments: DataFrame, fact_orders: DataFrame, methods: DataFrame | None = None
+) -> DataFrame:
+    """Give each payment the keys of its order's fact, and add ``reason`` if it cannot load.
+
+    With ``methods`` it also gets its method's key. That comes first, while the rows are narrow.
+    """
+    keys = KeySample(payments, "order_id", _METHOD)
+    payments = payments.withColumn("_incomplete", lacks_any(REQUIRED_OF_PAYMENT))
+    if methods is not None:
+        method_keys = methods.select(*_METHOD, "payment_method_key")
+        payments = lookup(payments, method_keys, _METHOD, "payment_id", like=keys)
     inherited = fact_orders.select("order_id", "order_key", "datetime_key", "restaurant_key")
     reason = F.when(F.isnull("order_key"), "no_order_fact").when(
-        lacks_any(REQUIRED_OF_PAYMENT), "missing_value"
+        F.col("_incomplete"), "missing_value"
     )
-    joined = lookup(payments, inherited, "order_id", "payment_id", broadcast=False)
-    return joined.withColumn("reason", reason)
+    joined = lookup(payments, inherited, "order_id", "payment_id", like=keys, broadcast=False)
+    return joined.withColumn("reason", reason).drop("_incomplete")
 
 
-def payment_facts(screened: DataFrame, methods: DataFrame) -> DataFrame:
-    """Fact rows for the payments that passed screening."""
-    method = ["restaurant_id", "payment_method_id"]
-    method_keys = methods.select(*method, "payment_method_key")
+def payment_facts(screened: DataFrame) -> DataFrame:
+    """Fact rows for the payments that passed screening and found their method there."""
     return (
-        screened.where("reason IS NULL")
-        .transform(lookup, method_keys, method, "payment_id", "inner")
+        screened.where("reason IS NULL AND payment_method_key IS NOT NULL")
         .withColumn("payment_key", F.col("payment_id"))
         .withColumnsRenamed({"amount": "total_amount", "status": "payment_status"})
     )

@@ -7,7 +7,7 @@ and salted here. A null key, such as "no promotion", is spread like any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +68,7 @@ def lookup(
     how: str = "left",
     like: DataFrame | KeySample | None = None,
     broadcast: bool = True,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """A left, inner, semi or anti join of ``rows`` with ``known`` in which no task is overloaded.
 
@@ -87,10 +88,30 @@ def lookup(
     if not broadcast:
         rows = rows.hint("merge")
     if salts is None:
-        return rows.join(known, key, how)
+        return _join(rows, known, key, how, nulls_match)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*_names(row_id)), salts))
     copied = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+    return _join(dealt, copied, [*key, "_salt"], how, nulls_match).drop("_salt")
+
+
+def lookup_each(rows: DataFrame, known: Mapping[str, DataFrame], row_id: Key) -> DataFrame:
+    """A left `lookup` of each column in its own table, which shuffles ``rows`` once at most.
+
+    Tables too large to broadcast are joined with the distinct combinations of their ids. Those are
+    narrow and never more than the rows, which then take all that was found in one join.
+    """
+    like = KeySample(rows, *known)
+    large = [key for key, table in known.items() if not fits_broadcast(table)]
+    if len(large) > 1 and not fits_broadcast(rows):
+        like = KeySample(rows, *known, large)
+        found = rows.select(large).distinct()
+        for key in large:
+            found = lookup(found, known[key], key, large, like=like)
+        rows = lookup(rows, found, large, row_id, like=like, broadcast=False, nulls_match=True)
+        known = {key: table for key, table in known.items() if key not in large}
+    for key, table in known.items():
+        rows = lookup(rows, table, key, row_id, like=like)
+    return rows
 
 
 def has_hot_keys(rows: DataFrame, key: Key) -> bool:
@@ -104,5 +125,15 @@ def hot_key_test(rows: DataFrame, key: Key) -> Column | None:
     return None if salts is None else salts > 1
 
 
+def _join(
+    rows: DataFrame, known: DataFrame, key: list[str], how: str, nulls_match: bool
+) -> DataFrame:
+    if not nulls_match:
+        return rows.join(known, key, how)
+    theirs = {name: f"_known_{name}" for name in key}
+    same = [F.col(ours).eqNullSafe(F.col(other)) for ours, other in theirs.items()]
+    return rows.join(known.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+
 def _names(columns: Key) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

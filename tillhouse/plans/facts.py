@@ -24,7 +24,6 @@ from tillhouse.tables import (
     DIM_RESTAURANT,
     FACT_ORDERS,
     FACT_PAYMENTS,
-    LINEAGE,
     ORDERS,
     PAYMENTS,
     REJECTED_ORDERS,
@@ -40,6 +39,7 @@ _NOT_IN_ORDER_FACT = ORDERS.columns.keys() - {
     *FACT_ORDERS.columns,
     *REJECTED_ORDERS.columns,
 }
+_NOT_IN_PAYMENT_FACT = PAYMENTS.columns.keys() - {"amount", "status", *FACT_PAYMENTS.columns}
 
 
 def load_order_facts(warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
@@ -74,12 +74,12 @@ def load_payment_facts(warehouse: Warehouse, batch: DataFrame | None = None) ->
         screened = screen_payments(
             payments.join(stored.read(FACT_PAYMENTS, "payment_id"), "payment_id", "anti"),
             stored.read(FACT_ORDERS, "order_id"),
+            stored.read(DIM_PAYMENT_METHOD, "restaurant_id"),
         )
         if batch is not None:
             screened = first_sound_payments(screened, F.col("reason").isNotNull())
-        screened = materialize(screened.drop("payment_method_name", *LINEAGE), packed=True)
-        facts = payment_facts(screened, stored.read(DIM_PAYMENT_METHOD, "restaurant_id"))
-        return stored.write(FACT_PAYMENTS, facts, REJECTED_PAYMENTS, screened)
+        screened = materialize(screened.drop(*_NOT_IN_PAYMENT_FACT), packed=True)
+        return stored.write(FACT_PAYMENTS, payment_facts(screened), REJECTED_PAYMENTS, screened)
 
 
 class _Stored:
