@@ -12,13 +12,23 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import frame, order, store, values
+from tests.builders import NOW, frame, order, store, values
 from tests.comparison import assert_same_rows
+from tillhouse.functions.orders import sales_of
+from tillhouse.operators.customer_metrics import customer_order_metrics
+from tillhouse.operators.dimensions import payment_method_members
 from tillhouse.operators.facts import order_facts, screen_orders
+from tillhouse.operators.restaurant_metrics import restaurant_days
+from tillhouse.plans.dimensions import load_customers, restaurant_keys
 from tillhouse.plans.facts import load_payment_facts
+from tillhouse.plans.metrics import load_customer_metrics
 from tillhouse.session import temporary_setting
 from tillhouse.tables import (
+    CUSTOMERS,
+    DIM_CUSTOMER,
     DIM_PAYMENT_METHOD,
+    DIM_RESTAURANT,
+    FACT_CUSTOMER_METRICS,
     FACT_ORDERS,
     FACT_PAYMENTS,
     ORDERS,
@@ -128,3 +138,57 @@ def test_screened_payments_are_not_shuffled_again(warehouse, given_to, shuffles_
         (5, "no_order_fact"),
     ]
     assert shuffles_of(appended[FACT_PAYMENTS], "payment_id") == 0
+
+
+def test_customer_metrics_are_not_shuffled_for_their_restaurant(warehouse, given_to, shuffles_of):
+    store(warehouse, ORDERS, [order(1), order(2, restaurant_id=2)])
+    store(warehouse, DIM_RESTAURANT, [(1, 11)])
+    replaced = given_to("replace")
+    load_customer_metrics(warehouse)
+
+    metrics = warehouse.read(FACT_CUSTOMER_METRICS)
+    assert values(metrics, "order_id", "restaurant_key") == [(1, 11), (2, None)]
+    assert shuffles_of(replaced[FACT_CUSTOMER_METRICS], "running_total_spend") == 0
+
+
+@pytest.mark.parametrize("last_id", [3, 2], ids=["unique", "repeated"])
+def test_finding_the_restaurant_does_not_change_a_customers_history(warehouse, orders, last_id):
+    warehouse.append(ORDERS, orders)
+    store(warehouse, DIM_RESTAURANT, [(None, 10), (1, 11), (2, 12), (last_id, 13)])
+    load_customer_metrics(warehouse)
+
+    metrics = customer_order_metrics(sales_of(orders))
+    expected = metrics.join(restaurant_keys(warehouse), "restaurant_id", "left")
+    expected = FACT_CUSTOMER_METRICS.conform(expected.withColumn("customer_key", F.lit(None)))
+    assert_same_rows(warehouse.read(FACT_CUSTOMER_METRICS), expected)
+
+
+def test_customer_details_are_not_shuffled_for_their_restaurant(warehouse, given_to, shuffles_of):
+    store(warehouse, CUSTOMERS, [(1, 1, "First"), (2, 2, "Second")])
+    store(warehouse, ORDERS, [order(1)])
+    store(warehouse, DIM_RESTAURANT, [(1, 11)])
+    upserted = given_to("upsert")
+    load_customers(warehouse, NOW)
+
+    members = values(warehouse.read(DIM_CUSTOMER), "customer_key", "full_name", "restaurant_key")
+    assert members == [(1, "First", 11), (2, "Second", None)]
+    assert shuffles_of(upserted[DIM_CUSTOMER], "full_name") == 1
+
+
+def test_restaurant_days_shuffle_hours_instead_of_times(spark, orders, shuffles_of):
+    days = restaurant_days(sales_of(orders), frame(spark, PAYMENTS, [(1, 1)]))
+    totals = values(days, "total_orders", "orders_with_promotion", "peak_hour")
+    assert totals == [(60, 40, 12)] * 5
+    assert shuffles_of(days, "creation_date") == shuffles_of(days, "promotion_id") == 0
+
+
+def test_payment_methods_shuffle_only_what_describes_them(spark, shuffles_of):
+    ids = ["payment_id", "order_id", "payment_method_name", "extra_charge"]
+    paid = [(1, 1, "Undated", 0), (2, 2, "First", 1), (3, 2, "Also first day", 0)]
+    method = {"restaurant_id": 1, "payment_method_id": 1}
+    members = payment_method_members(
+        frame(spark, PAYMENTS, [dict(zip(ids, each)) | method for each in paid]),
+        frame(spark, ORDERS, [order(1, None), order(2)]),
+    )
+    assert values(members, "payment_method_name", "requires_extra_charge") == [("First", True)]
+    assert shuffles_of(members, "extra_charge") == 0

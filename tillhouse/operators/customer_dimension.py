@@ -96,8 +96,15 @@ def closed_versions(customers: DataFrame, versions: DataFrame, now: datetime) ->
     )
 
 
-def overwritten_versions(stored: DataFrame, opened: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The profiled customers' current versions, stored or just opened, with the new values."""
-    current = stored.where("is_current").select(VERSION_IDENTITY).unionByName(opened)
+def current_identities(stored: DataFrame, opened: DataFrame) -> DataFrame:
+    """The current versions, stored or just opened, without their details."""
+    return stored.where("is_current").select(VERSION_IDENTITY).unionByName(opened)
+
+
+def overwritten_versions(stored: DataFrame, current: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profiled customers' `current_identities` with the new values.
+
+    ``stored`` is only sampled, to find customers with many versions.
+    """
     values = profiles.drop("restaurant_id")
     return lookup(current, values, "customer_id", "customer_key", "inner", like=stored)

@@ -9,36 +9,63 @@ from tillhouse.functions.money import pence, pounds, rounded_mean, sum_money_ove
 from tillhouse.functions.times import begun_days, microseconds, midnight_key, whole_days
 from tillhouse.operators.lookup import KeySample, has_hot_keys, hot_key_test, lookup
 from tillhouse.operators.ordering import Ordering
+from tillhouse.session import fits_broadcast
 
 _HOUR = ["customer_id", "day", "hour"]
 _INSTANT = [*_HOUR, "creation_date"]
 
 
 def customer_order_metrics(
-    sales: DataFrame, customers: DataFrame | None = None, wanted: Column | str = "true"
+    sales: DataFrame,
+    customers: DataFrame | None = None,
+    wanted: Column | str | None = None,
+    restaurants: DataFrame | None = None,
 ) -> DataFrame:
     """The metrics of each sale. Orders placed at the same instant do not see each other.
 
     ``sales`` must hold the customers' whole past. ``customers`` has one row per id at most, and
     its other columns are passed on. To get only some rows, pass as ``wanted`` a condition on
-    those columns and the ``day``.
+    those columns and the ``day``. The columns of ``restaurants`` are added by ``restaurant_id``.
 
     Most sales are shuffled once, by customer. But one shared account may hold a large part of
     them, so no window spans the orders of a frequent customer.
     """
+    is_wanted = "true" if wanted is None else wanted
+    by_restaurant = KeySample(sales, "restaurant_id")
+
+    def with_restaurant(rows: DataFrame) -> DataFrame:
+        if restaurants is None:
+            return rows
+        return lookup(rows, restaurants, "restaurant_id", "order_id", like=by_restaurant)
+
+    def by_customer(rows: DataFrame, kept: list[str]) -> DataFrame:
+        if customers is not None:
+            # The windows need this shuffle and order anyway.
+            rows = rows.join(customers.hint("merge"), "customer_id", "left")
+        return _metrics(_past_by_customer(rows).where(is_wanted), kept)
+
     passed_on = [] if customers is None else customers.drop("customer_id").columns
     is_hot = hot_key_test(sales, "customer_id")
     usual = (sales if is_hot is None else sales.where(~is_hot)).where("customer_id IS NOT NULL")
-    if customers is not None:
-        # The windows need this shuffle and order anyway.
-        usual = usual.join(customers.hint("merge"), "customer_id", "left")
-    metrics = _metrics(_past_by_customer(usual).where(wanted), passed_on)
+    if wanted is None and restaurants is not None and _is_joined_first(restaurants, sales):
+        added = restaurants.drop("restaurant_id").columns
+        metrics = by_customer(with_restaurant(usual), passed_on + added)
+    else:
+        metrics = with_restaurant(by_customer(usual, passed_on))
     if is_hot is None:
         return metrics
     history = frequent = sales.where(is_hot)
     if customers is not None:
         frequent = history.join(F.broadcast(customers.where(is_hot)), "customer_id", "left")
-    return metrics.union(_metrics(_past_by_hour(frequent.where(wanted), history), passed_on))
+    by_hour = _metrics(_past_by_hour(frequent.where(is_wanted), history), passed_on)
+    return metrics.unionByName(with_restaurant(by_hour))
+
+
+def _is_joined_first(restaurants: DataFrame, sales: DataFrame) -> bool:
+    """Sales are far cheaper to shuffle than metrics, but a repeated id would count them twice."""
+    if fits_broadcast(restaurants) or fits_broadcast(sales):
+        return False
+    return restaurants.groupBy("restaurant_id").count().where("count > 1").isEmpty()
 
 
 def _past_by_customer(sales: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.codes import PAYMENT_METHOD_FLAGS
 from tillhouse.functions.orders import names_promotion
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import first_per_key
 from tillhouse.tables import DIM_PAYMENT_METHOD
 
 
@@ -40,20 +39,24 @@ def payment_method_members(payments: DataFrame, orders: DataFrame) -> DataFrame:
         "order_id",
         "payment_method_name",
         "payment_method_type",
-        "extra_charge",
+        (F.col("extra_charge") > 0).alias("is_charged"),
     )
     order_dates = orders.select("order_id", "creation_date")
-    first = first_per_key(
-        lookup(by_method, order_dates, "order_id", "payment_id", like=payments, broadcast=False),
-        DIM_PAYMENT_METHOD.key,
-        [F.col("creation_date").isNull(), "creation_date", "payment_id"],
+    dated = lookup(by_method, order_dates, "order_id", "payment_id", like=payments, broadcast=False)
+    # Every task sends a candidate for each method that it sees, so candidates are kept small.
+    rank = [F.isnull("creation_date"), "creation_date", "payment_id"]
+    candidate = F.struct(*rank, "payment_method_name", "payment_method_type", "is_charged")
+    first = (
+        dated.groupBy(DIM_PAYMENT_METHOD.key)
+        .agg(F.min(candidate).alias("first"))
+        .select(*DIM_PAYMENT_METHOD.key, "first.*")
     )
     flags = {
         **{
             name: F.col("payment_method_type").isin(*types)
             for name, types in PAYMENT_METHOD_FLAGS.items()
         },
-        "requires_extra_charge": F.col("extra_charge") > 0,
+        "requires_extra_charge": F.col("is_charged"),
     }
     return first.select(
         *DIM_PAYMENT_METHOD.key,

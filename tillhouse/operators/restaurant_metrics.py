@@ -45,13 +45,21 @@ def day_metrics(
 
     Unless a restaurant ``may_be_busy``, its sales go straight to one task, which saves a shuffle.
     """
-    at_midnight = F.expr("creation_date = CAST(day AS timestamp_ntz)")
+    # Derived before any shuffle, these take far less room than the time and id that they replace.
+    sales = sales.withColumns(
+        {
+            "hour": F.hour("creation_date"),
+            "at_midnight": F.expr("creation_date = CAST(day AS timestamp_ntz)"),
+            "is_promoted": F.isnotnull("promotion_id"),
+        }
+    )
+    at_midnight = F.col("at_midnight")
     amounts = {"total_revenue": sum_money("total"), "total_discount_amount": sum_money("discount")}
     counts = {
         "total_orders": F.count("*"),
         "delivery_orders": F.count_if(F.col("delivery_type") == DELIVERY),
         "pickup_orders": F.count_if(F.col("delivery_type") == PICKUP),
-        "orders_with_promotion": F.count("promotion_id"),
+        "orders_with_promotion": F.count_if("is_promoted"),
         "daily_reviews_count": F.count("review_rating"),
         "rating_sum": sum_or_zero("review_rating"),
         "midnight_reviews": F.count(F.when(at_midnight, F.col("review_rating"))),
@@ -62,7 +70,7 @@ def day_metrics(
         counts |= {name: sum_or_zero(name) for name in PAYMENT_MIX}
     if not may_be_busy:
         sales = sales.repartition("restaurant_id")
-    hours = sales.groupBy(*RESTAURANT_DAY, F.hour("creation_date").alias("hour")).agg(
+    hours = sales.groupBy(*RESTAURANT_DAY, "hour").agg(
         *[total.alias(name) for name, total in (amounts | counts).items()]
     )
     bands = [

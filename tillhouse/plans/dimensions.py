@@ -24,6 +24,7 @@ from tillhouse.operators.calendar import (
 )
 from tillhouse.operators.customer_dimension import (
     closed_versions,
+    current_identities,
     current_keys,
     customer_profiles,
     opened_versions,
@@ -199,16 +200,18 @@ def load_customers(
         stored = warehouse.read(table, customer_ids)
         opened = opened_versions(customers.select("customer_id", "restaurant_id"), stored, now)
         opened = _with_keys(warehouse, table, opened, "customer_key", ["customer_id"])
-        rows = overwritten_versions(stored, opened, customer_profiles(customers, orders, now))
+        current = current_identities(stored, opened)
+        profiles = customer_profiles(customers, orders, now)
 
         def keyed(rows: DataFrame, restaurant_ids: Keys | None) -> DataFrame:
             restaurants = restaurant_keys(warehouse, restaurant_ids)
             return lookup(rows, restaurants, "restaurant_id", "customer_key", like=customers)
 
         if customer_ids is None:
-            warehouse.upsert(table, keyed(rows, None))
+            # The restaurant's key comes first, so that only ids are shuffled for it.
+            warehouse.upsert(table, overwritten_versions(stored, keyed(current, None), profiles))
         else:
-            rows = materialize(rows)
+            rows = materialize(overwritten_versions(stored, current, profiles))
             ids = Keys(rows.select("customer_key", "restaurant_id"))
             warehouse.rewrite(table, ids.only(*table.key), keyed(rows, ids.only("restaurant_id")))
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.orders import is_sale, sales_of
 from tillhouse.operators.customer_metrics import customer_order_metrics
 from tillhouse.operators.ledger import CUSTOMER_METRICS, RESTAURANT_METRICS, unprocessed
-from tillhouse.operators.lookup import lookup
 from tillhouse.operators.restaurant_metrics import (
     DAY_METRIC_INPUTS,
     RESTAURANT_DAY,
@@ -176,11 +175,10 @@ def _customer_metrics(
 
     ``members`` narrows the dimensions to theirs.
     """
-    customers, wanted = customer_keys(warehouse, members and members.only("customer_id")), "true"
+    customers, wanted = customer_keys(warehouse, members and members.only("customer_id")), None
     if touched is not None:
         since = touched.groupBy("customer_id").agg(F.min("day").alias("since"))
         customers = since.join(customers.hint("merge"), "customer_id", "left")
         wanted = "day >= since"
     restaurants = restaurant_keys(warehouse, members and members.only("restaurant_id"))
-    metrics = customer_order_metrics(sales, customers, wanted)
-    return lookup(metrics, restaurants, "restaurant_id", "order_id", like=sales)
+    return customer_order_metrics(sales, customers, wanted, restaurants)
