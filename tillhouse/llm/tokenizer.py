@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
+from array import array
+from collections.abc import Callable
 from functools import cached_property
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import byte_lengths, concatenated, list_array, list_lengths, offsets_of
 
@@ -30,8 +36,12 @@ _WORDWISE_SPLITS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_STOPS = ".,;:!?"
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_STOPS}]?$"
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# A word with "<" may hold an added token, so it is never taken apart.
+_STOPS = string.punctuation.replace("<", "")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_STOPS)}]*$"
+# Small Latin, Greek and Cyrillic letters: those settings neither change nor split a run of them.
+_BARE_WORD = "^[a-zß-öø-ÿ\u03ac-\u03ce\u0430-\u045f]+$"
 
 # What a worker remembers: at most so many words, of at most so many characters each.
 REMEMBERED_WORDS = 650_000
@@ -116,35 +126,52 @@ class ColumnTokenizer:
         )
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words as bytes. "Word," is looked up as "word" and ","."""
+        """The ids of distinct words as bytes. "Word)," is looked up as "word" and "),"."""
         plain = pc.match_substring_regex(words, _PLAIN_WORD)
         stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, _STOPS)), words)
-        stopped = pc.less(pc.binary_length(stems), pc.binary_length(words))
-        stops = pc.if_else(stopped, pc.utf8_slice_codeunits(words, -1), "")
+        stops = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), "")
         return pc.binary_join_element_wise(self._recall(stems), self._recall(stops), b"")
 
     def _recall(self, words: pa.Array) -> pa.Array:
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._remembered.get, distinct))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            if len(self._remembered) + len(places) > REMEMBERED_WORDS:
+        distinct = encoded.dictionary
+        ids = pa.array(list(map(self._remembered.get, _as_list(distinct))), pa.binary())
+        bare = pc.and_(ids.is_null(), pc.match_substring_regex(distinct, _BARE_WORD))
+        others = pc.and_not(ids.is_null(), bare)
+        for missing, ask in ((bare, self._ask_model), (others, self._ask_tokenizer)):
+            ids = pc.replace_with_mask(ids, missing, self._learn(distinct.filter(missing), ask))
+        return ids.take(encoded.indices)
+
+    def _learn(self, words: pa.Array, ask: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        ids = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            part = words[start : start + _WORDS_PER_CALL]
+            if len(self._remembered) + len(part) > REMEMBERED_WORDS:
                 self._remembered.clear()
-            for place, found in zip(places, self._ask([distinct[place] for place in places])):
-                ids[place] = found
-                if len(distinct[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[distinct[place]] = found
-        return pa.array(ids, pa.binary()).take(encoded.indices)
-
-    def _ask(self, words: list[str]) -> list[bytes]:
+            asked, short = _as_list(part), pc.utf8_length(part).to_numpy() <= _LONGEST_REMEMBERED
+            found = ask(asked)
+            self._remembered.update(compress(zip(asked, found), short))
+            ids += found
+        return pa.array(ids, pa.binary())
+
+    def _ask_model(self, words: list[str]) -> list[bytes]:
+        """The ids of bare words. Normalising and splitting them would cost more than merging."""
+        in_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        spelled = (word if word.isascii() else in_bytes(word)[0][0] for word in words)
+        merged = map(self._library.model.tokenize, spelled)
+        return [array("i", [token.id for token in tokens]).tobytes() for tokens in merged]
+
+    def _ask_tokenizer(self, words: list[str]) -> list[bytes]:
         encoding = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, np.int32).tobytes()
         bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
         return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
+def _as_list(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def _is_plain_marker(token: dict) -> bool:
     """Whether an added token can match only within one word, and never within a plain one."""
     content = token["content"]
